@@ -1,4 +1,7 @@
-"""Normalising and parsing of hand-keyed text. Bad values give null, never an error."""
+"""Normalising and parsing of hand-keyed text columns. Bad values give null, never an error.
+
+These run on every raw sale, so each lets well-formed values past its costly general case.
+"""
 
 from __future__ import annotations
 
@@ -15,54 +18,58 @@ WHITE_SPACE = (
 )
 
 DISTRICT_PATTERN = r"^[A-Z]{1,2}[0-9]{1,2}"
-DECIMAL_PATTERN = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-TIMESTAMP_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d)?)?\z"
+DECIMAL_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+TIMESTAMP_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d)?)?"
 
 
 def null_if_missing(column: str) -> Column:
-    return F.expr(f"if(`{column}` IN {MISSING_TOKENS}, NULL, `{column}`)")
+    # An IN list for each of many columns generates so much code that the JVM is slow to compile it.
+    lengths = tuple(sorted({len(token) for token in MISSING_TOKENS}))
+    listed = f"find_in_set({column}, '{','.join(MISSING_TOKENS)}') > 0"
+    return F.expr(f"if(octet_length({column}) IN {lengths} AND {listed}, NULL, {column})")
 
 
-def strip(text: Column | str) -> Column:
-    """Remove outer white space, including the tabs and no-break spaces that ``trim`` leaves."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def _stripped(column: str) -> str:
+    """SQL that removes outer white space, including the kinds that ``trim`` leaves."""
+    bare = f"{column} > '!' AND {column} < '~' AND right({column}, 1) BETWEEN '!' AND '~'"
+    return f"if({bare}, {column}, btrim({column}, '{WHITE_SPACE}'))"
 
 
-def normalise_code(text: Column | str) -> Column:
+def normalise_code(column: str) -> Column:
     """Strip and upper-case. Inner spaces stay."""
-    return F.upper(strip(text))
-
+    return F.expr(f"upper({_stripped(column)})")
 
-def title_case(text: Column | str) -> Column:
-    """Strip, then start every run of letters with a capital: ``Stoke-On-Trent``, ``King'S Lynn``.
 
-    ``initcap`` agrees with that rule on plain words and is much cheaper, so those take it.
-    """
-    stripped, one, two = strip(text), F.lit(1), F.lit(2)
-    runs = F.regexp_extract_all(stripped, F.lit(r"\p{L}+\P{L}*|\P{L}+"), 0)
-    capitalised = F.transform(
-        runs, lambda run: F.concat(F.upper(F.left(run, one)), F.lower(F.substr(run, two)))
+def title_case(column: str) -> Column:
+    """Strip, then start every run of letters with a capital: ``Stoke-On-Trent``, ``King'S Lynn``."""
+    runs = rf"regexp_extract_all({_stripped(column)}, r'\p{{L}}+\P{{L}}*|\P{{L}}+', 0)"
+    capitalised = "concat(upper(left({0}, 1)), lower(substr({0}, 2)))".format
+    return F.expr(
+        rf"""CASE WHEN {column} RLIKE r'^[A-Za-z ]*+\z'
+            THEN if(contains({column}, ' '), initcap(trim({column})), {capitalised(column)})
+            ELSE array_join(transform({runs}, run -> {capitalised("run")}), '') END"""
     )
-    plain = F.regexp_like(text, F.lit(r"^[A-Za-z ]*+\z"))
-    return F.when(plain, F.initcap(F.trim(text))).otherwise(F.array_join(capitalised, ""))
 
 
-def postcode_district(postcode: Column | str) -> Column:
+def postcode_district(column: str) -> Column:
     """The leading letters and digits of a normalised postcode (``SW1A 1AA`` gives ``SW1``)."""
-    return F.regexp_substr(postcode, F.lit(DISTRICT_PATTERN))
+    return F.expr(f"regexp_substr({column}, r'{DISTRICT_PATTERN}')")
 
 
-def _stripped_if_matching(text: Column | str, pattern: str) -> Column:
-    stripped = strip(text)
-    return F.when(F.regexp_like(stripped, F.lit(pattern)), stripped)
+def _cast_if_matching(column: str, pattern: str, kind: str) -> str:
+    padded = rf"regexp_extract({column}, r'^[{WHITE_SPACE}]*+({pattern})[{WHITE_SPACE}]*+\z')"
+    return rf"try_cast(if({column} RLIKE r'^{pattern}\z', {column}, {padded}) AS {kind})"
 
 
-def parse_decimal(text: Column | str) -> Column:
+def parse_decimal(column: str) -> Column:
     """A decimal number, with optional sign and exponent, as a finite double."""
-    number = _stripped_if_matching(text, DECIMAL_PATTERN).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    whole, number = f"try_cast({column} AS bigint)", _cast_if_matching(column, DECIMAL_PATTERN, "double")
+    return F.expr(
+        f"""CASE WHEN string({whole}) = {column} THEN double({whole})
+                 WHEN abs({number}) < double('inf') THEN {number} END"""
+    )
 
 
-def parse_timestamp(text: Column | str) -> Column:
+def parse_timestamp(column: str) -> Column:
     """A real ``yyyy-MM-dd`` date with an optional time, as a timestamp without a zone."""
-    return _stripped_if_matching(text, TIMESTAMP_PATTERN).try_cast("timestamp_ntz")
+    return F.expr(_cast_if_matching(column, TIMESTAMP_PATTERN, "timestamp_ntz"))

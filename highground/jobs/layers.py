@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 
 def store_flood_layer(study: Study, workspace: Workspace) -> DataFrame:
+    """Store the repaired flood polygons."""
     layer, counts = observed(study.flood_layer, saved="count(*)", empty="count_if(size(geometry) = 0)")
     stored = workspace.save_polygons(datasets.FLOOD_LAYER, layer)
     log.info("Saved %(saved)d flood features, of which %(empty)d are empty", counts.get)
@@ -27,6 +28,7 @@ def store_flood_layer(study: Study, workspace: Workspace) -> DataFrame:
 
 
 def store_erosion_layer(study: Study, workspace: Workspace) -> DataFrame:
+    """Store the repaired erosion polygons with their bands."""
     figures = {name: f"{name}(erosion_metres)" for name in ("min", "max", "mean")}
     layer, metres = observed(study.erosion_layer, nulls="count_if(erosion_metres IS NULL)", **figures)
     stored = workspace.save_polygons(datasets.EROSION_LAYER, layer)
@@ -60,9 +62,9 @@ def _check_tiles(collections: DataFrame) -> None:
         raise ValueError("No flood page holds a feature")
 
 
-def assemble_flood_layer(pages: DataFrame, workspace: Workspace) -> DataFrame:
+def assemble_flood_layer(study: Study, workspace: Workspace) -> DataFrame:
     """Store the flood layer from the pages of overlapping tiles, with every geometry once."""
-    collections = read_pages(pages)
+    collections = read_pages(study.inputs.flood_pages)
     _check_tiles(collections)
     layer = layers.distinct_geometries(layers.page_features(collections))
     stored = workspace.save_polygons(datasets.FLOOD_LAYER, layer)

@@ -10,21 +10,13 @@ from pyspark.sql import functions as F
 
 from highground.functions.numbers import round_half_even
 from highground.jobs import postcodes, sales, scores
+from highground.jobs.postcodes import SIGNAL_TABLES
 from highground.plans import heat
 from highground.plans.scores import merge_layers
 from highground.plans.study import Study
 from highground.runtime import concurrently, local_table, materialise, materialise_measured
 from highground.sources import files
-from highground.sources.workspace import (
-    AREA_SCORES,
-    POSTCODE_EROSION,
-    POSTCODE_FLOOD,
-    POSTCODE_HEAT,
-    POSTCODE_MIGRATION,
-    Workspace,
-)
-
-_SIGNALS = (POSTCODE_FLOOD, POSTCODE_EROSION, POSTCODE_MIGRATION)
+from highground.sources.workspace import AREA_SCORES, POSTCODE_HEAT, Workspace
 
 
 def _standing(areas: DataFrame, side: str) -> DataFrame:
@@ -45,9 +37,9 @@ def _current_signals(study: Study, workspace: Workspace) -> DataFrame:
 
     If a stopped run left a table unfinished, all signals are computed afresh.
     """
-    if not all(map(workspace.has, _SIGNALS)):
+    if not all(map(workspace.has, SIGNAL_TABLES)):
         return study.signals
-    stored = merge_layers(*map(workspace.table, _SIGNALS))
+    stored = merge_layers(*map(workspace.table, SIGNAL_TABLES))
     stored = stored.where("erosion_risk IS NOT NULL AND migration_trend IS NOT NULL")
     kept = stored.join(study.points, "postcode", "semi")
     newcomers = replace(study)
@@ -73,7 +65,7 @@ def _update_heat(study: Study, workspace: Workspace) -> None:
 def store_signals_and_scores(study: Study, workspace: Workspace) -> DataFrame:
     """Store the flood, erosion and migration tables and the scores; return the area scores."""
     study.signals = materialise(study.signals)
-    tables = (partial(postcodes.store, study.signals, workspace, name) for name in _SIGNALS)
+    tables = (partial(postcodes.store, study.signals, workspace, name) for name in SIGNAL_TABLES)
     return concurrently(study.spark, partial(scores.store_scores, study, workspace), *tables)[0]
 
 

@@ -20,6 +20,9 @@ from highground.sources.workspace import (
 
 log = logging.getLogger(__name__)
 
+# The tables from which the postcodes are scored.
+SIGNAL_TABLES = (POSTCODE_FLOOD, POSTCODE_EROSION, POSTCODE_MIGRATION)
+
 # Each table's columns besides the postcode and its position, and the label that is reported.
 _TABLES = {
     POSTCODE_FLOOD: (("flood_zone",), "flood_zone"),
@@ -41,14 +44,17 @@ def store(points: DataFrame, workspace: Workspace, dataset: str) -> DataFrame:
 
 
 def store_flood_risk(study: Study, workspace: Workspace) -> DataFrame:
+    """Store the worst flood zone of every traded postcode."""
     return store(study.labelled(FLOOD), workspace, POSTCODE_FLOOD)
 
 
 def store_erosion_risk(study: Study, workspace: Workspace) -> DataFrame:
+    """Store the worst erosion band of every traded postcode."""
     return store(study.labelled(EROSION), workspace, POSTCODE_EROSION)
 
 
 def store_heat_risk(study: Study, workspace: Workspace) -> DataFrame:
+    """Store the hot days and heat band of every traded postcode."""
     points, figures = observed(
         study.postcode_heat,
         farthest="max(distance)",
@@ -71,6 +77,7 @@ def report_flows(flows: DataFrame) -> None:
 
 
 def store_migration(study: Study, workspace: Workspace) -> DataFrame:
+    """Store the area, net migration and trend of every traded postcode."""
     placed, areas, _ = concurrently(
         study.spark,
         lambda: study.labelled(AREA),

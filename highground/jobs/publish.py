@@ -8,11 +8,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from highground.jobs.sales import stored_sales
 from highground.runtime import concurrently, local_table
 from highground.sources import files, geojson, geoparquet
 from highground.sources import workspace as datasets
 from highground.sources.workspace import Workspace
-from highground.jobs.sales import stored_sales
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def _publish_one(workspace: Workspace, lake: str, layer_name: str, dataset: str)
         log.warning("Skipped %s, which is missing or unfinished", workspace.path(dataset))
         return layer_name, dataset, "skipped", None, None
     layer = Workspace(workspace.spark, f"{lake.rstrip('/')}/{layer_name}")
-    if files.same_place(workspace.spark, layer.root, workspace.root):
+    if files.qualified(layer.spark, layer.root) == files.qualified(layer.spark, workspace.root):
         raise ValueError(f"{layer.root} cannot be both the workspace and a layer of the lake")
     rows = _copy(workspace, layer, dataset).count()
     return layer_name, dataset, "published", rows, files.size_in_bytes(layer.spark, layer.path(dataset))

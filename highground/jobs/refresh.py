@@ -16,7 +16,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from highground.jobs import layers, postcodes, sales, scores
+from highground.jobs import layers, postcodes, sales, scores, valuation
 from highground.jobs.publish import publish
 from highground.plans.scores import merge_layers
 from highground.plans.study import Study
@@ -26,14 +26,19 @@ from highground.sources.workspace import (
     AREA_GEOJSON,
     AREA_SCORES,
     CLEAN_SALES,
+    COVERAGE_SKETCHES,
     EROSION_LAYER,
     FLOOD_LAYER,
+    FLOOD_OUTLINES,
     POSTCODE_EROSION,
     POSTCODE_FLOOD,
     POSTCODE_HEAT,
     POSTCODE_MIGRATION,
     POSTCODE_SCORES,
+    PRICE_MODEL,
     SALES_AUDIT,
+    SALES_PROFILE,
+    SCORE_TILES,
     Workspace,
 )
 
@@ -105,6 +110,27 @@ STAGES = (
     ),
 )
 
+# Jobs that are run on request rather than in every refresh.
+OPTIONAL_STAGES = (
+    Stage("sales_files", sales.ingest_files, (CLEAN_SALES, SALES_AUDIT)),
+    Stage("sales_profile", sales.profile, (SALES_PROFILE,), reads=(CLEAN_SALES,)),
+    Stage("key_coverage", sales.store_coverage, (COVERAGE_SKETCHES,), reads=(CLEAN_SALES,)),
+    Stage("flood_pages", layers.assemble_flood_layer, (FLOOD_LAYER,)),
+    Stage("flood_outlines", layers.store_flood_outlines, (FLOOD_OUTLINES,), reads=(FLOOD_LAYER,)),
+    Stage(
+        "map_tiles",
+        scores.store_map_tiles,
+        (SCORE_TILES,),
+        reads=(POSTCODE_SCORES, POSTCODE_FLOOD),
+    ),
+    Stage(
+        "price_model",
+        valuation.train_and_test,
+        (PRICE_MODEL,),
+        reads=(CLEAN_SALES, POSTCODE_FLOOD, POSTCODE_EROSION),
+    ),
+)
+
 
 def from_stored(study: Study, workspace: Workspace, reads: Sequence[str]) -> Study:
     """A new study that takes the named datasets from the workspace instead of computing them."""
@@ -115,14 +141,16 @@ def from_stored(study: Study, workspace: Workspace, reads: Sequence[str]) -> Stu
         study.flood_layer = workspace.polygons(FLOOD_LAYER)
     if EROSION_LAYER in reads:
         study.erosion_layer = workspace.polygons(EROSION_LAYER)
-    if POSTCODE_FLOOD in reads:
-        flood = table(POSTCODE_FLOOD)
-        study.points = flood.select("postcode", "x", "y")
-        if POSTCODE_EROSION in reads and POSTCODE_MIGRATION in reads:
-            study.signals = merge_layers(flood, table(POSTCODE_EROSION), table(POSTCODE_MIGRATION))
+    signals = [table(name) for name in postcodes.SIGNAL_TABLES if name in reads]
+    if signals:
+        study.points = signals[0].select("postcode", "x", "y")
+    if {POSTCODE_FLOOD, POSTCODE_EROSION} <= set(reads):
+        study.hazards = merge_layers(*signals)
+    if set(postcodes.SIGNAL_TABLES) <= set(reads):
+        study.signals = study.hazards
     if POSTCODE_SCORES in reads:
-        areas = table(POSTCODE_MIGRATION).select("postcode", "area_code")
-        study.postcode_scores = table(POSTCODE_SCORES).join(areas, "postcode", "left")
+        scored = table(POSTCODE_SCORES).drop("net_migration_rate")
+        study.postcode_scores = merge_layers(*signals, scored)
     return study
 
 

@@ -59,9 +59,9 @@ def ingest(study: Study, workspace: Workspace) -> DataFrame:
     return stored.select(*sales.CLEAN_COLUMNS)
 
 
-def ingest_lines(lines: DataFrame, workspace: Workspace) -> DataFrame:
-    """Store the clean sales among unparsed CSV lines, and account for every line of every file."""
-    parsed = sales.parse_lines(lines.select("file_name", "line_text"))
+def ingest_files(study: Study, workspace: Workspace) -> DataFrame:
+    """Store the clean sales in the monthly files, and account for every line of every file."""
+    parsed = sales.parse_lines(study.inputs.price_paid_updates.select("file_name", "line_text"))
     audit, stored = concurrently(
         workspace.spark,
         lambda: store_audit(sales.file_audit(parsed), workspace),
@@ -105,12 +105,11 @@ def stored_sales(workspace: Workspace) -> DataFrame:
     return sales.apply_changes(base, changes)
 
 
-def profile(workspace: Workspace) -> DataFrame:
-    """Log the layout and a few rows of the stored sales, and return their headline figures."""
-    stored = stored_sales(workspace)
-    log.info("Clean sales\n%s", stored.schema.treeString())
-    log_table("Example sales", stored, limit=3)
-    return sales.profile(stored)
+def profile(study: Study, workspace: Workspace) -> DataFrame:
+    """Log the layout and a few rows of the clean sales, and store their headline figures."""
+    log.info("Clean sales\n%s", study.sales.schema.treeString())
+    log_table("Example sales", study.sales, limit=3)
+    return workspace.save_table(datasets.SALES_PROFILE, sales.profile(study.sales))
 
 
 def store_coverage(study: Study, workspace: Workspace) -> DataFrame:

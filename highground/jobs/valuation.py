@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from highground.operators.quantiles import exact_median
 from highground.plans import valuation
-from highground.plans.study import EROSION, FLOOD, Study
+from highground.plans.study import Study
 from highground.plans.valuation import PriceModel
-from highground.runtime import concurrently, materialise, materialise_measured
+from highground.runtime import concurrently, materialise_measured
 from highground.sources import workspace as datasets
 from highground.sources.workspace import Workspace
 
@@ -22,7 +22,7 @@ _SALE = ("transaction_id", "postcode", "date_of_transfer", "price")
 def train_and_test(study: Study, workspace: Workspace) -> DataFrame:
     """Store a model of all but the latest year's sales, and value those with the stored copy."""
     rows, years = materialise_measured(
-        valuation.examples(study.sales, materialise(study.labelled(FLOOD, EROSION))),
+        valuation.examples(study.sales, study.hazards),
         first="min(year)",
         last="max(year)",
     )

@@ -3,7 +3,8 @@
 A piece holds the uncut edges that come near its cell, so tests against them stay exact. All edges
 further west are summed up in its ``steps``: a ray going west from a point in the cell crosses them
 an odd number of times exactly if an odd number of steps lie above the point. A cell deep inside a
-polygon thus has no edges and one step at infinity.
+polygon thus has no edges and one step at infinity. The ``anchors`` are one vertex of every ring,
+each kept by the piece in whose cell it lies.
 """
 
 from __future__ import annotations
@@ -90,6 +91,12 @@ def cut(geometry: pa.Array, cell_size: float) -> pa.Array:
     cell = corner[:, owner] + np.divmod(cells - first_key[owner], rows[owner])
     min_x, min_y = np.maximum(lows[:, owner], cell * size[owner])
     max_x, max_y = np.minimum(highs[:, owner], (cell + 1) * size[owner])
+    first = starts(shapes.vertices)
+    home = polygon[first]
+    column, row = np.floor([shapes.x[first], shapes.y[first]] / size[home]) - corner[:, home]
+    anchor_key = first_key[home] + (column * rows[home] + row).astype(np.int64)
+    placed = np.isin(anchor_key, cells)
+    anchors = struct(x=shapes.x[first][placed], y=shapes.y[first][placed])
     piece = struct(
         min_x=min_x,
         min_y=min_y,
@@ -97,6 +104,7 @@ def cut(geometry: pa.Array, cell_size: float) -> pa.Array:
         max_y=max_y,
         edges=_grouped(cells, edge_key, struct(x1=x1, y1=y1, x2=x2, y2=y2).take(edge)),
         steps=_grouped(cells, step_key, pa.array(steps)),
+        anchors=_grouped(cells, anchor_key[placed], anchors),
     )
     return nest(
         np.bincount(owners(shapes.polygons)[owner], minlength=len(geometry)),

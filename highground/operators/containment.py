@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from highground.functions.geometry import EDGES
+from highground.functions.geometry import EDGES, VERTEX
 from highground.kernels import pieces as piece_kernel
 from highground.operators.joins import balanced_join
 from highground.runtime import arrow_call, materialise, materialise_measured
@@ -24,7 +24,7 @@ CELL = ["level", "cell_x", "cell_y"]
 CELL_METRES = 256.0
 
 _BOX = "min_x:double,min_y:double,max_x:double,max_y:double"
-_PIECE = f"struct<{_BOX},edges:{EDGES},steps:array<double>>"
+_PIECE = f"struct<{_BOX},edges:{EDGES},steps:array<double>,anchors:array<{VERTEX}>>"
 _PIECES = f"array<struct<level:int,cell_x:bigint,cell_y:bigint,piece:{_PIECE}>>"
 
 

@@ -12,6 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from highground.operators.joins import lookup, union_tagged
+from highground.runtime import materialise, materialise_measured
+
 # An order-preserving bucket number, 64 to each doubling of the value. No double is smaller than
 # 2 ** -1075, so the bracket is positive and the sign can be put back afterwards.
 _BUCKET = "coalesce(bigint(signum(_value)) * floor((log2(abs(_value)) + 1075) * 64), 0)"
@@ -76,23 +79,54 @@ def exact_median(
     return exact_quantiles(rows, keys, value, {median: 0.5}, count)
 
 
+def rolling_medians(
+    rows: DataFrame, keys: Sequence[str], step: str, value: str, span: int, values_per_step: int = 2_000
+) -> DataFrame:
+    """For each group and integer ``step`` that has values: their ``step_count``, and the ``count``
+    and exact ``median`` of the values in the ``span`` steps that end there.
+
+    A group that never has more than ``values_per_step`` slides a window over small arrays. In the
+    other groups, each distinct value is counted into its windows for :func:`exact_quantiles`.
+    """
+    at = [*keys, step]
+    values = materialise(rows.selectExpr(*at, f"double({value}) AS _value").where("_value IS NOT NULL"))
+    sizes = materialise(values.groupBy(at).agg(F.expr("count(*) AS step_count")))
+    groups, found = materialise_measured(
+        sizes.groupBy(*keys).agg(F.expr(f"max(step_count) > {values_per_step} AS _large")),
+        large="count_if(_large)",
+    )
+    values = lookup(values, groups, keys)
+
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {step} RANGE {span - 1} PRECEDING"
+    middle = "(_all[int((size(_all) - 1) / 2)] + _all[int(size(_all) / 2)]) / 2"
+    medians = (
+        values.where("NOT _large")
+        .groupBy(at)
+        .agg(F.expr("collect_list(_value) AS _own"))
+        .selectExpr(*at, f"sort_array(flatten(collect_list(_own) OVER ({window}))) AS _all")
+        .selectExpr(*at, "bigint(size(_all)) AS count", f"{middle} AS median")
+    )
+    if found["large"]:
+        counted = values.where("_large").groupBy(*at, "_value").count().repartition(*keys, "_value")
+        windows = counted.withColumn(step, F.expr(f"explode(sequence({step}, {step} + {span - 1}))"))
+        medians = medians.union(exact_quantiles(windows, at, "_value", {"median": 0.5}, weight="count"))
+    return sizes.join(medians, at)
+
+
 def describe(**measures: DataFrame) -> DataFrame:
     """One row of counts, moments and exact quartiles for each named single-column table."""
-    values, moments = None, None
-    for name, table in measures.items():
-        tagged = table.selectExpr(f"'{name}' AS measure", f"double({table.columns[0]}) AS value")
-        summary = tagged.selectExpr(
-            f"'{name}' AS measure",
-            "count(value) AS value_count",
-            "count_if(value IS NULL) AS null_count",
-            "avg(value) AS mean_value",
-            "stddev_samp(value) AS std_value",
-            "min(value) AS min_value",
-            "max(value) AS max_value",
-        )
-        values = tagged if values is None else values.union(tagged)
-        moments = summary if moments is None else moments.union(summary)
-    quartiles = exact_quantiles(values, ["measure"], "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    tables = {name: rows.toDF("raw").selectExpr("double(raw) AS value") for name, rows in measures.items()}
+    figures = (
+        "count(value) AS value_count",
+        "count_if(value IS NULL) AS null_count",
+        "avg(value) AS mean_value",
+        "stddev_samp(value) AS std_value",
+        "min(value) AS min_value",
+        "max(value) AS max_value",
+    )
+    moments = union_tagged("measure", **{name: rows.selectExpr(*figures) for name, rows in tables.items()})
+    fractions = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    quartiles = exact_quantiles(union_tagged("measure", **tables), ["measure"], "value", fractions)
     return moments.join(quartiles, "measure", "left").select(
         *moments.columns[:-1], "p25", "p50", "p75", "max_value"
     )

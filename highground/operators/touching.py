@@ -11,7 +11,17 @@ from highground.operators.containment import CELL, PolygonIndex, strictly_inside
 from highground.operators.joins import balanced_join
 from highground.runtime import materialise, materialise_measured
 
-_BOXES_MEET = "p.min_x <= q.max_x AND q.min_x <= p.max_x AND p.min_y <= q.max_y AND q.min_y <= p.max_y"
+
+def _box(piece: str) -> tuple[str, ...]:
+    return tuple(f"{piece}.{side}" for side in ("min_x", "min_y", "max_x", "max_y"))
+
+
+def _edge_box(e: str) -> tuple[str, ...]:
+    return f"least({e}.x1, {e}.x2)", f"{e}.y1", f"greatest({e}.x1, {e}.x2)", f"{e}.y2"
+
+
+def _boxes_meet(a: tuple[str, ...], b: tuple[str, ...]) -> str:
+    return " AND ".join(f"{a[i]} <= {b[i + 2]} AND {b[i]} <= {a[i + 2]}" for i in (1, 0))
 
 
 def _straddles(edge: str, other: str) -> str:
@@ -24,17 +34,8 @@ def _straddles(edge: str, other: str) -> str:
     return " * ".join(turns) + " <= 0"
 
 
-# Two pieces, p and q, share a point if edges of theirs meet or a vertex of one is inside the other.
-_PIECES_MEET = f"""CASE WHEN {_BOXES_MEET} THEN
-    exists(p.edges, u -> u.y1 <= q.max_y AND u.y2 >= q.min_y
-        AND least(u.x1, u.x2) <= q.max_x AND greatest(u.x1, u.x2) >= q.min_x
-        AND exists(q.edges, v -> u.y1 <= v.y2 AND v.y1 <= u.y2
-            AND least(u.x1, u.x2) <= greatest(v.x1, v.x2)
-            AND least(v.x1, v.x2) <= greatest(u.x1, u.x2)
-            AND {_straddles("u", "v")} AND {_straddles("v", "u")}))
-    OR exists(p.edges, u -> {strictly_inside("q", "u.x1", "u.y1")})
-    OR exists(q.edges, v -> {strictly_inside("p", "v.x1", "v.y1")})
-    ELSE false END"""
+def _has_ring_inside(inner: str, outer: str) -> str:
+    return f"exists({inner}.anchors, at -> {strictly_inside(outer, 'at.x', 'at.y')})"
 
 
 def _guests(pieces: DataFrame, index: PolygonIndex) -> DataFrame:
@@ -48,14 +49,25 @@ def _guests(pieces: DataFrame, index: PolygonIndex) -> DataFrame:
 
 
 def _links(guests: DataFrame, hosts: DataFrame, keys: list[str]) -> DataFrame:
-    """The pairs of different components that have meeting pieces under the same keys."""
+    """The pairs of different components that have meeting pieces under the same keys.
+
+    Two polygons meet if edges of theirs do. If none do, each ring lies wholly inside or outside the
+    other polygon, and one vertex tells which.
+    """
+    pairs = balanced_join(
+        guests.selectExpr(*keys, "own_level", "component AS a", "piece AS p"),
+        hosts.selectExpr(*keys, "component AS b", "piece AS q"),
+        keys,
+        f"(a < b OR a > b AND own_level < level) AND {_boxes_meet(_box('p'), _box('q'))}",
+    )
+    nested = f"{_has_ring_inside('p', 'q')} OR {_has_ring_inside('q', 'p')}"
+    edges_meet = (_boxes_meet(_edge_box("u"), _edge_box("v")), _straddles("u", "v"), _straddles("v", "u"))
     return (
-        balanced_join(
-            guests.selectExpr(*keys, "own_level", "component AS a", "piece AS p"),
-            hosts.selectExpr(*keys, "component AS b", "piece AS q"),
-            keys,
-            f"(a < b OR a > b AND own_level < level) AND {_PIECES_MEET}",
-        )
+        pairs.selectExpr("a", "b", "p.edges", "q", f"{nested} AS nested")
+        .selectExpr("*", "explode_outer(if(nested, NULL, edges)) AS u")
+        .where(f"nested OR {_boxes_meet(_edge_box('u'), _box('q'))}")
+        .selectExpr("*", "explode_outer(if(nested, NULL, q.edges)) AS v")
+        .where(f"nested OR {' AND '.join(edges_meet)}")
         .select("a", "b")
         .distinct()
     )
@@ -88,18 +100,18 @@ def _links_between_components(pieces: DataFrame, index: PolygonIndex) -> DataFra
     )
 
 
-def touching_components(index: PolygonIndex, key: str, pieces_per_lane: int = 64) -> DataFrame:
+def touching_components(index: PolygonIndex, key: str, crowd: int = 256) -> DataFrame:
     """The ``component`` of every ``node``, the integer ``key`` of a feature that meets another.
 
-    Pieces are compared pairwise only within cells that hold few. Where they pile up, comparisons
-    within small lanes first tie most of the pile into one component, whose members then need no
-    comparing with each other.
+    Pieces are compared pairwise only in cells that hold at most ``crowd``. Where more pile up,
+    comparisons within small lanes first tie most of the pile into one component, whose members then
+    need no comparing with each other.
     """
     pieces = index.pieces.selectExpr(*CELL, "piece", f"{key} AS node")
     separate = pieces.withColumnRenamed("node", "component")
     crowded, found = materialise_measured(
         pieces.groupBy(CELL)
-        .agg(F.expr(f"ceil(count(*) / {pieces_per_lane}) AS lanes"))
+        .agg(F.expr(f"ceil(count(*) / {crowd}) AS lanes"))
         .where("lanes > 1"),
         cells="count(*)",
     )

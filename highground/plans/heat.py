@@ -148,8 +148,8 @@ def warming_trend(means: DataFrame, min_years: int = 3) -> DataFrame:
     )
 
 
-def cell_centres(cells: DataFrame, axes: DataFrame) -> DataFrame:
-    """The true position and the grid ``x`` and ``y`` of each cell that lies on its grid's axes."""
+def cell_axes(cells: DataFrame, axes: DataFrame) -> DataFrame:
+    """Each cell that lies on its grid's axes, with the name and degrees of its ``x`` and ``y``."""
 
     def axis(letter: str, word: str) -> DataFrame:
         return (
@@ -164,12 +164,17 @@ def cell_centres(cells: DataFrame, axes: DataFrame) -> DataFrame:
             )
         )
 
+    return cells.join(axis("x", "lon"), ["grid_name", "x_index"]).join(
+        axis("y", "lat"), ["grid_name", "y_index"]
+    )
+
+
+def cell_centres(cells: DataFrame, axes: DataFrame) -> DataFrame:
+    """The true position and the national grid ``x`` and ``y`` of each of the :func:`cell_axes`."""
     rotated = F.expr("contains(lower(x_name), 'grid')")
     true_lon, true_lat = unrotate("x_degrees", "y_degrees")
     return with_grid_coordinates(
-        cells.join(axis("x", "lon"), ["grid_name", "x_index"])
-        .join(axis("y", "lat"), ["grid_name", "y_index"])
-        .select(
+        cell_axes(cells, axes).select(
             "cell_id",
             rotated.alias("rotated"),
             wrap_longitude(F.when(rotated, true_lon).otherwise(F.col("x_degrees"))).alias("lon"),

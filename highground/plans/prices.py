@@ -10,9 +10,10 @@ from highground.config import GROWTH_PERIODS, GrowthPeriods
 from highground.functions import text
 from highground.functions.numbers import round_half_even
 from highground.kernels.forest import roots
+from highground.operators import quantiles
 from highground.operators.fitting import fit_lines
 from highground.operators.joins import lookup
-from highground.operators.quantiles import exact_median, exact_quantiles
+from highground.operators.quantiles import exact_median
 from highground.runtime import local_table, materialise
 
 ADDRESS = ("postcode", "paon", "saon", "street")
@@ -146,23 +147,14 @@ def repeat_sales_index(pairs: DataFrame) -> DataFrame:
 
 def rolling_medians(sales: DataFrame, months: int = 12) -> DataFrame:
     """Each district's exact median over the ``months`` up to every month in which it has a sale."""
-    month = F.expr("year * 12 + month - 1 AS month_no")
-    prices = materialise(in_districts(sales).groupBy("postcode_district", month, "price").count())
-    windows = prices.withColumn("month_no", F.expr(f"explode(sequence(month_no, month_no + {months - 1}))"))
-    keys = ["postcode_district", "month_no"]
-    medians = exact_quantiles(windows, keys, "price", {"rolling_median": 0.5}, "rolling_count", "count")
-    return (
-        prices.groupBy(keys)
-        .agg(F.expr("sum(count) AS month_count"))
-        .join(medians, keys)
-        .selectExpr(
-            "postcode_district",
-            "int(month_no DIV 12) AS year",
-            "month_no % 12 + 1 AS month",
-            "month_count",
-            "rolling_count",
-            "rolling_median",
-        )
+    dated = in_districts(sales).selectExpr("*", "year * 12 + month - 1 AS month_no")
+    return quantiles.rolling_medians(dated, ["postcode_district"], "month_no", "price", months).selectExpr(
+        "postcode_district",
+        "int(month_no DIV 12) AS year",
+        "month_no % 12 + 1 AS month",
+        "step_count AS month_count",
+        "count AS rolling_count",
+        "median AS rolling_median",
     )
 
 

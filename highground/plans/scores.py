@@ -32,9 +32,9 @@ AREA_FIGURES = ("climate_score", *FACTORS, "postcode_count", "score_band")
 AREA_COLUMNS = ("area_code", "area_name", *AREA_FIGURES)
 
 
-def merge_layers(flood: DataFrame, erosion: DataFrame, migration: DataFrame) -> DataFrame:
+def merge_layers(flood: DataFrame, *others: DataFrame) -> DataFrame:
     """The postcodes of the flood table, with what the other stored tables say about them."""
-    for layer in (erosion, migration):
+    for layer in others:
         flood = flood.join(layer.drop("x", "y"), "postcode", "left")
     return flood
 

@@ -79,6 +79,11 @@ class Study:
         points, index = concurrently(self.spark, lambda: self.points, lambda: self.index(*labels))
         return postcodes.label(points, index)
 
+    @shared_property
+    def hazards(self) -> DataFrame:
+        """The points with their flood zone and erosion band."""
+        return materialise(self.labelled(FLOOD, EROSION))
+
     @shared_property
     def growth(self) -> DataFrame:
         return materialise(prices.district_growth(self.sales, self.periods))

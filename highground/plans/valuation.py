@@ -42,8 +42,11 @@ def examples(sales: DataFrame, labelled: DataFrame) -> DataFrame:
     fields = ("transaction_id", "postcode", "date_of_transfer", "price", "year")
     sales = sales.where("price > 0").select(*fields, "property_type", "old_new", "duration")
     hazards = labelled.select("postcode", "flood_zone", "erosion_risk")
-    rows = with_indicators(lookup(sales, hazards, ["postcode"], "left"), _TERMS)
-    return prices.with_district(rows.select(*fields, *_TERMS))
+    return lookup(sales, hazards, ["postcode"], "left")
+
+
+def _encoded(rows: DataFrame) -> DataFrame:
+    return with_indicators(prices.with_district(rows), _TERMS)
 
 
 def _features(coefficients: dict[str, float]) -> str:
@@ -65,7 +68,7 @@ class PriceModel:
     @classmethod
     def fit(cls, training: DataFrame, for_year: int) -> PriceModel:
         """Learn, from at least one of the :func:`examples`, to value homes in ``for_year``."""
-        rows = training.selectExpr("*", "ln(price) AS log_price")
+        rows = _encoded(training).selectExpr("*", "ln(price) AS log_price")
         fit = fit_within_groups(rows, ["postcode_district", "year"], list(_TERMS), "log_price")
         coefficients = {term: value or 0.0 for term, value in fit.coefficients.items()}
 
@@ -95,10 +98,10 @@ class PriceModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_price``. A place that the model has not seen has no effect."""
         level = f"{self.coefficients[_LEVEL]}D + {_features(self.coefficients)}"
-        valued = rows.withColumn("estimate", F.expr(level))
+        valued = _encoded(rows).selectExpr(*rows.columns, "postcode_district", f"{level} AS estimate")
         for place, effects in self.effects.items():
             valued = lookup(valued, effects, [place], "left").selectExpr(
-                *rows.columns, "estimate + coalesce(effect, 0) AS estimate"
+                "* EXCEPT (estimate, effect)", "estimate + coalesce(effect, 0) AS estimate"
             )
         return valued.selectExpr(*rows.columns, "exp(estimate) AS predicted_price")
 

@@ -50,7 +50,7 @@ def scan_geojson_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def flood_layer_from_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Each downloaded flood polygon once, with how often and in how many tiles it came."""
-    stored = jobs.assemble_flood_layer(Inputs(spark, folder).flood_pages, Workspace.temporary(spark))
+    stored = jobs.assemble_flood_layer(Study.of(spark, folder), Workspace.temporary(spark))
     origin = ("page_id", "feature_no", "flood_zone", "tile_no")
     return stored.select(*origin, "feature_ref", "flood_source", "copies", "tiles")
 

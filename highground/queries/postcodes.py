@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from highground.config import EROSION_ORDER
 from highground.functions.labels import label_rank
 from highground.jobs import postcodes as jobs
+from highground.jobs.layers import store_erosion_layer
 from highground.operators import containment
 from highground.operators.density import density_clusters
 from highground.plans import layers, postcodes
@@ -36,7 +37,13 @@ def postcode_flood_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 def postcode_erosion_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The worst erosion band in which each traded postcode lies, by the current and older order."""
-    return jobs.store_erosion_risk(Study.of(spark, folder), Workspace.temporary(spark)).drop("x", "y")
+    study, workspace = Study.of(spark, folder), Workspace.temporary(spark)
+    _, stored = concurrently(
+        spark,
+        lambda: store_erosion_layer(study, workspace),
+        lambda: jobs.store_erosion_risk(study, workspace),
+    )
+    return stored.drop("x", "y")
 
 
 def postcode_migration(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +107,7 @@ def flood_zone_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_safe_postcodes(spark: SparkSession, folder: str) -> DataFrame:
     """The three nearest postcodes without flood or erosion risk for each one at high flood risk."""
-    return postcodes.nearest_safe(materialise(Study.of(spark, folder).labelled(FLOOD, EROSION)))
+    return postcodes.nearest_safe(Study.of(spark, folder).hazards)
 
 
 def exposed_postcode_clusters(spark: SparkSession, folder: str) -> DataFrame:

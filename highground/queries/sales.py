@@ -33,7 +33,7 @@ def scan_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     """For each monthly file, how many of its lines were skipped, faulty and stored."""
-    return jobs.ingest_lines(Inputs(spark, folder).price_paid_updates, Workspace.temporary(spark))
+    return jobs.ingest_files(Study.of(spark, folder), Workspace.temporary(spark))
 
 
 def sales_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,9 +50,9 @@ def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Price statistics, yearly medians, busiest towns and coverage of the stored clean sales."""
-    workspace = Workspace.temporary(spark)
-    jobs.store_clean(Inputs(spark, folder).price_paid, workspace)
-    return jobs.profile(workspace)
+    study, workspace = Study.of(spark, folder), Workspace.temporary(spark)
+    study.sales = jobs.store_clean(study.inputs.price_paid, workspace)
+    return jobs.profile(study, workspace)
 
 
 def monthly_sales_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from highground.plans.study import EROSION, FLOOD, Study
-from highground.runtime import materialise
 from highground.sources.inputs import Inputs
 from highground.streaming import sales, signals
 from highground.streaming.job import backfill
@@ -31,7 +30,7 @@ def stream_sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_risky_sale_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each sale in a postcode at high flood or erosion risk."""
     study = Study.of(spark, folder)
-    hazards = materialise(study.labelled(FLOOD, EROSION))
+    hazards = study.labelled(FLOOD, EROSION)
     return backfill(study.inputs.price_paid, partial(sales.risk_alerts, hazards=hazards))
 
 

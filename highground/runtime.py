@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import math
 import tempfile
 import threading
 import uuid
@@ -24,6 +23,10 @@ from pyspark.sql.types import StructType
 from highground.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# The least input for which starting a task is worthwhile.
+_TASK_BYTES, _COSTLY_TASK_BYTES = 384 << 10, 256 << 10
 
 _lock = threading.RLock()
 _scratch_folders: dict[tuple[str, str], str] = {}
@@ -37,6 +40,7 @@ def session_builder(name: str = "highground") -> SparkSession.Builder:
         .config("spark.ui.enabled", False)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
+        .config("spark.sql.streaming.stateStore.providerClass", _DISK_STATE_STORE)
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
     )
 
@@ -119,17 +123,17 @@ def fits_broadcast(size_in_bytes: int, spark: SparkSession) -> bool:
     return size_in_bytes <= spark._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(scan: DataFrame, *by: str, bytes_per_task: int = 256 << 10) -> DataFrame:
-    """Share out an input that has too few splits to keep the cores busy with costly rows.
+def spread(scan: DataFrame, *by: str, costly: bool = False) -> DataFrame:
+    """Share out an input that is too small to give most cores a split; leave any other as it is.
 
-    An input with a split for every core is returned as it is, without a shuffle.
+    For ``costly`` rows, such as geometries, the shuffle pays up to a full-size split per core, since
+    a file that small may well be a single row group.
     """
     spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = estimated_bytes(scan)
-    if size <= bytes_per_task or size >= cores * spark._jconf.filesMaxPartitionBytes():
-        return scan
-    return scan.repartition(min(cores, math.ceil(size / bytes_per_task)), *by)
+    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(scan)
+    split = spark._jconf.filesMaxPartitionBytes() if costly else spark._jconf.filesOpenCostInBytes() / 2
+    tasks = min(cores, size // (_COSTLY_TASK_BYTES if costly else _TASK_BYTES))
+    return scan.repartition(tasks, *by) if tasks > 1 and size < cores * split else scan
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -41,9 +41,10 @@ def version(spark: SparkSession, path: str) -> str:
     return f"{path} {list_files(spark, path).selectExpr('bit_xor(xxhash64(*))').first()[0]}"
 
 
-def same_place(spark: SparkSession, first: str, second: str) -> bool:
-    (system, path), (other_system, other_path) = _resolve(spark, first), _resolve(spark, second)
-    return system.makeQualified(path).equals(other_system.makeQualified(other_path))
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, with its scheme."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -35,26 +35,26 @@ SALE_FIELDS = (
     "record_status",
 )
 
-REQUIRED_COLUMNS = {
-    "price_paid": (*SALE_FIELDS, "source_file"),
-    "price_paid_updates": ("line_id", "file_name", "published_at", "line_text"),
-    "postcode_directory": ("pcds", "lat", "lon"),
-    "flood_features": ("feature_id", "flood_zone", "flood_source", "epsg", "geom_json"),
-    "flood_pages": ("page_id", "flood_zone", "tile_no", "start_index", "page_text"),
-    "erosion_zones": ("zone_id", "nfi2055_95", "epsg", "geom_wkb"),
-    "shape_files": ("file_path", "file_bytes"),
-    "area_boundaries": ("geom_wkb",),
-    "migration_flows": ("outla", "inla", "age", "moves"),
+# The columns that each input table must have. It may have others.
+SCHEMAS = {
+    "price_paid": ", ".join(f"{name} string" for name in (*SALE_FIELDS, "source_file")),
+    "price_paid_updates": "line_id bigint, file_name string, published_at timestamp_ntz, line_text string",
+    "postcode_directory": "pcds string, lat double, lon double",
+    "flood_features": "feature_id bigint, flood_zone string, flood_source string, epsg int, geom_json string",
+    "flood_pages": "page_id bigint, flood_zone string, tile_no int, start_index int, page_text string",
+    "erosion_zones": "zone_id bigint, nfi2055_95 string, epsg int, geom_wkb binary",
+    "shape_files": "file_path string, file_bytes binary",
+    "area_boundaries": "geom_wkb binary",
+    "migration_flows": "outla string, inla string, age int, moves double",
     "climate_readings": (
-        *("cell_id", "ensemble_member", "cal_year", "cal_month", "cal_day"),
-        *("tas", "units", "source_file"),
+        "cell_id bigint, ensemble_member bigint, cal_year int, cal_month int, cal_day int,"
+        " tas double, units string, source_file string"
     ),
-    "climate_cells": ("cell_id", "grid_name", "x_index", "y_index"),
-    "climate_axes": ("grid_name", "axis_name", "axis_index", "axis_degrees"),
+    "climate_cells": "cell_id bigint, grid_name string, x_index bigint, y_index bigint",
+    "climate_axes": "grid_name string, axis_name string, axis_index bigint, axis_degrees double",
 }
 
 _DIRECTORY_CSV = {"pcds": "string", "lat": "double", "long": "double"}
-_FLOWS_CSV = {"outla": "string", "inla": "string", "age": "int", "sex": "string", "moves": "double"}
 _EROSION_FIELDS = ("frontage", "nfi2055_95", "nfi2105_95")
 
 
@@ -62,6 +62,15 @@ class InputError(ValueError):
     """An input is missing or lacks a column."""
 
 
+def _columns(name: str) -> dict[str, str]:
+    return dict(column.split() for column in SCHEMAS[name].split(","))
+
+
+def _sales_from_lines(lines: DataFrame) -> DataFrame:
+    fields = delimited.split_lines(lines.selectExpr("file_name AS source_file", "line_text"), SALE_FIELDS)
+    return fields.where("well_formed").drop("well_formed")
+
+
 def read_directory_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """``pcds``, ``lat`` and ``lon`` from the postcode directory's wide CSV files."""
     return delimited.read_columns(spark, path, _DIRECTORY_CSV, multiline).toDF("pcds", "lat", "lon")
@@ -88,7 +97,7 @@ def boundary_records(records: DataFrame) -> DataFrame:
 
 
 def _decode_wkb(rows: DataFrame) -> DataFrame:
-    decoded = spread(rows).withColumn("geom_wkb", geometry.polygons_from_wkb("geom_wkb"))
+    decoded = spread(rows, costly=True).withColumn("geom_wkb", geometry.polygons_from_wkb("geom_wkb"))
     return decoded.selectExpr("* EXCEPT (geom_wkb)", "geom_wkb.*")
 
 
@@ -126,10 +135,14 @@ class Inputs:
         """A Parquet input with its column names in lower case, checked for the required ones."""
         rows = self.spark.read.parquet(self._existing(name))
         names = [column.lower() for column in rows.columns]
-        if missing := [column for column in REQUIRED_COLUMNS[name] if column not in names]:
+        if missing := [column for column in _columns(name) if column not in names]:
             raise InputError(f"{self.path(name)} has no column {', '.join(missing)}")
         return rows if names == rows.columns else rows.toDF(*names)
 
+    def stream(self, name: str) -> DataFrame:
+        """The rows of the Parquet files that arrive in an input's folder, as a stream."""
+        return self.spark.readStream.schema(SCHEMAS[name]).parquet(self._existing(name))
+
     def check(self, names: Iterable[str]) -> None:
         """Open the named inputs, and fail with everything that is wrong with them."""
 
@@ -152,9 +165,7 @@ class Inputs:
         """Sales as text: the :data:`SALE_FIELDS` and ``source_file``."""
         if not self._is_native("price_paid"):
             return self.table("price_paid")
-        lines = delimited.read_lines(self.spark, self._existing("price_paid"))
-        lines = lines.selectExpr("file_name AS source_file", "line_text")
-        return delimited.split_lines(lines, SALE_FIELDS).where("well_formed").drop("well_formed")
+        return _sales_from_lines(delimited.read_lines(self.spark, self._existing("price_paid")))
 
     @shared_property
     def price_paid_updates(self) -> DataFrame:
@@ -173,7 +184,7 @@ class Inputs:
     def flood_features(self) -> DataFrame:
         """Flood features with their ``epsg`` and unrepaired ``geometry``."""
         if not self._is_native("flood_features"):
-            features = geojson.parse_geometry(spread(self.table("flood_features")), "geom_json")
+            features = geojson.parse_geometry(spread(self.table("flood_features"), costly=True), "geom_json")
             return features.drop("geometry_type")
         features = geojson.read_geojson(self.spark, self._existing("flood_features"))
         if features.where("map_contains_key(properties, 'flood_zone')").isEmpty():
@@ -188,7 +199,7 @@ class Inputs:
 
     @shared_property
     def flood_pages(self) -> DataFrame:
-        return spread(self.table("flood_pages"), bytes_per_task=64 << 10)
+        return spread(self.table("flood_pages"), costly=True)
 
     @shared_property
     def erosion_zones(self) -> DataFrame:
@@ -232,7 +243,7 @@ class Inputs:
     @shared_property
     def migration_flows(self) -> DataFrame:
         if self._is_native("migration_flows"):
-            return delimited.read_columns(self.spark, self._existing("migration_flows"), _FLOWS_CSV)
+            return delimited.read_columns(self.spark, self._existing("migration_flows"), _columns("migration_flows"))
         return self.table("migration_flows")
 
     @shared_property

@@ -130,9 +130,9 @@ def readable_records(scan: DataFrame) -> DataFrame:
     scan, found = materialise_measured(scan, skipped="count_if(record_no IS NULL)")
     if not found["skipped"]:
         return scan
-    skipped = scan.where("record_no IS NULL").select("shp_path")
+    skipped = scan.where("record_no IS NULL").select("shp_path").distinct()
     examples = ", ".join(row.shp_path for row in skipped.orderBy("shp_path").take(10))
-    log.warning("Skipped %d incomplete or damaged Shapefiles, such as %s", found["skipped"], examples)
+    log.warning("Skipped %d incomplete or damaged Shapefiles, such as %s", skipped.count(), examples)
     return scan.join(skipped, "shp_path", "anti")
 
 

@@ -22,6 +22,7 @@ POSTCODE_SCORES = "postcode_scores.parquet"
 AREA_SCORES = "la_scores.parquet"
 AREA_GEOJSON = "la_scores.geojson"
 SALES_CHANGES = "sales_changes"
+SALES_PROFILE = "sales_profile.parquet"
 FLOOD_OUTLINES = "flood_outlines.parquet"
 SCORE_TILES = "score_tiles.parquet"
 COVERAGE_SKETCHES = "coverage_sketches.parquet"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from highground.operators.joins import lookup
 from highground.plans import prices, sales
 from highground.plans.exposure import SEVERE_RISK
-from highground.runtime import concurrently, materialise_measured
+from highground.runtime import concurrently, materialise, materialise_measured
 from highground.sources.batches import BatchLog
 from highground.streaming.job import StreamJob, keep_current, table_path, writer
 
@@ -91,9 +91,9 @@ def transaction_states(lines: DataFrame, folder: str) -> StreamJob:
 
 
 def risk_alerts(raw: DataFrame, folder: str, hazards: DataFrame) -> StreamJob:
-    """Append an alert for every sale in a postcode that the stored ``hazards`` put at severe risk."""
+    """Append an alert for every sale in a postcode that ``hazards`` put at severe risk."""
     table = BatchLog(raw.sparkSession, table_path(folder))
-    risky = hazards.where(SEVERE_RISK).select("postcode", "flood_zone", "erosion_risk")
+    risky = materialise(hazards.where(SEVERE_RISK).select("postcode", "flood_zone", "erosion_risk"))
     cleaned = sales.clean(raw).select("transaction_id", "postcode", "date_of_transfer", "price")
 
     def append(batch: DataFrame, number: int) -> None:

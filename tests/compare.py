@@ -8,12 +8,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from highground.sources.inputs import REQUIRED_COLUMNS
+from highground.sources.inputs import SCHEMAS
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in REQUIRED_COLUMNS:
+        for name in SCHEMAS:
             if (path := Path(folder, f"{name}.parquet")).exists():
                 database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
         return database.sql(sql).to_arrow_table()
