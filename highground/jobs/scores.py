@@ -25,6 +25,7 @@ _REPORTED_AREAS = 15
 
 
 def store_postcode_scores(study: Study, workspace: Workspace) -> DataFrame:
+    """Store the factors and the score of every traded postcode."""
     scored = study.postcode_scores.selectExpr(*scores.POSTCODE_COLUMNS)
     stored = workspace.save_table(datasets.POSTCODE_SCORES, scored)
     log.warning("The heat score is a neutral placeholder of %s for every postcode", NEUTRAL_HEAT_SCORE)

@@ -78,10 +78,12 @@ def strictly_inside(piece: str, x: str, y: str) -> str:
         ELSE false END"""
 
 
-def _in_cells(points: DataFrame, index: PolygonIndex) -> DataFrame:
-    return index.on_every_level(points).selectExpr(
+def _with_local_pieces(points: DataFrame, index: PolygonIndex, condition: str = "true") -> DataFrame:
+    """Each point with the pieces of the cells in which it lies."""
+    cells = index.on_every_level(points).selectExpr(
         "*", f"floor(x / {index.width}) AS cell_x", f"floor(y / {index.width}) AS cell_y"
     )
+    return balanced_join(cells, index.pieces, CELL, condition, left_copies=len(index.levels))
 
 
 def join_containing(points: DataFrame, index: PolygonIndex) -> DataFrame:
@@ -89,8 +91,7 @@ def join_containing(points: DataFrame, index: PolygonIndex) -> DataFrame:
 
     A feature whose polygons overlap each other can thus match a point more than once.
     """
-    inside = strictly_inside("piece", "x", "y")
-    return balanced_join(_in_cells(points, index), index.pieces, CELL, inside).drop(*CELL, "piece")
+    return _with_local_pieces(points, index, strictly_inside("piece", "x", "y")).drop(*CELL, "piece")
 
 
 def _locations(points: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ def with_polygon_distance(points: DataFrame, index: PolygonIndex, limit: float)
     then examined, so the search narrows as the layer gets denser.
     """
     locations = _locations(points)
-    at_home = balanced_join(_in_cells(locations, index), index.pieces, CELL).selectExpr(
+    at_home = _with_local_pieces(locations, index).selectExpr(
         "x", "y", "piece", f"{strictly_inside('piece', 'x', 'y')} AS inside"
     )
     bounds = materialise(
@@ -152,7 +153,8 @@ def with_polygon_distance(points: DataFrame, index: PolygonIndex, limit: float)
         around = around.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
     around = around.where(f"cell_x != floor(x / {index.width}) OR cell_y != floor(y / {index.width})")
     box_in_reach = "greatest(piece.min_x - x, x - piece.max_x, piece.min_y - y, y - piece.max_y)"
-    nearby = balanced_join(around, index.pieces, CELL, f"{box_in_reach} <= reach")
+    cells = len(index.levels) * (int(2 * limit / index.cell_size) + 2) ** 2
+    nearby = balanced_join(around, index.pieces, CELL, f"{box_in_reach} <= reach", left_copies=cells)
     distances = (
         _with_edge_distance(nearby)
         .select("x", "y", "distance")

@@ -18,7 +18,8 @@ from highground.runtime import materialise, materialise_measured
 # Just under 1 / sqrt(2) of the radius, which puts near points at most two cells apart.
 _CELL_SHARE = 0.7
 _COLUMN = 1 << 32
-_AROUND = ", ".join(f"{dx * _COLUMN + dy}L" for dx in range(-2, 3) for dy in range(-2, 3))
+_STEPS = [dx * _COLUMN + dy for dx in range(-2, 3) for dy in range(-2, 3)]
+_AROUND = ", ".join(f"{step}L" for step in _STEPS)
 
 
 def _missed_links(cores: DataFrame, links: DataFrame, radius: float) -> DataFrame:
@@ -73,6 +74,7 @@ def density_clusters(
         spots.selectExpr("x AS x2", "y AS y2", "cell AS cell2", "weight"),
         ["cell2"],
         f"sqrt((x - x2) * (x - x2) + (y - y2) * (y - y2)) <= {radius}D",
+        left_copies=len(_STEPS),
     )
     support = near.where("NOT dense").groupBy("x", "y").agg(F.expr("sum(weight) AS support"))
     cores = materialise(

@@ -66,14 +66,16 @@ def balanced_join(
     keys: Sequence[str],
     condition: Column | str = "true",
     rows_per_lane: int = 2_000,
+    left_copies: int = 1,
 ) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
     The smaller side is broadcast if its size allows. Otherwise the rows of each crowded key are
     split on both sides, so that no task compares more than one lane with one lane.
+    ``left_copies`` is how many times over the left rows were exploded, which size estimates miss.
     """
     keys = list(keys)
-    left_bytes, right_bytes = estimated_bytes(left), estimated_bytes(right)
+    left_bytes, right_bytes = left_copies * estimated_bytes(left), estimated_bytes(right)
     if not fits_broadcast(min(left_bytes, right_bytes), left.sparkSession):
         left_sizes, right_sizes = left.groupBy(keys).count(), right.groupBy(keys).count()
         left, right = _split_hot_keys(left, right, left_sizes, "_left_lane", rows_per_lane)

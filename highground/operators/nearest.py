@@ -138,6 +138,10 @@ def join_nearest(
     )
     squared = "(x - _x) * (x - _x) + (y - _y) * (y - _y)"
     candidates = balanced_join(
-        origins, cells.join(targets, [*by, "_shift", "s"]), [*by, "_shift", "p"], f"{squared} <= reach"
+        origins,
+        cells.join(targets, [*by, "_shift", "s"]),
+        [*by, "_shift", "p"],
+        f"{squared} <= reach",
+        left_copies=len(settled),
     ).selectExpr(*place, *payload, f"sqrt({squared}) AS distance")
     return points.join(top_per_key(candidates, place, ["distance", site_key], k, "rank"), place, how)

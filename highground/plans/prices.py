@@ -18,6 +18,7 @@ from highground.runtime import local_table, materialise
 
 ADDRESS = ("postcode", "paon", "saon", "street")
 HAS_ADDRESS = "postcode != '' AND paon != ''"
+HOME_HASH = f"if({HAS_ADDRESS}, xxhash64({', '.join(ADDRESS)}), NULL)"
 
 
 def with_district(rows: DataFrame) -> DataFrame:

@@ -61,14 +61,13 @@ def frequent_towns(sales: DataFrame, share: float = 0.01) -> DataFrame:
 
 def coverage_sketches(sales: DataFrame) -> DataFrame:
     """Per year: the number of sales, and theta sketches of the postcodes and homes traded."""
-    home = f"if({prices.HAS_ADDRESS}, xxhash64({', '.join(prices.ADDRESS)}), NULL)"
     return (
         prices.with_address(sales)
         .groupBy("year")
         .agg(
             F.expr("count(*) AS sale_count"),
             F.expr(f"theta_sketch_agg(xxhash64(postcode), {_SKETCH_BITS}) AS postcodes"),
-            F.expr(f"theta_sketch_agg({home}, {_SKETCH_BITS}) AS homes"),
+            F.expr(f"theta_sketch_agg({prices.HOME_HASH}, {_SKETCH_BITS}) AS homes"),
         )
     )
 

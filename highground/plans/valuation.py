@@ -1,9 +1,9 @@
 """A model of sale prices: log price = price level + features of the home + effects of its place.
 
 The features are fitted by least squares within districts and years. What they and the yearly level
-leave unexplained is then put down to the district, and the rest of that to the postcode, each effect
-being drawn towards zero where few sales support it. The effects are tables, so the model grows with
-the number of places and is never held in one process.
+leave unexplained is put down to the district and its own trend, the rest of that to the postcode, and
+then to the home itself, each effect being drawn towards zero where few sales support it. The effects
+are tables, so the model grows with the number of homes and is never held in one process.
 """
 
 from __future__ import annotations
@@ -29,7 +29,10 @@ _TERMS = PRICE_TERMS | {
 _LEVEL = "level"
 
 # Places from wide to narrow, each with the number of imagined average sales added to its own.
-_PRIOR_SALES = {"postcode_district": 0.3, "postcode": 4.0}
+_PRIOR_SALES = {"postcode_district": 0.3, "postcode": 4.0, "home": 1.0}
+
+# The same for the places that have a trend, in squared years between the sales and their mean date.
+_PRIOR_SPREAD = {"postcode_district": 1000.0}
 
 # Keying errors count only up to this distance, in log price, from the middle of their year.
 _RESIDUAL_LIMIT = 1.5
@@ -40,7 +43,9 @@ _TREND_YEARS = 5
 def examples(sales: DataFrame, labelled: DataFrame) -> DataFrame:
     """The sales with a price, and everything that the model looks at."""
     fields = ("transaction_id", "postcode", "date_of_transfer", "price", "year")
-    sales = sales.where("price > 0").select(*fields, "property_type", "old_new", "duration")
+    sales = prices.with_address(sales.where("price > 0")).selectExpr(
+        *fields, "property_type", "old_new", "duration", f"{prices.HOME_HASH} AS home"
+    )
     hazards = labelled.select("postcode", "flood_zone", "erosion_risk")
     return lookup(sales, hazards, ["postcode"], "left")
 
@@ -60,6 +65,26 @@ def _projected(levels: dict[int, float], year: int) -> float:
     return float(line[-1])
 
 
+def _place_effects(rows: DataFrame) -> dict[str, DataFrame]:
+    """Each place's ``effect`` at time 0, from rows of a residual ``r``, time ``t`` and weight ``w``."""
+    products = {"w": "w", "wr": "w * r", "wt": "w * t", "wtt": "w * t * t", "wtr": "w * t * r"}
+    sums = rows.groupBy(*_PRIOR_SALES).agg(*(F.expr(f"sum({p}) AS {name}") for name, p in products.items()))
+    sums, effects = materialise(sums.where("w > 0")), {}
+    for place, prior in _PRIOR_SALES.items():
+        spread = f"sum(wtt) - sum(wt) * sum(wt) / sum(w) + double('{_PRIOR_SPREAD.get(place, 'inf')}')"
+        slope = f"(sum(wtr) - sum(wt) * sum(wr) / sum(w)) / ({spread})"
+        effect = f"sum(wr) / (sum(w) + {prior}D) - {slope} * sum(wt) / sum(w)"
+        lines = sums.groupBy(place).agg(F.expr(f"{effect} AS effect"), F.expr(f"{slope} AS slope"))
+        lines = materialise(lines.where(f"{place} IS NOT NULL"))
+        effects[place] = lines.drop("slope")
+        sums = lookup(sums, lines, [place], "left").selectExpr(
+            "* EXCEPT (wr, wtr, effect, slope)",
+            "wr - coalesce(effect * w + slope * wt, 0) AS wr",
+            "wtr - coalesce(effect * wt + slope * wtt, 0) AS wtr",
+        )
+    return effects
+
+
 @dataclass(frozen=True)
 class PriceModel:
     coefficients: dict[str, float]
@@ -75,25 +100,13 @@ class PriceModel:
         rows = rows.selectExpr("*", f"log_price - ({_features(coefficients)}) AS plain")
         levels = dict(rows.groupBy("year").agg(F.expr("percentile_approx(plain, 0.5D)")).collect())
         level = f"CASE year {' '.join(f'WHEN {y} THEN {v}D' for y, v in levels.items())} END"
-        rows = rows.selectExpr(
+        residuals = rows.selectExpr(
             *_PRIOR_SALES,
-            f"greatest(-{_RESIDUAL_LIMIT}D, least({_RESIDUAL_LIMIT}D, plain - {level})) AS residual",
-            f"pow(0.5, ({for_year} - year) / {_HALF_LIFE_YEARS}) AS weight",
+            f"greatest(-{_RESIDUAL_LIMIT}D, least({_RESIDUAL_LIMIT}D, plain - {level})) AS r",
+            f"year - {for_year} AS t",
+            f"pow(0.5, ({for_year} - year) / {_HALF_LIFE_YEARS}) AS w",
         )
-        # Every place is made up of postcodes, so their sums are all that the effects need.
-        sums = materialise(
-            rows.groupBy(*_PRIOR_SALES).agg(
-                F.expr("sum(residual * weight) AS total"), F.expr("sum(weight) AS weight")
-            )
-        )
-        effects = {}
-        for place, prior in _PRIOR_SALES.items():
-            effect = F.expr(f"sum(total) / (sum(weight) + {prior}D) AS effect")
-            effects[place] = sums.groupBy(place).agg(effect)
-            sums = sums.join(effects[place], place, "left").selectExpr(
-                *_PRIOR_SALES, "total - coalesce(effect, 0) * weight AS total", "weight"
-            )
-        return cls(coefficients | {_LEVEL: _projected(levels, for_year)}, effects)
+        return cls(coefficients | {_LEVEL: _projected(levels, for_year)}, _place_effects(residuals))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_price``. A place that the model has not seen has no effect."""

@@ -73,7 +73,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**files.DATA_FILES_ONLY).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -6,7 +6,6 @@ import json
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import suppress
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -33,9 +32,6 @@ def _add_footer(uri: str, footer: bytes) -> None:
         with pq.ParquetWriter(draft, schema, filesystem=system, coerce_timestamps="us") as copy:
             for group in range(source.num_row_groups):
                 copy.write_table(source.read_row_group(group, use_threads=False))
-    # Hadoop's local file system wrote a checksum beside the file, which no longer applies.
-    with suppress(FileNotFoundError):
-        system.delete_file(f"{folder}/.{name}.crc")
     system.move(draft, path)
 
 
@@ -47,8 +43,7 @@ def write_with_footer(rows: DataFrame, path: str, footer: dict) -> None:
     complete.
     """
     spark, encoded = rows.sparkSession, json.dumps(footer).encode()
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(path, mode="overwrite")
+    rows.write.options(**files.DATA_FILES_ONLY).parquet(path, mode="overwrite")
 
     def add_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
