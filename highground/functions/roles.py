@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 AREA_CODE = ("cd$", "cd|code|lad", "")
 AREA_NAME = ("(?<!w)nm$",)
 TEMPERATURE = ("tas|temp", "")
-GRID_X = ("projection_x", "lon|east|^x$")
-GRID_Y = ("projection_y", "lat|north|^y$")
+GRID_X = ("lon",)
+GRID_Y = ("lat",)
+TRUE_LONGITUDE = ("^(?!.*grid).*lon",)
+TRUE_LATITUDE = ("^(?!.*grid).*lat",)
 TIME = ("time",)
 ENSEMBLE_MEMBER = ("member|ensemble|realization",)
 

@@ -40,9 +40,7 @@ def store_erosion_layer(study: Study, workspace: Workspace) -> DataFrame:
 def read_pages(pages: DataFrame) -> DataFrame:
     """Parse downloaded pages once, and report how many could not be read."""
     collections, found = materialise_measured(
-        geojson.parse_collections(pages, "page_text").selectExpr(
-            "*", "coalesce(array_size(features), 0) AS feature_count"
-        ),
+        geojson.parse_collections(pages, "page_text"),
         pages="count(*)",
         unreadable="count_if(features IS NULL)",
     )

@@ -8,14 +8,14 @@ to a coarser level of the grid, which keeps the number of pieces proportional to
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from highground.functions.geometry import EDGES, VERTEX
 from highground.kernels import pieces as piece_kernel
-from highground.operators.joins import balanced_join
+from highground.operators.joins import balanced_join, lookup
 from highground.runtime import arrow_call, materialise, materialise_measured
 
 CELL = ["level", "cell_x", "cell_y"]
@@ -35,6 +35,7 @@ class PolygonIndex:
     pieces: DataFrame
     levels: tuple[int, ...]
     cell_size: float
+    size: int = 0
 
     @property
     def width(self) -> str:
@@ -53,9 +54,9 @@ def index_polygons(layer: DataFrame, cell_size: float = CELL_METRES) -> PolygonI
     """Cut the ``geometry`` column of a layer into pieces, keeping its other columns."""
     cut = arrow_call(piece_kernel.cut, _PIECES, "geometry", cell_size=cell_size)
     pieces, found = materialise_measured(
-        layer.select("*", F.inline(cut)).drop("geometry"), levels="collect_set(level)"
+        layer.select("*", F.inline(cut)).drop("geometry"), levels="collect_set(level)", size="count(*)"
     )
-    return PolygonIndex(pieces, tuple(sorted(found["levels"])) or (0,), cell_size)
+    return PolygonIndex(pieces, tuple(sorted(found["levels"])) or (0,), cell_size, found["size"])
 
 
 def strictly_inside(piece: str, x: str, y: str) -> str:
@@ -78,11 +79,15 @@ def strictly_inside(piece: str, x: str, y: str) -> str:
         ELSE false END"""
 
 
-def _with_local_pieces(points: DataFrame, index: PolygonIndex, condition: str = "true") -> DataFrame:
-    """Each point with the pieces of the cells in which it lies."""
-    cells = index.on_every_level(points).selectExpr(
+def _in_cells(points: DataFrame, index: PolygonIndex) -> DataFrame:
+    return index.on_every_level(points).selectExpr(
         "*", f"floor(x / {index.width}) AS cell_x", f"floor(y / {index.width}) AS cell_y"
     )
+
+
+def _with_local_pieces(points: DataFrame, index: PolygonIndex, condition: str = "true") -> DataFrame:
+    """Each point with the pieces of the cells in which it lies."""
+    cells = _in_cells(points, index)
     return balanced_join(cells, index.pieces, CELL, condition, left_copies=len(index.levels))
 
 
@@ -104,12 +109,53 @@ def pair_containing(points: DataFrame, index: PolygonIndex) -> DataFrame:
     return points.join(join_containing(_locations(points), index).distinct(), ["x", "y"], "left")
 
 
+def join_any_containing(
+    points: DataFrame, index: PolygonIndex, first_wave: int = 64, small_index: int = 250_000
+) -> DataFrame:
+    """Like :func:`join_containing`, except that one polygon may stand for all with equal attributes.
+
+    Where such polygons pile up in a cell, they are tried in waves of growing size, and a point drops
+    out with its first hit. So the work per point stays level as the layer gets denser. An index of
+    at most ``small_index`` pieces is not worth searching for piles.
+    """
+    if index.size <= small_index:
+        return join_containing(points, index)
+    attributes = [name for name in index.pieces.columns if name not in (*CELL, "piece")]
+    pile = [*CELL, "kind"]
+    pieces = index.pieces.withColumn("kind", F.struct(F.lit(0), *attributes))
+    piles, most = materialise_measured(
+        pieces.groupBy(pile).agg(F.expr(f"ceil(count(*) / {first_wave}) AS slots")).where("slots > 1"),
+        slots="coalesce(max(slots), 0)",
+    )
+    if not most["slots"]:
+        return join_containing(points, index)
+
+    found = join_containing(points, replace(index, pieces=pieces.join(piles, pile, "anti").drop("kind")))
+    piled = lookup(pieces.drop(*attributes), piles, pile).distinct()
+    piled = materialise(piled.selectExpr(*pile, "piece", "pmod(xxhash64(piece), slots) AS slot"))
+    searching = _in_cells(points, index).join(piles.select(pile), CELL)
+    tried = 0
+    while tried < most["slots"]:
+        searching, upto = materialise(searching), max(16 * tried, 1)
+        wave = piled.where(f"slot >= {tried} AND slot < {upto}")
+        hits = balanced_join(searching, wave, pile, strictly_inside("piece", "x", "y"))
+        hits = materialise(hits.select(*points.columns, "kind").distinct())
+        found = found.unionByName(hits.select(*points.columns, *(f"kind.{name}" for name in attributes)))
+        searching, tried = searching.join(hits, hits.columns, "anti"), upto
+    return found
+
+
 def summarise_containing(
-    points: DataFrame, index: PolygonIndex, summaries: Mapping[str, Column]
+    points: DataFrame, index: PolygonIndex, summaries: Mapping[str, Column], shared_attributes: bool = False
 ) -> DataFrame:
-    """Add to each point aggregates over the polygons that contain it, null if there are none."""
+    """Add to each point aggregates over the polygons that contain it, null if there are none.
+
+    The aggregates must not depend on how often a row of attributes occurs. Set
+    ``shared_attributes`` if those are labels that many polygons have in common, rather than ids.
+    """
+    join = join_any_containing if shared_attributes else join_containing
     found = (
-        join_containing(_locations(points), index)
+        join(_locations(points), index)
         .groupBy("x", "y")
         .agg(*(summary.alias(name) for name, summary in summaries.items()))
     )
@@ -120,7 +166,7 @@ def _with_edge_distance(pairs: DataFrame) -> DataFrame:
     """One row per edge of each row's piece, with its ``distance`` from the row's point."""
     along = "((x - x1) * dx + (y - y1) * dy) / nullif(dx * dx + dy * dy, 0)"
     return (
-        pairs.selectExpr("*", "inline_outer(piece.edges)")
+        pairs.selectExpr("*", "inline(piece.edges)")
         .selectExpr("*", "x2 - x1 AS dx", "y2 - y1 AS dy")
         .selectExpr("*", f"least(1, greatest(0, {along})) AS along")
         .selectExpr("*", "x - x1 - along * dx AS off_x", "y - y1 - along * dy AS off_y")
@@ -131,17 +177,17 @@ def _with_edge_distance(pairs: DataFrame) -> DataFrame:
 def with_polygon_distance(points: DataFrame, index: PolygonIndex, limit: float) -> DataFrame:
     """Add the ``distance`` to the nearest polygon: 0 inside one, null beyond ``limit``.
 
-    A point's own cell gives a first bound. Only the cells and pieces nearer than that bound are
-    then examined, so the search narrows as the layer gets denser.
+    For a point outside, its own cell gives a first bound. Only the cells and pieces nearer than
+    that are then examined, so the search narrows as the layer gets denser.
     """
     locations = _locations(points)
-    at_home = _with_local_pieces(locations, index).selectExpr(
-        "x", "y", "piece", f"{strictly_inside('piece', 'x', 'y')} AS inside"
-    )
+    inside = join_any_containing(locations, index).selectExpr("x", "y", "0D AS distance").distinct()
+    locations = materialise(locations.join(inside, ["x", "y"], "left"))
+    at_home = _with_local_pieces(locations.where("distance IS NULL").drop("distance"), index)
     bounds = materialise(
         _with_edge_distance(at_home)
-        .selectExpr("x", "y", "if(inside, 0, distance) AS distance")
-        .union(locations.selectExpr("x", "y", "double(NULL)"))
+        .select("x", "y", "distance")
+        .union(locations)
         .groupBy("x", "y")
         .agg(F.expr("min(distance) AS distance"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from highground.functions.geometry import EDGES, GEOMETRY
 from highground.kernels import overlay, rings
 from highground.kernels.pieces import LEVEL_FACTOR
-from highground.operators.containment import CELL, PolygonIndex
+from highground.operators.containment import PolygonIndex
 from highground.operators.joins import balanced_join, union_all
 from highground.runtime import arrow_call, materialise_measured
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from highground.operators.joins import lookup, union_tagged
+from highground.operators.joins import lookup, union_all, union_tagged
 from highground.runtime import materialise, materialise_measured
 
 # An order-preserving bucket number, 64 to each doubling of the value. No double is smaller than
@@ -33,44 +33,40 @@ def exact_quantiles(
     ``weight`` is how many values a row stands for. Groups without values give no row.
     """
     values = (
-        rows.selectExpr(
-            f"struct({', '.join(keys) or '0'}) AS _group",
-            f"double({value}) AS _value",
-            f"{weight} AS _n",
-        )
+        rows.selectExpr(*keys, f"double({value}) AS _value", f"{weight} AS _n")
         .where("_value IS NOT NULL")
-        .groupBy("_group", "_value")
+        .groupBy(*keys, "_value")
         .agg(F.expr("sum(_n) AS _n"))
         .selectExpr("*", f"{_BUCKET} AS _bucket")
     )
+    group, bucket = f"PARTITION BY {', '.join(keys)}", [*keys, "_bucket"]
     positions = {name: f"({q}D * (_total - 1))" for name, q in fractions.items()}
     ranks = [f"{side}{position}" for position in positions.values() for side in ("floor", "ceil")]
     wanted = (
-        values.groupBy("_group", "_bucket")
+        values.groupBy(bucket)
         .agg(F.expr("sum(_n) AS _size"))
         .selectExpr(
-            "*",
-            "sum(_size) OVER (PARTITION BY _group ORDER BY _bucket) - _size AS _before",
-            "sum(_size) OVER (PARTITION BY _group ORDER BY _bucket"
-            " ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _total",
+            *(f"{name} AS _of_{name}" for name in bucket),
+            "_size",
+            f"sum(_size) OVER ({group} ORDER BY _bucket) - _size AS _before",
+            f"sum(_size) OVER ({group}) AS _total",
         )
         .where(" OR ".join(f"{rank} BETWEEN _before AND _before + _size - 1" for rank in ranks))
     )
-    ranked = values.join(wanted, ["_group", "_bucket"]).selectExpr(
-        "*", "_before + sum(_n) OVER (PARTITION BY _group, _bucket ORDER BY _value) AS _through"
+    # Besides keeping null keys, <=> stops Spark from deriving filters for one side of the join,
+    # after which the two sides could no longer share one scan and shuffle.
+    same_bucket = F.expr(" AND ".join(f"{name} <=> _of_{name}" for name in bucket))
+    ranked = values.join(wanted, same_bucket).selectExpr(
+        "*", f"_before + sum(_n) OVER ({group}, _bucket ORDER BY _value) AS _through"
     )
 
     def interpolated(position: str) -> str:
         low = f"min(if(_through > floor{position}, _value, NULL))"
         high = f"min(if(_through > ceil{position}, _value, NULL))"
-        return f"{low} + ({high} - {low}) * ({position} - floor{position})"
+        return f"{low} + ({high} - {low}) * max({position} - floor{position})"
 
     quantiles = [F.expr(f"{interpolated(at)} AS {name}") for name, at in positions.items()]
-    return (
-        ranked.groupBy("_group", "_total")
-        .agg(*quantiles)
-        .selectExpr(*(f"_group.{key}" for key in keys), f"_total AS {count}", *fractions)
-    )
+    return ranked.groupBy(*keys).agg(F.expr(f"max(_total) AS {count}"), *quantiles)
 
 
 def exact_median(
@@ -127,6 +123,5 @@ def describe(**measures: DataFrame) -> DataFrame:
     moments = union_tagged("measure", **{name: rows.selectExpr(*figures) for name, rows in tables.items()})
     fractions = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
     quartiles = exact_quantiles(union_tagged("measure", **tables), ["measure"], "value", fractions)
-    return moments.join(quartiles, "measure", "left").select(
-        *moments.columns[:-1], "p25", "p50", "p75", "max_value"
-    )
+    columns = [*moments.columns[1:-1], *fractions, "max_value"]
+    return union_all([moments, quartiles]).groupBy("measure").agg(*(F.max(n).alias(n) for n in columns))

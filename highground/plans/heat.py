@@ -183,6 +183,19 @@ def cell_centres(cells: DataFrame, axes: DataFrame) -> DataFrame:
     )
 
 
+def grid_coverage(served: DataFrame) -> DataFrame:
+    """For each cell that :func:`with_heat` chose, its postcodes and how far away they are."""
+    return (
+        served.where("cell_id IS NOT NULL")
+        .groupBy("cell_id", "heat_days_per_year")
+        .agg(
+            F.expr("count(*) AS postcode_count"),
+            F.expr("avg(distance) AS mean_distance_m"),
+            F.expr("max(distance) AS max_distance_m"),
+        )
+    )
+
+
 def with_heat(points: DataFrame, grid: DataFrame, bands: Bands = HEAT_BANDS) -> DataFrame:
     """Add the nearest cell of ``grid``, its ``distance``, hot days per year and ``heat_risk``."""
     nearest = join_nearest(points, grid, "cell_id").drop("rank")

@@ -55,6 +55,22 @@ def grid_vertices(features: DataFrame, key: str) -> DataFrame:
     )
 
 
+def download_audit(collections: DataFrame) -> DataFrame:
+    """Per zone and tile: the requests made, how many never gave a readable page, and what came."""
+    requests = collections.groupBy("flood_zone", "tile_no", "start_index").agg(
+        F.expr("count(*) AS pages"),
+        F.expr("count(feature_count) AS readable"),
+        F.expr("max(feature_count) AS features"),
+    )
+    return requests.groupBy("flood_zone", "tile_no").agg(
+        F.expr("count(*) AS requests"),
+        F.expr("count_if(readable = 0) AS failed_requests"),
+        F.expr("sum(pages) AS pages"),
+        F.expr("sum(pages - readable) AS unreadable_pages"),
+        F.expr("coalesce(sum(features), 0) AS features"),
+    )
+
+
 def page_features(collections: DataFrame) -> DataFrame:
     """One row for each feature of the parsed pages of a flood-map download."""
     return geojson.explode_features(collections).selectExpr(

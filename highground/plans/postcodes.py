@@ -59,7 +59,7 @@ def label(points: DataFrame, index: PolygonIndex) -> DataFrame:
     hazards = list(summaries)
     if "area_code" in attributes:
         summaries["area_code"] = F.min("area_code")
-    return summarise_containing(points, index, summaries).fillna(NO_RISK, hazards)
+    return summarise_containing(points, index, summaries, shared_attributes=True).fillna(NO_RISK, hazards)
 
 
 def assign_area(points: DataFrame, areas: PolygonIndex) -> DataFrame:

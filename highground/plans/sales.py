@@ -19,7 +19,14 @@ from highground.sources.inputs import SALE_FIELDS
 CLEAN_COLUMNS = (*SALE_FIELDS, "year", "month")
 CHANGE_ORDER = ("published_at", "line_id", "file_name")
 
-_PRICE_CEILING = 1e15
+# What a row must satisfy to be a sale, whatever its status, by the name of the fault.
+_RULES = {
+    "no_postcode": "postcode IS NOT NULL",
+    "unreadable_price": "_amount IS NOT NULL",
+    "price_out_of_range": "_amount > 0 AND _amount < 1e15",
+    "unreadable_date": "_date IS NOT NULL",
+    "not_standard": "ppd_category = 'A'",
+}
 
 
 def _with_nulls(raw: DataFrame) -> DataFrame:
@@ -30,10 +37,8 @@ def _assess(raw: DataFrame) -> DataFrame:
     """Every row typed and normalised, with ``sound`` true if it is a sale, whatever its status."""
     # A generator is evaluated once per row, whereas filters would each repeat the parsing.
     parsed = F.stack(F.lit(1), text.parse_decimal("price"), text.parse_timestamp("date_of_transfer"))
-    sound = f"""ppd_category = 'A' AND postcode IS NOT NULL AND _date IS NOT NULL
-        AND _amount > 0 AND _amount < {_PRICE_CEILING}D"""
     typed = {
-        "sound": F.expr(sound),
+        "sound": F.expr(" AND ".join(_RULES.values())),
         "price": F.expr("try_cast(_amount AS bigint)"),
         "date_of_transfer": F.expr("_date"),
         "postcode": text.normalise_code("postcode"),
@@ -55,6 +60,14 @@ def clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _assess(standard).where("sound").selectExpr(*CLEAN_COLUMNS, *keep)
 
 
+def drop_reasons(raw: DataFrame) -> DataFrame:
+    """Per file, how many rows cleaning keeps, and how many it drops for each first fault."""
+    rules = _RULES | {"not_an_addition": "record_status = 'A'"}
+    cases = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{fault}'" for fault, rule in rules.items())
+    outcome = F.expr(f"CASE {cases} ELSE 'kept' END AS outcome")
+    return _assess(raw).groupBy("source_file", outcome).agg(F.expr("count(*) AS row_count"))
+
+
 def quality_counters(counted: str = "true") -> list[Column]:
     """Aggregates that count the raw rows that satisfy ``counted``, and each fault among them."""
     faults = {

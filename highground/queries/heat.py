@@ -43,6 +43,11 @@ def postcode_heat_risk(spark: SparkSession, folder: str) -> DataFrame:
     return store_heat_risk(Study.of(spark, folder), Workspace.temporary(spark)).drop("x", "y")
 
 
+def climate_grid_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many postcodes take their heat from each cell and from how far: where to order more cells."""
+    return heat.grid_coverage(Study.of(spark, folder).postcode_heat)
+
+
 def heat_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     """Each cell's hot days a year and heat band in every decade that has readings."""
     return heat.by_decade(heat.daily_means(Inputs(spark, folder).climate_readings))

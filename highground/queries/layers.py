@@ -14,7 +14,7 @@ from highground.plans import areas, layers
 from highground.plans.postcodes import AT_HIGH_FLOOD_RISK, FLOOD_EXPOSED
 from highground.plans.study import Study
 from highground.runtime import concurrently, scratch_path
-from highground.sources import geoparquet
+from highground.sources import geojson, geoparquet
 from highground.sources.inputs import Inputs, boundary_records
 from highground.sources.workspace import Workspace
 
@@ -48,6 +48,11 @@ def scan_geojson_pages(spark: SparkSession, folder: str) -> DataFrame:
     return _measured(features, *origin, "feature_ref", "flood_source", "geometry_type", "vertex_count")
 
 
+def flood_download_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which tiles of the flood-map download are incomplete and need fetching again."""
+    return layers.download_audit(geojson.parse_collections(Inputs(spark, folder).flood_pages, "page_text"))
+
+
 def flood_layer_from_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Each downloaded flood polygon once, with how often and in how many tiles it came."""
     stored = jobs.assemble_flood_layer(Study.of(spark, folder), Workspace.temporary(spark))

@@ -42,6 +42,11 @@ def sales_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.store_audit(metrics, Workspace.temporary(spark))
 
 
+def sales_drop_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """For each raw sales file, how many rows are kept and why the others are dropped."""
+    return sales.drop_reasons(Inputs(spark, folder).price_paid)
+
+
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many sales cleaning keeps and drops, and the dates, postcodes and towns that they span."""
     study = Study.of(spark, folder)

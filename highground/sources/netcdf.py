@@ -1,11 +1,14 @@
 """Folders of NetCDF temperature ensembles as long tables of readings, cells and axes.
 
 The temperature variable and its time, member and grid dimensions are found by name, in any order.
-Each file is read in slabs by many tasks, so its size does not matter.
+Cells are located by true longitudes and latitudes where a file lists them, as files on a projected
+grid or of regional means do, and otherwise by its two plain or rotated axes. Each file is read in slabs
+by many tasks, so its size does not matter.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -14,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from highground.functions import roles
 from highground.kernels.netcdf import Variable, open_variables, unpack
@@ -21,13 +26,9 @@ from highground.operators.ranking import with_rank
 from highground.runtime import arrow_call, materialise_measured, ship_package
 from highground.sources import files, task_files
 
-_AXIS = pa.struct([("name", pa.string()), ("degrees", pa.list_(pa.float64()))])
-_LAYOUT = pa.struct(
-    [("units", pa.string()), ("members", pa.int64()), ("days", pa.int64()), ("x", _AXIS), ("y", _AXIS)]
-)
+_AXIS = "struct<name:string,degrees:array<double>>"
 _LAYOUT_SCHEMA = (
-    "struct<units:string,members:bigint,days:bigint,"
-    "x:struct<name:string,degrees:array<double>>,y:struct<name:string,degrees:array<double>>>"
+    f"units string, members bigint, days bigint, cells bigint, listed boolean, x {_AXIS}, y {_AXIS}"
 )
 _SLAB_SCHEMA = (
     "source_file string, units string, grid_no bigint, ensemble_member bigint,"
@@ -42,26 +43,45 @@ class _Ensemble:
 
     def __init__(self, variables: Mapping[str, Variable], path: str) -> None:
         self.variables, self.path = variables, path
-        fields = [name for name, variable in variables.items() if len(variable.dimensions) >= 3]
+        fields = [
+            name
+            for name, variable in variables.items()
+            if len(variable.dimensions) > 1 and roles.find_name(variable.dimensions, roles.TIME)
+        ]
         if not fields:
-            raise ValueError(f"{path} has no variable over time and two grid axes")
+            raise ValueError(f"{path} has no variable over time and space")
         self.temperature = variables[roles.find_name(fields, roles.TEMPERATURE)]
         self.sizes = dict(zip(self.temperature.dimensions, self.temperature.shape, strict=True))
-        self.member, self.time, self.y, self.x = found = [
-            roles.find_name(self.sizes, role)
-            for role in (roles.ENSEMBLE_MEMBER, roles.TIME, roles.GRID_Y, roles.GRID_X)
-        ]
-        unexplained = [name for name, size in self.sizes.items() if size > 1 and name not in found]
-        if unexplained or not {self.time, self.y, self.x} <= set(variables):
-            raise ValueError(f"{path}: cannot tell the roles of the dimensions {list(self.sizes)}")
+        self.member = roles.find_name(self.sizes, roles.ENSEMBLE_MEMBER)
+        self.time = roles.find_name(self.sizes, roles.TIME)
+        self.x, self.y = self._position_names()
+        self.space = tuple(dict.fromkeys(variables[self.y].dimensions + variables[self.x].dimensions))
+        known = (self.member, self.time, *self.space)
+        if unknown := [name for name, size in self.sizes.items() if size > 1 and name not in known]:
+            raise ValueError(f"{path}: cannot tell the role of the dimension {', '.join(unknown)}")
+
+    def _position_names(self) -> tuple[str, str]:
+        space = set(self.sizes) - {self.member, self.time}
+        names = [name for name, v in self.variables.items() if v.dimensions and set(v.dimensions) <= space]
+        for pair in ((roles.TRUE_LONGITUDE, roles.TRUE_LATITUDE), (roles.GRID_X, roles.GRID_Y)):
+            x, y = (roles.find_name(names, role) for role in pair)
+            if x and y:
+                return x, y
+        raise ValueError(f"{self.path} has no longitudes and latitudes")
+
+    def _axis(self, name: str) -> dict:
+        variable = self.variables[name]
+        return {"name": name, "degrees": unpack(variable, (slice(None),) * len(variable.shape)).ravel()}
 
     def layout(self) -> dict:
         return {
             "units": self.temperature.attrs.get("units"),
             "members": self.sizes.get(self.member, 1),
             "days": self.sizes[self.time],
-            "x": {"name": self.x, "degrees": unpack(self.variables[self.x])},
-            "y": {"name": self.y, "degrees": unpack(self.variables[self.y])},
+            "cells": math.prod(self.sizes[name] for name in self.space),
+            "listed": self.variables[self.x].dimensions == self.variables[self.y].dimensions,
+            "x": self._axis(self.x),
+            "y": self._axis(self.y),
         }
 
     def member_id(self, position: int) -> int:
@@ -80,11 +100,11 @@ class _Ensemble:
         return year * 360 + (month - 1) * 30 + day - 1 + np.floor(elapsed).astype(np.int64)
 
     def readings(self, member: int, days: slice) -> np.ndarray:
-        """One member's values, ordered by day, then y, then x."""
+        """One member's values, ordered by day and then by cell."""
         wanted = {self.member: slice(member, member + 1), self.time: days}
         box = unpack(self.temperature, tuple(wanted.get(name, slice(None)) for name in self.sizes))
-        axes = [list(self.sizes).index(name) for name in (self.time, self.y, self.x)]
-        return np.moveaxis(box, axes, (0, 1, 2)).ravel()
+        axes = [list(self.sizes).index(name) for name in (self.time, *self.space)]
+        return np.moveaxis(box, axes, range(len(axes))).ravel()
 
 
 @contextmanager
@@ -94,12 +114,12 @@ def _opened(uri: str) -> Iterator[_Ensemble]:
         yield _Ensemble(open_variables(file), uri)
 
 
-def _layouts(paths: pa.Array) -> pa.Array:
+def _layouts(paths: pa.Array, layout: pa.DataType) -> pa.Array:
     layouts = []
     for uri in paths.to_pylist():
         with _opened(uri) as ensemble:
             layouts.append(ensemble.layout())
-    return pa.array(layouts, _LAYOUT)
+    return pa.array(layouts, layout)
 
 
 def _read_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,18 +140,18 @@ class ClimateFiles:
     """The ``.nc`` files under a path. Files with the same axes share a grid and its cell ids."""
 
     def __init__(self, spark: SparkSession, path: str, readings_per_slab: int = 1_000_000) -> None:
-        layout = F.inline(F.array(arrow_call(_layouts, _LAYOUT_SCHEMA, "path")))
+        fields = to_arrow_type(StructType.fromDDL(_LAYOUT_SCHEMA))
+        layout = F.inline(F.array(arrow_call(_layouts, _LAYOUT_SCHEMA, "path", layout=fields)))
         layouts, found = materialise_measured(
             files.list_files(spark, path)
             .where(r"path RLIKE r'(?i)\.nc4?$'")
             .select("path", layout)
-            .selectExpr("*", "bigint(size(x.degrees)) * size(y.degrees) AS cells")
-            .selectExpr("*", "md5(to_json(struct(x, y))) AS grid_name"),
+            .selectExpr("*", "md5(to_json(struct(listed, x, y))) AS grid_name"),
             readings="sum(members * days * cells)",
         )
         if found["readings"] is None:
             raise FileNotFoundError(f"No NetCDF file under {path}")
-        grids = layouts.select("grid_name", "x", "y").dropDuplicates(["grid_name"])
+        grids = layouts.select("grid_name", "listed", "x", "y").dropDuplicates(["grid_name"])
         self._grids = with_rank(grids, ["grid_name"], "grid_no")
         self._layouts = layouts.where("members * days * cells > 0").drop("x", "y")
         self._readings_per_slab = readings_per_slab
@@ -171,11 +191,14 @@ class ClimateFiles:
         )
 
     def cells(self) -> DataFrame:
+        """Every cell's place on its grid's axes. Listed positions have the same place on both."""
+        columns = "if(listed, array(y_index), sequence(0L, size(x.degrees) - 1))"
+        number = "if(listed, 0, y_index * size(x.degrees)) + x_index"
         return (
             self._grids.selectExpr("*", "explode(sequence(0L, size(y.degrees) - 1)) AS y_index")
-            .selectExpr("*", "explode(sequence(0L, size(x.degrees) - 1)) AS x_index")
+            .selectExpr("*", f"explode({columns}) AS x_index")
             .selectExpr(
-                "shiftleft(bigint(grid_no), 32) + y_index * size(x.degrees) + x_index AS cell_id",
+                f"shiftleft(bigint(grid_no), 32) + {number} AS cell_id",
                 "grid_name",
                 "x_index",
                 "y_index",

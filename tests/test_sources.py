@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from highground.functions.geometry import GEOMETRY
-from highground.plans import layers
+from highground.plans import heat, layers
 from highground.sources import delimited, geojson, geoparquet, shapefile
 from highground.sources.batches import KeyedTable
 from highground.sources.inputs import SCHEMAS, boundary_records, read_directory_csv
@@ -197,6 +197,20 @@ def test_climate_files_in_any_dimension_order(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("space", [{"region": 4}, {"projection_y": 2, "projection_x": 2}])
+def test_climate_files_that_list_their_positions(spark, tmp_path, space):
+    lon = np.float64([-3, -2, -1, 0]).reshape(*space.values())
+    variables = {
+        "time": (("time",), np.float64([0]), {"units": "days since 2050-01-01", "calendar": "360_day"}),
+        "longitude": (tuple(space), lon, {}),
+        "latitude": (tuple(space), 51 - lon, {}),
+        "tas": (("time", *space), 20 + lon[None], {}),
+    }
+    found = ClimateFiles(spark, formats.write_files(tmp_path, {"a.nc": formats.netcdf(variables)}))
+    rows = found.readings().join(heat.cell_centres(found.cells(), found.axes()), "cell_id")
+    assert sorted(rows.select("lon", "lat", "tas").collect()) == [(x, 51 - x, 20 + x) for x in lon.flat]
+
+
 def test_keyed_table_ignores_repeated_and_unfinished_batches(spark, frame, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
     for batch, rows in [(0, [(1, "a"), (2, "a")]), (1, [(2, "b")]), (1, [(2, "again")]), (2, []), (3, [(1, "d")])]:

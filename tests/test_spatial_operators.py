@@ -61,6 +61,19 @@ def test_containment_equals_brute_force_at_any_cell_size(request, layer, points,
     assert sorted(found.collect()) == sorted(expected)
 
 
+def test_waves_find_every_label_of_a_pile(layer, points):
+    rng = random.Random(14)
+    shapes = [brute.random_shape(rng, 6, 5) for _ in range(240)]
+    shapes += [shapes[0]] * 120
+    places = [(rng.uniform(-8, 13), rng.uniform(-8, 13)) for _ in range(300)]
+    labelled = layer(shapes).selectExpr("nullif(id % 2, 0) AS label", "geometry")
+    index = containment.index_polygons(labelled, cell_size=8)
+    found = containment.join_any_containing(points(places), index, first_wave=3, small_index=0)
+    assert set(map(tuple, found.select("x", "y", "label").collect())) == {
+        (*at, n % 2 or None) for at in places for n, shape in enumerate(shapes) if brute.inside(at, shape)
+    }
+
+
 def test_a_huge_ring_is_cut_into_small_pieces(layer):
     turns = (2 * math.pi * n / 20_000 for n in range(20_000))
     ring = [(9_000 * math.cos(turn), 9_000 * math.sin(turn)) for turn in turns]
