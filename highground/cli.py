@@ -98,7 +98,9 @@ def _parser() -> argparse.ArgumentParser:
         add(stage.name, stage.job.__doc__, lambda _, *context, stage=stage: stage.run(*context))
 
     whole = add(
-        "refresh", refresh.refresh.__doc__, lambda o, *context: refresh.refresh(*context, o.lake, o.stop_after)
+        "refresh", refresh.refresh.__doc__, lambda o, *context: refresh.refresh(
+            *context, o.lake, o.stop_after
+        )
     )
     whole.add_argument("--lake", help="root of the data lake to publish to")
     whole.add_argument("--stop-after", choices=[stage.name for stage in refresh.STAGES])

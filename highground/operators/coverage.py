@@ -20,6 +20,9 @@ from highground.runtime import arrow_call, materialise_measured
 _LEVEL_BITS = LEVEL_FACTOR.bit_length() - 1
 _MAX_LEVELS_APART = 3
 
+# Intricate pieces are merged in smaller lots.
+_EDGES_PER_MERGE, _LEAST_PIECES_PER_MERGE = 512, 4
+
 # Outline vertices are rounded to this fraction of a metre, so that touching ends are equal.
 _SNAP = 2**16
 
@@ -61,13 +64,18 @@ def merge_pieces(
     """The union of each group's polygons, as one row of directed ``edges`` per occupied cell."""
     keys, level = [*by, "cell_x", "cell_y"], index.levels[0]
     pending, finished = _on_finest_level(index, list(by)), []
+    # Merging costs far more than its bytes suggest, so the shuffle must not be coalesced by size.
+    tasks = int(pending.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_edges = f"least(sum(size(piece.edges)) / {_EDGES_PER_MERGE}, count(*) / {_LEAST_PIECES_PER_MERGE})"
+    lane_count = F.expr(f"ceil(greatest(count(*) / {pieces_per_merge}, {by_edges})) AS lanes")
     while True:
-        # Hashing the piece itself sends exact copies to one lane, where they collapse.
+        # Exact copies would all be dealt into one lane, and they add nothing.
         pending = pending.distinct()
-        lanes = pending.groupBy(keys).agg(F.expr(f"ceil(count(*) / {pieces_per_merge}) AS lanes"))
         merged, left = materialise_measured(
-            pending.join(lanes, keys)
-            .groupBy(*keys, "lanes", F.expr("pmod(xxhash64(piece), lanes)"))
+            pending.join(pending.groupBy(keys).agg(lane_count), keys)
+            .selectExpr("*", "pmod(xxhash64(piece), lanes) AS lane")
+            .repartition(tasks, *keys, "lane")
+            .groupBy(*keys, "lanes", "lane")
             .agg(F.expr("sort_array(collect_list(piece)) AS pieces"))
             .select(*keys, "lanes", _overlay("pieces", _width(index, level), 1).alias("edges")),
             rows="count_if(lanes > 1)",

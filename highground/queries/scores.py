@@ -122,7 +122,9 @@ def score_map_tiles(spark: SparkSession, folder: str) -> DataFrame:
 def area_neighbour_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each area's score beside those of the areas that it borders."""
     study = Study.of(spark, folder)
-    scored, borders = concurrently(spark, lambda: study.area_scores, lambda: areas.neighbours(study.boundaries))
+    scored, borders = concurrently(
+        spark, lambda: study.area_scores, lambda: areas.neighbours(study.boundaries)
+    )
     return reports.neighbour_scores(scored, borders)
 
 

@@ -64,7 +64,9 @@ def parse_geometry(rows: DataFrame, column: str) -> DataFrame:
 def parse_collections(pages: DataFrame, column: str) -> DataFrame:
     """Replace FeatureCollection text by its ``features`` and ``feature_count``, null if unreadable."""
     parsed = _with_document(pages, column, "features array<string>", "_page")
-    return parsed.selectExpr(f"* EXCEPT ({column}, _page)", "_page.features", "array_size(_page.features) AS feature_count")
+    return parsed.selectExpr(
+        f"* EXCEPT ({column}, _page)", "_page.features", "array_size(_page.features) AS feature_count"
+    )
 
 
 def _parse_features(rows: DataFrame) -> DataFrame:

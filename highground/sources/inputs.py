@@ -243,7 +243,9 @@ class Inputs:
     @shared_property
     def migration_flows(self) -> DataFrame:
         if self._is_native("migration_flows"):
-            return delimited.read_columns(self.spark, self._existing("migration_flows"), _columns("migration_flows"))
+            return delimited.read_columns(
+                self.spark, self._existing("migration_flows"), _columns("migration_flows")
+            )
         return self.table("migration_flows")
 
     @shared_property

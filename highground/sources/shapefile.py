@@ -50,7 +50,9 @@ def _by_set(members: DataFrame, **picks: tuple[str, str]) -> DataFrame:
         .groupBy(F.expr("left(path, length(path) - 4) AS stem"))
         .agg(
             *(
-                F.expr(f"min_by({value}, if(ending = '{of}' AND {value} IS NOT NULL, path, NULL))").alias(name)
+                F.expr(
+                    f"min_by({value}, if(ending = '{of}' AND {value} IS NOT NULL, path, NULL))"
+                ).alias(name)
                 for name, (of, value) in picks.items()
             )
         )

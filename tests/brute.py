@@ -21,7 +21,9 @@ def random_shape(rng: random.Random, extent: int, size: int, step: int = 1) -> l
         corners = range(rng.randint(3, 7))
         return [((x + rng.randint(0, size)) * step, (y + rng.randint(0, size)) * step) for _ in corners]
 
-    origins = [(rng.randint(-extent, extent), rng.randint(-extent, extent)) for _ in range(rng.choice((1, 1, 2)))]
+    origins = [
+        (rng.randint(-extent, extent), rng.randint(-extent, extent)) for _ in range(rng.choice((1, 1, 2)))
+    ]
     return [[ring(*origin) for _ in range(rng.choice((1, 1, 2)))] for origin in origins]
 
 
@@ -40,7 +42,9 @@ def _on_edge(p: tuple, a: tuple, b: tuple) -> bool:
 def inside(point: tuple, shape: list) -> bool:
     def within(lines: list[tuple]) -> bool:
         east = [
-            (_turn(a, b, point) > 0) == (b[1] > a[1]) for a, b in lines if (a[1] > point[1]) != (b[1] > point[1])
+            (_turn(a, b, point) > 0) == (b[1] > a[1])
+            for a, b in lines
+            if (a[1] > point[1]) != (b[1] > point[1])
         ]
         return sum(east) % 2 == 1 and not any(_on_edge(point, a, b) for a, b in lines)
 

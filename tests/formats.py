@@ -95,7 +95,9 @@ def netcdf(variables: dict[str, tuple], unlimited: str | None = None) -> bytes:
             return pack(">i", 2) + text(value)
         return pack(">ii", codes[value.dtype.name], 1) + numbers(value)
 
-    sizes = {d: size for axes, values, _ in variables.values() for d, size in zip(axes, values.shape, strict=True)}
+    sizes = {
+        d: size for axes, values, _ in variables.values() for d, size in zip(axes, values.shape, strict=True)
+    }
     growing = [name for name, (axes, _, _) in variables.items() if axes[0] == unlimited]
     blocks = {name: numbers(values) for name, (_, values, _) in variables.items() if name not in growing}
     data = b"".join(blocks.values())

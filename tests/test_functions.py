@@ -32,7 +32,9 @@ def test_only_exact_tokens_are_missing(evaluate):
 
 
 def test_codes_and_titles_agree_with_python(evaluate):
-    values = [" sw1a 1aa ", "\tab\xa0", "STOKE-ON-TRENT", "KING'S LYNN", "pont-y-ŵr ", "ÉCOLE  2B", "a", " ", "x  y"]
+    values = [
+        " sw1a 1aa ", "\tab\xa0", "STOKE-ON-TRENT", "KING'S LYNN", "pont-y-ŵr ", "ÉCOLE  2B", "a", " ", "x  y"
+    ]
     assert evaluate(text.normalise_code, [*values, None]) == [v.strip().upper() for v in values] + [None]
     assert evaluate(text.title_case, [*values, None]) == [v.strip().title() for v in values] + [None]
 
@@ -66,7 +68,9 @@ def test_rounding_agrees_with_numpy(evaluate):
 
 
 def test_clipping_keeps_null_and_a_constant_scales_to_zero(evaluate):
-    assert evaluate(lambda c: numbers.clip(F.col(c), 1.0, 2.0), [0, 1.5, 3, None], "double") == [1, 1.5, 2, None]
+    assert evaluate(lambda c: numbers.clip(F.col(c), 1.0, 2.0), [0, 1.5, 3, None], "double") == [
+        1, 1.5, 2, None
+    ]
     assert evaluate(lambda c: numbers.scale_to_unit(F.col(c), 3.0, 3.0), [3], "double") == [0]
 
 
@@ -103,13 +107,17 @@ def test_settings_are_validated():
 
 
 def test_roles_are_found_alike_in_python_and_in_spark(evaluate):
-    vintages = [["FID", "LAD_NAME", "LAD23NMW", "LAD23CD", "LAD23NM"], ["id", "geo_code", "WNM"], ["ref", "name"]]
+    vintages = [
+        ["FID", "LAD_NAME", "LAD23NMW", "LAD23CD", "LAD23NM"], ["id", "geo_code", "WNM"], ["ref", "name"]
+    ]
     for role, expected in (
         (roles.AREA_CODE, ["LAD23CD", "geo_code", "ref"]),
         (roles.AREA_NAME, ["LAD23NM", None, None]),
     ):
         assert [roles.find_name(names, role) for names in vintages] == expected
-        assert evaluate(lambda c, role=role: roles.name_in_role(c, role), vintages, "array<string>") == expected
+        assert evaluate(
+            lambda c, role=role: roles.name_in_role(c, role), vintages, "array<string>"
+        ) == expected
 
 
 def test_projection_matches_the_published_worked_example():
@@ -126,7 +134,9 @@ def test_degrees_survive_conversion_both_ways(lon, lat):
 def test_points_and_vertices_convert_alike(frame):
     lon, lat = np.random.default_rng(1).uniform((-9, 49), (3, 61), (200, 2)).T
     points = projection.with_grid_coordinates(frame(zip(lon, lat, strict=True), "lon double, lat double"))
-    assert np.array(points.select("x", "y").collect()).T == pytest.approx(np.array(geodesy.to_grid(lon, lat)), abs=1e-6)
+    assert np.array(points.select("x", "y").collect()).T == pytest.approx(
+        np.array(geodesy.to_grid(lon, lat)), abs=1e-6
+    )
 
 
 def test_rotated_grid_is_centred_on_britain(frame):

@@ -108,7 +108,10 @@ def test_bad_inputs_stop_a_refresh_before_it_writes(spark, paths, tmp_path):
 
 
 def test_publishing_replaces_datasets_and_skips_missing_ones(spark, finished, tmp_path, caplog):
-    layers = {"silver": (datasets.CLEAN_SALES, "absent.parquet"), "gold": (datasets.AREA_SCORES, datasets.AREA_GEOJSON)}
+    layers = {
+        "silver": (datasets.CLEAN_SALES, "absent.parquet"),
+        "gold": (datasets.AREA_SCORES, datasets.AREA_GEOJSON),
+    }
     for _ in range(2):
         manifest = publish(finished, str(tmp_path), layers).select("status", "row_count").collect()
         assert manifest == [("published", 7), ("skipped", None), ("published", 3), ("published", 3)]
@@ -120,7 +123,11 @@ def test_publishing_replaces_datasets_and_skips_missing_ones(spark, finished, tm
 def test_a_late_file_does_not_undo_a_newer_one(spark, workspace, tmp_path):
     files = change_files(
         tmp_path / "changes",
-        january=[sale("1", 111, 2017, "AA1 1", "C"), sale("2", 222, 2019, "AA1 2", "C"), sale("x", 1, 2020, "A1", "D")],
+        january=[
+            sale("1", 111, 2017, "AA1 1", "C"),
+            sale("2", 222, 2019, "AA1 2", "C"),
+            sale("x", 1, 2020, "A1", "D"),
+        ],
         february=[
             sale("1", 1, 2017, "AA1 1", "D"),
             sale("3", 0, 2022, "AA1 1", "C"),
@@ -131,7 +138,9 @@ def test_a_late_file_does_not_undo_a_newer_one(spark, workspace, tmp_path):
     for month in ("february", "january", "february"):
         sales.merge_updates(delimited.read_lines(spark, files[month]), workspace)
     assert sales.merged_batches(workspace) == [1, 2]
-    assert sorted(sales.stored_sales(workspace).select("transaction_id", "price", "updated_by").collect()) == [
+    assert sorted(
+        sales.stored_sales(workspace).select("transaction_id", "price", "updated_by").collect()
+    ) == [
         ("2", 222, "january"),
         ("4", 200, None),
         ("5", 180, None),
@@ -142,7 +151,9 @@ def test_a_late_file_does_not_undo_a_newer_one(spark, workspace, tmp_path):
 
 
 def test_monthly_refresh_follows_the_traded_postcodes(spark, paths, workspace, tmp_path):
-    files = change_files(tmp_path / "changes", march=[sale("2", 1, 2019, "", "D"), sale("12", 90, 2025, "DD1 1")])
+    files = change_files(
+        tmp_path / "changes", march=[sale("2", 1, 2019, "", "D"), sale("12", 90, 2025, "DD1 1")]
+    )
     study = Study(Inputs(spark, paths=paths | {"price_paid_updates": files["march"]}))
     first = sorted(monthly_refresh(study, workspace).collect())
     assert [(row.old_postcodes, row.new_postcodes) for row in first] == [(2, 1), (2, 2), (None, 1)]

@@ -48,17 +48,23 @@ def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
         "empty.csv": "",
     }
     rows = read_directory_csv(spark, formats.write_files(tmp_path, contents)).collect()
-    assert set(map(tuple, rows)) == {(" 01 a ", 51.5, -1), (None, None, None), (None, None, 2), ("B1", None, 3)}
+    assert set(map(tuple, rows)) == {
+        (" 01 a ", 51.5, -1), (None, None, None), (None, None, 2), ("B1", None, 3)
+    }
     with pytest.raises(ValueError, match="c.csv has no column long"):
         read_directory_csv(spark, formats.write_files(tmp_path, {"c.csv": "pcds,lat,lon\n"}))
 
 
 def test_only_whole_polygons_are_parsed(frame):
     good = json.dumps(formats.geojson(SQUARE))
-    raised = json.dumps({"coordinates": [[[[*at, 7] for at in SQUARE[0][0]]]], "type": "MultiPolygon"}, indent=1)
+    raised = json.dumps(
+        {"coordinates": [[[[*at, 7] for at in SQUARE[0][0]]]], "type": "MultiPolygon"}, indent=1
+    )
     # Deliberately broken or unsupported geometries, made up for the test.
     bad = [None, "", good[:-1], good[:-3], good + "}", good + good, f"[{good}]", good.replace('"', "'")]
-    bad += ['{"type":"Point","coordinates":[1,2]}', '{"type":"Polygon"}', good.replace("Polygon", "MultiPolygon")]
+    bad += [
+        '{"type":"Point","coordinates":[1,2]}', '{"type":"Polygon"}', good.replace("Polygon", "MultiPolygon")
+    ]
     rows = geojson.parse_geometry(frame([(text,) for text in [good, raised, *bad]], "text string"), "text")
     assert [row.geometry for row in rows.collect()] == [SQUARE, SQUARE] + [[]] * len(bad)
 
@@ -77,10 +83,14 @@ def test_pages_give_each_geometry_once_per_zone(frame):
     # Failed downloads, made up for the test.
     failures = [None, page[:-2], page + " x", "<error/>", '{"features":{}}', "{}"]
     pages += [(10 + n, "FZ3", 3, 0, text) for n, text in enumerate(failures)]
-    features = layers.page_features(geojson.parse_collections(frame(pages, SCHEMAS["flood_pages"]), "page_text"))
+    features = layers.page_features(
+        geojson.parse_collections(frame(pages, SCHEMAS["flood_pages"]), "page_text")
+    )
     assert dict(features.groupBy("page_id").count().collect()) == {1: 1, 2: 4, 3: 4, 4: 1}
     distinct = layers.distinct_geometries(features)
-    assert sorted(distinct.select("page_id", "feature_no", "feature_ref", "flood_source", "copies", "tiles").collect()) == [
+    assert sorted(
+        distinct.select("page_id", "feature_no", "feature_ref", "flood_source", "copies", "tiles").collect()
+    ) == [
         (2, 1, "7", "sea", 3, 2),
         (2, 4, None, None, 2, 1),
         (4, 1, "7", "sea", 1, 1),
@@ -98,7 +108,9 @@ def test_geojson_files_are_read_in_every_layout(spark, tmp_path):
     }
     rows = geojson.read_geojson(spark, formats.write_files(tmp_path, contents)).collect()
     assert sorted((row.epsg, row.properties["name"], row.geometry) for row in rows) == sorted(
-        (epsg, *feature) for epsg in (27700, 27700, 27700, 4326) for feature in (("Ŵ", SQUARE), ("b", SQUARE * 2))
+        (epsg, *feature)
+        for epsg in (27700, 27700, 27700, 4326)
+        for feature in (("Ŵ", SQUARE), ("b", SQUARE * 2))
     )
     formats.write_files(tmp_path, {"cut.geojson": contents["compact.geojson"][:-9]})
     with pytest.raises(PySparkException, match="cut.geojson is no FeatureCollection"):
@@ -138,9 +150,15 @@ def test_every_geoparquet_file_names_its_system(spark, frame, tmp_path):
 @pytest.mark.parametrize("source", ["table", "folder"])
 def test_shapefile_sets(spark, frame, tmp_path, caplog, source):
     outer, lake, island, pond = clockwise(0, 0, 9, 9), box(1, 1, 8, 8), clockwise(2, 2, 7, 7), box(2, 2, 4, 4)
-    records = [([pond, outer, island, lake, box(50, 50, 51, 51)], " Ŵ ", ""), ([outer], "gone", "x"), (None, "void", "y")]
+    records = [
+        ([pond, outer, island, lake, box(50, 50, 51, 51)], " Ŵ ", ""),
+        ([outer], "gone", "x"),
+        (None, "void", "y"),
+    ]
     contents = formats.shapefile("a/b/new", ["NAME", "Geo_Code"], records, deleted=(2,), heights=True)
-    contents |= formats.shapefile("old", ["LAD11NM", "LAD11CD"], [([outer], "Ré", "E1")], formats.WGS84_PRJ, "latin-1")
+    contents |= formats.shapefile(
+        "old", ["LAD11NM", "LAD11CD"], [([outer], "Ré", "E1")], formats.WGS84_PRJ, "latin-1"
+    )
     contents |= formats.shapefile("elsewhere", ["id"], [([outer], "1")], 'PROJCS["WGS 84 / UTM"]')
     contents |= formats.shapefile("partial", ["id"], [([outer], "1")]) | {"notes.txt": b"?"}
     contents |= formats.shapefile("cut", ["id"], [([outer], "1")] * 5) | formats.shapefile("none", ["id"], [])
@@ -179,13 +197,20 @@ def test_climate_files_in_any_dimension_order(spark, tmp_path):
         "grid_longitude": np.float64([359, 360, 361]),
     }
     shared = {name: ((name,), values, hours if name == "time" else {}) for name, values in axes.items()}
-    plain = {"pressure": (tuple(axes), np.float32(cube * 0), {}), "tasmax": (tuple(axes), np.float32(cube), {"units": "K"})}
+    plain = {
+        "pressure": (tuple(axes), np.float32(cube * 0), {}),
+        "tasmax": (tuple(axes), np.float32(cube), {"units": "K"}),
+    }
     packing = {"scale_factor": np.float64(0.5), "add_offset": np.float64(1), "_FillValue": np.int16(-2)}
     turned = ("time", "grid_longitude", "ensemble_member", "grid_latitude")
     packed = {"air_temp": (turned, np.int16(cube * 2 - 2).transpose(1, 3, 0, 2), packing)}
-    contents = {"plain.nc": formats.netcdf(shared | plain), "a/packed.nc": formats.netcdf(shared | packed, "time")}
+    contents = {
+        "plain.nc": formats.netcdf(shared | plain), "a/packed.nc": formats.netcdf(shared | packed, "time")
+    }
 
-    found = ClimateFiles(spark, formats.write_files(tmp_path, contents | {"read.me": "?"}), readings_per_slab=12)
+    found = ClimateFiles(
+        spark, formats.write_files(tmp_path, contents | {"read.me": "?"}), readings_per_slab=12
+    )
     rows = found.readings().join(found.cells(), "cell_id").collect()
     assert len(rows) == 2 * cube.size
     for row in rows:
@@ -213,7 +238,9 @@ def test_climate_files_that_list_their_positions(spark, tmp_path, space):
 
 def test_keyed_table_ignores_repeated_and_unfinished_batches(spark, frame, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
-    for batch, rows in [(0, [(1, "a"), (2, "a")]), (1, [(2, "b")]), (1, [(2, "again")]), (2, []), (3, [(1, "d")])]:
+    for batch, rows in [
+        (0, [(1, "a"), (2, "a")]), (1, [(2, "b")]), (1, [(2, "again")]), (2, []), (3, [(1, "d")])
+    ]:
         table.upsert(frame(rows, "key int, value string"), batch)
     # What a writer that died would leave behind, made up for the test.
     formats.write_files(tmp_path, {"changes/batch=4/part-0.parquet": b"PAR1"})

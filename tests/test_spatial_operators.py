@@ -106,7 +106,9 @@ def test_nearest_equals_brute_force(points, k, pairs_per_pass):
     expected = []
     for number, (x, y) in enumerate(places):
         order = sorted(((x - a) ** 2 + (y - b) ** 2, n) for n, (a, b) in enumerate(sites))
-        expected += [(f"p{number:04}", rank + 1, f"p{n:04}", math.sqrt(d)) for rank, (d, n) in enumerate(order[:k])]
+        expected += [
+            (f"p{number:04}", rank + 1, f"p{n:04}", math.sqrt(d)) for rank, (d, n) in enumerate(order[:k])
+        ]
     assert sorted(found.select("name", "rank", "site", "distance").collect()) == expected
 
 
@@ -174,7 +176,9 @@ def test_outlines_are_valid_and_cover_each_place_once(layer):
     shapes = [brute.random_shape(rng, 12, 14) for _ in range(40)]
     index = containment.index_polygons(layer(shapes).withColumn("zone", F.lit(1)), cell_size=8)
     cover = coverage.merge_pieces(index, ["zone"], pieces_per_merge=4)
-    sheets = coverage.outlines(cover, ["zone"], cells_per_sheet=2).withColumn("area", geometry.area()).collect()
+    sheets = coverage.outlines(
+        cover, ["zone"], cells_per_sheet=2
+    ).withColumn("area", geometry.area()).collect()
     polygons = [polygon for sheet in sheets for polygon in sheet.geometry]
 
     assert sum(sheet.area for sheet in sheets) == pytest.approx(coverage.covered_area(cover).first().area)
@@ -188,7 +192,9 @@ def test_outlines_are_valid_and_cover_each_place_once(layer):
 
 
 def test_dissolve_merges_within_a_zone_and_finds_holes(frame):
-    frame_sides = [box(200, 200, 300, 220), box(200, 280, 300, 300), box(200, 200, 220, 300), box(280, 200, 300, 300)]
+    frame_sides = [
+        box(200, 200, 300, 220), box(200, 280, 300, 300), box(200, 200, 220, 300), box(280, 200, 300, 300)
+    ]
     rings = [("FZ3", ring) for ring in (*frame_sides, box(300, 300, 310, 310))]
     rings += [("FZ2", box(200, 200, 300, 300)), ("FZ2", box(300, 200, 400, 300)), (None, box(1, 1, 2, 2))]
     flood = frame([(zone, [[ring]]) for zone, ring in rings], f"flood_zone string, geometry {GEOMETRY}")

@@ -36,7 +36,9 @@ def test_redelivered_sales_are_stored_once(frame, deliver):
 
     first, anonymous = sale("1", 10, 1995, "A1"), sale("NA", 20, 2024, "A1")
     assert ingest(first, first, anonymous) == [("1", 10), (None, 20)]
-    assert ingest(anonymous, sale("1", 10.5, 1995, " a1"), sale("1", 11, 1995, "A1")) == [("1", 10), ("1", 11), (None, 20)]
+    assert ingest(anonymous, sale("1", 10.5, 1995, " a1"), sale("1", 11, 1995, "A1")) == [
+        ("1", 10), ("1", 11), (None, 20)
+    ]
 
 
 def test_an_older_line_does_not_revive_a_deleted_sale(frame, deliver):
@@ -62,11 +64,16 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(frame, deliver
 
 
 def test_flood_zones_only_rise(frame, deliver):
-    job = partial(signals.flood_risk, points=frame([("in", 5, 5), ("out", 50, 5)], "postcode string, x double, y double"))
+    job = partial(
+        signals.flood_risk,
+        points=frame([("in", 5, 5), ("out", 50, 5)], "postcode string, x double, y double"),
+    )
     square = json.dumps(formats.geojson([[box(0, 0, 10, 10)]] * 2))
 
     def arrive(*zones):
-        features = frame([(n, zone, "sea", 27700, square) for n, zone in enumerate(zones)], SCHEMAS["flood_features"])
+        features = frame(
+            [(n, zone, "sea", 27700, square) for n, zone in enumerate(zones)], SCHEMAS["flood_features"]
+        )
         return deliver(job, "flood_features", features)
 
     assert arrive("zone_2", None) == [("in", "zone_2", 1), ("out", "none", 0)]

@@ -42,7 +42,9 @@ def test_rolling_medians_of_small_and_large_groups(frame):
 
 def test_describe_handles_one_value_and_none(frame):
     described = quantiles.describe(one=frame([(4,), (None,)], "v int"), empty=frame([], "v double"))
-    assert sorted(described.collect()) == [("empty", 0, 0, *[None] * 7), ("one", 1, 1, 4, None, 4, 4, 4, 4, 4)]
+    assert sorted(described.collect()) == [
+        ("empty", 0, 0, *[None] * 7), ("one", 1, 1, 4, None, 4, 4, 4, 4, 4)
+    ]
 
 
 @pytest.mark.usefixtures("no_broadcast")
@@ -59,7 +61,9 @@ def test_salted_lookup_keeps_every_row(frame):
 def test_balanced_join_spreads_a_hot_key_over_tasks(spark, frame):
     left = [(1, n) for n in range(60)] + [(2, 0), (2, 0), (3, 0), (None, 0)]
     right = [(1, n) for n in range(40)] + [(2, n) for n in range(30)] + [(None, 1)]
-    joined = joins.balanced_join(frame(left, "k int, a int"), frame(right, "k int, b int"), ["k"], "a != b", 10)
+    joined = joins.balanced_join(
+        frame(left, "k int, a int"), frame(right, "k int, b int"), ["k"], "a != b", 10
+    )
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
         rows = joined.withColumn("task", F.spark_partition_id()).collect()
@@ -77,7 +81,9 @@ def test_ranks_are_the_same_in_one_task_and_in_many(spark, frame, rows_per_task)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
         table = frame(rows, "team string, figure int, key int")
-        ranked = ranking.with_rank(table, [F.desc("figure"), "key"], "rank", ["team"], rows_per_task).collect()
+        ranked = ranking.with_rank(
+            table, [F.desc("figure"), "key"], "rank", ["team"], rows_per_task
+        ).collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     for team in "ab":
@@ -99,7 +105,9 @@ def test_within_group_fit_equals_a_fit_with_group_dummies(frame):
     rows = frame(columns, "g double, a double, not_a double, fixed double, b double, never double, y double")
     fit = fitting.fit_within_groups(rows, ["g"], ["a", "not_a", "fixed", "b", "never"], "y")
     exact = np.linalg.lstsq(np.column_stack([a, b, np.eye(6)[group]]), y)[0]
-    assert list(fit.coefficients.values()) == [pytest.approx(exact[0]), None, None, pytest.approx(exact[1]), None]
+    assert list(fit.coefficients.values()) == [
+        pytest.approx(exact[0]), None, None, pytest.approx(exact[1]), None
+    ]
     assert (fit.row_count, fit.term_totals["a"]) == (200, a.sum())
 
 

@@ -66,20 +66,29 @@ def test_estimated_coverage(spark, tables, clean, stated):
         exact = [
             count
             for span in ((row.year, row.year), (0, row.year))
-            for count in (clean.postcode[clean.year.between(*span)].nunique(), len(homes[years.between(*span)].drop_duplicates()))
+            for count in (
+                clean.postcode[clean.year.between(*span)].nunique(),
+                len(homes[years.between(*span)].drop_duplicates()),
+            )
         ]
         assert list(row[2:]) == pytest.approx(exact, rel=0.05)
 
 
 def test_flood_price_effect_is_the_least_squares_fit(spark, tables, clean, stated):
     rows = clean.merge(stated("postcode_flood_risk")).dropna(subset="postcode_district")
-    rows = rows[(rows.price > 0) & rows.property_type.isin(PROPERTY_TYPES) & rows.flood_zone.isin(["FZ3", "FZ2", "none"])]
+    rows = rows[
+        (rows.price > 0) & rows.property_type.isin(PROPERTY_TYPES) & rows.flood_zone.isin(
+            ["FZ3", "FZ2", "none"]
+        )
+    ]
     terms = [rows.flood_zone == zone for zone in ("FZ3", "FZ2")]
     terms += [*(rows.property_type == kind for kind in "STFO"), rows.old_new == "Y"]
     groups = [rows.postcode_district, rows.year]
     *design, target = (v - v.groupby(groups).transform("mean") for v in (*terms, np.log(rows.price)))
     found = exposure.flood_price_effect(spark, tables).collect()
-    assert [row.coefficient for row in found] == pytest.approx(np.linalg.lstsq(np.column_stack(design), target)[0])
+    assert [row.coefficient for row in found] == pytest.approx(
+        np.linalg.lstsq(np.column_stack(design), target)[0]
+    )
     assert [row[2:] for row in found] == [(term.sum(), len(rows)) for term in terms]
 
 
@@ -94,10 +103,18 @@ def test_repeat_sales_index_is_the_least_squares_fit(spark, tables, stated):
 
 
 def test_years_without_a_chain_to_the_base_have_no_index(frame):
-    pairs = frame([(2000, 2002, 2), (2001, 2003, 5), (2004, 2004, 9)], "a int, b int, price_ratio double").selectExpr(
-        "*", "make_date(a, 1, 1) AS previous_date", "make_date(b, 2, 1) AS sale_date", "1 AS price", "1 AS previous_price"
+    pairs = frame(
+        [(2000, 2002, 2), (2001, 2003, 5), (2004, 2004, 9)], "a int, b int, price_ratio double"
+    ).selectExpr(
+        "*",
+        "make_date(a, 1, 1) AS previous_date",
+        "make_date(b, 2, 1) AS sale_date",
+        "1 AS price",
+        "1 AS previous_price",
     )
-    assert [row.price_index for row in price_plans.repeat_sales_index(pairs).collect()] == [100, None, 200, None]
+    assert [row.price_index for row in price_plans.repeat_sales_index(pairs).collect()] == [
+        100, None, 200, None
+    ]
 
 
 def test_price_model_beats_the_last_median_on_held_out_sales(spark, tables, clean):
@@ -115,7 +132,9 @@ def test_segments_and_components_of_the_scores(spark, stated):
     found = profiles.segments(scored).toPandas().sort_values("postcode")
     own, segment = found.iloc[:, 3:].to_numpy(), found.segment_no.to_numpy()
     centres = np.array([own[segment == number][0] for number in range(1, 6)])
-    assert centres == pytest.approx(np.array([factors[segment == n].mean(axis=0) for n in range(1, 6)]), abs=0.01)
+    assert centres == pytest.approx(
+        np.array([factors[segment == n].mean(axis=0) for n in range(1, 6)]), abs=0.01
+    )
     assert np.array_equal(np.linalg.norm(factors[:, None] - centres, axis=2).argmin(axis=1) + 1, segment)
     bands = table.groupby(np.digitize(table.climate_score, (30, 45, 60, 75)))[list(FACTORS)].transform("mean")
     assert ((factors - own) ** 2).sum() <= ((factors - bands.to_numpy()) ** 2).sum()
@@ -138,7 +157,9 @@ def test_attraction_and_markets_cover_the_same_areas(spark, tables):
 def test_exposed_postcode_clusters(spark, tables, stated):
     exposed = stated("postcode_flood_risk").query("flood_zone in ('FZ3', 'FZ2')")
     expected = brute.dbscan({row.postcode: (row.x, row.y) for row in exposed.itertuples()}, 250, 4)
-    assert {row.postcode: row[1:] for row in postcodes.exposed_postcode_clusters(spark, tables).collect()} == expected
+    assert {
+        row.postcode: row[1:] for row in postcodes.exposed_postcode_clusters(spark, tables).collect()
+    } == expected
 
 
 def test_screening_errs_only_near_an_edge(spark, tables, stated):
@@ -154,7 +175,13 @@ def test_features_are_tagged_with_the_regions_that_they_meet(frame):
     def shape(*sides):
         return [[list(zip(*geodesy.to_grid(*np.array(brute.box(*sides)).T), strict=True))]]
 
-    shapes = [shape(-5, 50, -4.9, 50.1), shape(0.39, 51.5, 0.5, 51.6), shape(-6, 49.5, 2, 56), shape(-4, 57, -3, 58), []]
+    shapes = [
+        shape(-5, 50, -4.9, 50.1),
+        shape(0.39, 51.5, 0.5, 51.6),
+        shape(-6, 49.5, 2, 56),
+        shape(-4, 57, -3, 58),
+        [],
+    ]
     tagged = layer_plans.in_regions(frame(enumerate(shapes), f"id int, geometry {GEOMETRY}"))
     expected = [(0, "south_west"), (1, "east_england"), (1, "london"), (1, "south_east")]
     assert tagged.select("id", "tile_name").collect() == expected + [(2, name) for name in REGION_BOXES]
@@ -170,17 +197,22 @@ def test_flooded_land_is_within_the_dissolved_zone(spark, tables):
 
 def test_exported_areas_keep_their_scores_and_vertices(spark, tables, stated):
     columns = ["area_code", "area_name", "climate_score", "postcode_count", "score_band", "vertex_count"]
-    expected = stated("area_scores").merge(stated("area_vertex_centre")).sort_values("area_code", ignore_index=True)
+    expected = stated("area_scores").merge(stated("area_vertex_centre")).sort_values(
+        "area_code", ignore_index=True
+    )
     found = scores.export_area_geojson(spark, tables).toPandas().sort_values("area_code", ignore_index=True)
     assert found[columns].equals(expected[columns])
     lon, lat = geodesy.to_degrees(expected.centre_x.to_numpy(), expected.centre_y.to_numpy())
-    assert ((found.min_lon < lon) & (lon < found.max_lon) & (found.min_lat < lat) & (lat < found.max_lat)).all()
+    assert (
+        (found.min_lon < lon) & (lon < found.max_lon) & (found.min_lat < lat) & (lat < found.max_lat)
+    ).all()
 
 
 def test_a_resumed_refresh_reuses_the_finished_stages(spark, tables, stated, clean):
     account = runs.full_refresh(spark, tables).collect()
     floods, points, zones, areas = (
-        len(stated(name)) for name in ("flood_layer", "postcode_points", "erosion_layer", "area_vertex_centre")
+        len(stated(name))
+        for name in ("flood_layer", "postcode_points", "erosion_layer", "area_vertex_centre")
     )
     assert [row.row_count for row in account] == [len(clean), floods, points, zones, *[points] * 4, areas]
     assert [row.reused for row in account] == [True] * 4 + [False] * 5

@@ -77,7 +77,9 @@ def write(folder: Path) -> dict[str, str]:
         ),
         "migration_flows/all.csv": "outla,inla,age,sex,moves\nA,B,30,F,50\nB,A,4,M,30\nA,B,,,NaN\n",
         "climate_readings/tas.nc": _temperatures(),
-        **formats.shapefile("erosion_zones/a/b", ["NFI2055_95"], [([_around(p)[::-1]], m) for p, m in erosion]),
+        **formats.shapefile(
+            "erosion_zones/a/b", ["NFI2055_95"], [([_around(p)[::-1]], m) for p, m in erosion]
+        ),
         **formats.shapefile("area_boundaries/lad", ["LAD21NMW", "LAD21CD", "LAD21NM"], areas),
     }
     formats.write_files(folder, contents)
