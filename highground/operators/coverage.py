@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from highground.functions.geometry import EDGES, GEOMETRY
 from highground.kernels import overlay, rings
 from highground.kernels.pieces import LEVEL_FACTOR
+from highground.operators.components import connected_components, with_component
 from highground.operators.containment import PolygonIndex
-from highground.operators.joins import balanced_join, union_all
-from highground.runtime import arrow_call, materialise_measured
+from highground.operators.joins import balanced_join, lookup, union_all
+from highground.runtime import arrow_call, materialise, materialise_measured
 
 _LEVEL_BITS = LEVEL_FACTOR.bit_length() - 1
 _MAX_LEVELS_APART = 3
@@ -115,21 +116,21 @@ def shared_area(cover: PolygonIndex, regions: PolygonIndex, by: Sequence[str]) -
     return shared.groupBy(*by).agg(F.expr(f"sum({_enclosed_area('edges')}) AS area"))
 
 
-def _axis_segments(marks: DataFrame, sheet: list[str]) -> DataFrame:
+def _axis_segments(marks: DataFrame, patch: list[str]) -> DataFrame:
     """Directed segments from marks that open (+1) and close (-1) stretches along straight lines.
 
     Stretches that run in opposite directions cancel, as on the side that two cells share.
     """
-    along = f"OVER (PARTITION BY {', '.join(sheet)}, upright, line ORDER BY position)"
+    along = f"OVER (PARTITION BY {', '.join(patch)}, upright, line ORDER BY position)"
     return (
-        marks.groupBy(*sheet, "upright", "line", "position")
+        marks.groupBy(*patch, "upright", "line", "position")
         .agg(F.expr("sum(change) AS change"))
         .where("change != 0")
         .selectExpr("*", f"sum(change) {along} AS flow", f"lead(position) {along} AS next")
         .selectExpr("*", "explode(array_repeat(flow > 0, int(abs(flow)))) AS forward")
         .selectExpr("*", "if(forward, position, next) AS a", "if(forward, next, position) AS b")
         .selectExpr(
-            *sheet,
+            *patch,
             "if(upright, line, a) AS x1",
             "if(upright, a, line) AS y1",
             "if(upright, line, b) AS x2",
@@ -138,31 +139,56 @@ def _axis_segments(marks: DataFrame, sheet: list[str]) -> DataFrame:
     )
 
 
-def outlines(cover: PolygonIndex, by: Sequence[str], cells_per_sheet: int = 64) -> DataFrame:
-    """Join merged pieces into polygons: a ``geometry`` per group, ``sheet_x`` and ``sheet_y``.
+def _with_patch(cover: PolygonIndex, by: list[str], edges_per_patch: int, cells_per_sheet: int) -> DataFrame:
+    """Give one ``patch`` number to the cells through which the cover runs on.
 
-    Outlines are cut at the borders of square map sheets, which bounds the size of a row however
-    far a connected region extends.
+    A patch with too many edges for one row is divided along square map sheets.
     """
-    sheet, ends = [*by, "sheet_x", "sheet_y"], ["x1", "y1", "x2", "y2"]
+    width = _width(cover, cover.levels[0])
+
+    def node(east: int, north: int) -> str:
+        return f"xxhash64({', '.join(by)}, cell_x + {east}, cell_y + {north})"
+
+    def reaches_far_side(axis: str) -> str:
+        farthest = f"array_max(concat(edges.{axis}1, edges.{axis}2))"
+        return f"{farthest} > (cell_{axis} + 1) * {width}D - 1 / {_SNAP}"
+
+    cells = cover.pieces.selectExpr("*", f"{node(0, 0)} AS a")
+    onward = f"stack(2, {node(1, 0)}, {reaches_far_side('x')}, {node(0, 1)}, {reaches_far_side('y')})"
+    links = cells.selectExpr("a", f"{onward} AS (b, linked)").where("linked")
+    cells = with_component(cells, "a", connected_components(links))
+    large = cells.groupBy("component").agg(F.expr(f"sum(size(edges)) > {edges_per_patch} AS large"))
+    sheet = ", ".join(f"floor(cell_{axis} / {cells_per_sheet})" for axis in "xy")
+    return lookup(cells, materialise(large.where("large")), ["component"], "left").selectExpr(
+        *by, f"if(large, xxhash64(component, {sheet}), component) AS patch", "edges"
+    )
+
+
+def outlines(
+    cover: PolygonIndex, by: Sequence[str], edges_per_patch: int = 200_000, cells_per_sheet: int = 16
+) -> DataFrame:
+    """Join merged pieces into polygons, as one ``geometry`` for each group and ``patch``.
+
+    A connected region is one polygon, unless it is so intricate that it has to be cut into sheets.
+    """
+    patch, ends = [*by, "patch"], ["x1", "y1", "x2", "y2"]
     edges = (
-        cover.pieces.selectExpr(
-            *by, *(f"floor(cell_{a} / {cells_per_sheet}) AS sheet_{a}" for a in "xy"), "inline(edges)"
-        )
-        .selectExpr(*sheet, *(f"rint({end} * {_SNAP}) / {_SNAP} + 0D AS {end}" for end in ends))
+        _with_patch(cover, list(by), edges_per_patch, cells_per_sheet)
+        .selectExpr(*patch, "inline(edges)")
+        .selectExpr(*patch, *(f"rint({end} * {_SNAP}) / {_SNAP} + 0D AS {end}" for end in ends))
         .where("y1 != y2")
     )
     # A horizontal stretch leads from where one edge ends to where another starts.
     marks = edges.selectExpr(
-        *sheet,
+        *patch,
         "x1 = x2 AS vertical",
         """stack(4, false, y2, x2, 1, false, y1, x1, -1, true, x1, y1, 1, true, x1, y2, -1)
            AS (upright, line, position, change)""",
     ).where("vertical OR NOT upright")
     return (
         edges.where("x1 != x2")
-        .union(_axis_segments(marks, sheet))
-        .groupBy(sheet)
+        .union(_axis_segments(marks, patch))
+        .groupBy(patch)
         .agg(F.expr("sort_array(collect_list(struct(x1, y1, x2, y2))) AS segments"))
-        .select(*sheet, arrow_call(rings.trace_outlines, GEOMETRY, "segments").alias("geometry"))
+        .select(*patch, arrow_call(rings.trace_outlines, GEOMETRY, "segments").alias("geometry"))
     )

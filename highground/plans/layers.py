@@ -132,7 +132,5 @@ def dissolve(layer: DataFrame, label: str) -> DataFrame:
         coverage.outlines(coverage.merge_pieces(index, [label]), [label])
         .selectExpr("* EXCEPT (geometry)", "posexplode_outer(geometry) AS (position, polygon)")
         .where("position IS NOT NULL")
-        .selectExpr(
-            label, "sheet_x", "sheet_y", "position + 1 AS outline_no", "array(polygon) AS geometry"
-        )
+        .selectExpr(label, "patch", "position + 1 AS outline_no", "array(polygon) AS geometry")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from highground.config import SEVERE_EROSION
 from highground.operators.fitting import fit_within_groups
 from highground.operators.joins import lookup
+from highground.operators.quantiles import exact_median
 from highground.plans import prices
 from highground.plans.exposure import PRICE_TERMS, with_indicators
 from highground.runtime import concurrently, local_table, materialise
@@ -98,7 +99,7 @@ class PriceModel:
         coefficients = {term: value or 0.0 for term, value in fit.coefficients.items()}
 
         rows = rows.selectExpr("*", f"log_price - ({_features(coefficients)}) AS plain")
-        levels = dict(rows.groupBy("year").agg(F.expr("percentile_approx(plain, 0.5D)")).collect())
+        levels = dict(exact_median(rows, ["year"], "plain").select("year", "median").collect())
         level = f"CASE year {' '.join(f'WHEN {y} THEN {v}D' for y, v in levels.items())} END"
         residuals = rows.selectExpr(
             *_PRIOR_SALES,

@@ -142,7 +142,7 @@ def dissolve_flood_zones(spark: SparkSession, folder: str) -> DataFrame:
     stored = stored.withColumns(
         {"area_m2": geometry.area(), "geom_wkb": geometry.polygons_to_wkb("geometry")}
     )
-    key = ("flood_zone", "sheet_x", "sheet_y", "outline_no")
+    key = ("flood_zone", "patch", "outline_no")
     return _measured(stored, *key, "ring_count", "vertex_count", "area_m2", *_BOUNDS, "geom_wkb")
 
 

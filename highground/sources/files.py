@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
@@ -87,9 +88,15 @@ def make_session_folder(spark: SparkSession, path: str) -> None:
 
 @contextmanager
 def _created(spark: SparkSession, path: str) -> Iterator[Any]:
-    system, target = _resolve(spark, path)
-    with closing(system.create(target, True)) as stream:
+    """A stream to a draft that takes the place of ``path`` only once it is written in full."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    system, target = _resolve(spark, qualified(spark, path))
+    draft = hadoop.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
+    with closing(system.create(draft)) as stream:
         yield stream
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, target, options)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

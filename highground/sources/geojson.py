@@ -100,11 +100,12 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
     """
     stray = f"_feature IS NULL AND line RLIKE r'{_FEATURE_TAG}'"
     code = f"if(_feature IS NULL, try_cast(regexp_extract(line, r'{_EPSG_CODE}') AS int), NULL)"
+    unclosed = "if(_feature IS NULL, regexp_count(line, '[{]') - regexp_count(line, '[}]'), 0)"
     layouts = (
         _lines(spark, path)
         .groupBy("path")
         .agg(
-            F.expr(f"count(_feature) > 0 AND NOT any({stray}) AS by_line"),
+            F.expr(f"count(_feature) > 0 AND NOT any({stray}) AND sum({unclosed}) = 0 AS by_line"),
             F.expr(f"coalesce(min({code}), {WGS84}) AS epsg"),
         )
         .groupBy("by_line", "epsg")

@@ -140,8 +140,13 @@ class Inputs:
         return rows if names == rows.columns else rows.toDF(*names)
 
     def stream(self, name: str) -> DataFrame:
-        """The rows of the Parquet files that arrive in an input's folder, as a stream."""
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(self._existing(name))
+        """The rows of the files that arrive in an input's folder: Parquet, or CSV for sales."""
+        if not self._is_native(name):
+            return self.spark.readStream.schema(SCHEMAS[name]).parquet(self._existing(name))
+        if name != "price_paid":
+            raise InputError(f"{name} can be streamed only from a folder whose name ends in .parquet")
+        lines = self.spark.readStream.text(self._existing(name))
+        return _sales_from_lines(lines.selectExpr("_metadata.file_name", "value AS line_text"))
 
     def check(self, names: Iterable[str]) -> None:
         """Open the named inputs, and fail with everything that is wrong with them."""

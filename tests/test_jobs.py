@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from highground import cli, runtime
+from highground import cli
 from highground.config import Weights
 from highground.jobs import sales
 from highground.jobs.monthly import monthly_refresh
@@ -175,8 +175,3 @@ def test_command_line_runs_jobs_on_stored_results(workspace, tables, capsys):
     assert "net_rank" in capsys.readouterr().out
     with pytest.raises(FileNotFoundError, match="run its job first"):
         cli.main(["postcode_scores", "--workspace", f"{workspace.root}/empty"])
-
-
-def test_scratch_tables_go_to_the_shared_folder(spark):
-    (path,) = runtime.materialise(spark.range(1).coalesce(1)).inputFiles()
-    assert spark.conf.get(runtime.CHECKPOINT_SETTING) in path

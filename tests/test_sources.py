@@ -112,9 +112,10 @@ def test_geojson_files_are_read_in_every_layout(spark, tmp_path):
         for epsg in (27700, 27700, 27700, 4326)
         for feature in (("Ŵ", SQUARE), ("b", SQUARE * 2))
     )
-    formats.write_files(tmp_path, {"cut.geojson": contents["compact.geojson"][:-9]})
-    with pytest.raises(PySparkException, match="cut.geojson is no FeatureCollection"):
-        geojson.read_geojson(spark, str(tmp_path)).collect()
+    for cut_off in (contents["compact.geojson"][:-9], contents["by line.geojson"][:-3]):
+        formats.write_files(tmp_path, {"cut.geojson": cut_off})
+        with pytest.raises(PySparkException, match="cut.geojson is no FeatureCollection"):
+            geojson.read_geojson(spark, str(tmp_path)).collect()
 
 
 def test_feature_collection_is_one_valid_file(frame, tmp_path):

@@ -171,14 +171,14 @@ def test_flooded_land_is_exact_despite_overlaps(frame, layer):
     }
 
 
-def test_outlines_are_valid_and_cover_each_place_once(layer):
+@pytest.mark.parametrize("edges_per_patch", [10, 10_000])
+def test_outlines_are_valid_and_cover_each_place_once(layer, edges_per_patch):
     rng = random.Random(11)
     shapes = [brute.random_shape(rng, 12, 14) for _ in range(40)]
     index = containment.index_polygons(layer(shapes).withColumn("zone", F.lit(1)), cell_size=8)
     cover = coverage.merge_pieces(index, ["zone"], pieces_per_merge=4)
-    sheets = coverage.outlines(
-        cover, ["zone"], cells_per_sheet=2
-    ).withColumn("area", geometry.area()).collect()
+    outlines = coverage.outlines(cover, ["zone"], edges_per_patch, cells_per_sheet=2)
+    sheets = outlines.withColumn("area", geometry.area()).collect()
     polygons = [polygon for sheet in sheets for polygon in sheet.geometry]
 
     assert sum(sheet.area for sheet in sheets) == pytest.approx(coverage.covered_area(cover).first().area)
@@ -196,8 +196,8 @@ def test_dissolve_merges_within_a_zone_and_finds_holes(frame):
         box(200, 200, 300, 220), box(200, 280, 300, 300), box(200, 200, 220, 300), box(280, 200, 300, 300)
     ]
     rings = [("FZ3", ring) for ring in (*frame_sides, box(300, 300, 310, 310))]
-    rings += [("FZ2", box(200, 200, 300, 300)), ("FZ2", box(300, 200, 400, 300)), (None, box(1, 1, 2, 2))]
+    rings += [("FZ2", box(200, 200, 300, 300)), ("FZ2", box(300, 200, 40_200, 300)), (None, box(1, 1, 2, 2))]
     flood = frame([(zone, [[ring]]) for zone, ring in rings], f"flood_zone string, geometry {GEOMETRY}")
     outlines = layers.dissolve(flood, "flood_zone").withColumns(geometry.measures())
     found = outlines.select("flood_zone", "ring_count", "vertex_count", geometry.area()).collect()
-    assert sorted(found) == [("FZ2", 1, 5, 20_000), ("FZ3", 1, 5, 100), ("FZ3", 2, 10, 6_400)]
+    assert sorted(found) == [("FZ2", 1, 5, 4_000_000), ("FZ3", 1, 5, 100), ("FZ3", 2, 10, 6_400)]

@@ -8,7 +8,9 @@ from functools import partial
 
 import pytest
 
+from highground import cli
 from highground.plans.sales import parse_lines
+from highground.sources.batches import KeyedTable
 from highground.sources.inputs import SCHEMAS, Inputs
 from highground.streaming import sales, signals
 from tests import formats
@@ -41,6 +43,15 @@ def test_redelivered_sales_are_stored_once(frame, deliver):
     ]
 
 
+def test_command_line_follows_a_folder_of_csv_files(spark, tmp_path):
+    command = ["stream", "monthly_district_sales", "--input", f"price_paid={tmp_path}/in"]
+    for name, year, price in (("new.csv", 2024, 30), ("late.csv", 1995, 5), ("more.csv", 2024, 10)):
+        formats.write_files(tmp_path / "in", {name: sale("1", price, year, "A1 1")})
+        cli.main([*command, "--workspace", str(tmp_path)])
+    table = KeyedTable(spark, f"{tmp_path}/streams/monthly_district_sales/table", ["month_start"])
+    assert [row[2:] for row in sorted(table.read().collect())] == [(1, 5, 5, 5), (2, 40, 10, 30)]
+
+
 def test_an_older_line_does_not_revive_a_deleted_sale(frame, deliver):
     def publish(month, line):
         lines = frame([(1, "f", datetime(2025, month, 1), line)], SCHEMAS["price_paid_updates"])
