@@ -47,6 +47,18 @@ _STREAMS = {
 }
 
 
+def _job(run: Callable[[Study, Workspace], DataFrame]) -> Command:
+    return lambda options, study, workspace: run(study, workspace)
+
+
+def _refresh(options: argparse.Namespace, study: Study, workspace: Workspace) -> DataFrame:
+    return refresh.refresh(study, workspace, options.lake, options.stop_after)
+
+
+def _publish(options: argparse.Namespace, study: Study, workspace: Workspace) -> DataFrame:
+    return publish.publish(workspace, options.lake)
+
+
 def _stream(options: argparse.Namespace, study: Study, workspace: Workspace) -> DataFrame:
     define, source, reads_workspace = _STREAMS[options.name]
     arguments = (study.inputs.stream(source), workspace.path(f"streams/{options.name}"))
@@ -95,19 +107,15 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     for stage in (*refresh.STAGES, *refresh.OPTIONAL_STAGES):
-        add(stage.name, stage.job.__doc__, lambda _, *context, stage=stage: stage.run(*context))
+        add(stage.name, stage.job.__doc__, _job(stage.run))
 
-    whole = add(
-        "refresh", refresh.refresh.__doc__, lambda o, *context: refresh.refresh(
-            *context, o.lake, o.stop_after
-        )
-    )
+    whole = add("refresh", refresh.refresh.__doc__, _refresh)
     whole.add_argument("--lake", help="root of the data lake to publish to")
     whole.add_argument("--stop-after", choices=[stage.name for stage in refresh.STAGES])
 
-    add("monthly", monthly.monthly_refresh.__doc__, lambda _, *context: monthly.monthly_refresh(*context))
+    add("monthly", monthly.monthly_refresh.__doc__, _job(monthly.monthly_refresh))
 
-    lake = add("publish", publish.publish.__doc__, lambda o, _, workspace: publish.publish(workspace, o.lake))
+    lake = add("publish", publish.publish.__doc__, _publish)
     lake.add_argument("--lake", required=True, help="root of the data lake")
 
     stream = add("stream", "Let a streaming job catch up with the files in its input folder.", _stream)

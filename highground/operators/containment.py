@@ -106,7 +106,7 @@ def _locations(points: DataFrame) -> DataFrame:
 
 def pair_containing(points: DataFrame, index: PolygonIndex) -> DataFrame:
     """Left join of points to the distinct attributes of the features that contain them."""
-    return points.join(join_containing(_locations(points), index).distinct(), ["x", "y"], "left")
+    return lookup(points, join_containing(_locations(points), index).distinct(), ["x", "y"], "left")
 
 
 def join_any_containing(
@@ -159,7 +159,7 @@ def summarise_containing(
         .groupBy("x", "y")
         .agg(*(summary.alias(name) for name, summary in summaries.items()))
     )
-    return points.join(found, ["x", "y"], "left")
+    return lookup(points, found, ["x", "y"], "left")
 
 
 def _with_edge_distance(pairs: DataFrame) -> DataFrame:
@@ -209,4 +209,4 @@ def with_polygon_distance(points: DataFrame, index: PolygonIndex, limit: float)
         .groupBy("x", "y")
         .agg(F.expr("min(distance) AS distance"))
     )
-    return points.join(distances, ["x", "y"], "left")
+    return lookup(points, distances, ["x", "y"], "left")

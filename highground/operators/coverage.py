@@ -71,9 +71,11 @@ def merge_pieces(
     lane_count = F.expr(f"ceil(greatest(count(*) / {pieces_per_merge}, {by_edges})) AS lanes")
     while True:
         # Exact copies would all be dealt into one lane, and they add nothing.
-        pending = pending.distinct()
+        pending = materialise(pending.distinct())
+        crowded = pending.groupBy(keys).agg(lane_count).where("lanes > 1")
         merged, left = materialise_measured(
-            pending.join(pending.groupBy(keys).agg(lane_count), keys)
+            lookup(pending, crowded, keys, "left")
+            .fillna(1, ["lanes"])
             .selectExpr("*", "pmod(xxhash64(piece), lanes) AS lane")
             .repartition(tasks, *keys, "lane")
             .groupBy(*keys, "lanes", "lane")

@@ -62,7 +62,7 @@ def density_clusters(
     cells = spots.groupBy("cell").agg(
         F.expr("count(*) AS crowd"), F.expr(f"sum(weight) >= {min_points} AS dense")
     )
-    spots, most = materialise_measured(spots.join(cells, "cell"), crowd="coalesce(max(crowd), 0)")
+    spots, most = materialise_measured(lookup(spots, cells, ["cell"]), crowd="coalesce(max(crowd), 0)")
 
     probes = (
         spots.where(f"pmod(xxhash64(x, y), crowd) < {probes_per_cell}")
@@ -94,9 +94,9 @@ def density_clusters(
         links = links.union(_missed_links(cores.where(f"crowd > {probes_per_cell}"), links, radius))
 
     core_cells = cores.groupBy("cell").agg(F.expr("min(first_key) AS first_key"))
-    core_cells = with_component(core_cells, "cell", connected_components(links))
+    core_cells = materialise(with_component(core_cells, "cell", connected_components(links)))
     names = core_cells.groupBy("component").agg(F.expr("min(first_key) AS cluster_id"))
-    clusters = core_cells.join(names, "component").select("cell", "cluster_id")
+    clusters = lookup(core_cells, names, ["component"]).select("cell", "cluster_id")
     members = (
         cores.selectExpr("x", "y", "cell", "true AS core")
         .union(reached.selectExpr("x", "y", "cell2", "false"))
@@ -104,6 +104,6 @@ def density_clusters(
         .groupBy("x", "y")
         .agg(F.expr("if(max(core), 'core', 'border') AS kind"), F.expr("min(cluster_id) AS cluster_id"))
     )
-    labelled = materialise(points.join(members, ["x", "y"], "left").fillna("noise", ["kind"]))
+    labelled = materialise(lookup(points, members, ["x", "y"], "left").fillna("noise", ["kind"]))
     sizes = labelled.groupBy("cluster_id").agg(F.expr("count(*) AS cluster_size"))
     return lookup(labelled, sizes, ["cluster_id"], "left")

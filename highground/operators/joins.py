@@ -48,13 +48,16 @@ def lookup(
     how: str = "inner",
     rows_per_lane: int = 1_000_000,
 ) -> DataFrame:
-    """Inner or left join of skewed ``facts`` to a stored ``table`` with one row per key.
+    """Inner or left join of skewed ``facts`` to a ``table`` with at most a few rows per key.
 
-    The table is broadcast if its size allows. Otherwise the frequent keys are salted.
+    The table is broadcast if its size is known to allow that. Otherwise the frequent keys are salted,
+    which takes an extra pass over the facts' keys, unless the facts are too few for skew to matter.
     """
     keys = list(keys)
     if fits_broadcast(estimated_bytes(table), facts.sparkSession):
         return facts.join(F.broadcast(table), keys, how)
+    if fits_broadcast(estimated_bytes(facts), facts.sparkSession):
+        return facts.join(table, keys, how)
     sizes = facts.groupBy(keys).count()
     facts, table = _split_hot_keys(facts, table, sizes, "_lane", rows_per_lane)
     return facts.join(table, [*keys, "_lane"], how).drop("_lane")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from highground.operators.joins import balanced_join, union_all
+from highground.operators.joins import balanced_join, lookup, union_all
 from highground.operators.ranking import top_per_key
 from highground.runtime import materialise_measured
 
@@ -144,4 +144,4 @@ def join_nearest(
         f"{squared} <= reach",
         left_copies=len(settled),
     ).selectExpr(*place, *payload, f"sqrt({squared}) AS distance")
-    return points.join(top_per_key(candidates, place, ["distance", site_key], k, "rank"), place, how)
+    return lookup(points, top_per_key(candidates, place, ["distance", site_key], k, "rank"), place, how)

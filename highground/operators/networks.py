@@ -12,10 +12,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from highground.operators.ranking import top_per_key
 from highground.runtime import local_table, materialise, materialise_measured
 
 _MATRIX_NODES = 1_000
 
+# A hub's further suitors wait for a later pass.
+_JOINERS_PER_PASS = 1_000
+
 
 def _summed(edges: DataFrame) -> DataFrame:
     return materialise(edges.groupBy("source", "target").agg(F.expr("sum(weight) AS weight")))
@@ -114,8 +118,9 @@ def _safe_merges(partners: DataFrame, total: float, seed: int) -> DataFrame:
     long as each still gains after all those before it have joined.
     """
     joined = "sum(own) OVER (PARTITION BY target ORDER BY gain DESC, source) - own AS joined"
+    suitors = partners.where(f"xxhash64(source, {seed}) < 0 AND xxhash64(target, {seed}) >= 0")
     return (
-        partners.where(f"xxhash64(source, {seed}) < 0 AND xxhash64(target, {seed}) >= 0")
+        top_per_key(suitors, ["target"], [F.desc("gain"), "source"], _JOINERS_PER_PASS, "turn")
         .selectExpr("*", joined)
         .where(f"gain > own * joined / {total}D")
         .select("source", "target")

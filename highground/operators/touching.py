@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from highground.kernels.pieces import LEVEL_FACTOR
 from highground.operators.components import connected_components, with_component
 from highground.operators.containment import CELL, PolygonIndex, strictly_inside
-from highground.operators.joins import balanced_join
+from highground.operators.joins import balanced_join, lookup
 from highground.runtime import materialise, materialise_measured
 
 
@@ -76,7 +76,7 @@ def _links(guests: DataFrame, hosts: DataFrame, keys: list[str]) -> DataFrame:
 def _links_within_lanes(pieces: DataFrame, crowded: DataFrame) -> DataFrame:
     """Links found by dealing the pieces of crowded cells into small lanes, at linear cost."""
     dealt = materialise(
-        pieces.join(crowded, CELL).selectExpr(
+        lookup(pieces, crowded, CELL).selectExpr(
             "*", "level AS own_level", "pmod(xxhash64(component, cell_x, cell_y), lanes) AS lane"
         )
     )
@@ -85,14 +85,14 @@ def _links_within_lanes(pieces: DataFrame, crowded: DataFrame) -> DataFrame:
 
 def _links_between_components(pieces: DataFrame, index: PolygonIndex) -> DataFrame:
     """All remaining links, without pairing up the pieces of a cell's largest component."""
-    largest = (
+    largest = materialise(
         pieces.groupBy(*CELL, "component")
         .count()
         .groupBy(*CELL)
         .agg(F.expr("max_by(component, struct(count, component)) AS largest"))
     )
-    guests = _guests(pieces, index).join(largest, CELL)
-    hosts = pieces.join(largest, CELL).selectExpr("*", "explode(array(false, true)) AS in_largest")
+    guests = lookup(_guests(pieces, index), largest, CELL)
+    hosts = lookup(pieces, largest, CELL).selectExpr("*", "explode(array(false, true)) AS in_largest")
     return _links(
         guests.selectExpr("*", "component = largest AS in_largest"),
         hosts.where("NOT (in_largest AND component = largest)"),

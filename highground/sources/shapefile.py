@@ -44,18 +44,15 @@ def _by_set(members: DataFrame, **picks: tuple[str, str]) -> DataFrame:
     """One row per set, with a column for each pick of a file ending and a column of that file."""
     ending = r"lower(regexp_extract(path, r'\.(\w+)\z'))"
     picks = {"shp_path": ("shp", "path"), "prj": ("prj", "content"), "cpg": ("cpg", "content")} | picks
+    columns = [
+        F.expr(f"min_by({value}, if(ending = '{of}' AND {value} IS NOT NULL, path, NULL)) AS {name}")
+        for name, (of, value) in picks.items()
+    ]
     return (
         members.selectExpr("*", f"{ending} AS ending")
         .where(f"ending IN {_ENDINGS}")
         .groupBy(F.expr("left(path, length(path) - 4) AS stem"))
-        .agg(
-            *(
-                F.expr(
-                    f"min_by({value}, if(ending = '{of}' AND {value} IS NOT NULL, path, NULL))"
-                ).alias(name)
-                for name, (of, value) in picks.items()
-            )
-        )
+        .agg(*columns)
         .selectExpr(
             "* EXCEPT (stem, shp_path, prj, cpg)",
             "coalesce(shp_path, stem || '.shp') AS shp_path",

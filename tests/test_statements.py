@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.resources import files
 
@@ -22,6 +23,15 @@ STATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The selected queries' results. Small jobs mostly wait, so several are run at a time."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda n: STATED[n](spark, tables).toArrow(), name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_statement(spark, tables, name):
-    assert_same_rows(STATED[name](spark, tables).toArrow(), run_sql(statement(name), tables))
+def test_query_agrees_with_its_statement(results, tables, name):
+    assert_same_rows(results[name].result(), run_sql(statement(name), tables))

@@ -76,11 +76,8 @@ def test_estimated_coverage(spark, tables, clean, stated):
 
 def test_flood_price_effect_is_the_least_squares_fit(spark, tables, clean, stated):
     rows = clean.merge(stated("postcode_flood_risk")).dropna(subset="postcode_district")
-    rows = rows[
-        (rows.price > 0) & rows.property_type.isin(PROPERTY_TYPES) & rows.flood_zone.isin(
-            ["FZ3", "FZ2", "none"]
-        )
-    ]
+    rows = rows[rows.property_type.isin(PROPERTY_TYPES)]
+    rows = rows.query("price > 0 and flood_zone in ('FZ3', 'FZ2', 'none')")
     terms = [rows.flood_zone == zone for zone in ("FZ3", "FZ2")]
     terms += [*(rows.property_type == kind for kind in "STFO"), rows.old_new == "Y"]
     groups = [rows.postcode_district, rows.year]
