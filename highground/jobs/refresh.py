@@ -20,7 +20,7 @@ from highground.jobs import layers, postcodes, sales, scores, valuation
 from highground.jobs.publish import publish
 from highground.plans.scores import merge_layers
 from highground.plans.study import Study
-from highground.runtime import concurrently, local_table
+from highground.runtime import concurrently, local_table, scratch_scope
 from highground.sources import files
 from highground.sources.workspace import (
     AREA_GEOJSON,
@@ -184,7 +184,9 @@ def _run_or_reuse(stage: Stage, study: Study, workspace: Workspace) -> tuple[int
     if receipt and receipt["basis"] == basis and all(map(workspace.has, stage.writes)):
         log.info("Reusing %s", stage.name)
         return receipt["rows"], True
-    rows, folder = stage.run(study, workspace).count(), workspace.path(stage.writes[0])
+    with scratch_scope(study.spark):
+        rows = stage.run(study, workspace).count()
+    folder = workspace.path(stage.writes[0])
     size = files.size_in_bytes(study.spark, folder)
     receipt = {"run": uuid.uuid4().hex, "basis": basis, "rows": rows, "bytes": size}
     files.write_bytes(study.spark, f"{folder}/{_RECEIPT}", json.dumps(receipt).encode())

@@ -83,10 +83,10 @@ def page_features(collections: DataFrame) -> DataFrame:
 def distinct_geometries(features: DataFrame) -> DataFrame:
     """Each polygon of a zone once, as first fetched, with its number of ``copies`` and ``tiles``."""
     first = "min(struct(tile_no, start_index, page_id, feature_no, feature_ref, flood_source))"
-    # The hash only makes sorting quick. The geometry itself decides what is a copy.
+    # The hash makes sorting quick. With the geometry in the key, a collision cannot lose a shape.
     return (
         features.where(f"geometry_type IN {geometry.POLYGON_TYPES}")
-        .groupBy(F.xxhash64("geometry"), "flood_zone", "geometry_type", "geometry")
+        .groupBy("coordinate_hash", "flood_zone", "geometry_type", "geometry")
         .agg(
             F.expr(f"{first} AS first"),
             F.expr("count(*) AS copies"),

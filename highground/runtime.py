@@ -7,8 +7,10 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cached_property
 from pathlib import Path
 from typing import Any
@@ -30,6 +32,7 @@ _TASK_BYTES, _COSTLY_TASK_BYTES = 384 << 10, 256 << 10
 
 _lock = threading.RLock()
 _scratch_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _applications_with_package: set[str] = set()
 
 
@@ -54,16 +57,32 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared checkpoint folder that lasts as long as the application."""
+def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     with _lock:
         if key not in _scratch_folders:
-            folder = f"{shared}/highground-{uuid.uuid4().hex}"
-            files.make_session_folder(spark, folder)
-            _scratch_folders[key] = folder
-    return f"{_scratch_folders[key]}/{name}-{uuid.uuid4().hex[:12]}"
+            _scratch_folders[key] = files.session_folder(spark, shared, "highground")
+        return _scratch_folders[key]
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared checkpoint folder.
+
+    It lasts as long as the application, or as the enclosing :func:`scratch_scope`.
+    """
+    return f"{_scope_folder.get() or _application_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables of a block when it ends. The block must store whatever is to stay."""
+    with files.temporary_folder(spark, _application_folder(spark), "scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -100,7 +119,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
 
 
@@ -147,7 +166,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        path = scratch_path(spark, "highground") + ".zip"
+        path = f"{_application_folder(spark)}/highground-{uuid.uuid4().hex[:12]}.zip"
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _applications_with_package.add(application)

@@ -77,13 +77,28 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not move {source} to {destination}")
 
 
-def make_session_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
-    system, target = _resolve(spark, path)
-    if system.exists(target):
-        raise FileExistsError(path)
-    system.mkdirs(target)
-    system.deleteOnExit(target)
+def _new_folder(spark: SparkSession, parent: str, prefix: str) -> tuple[str, Any, Any]:
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, folder = _resolve(spark, path)
+    system.mkdirs(folder)
+    return path, system, folder
+
+
+def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a uniquely named folder under ``parent`` that is removed when the application ends."""
+    path, system, folder = _new_folder(spark, parent, prefix)
+    system.deleteOnExit(folder)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a uniquely named folder under ``parent`` that is removed when the block ends."""
+    path, system, folder = _new_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        system.delete(folder, True)
 
 
 @contextmanager

@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from highground.config import WGS84
 from highground.functions.geometry import GEOMETRY
-from highground.operators.joins import union_all
-from highground.runtime import scratch_path
-from highground.sources import files
+from highground.kernels import json_ranges
+from highground.runtime import arrow_call, materialise_measured, scratch_path
+from highground.sources import files, task_files
 
-FEATURE_SCHEMA = "id string, properties map<string,string>, geometry string"
+FEATURE_SCHEMA = "type string, id string, properties map<string,string>, geometry string"
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'damage')"
 )
-_EPSG_CODE = r'"name"\s*:\s*"(?:urn:ogc:def:crs:)?EPSG:(?:[\d.]*:)?(\d+)"'
-_FEATURE_TAG = r'"type"\s*:\s*"Feature"'
+
+# How the optional "crs" member names a coordinate system, and how long that text can be.
+_EPSG_CODE = re.compile(rb'"crs"\s*:\s*\{[^}]*?EPSG:(?:[\d.]*:)?(\d+)')
+_CRS_BYTES = 1024
+
+# Files with these endings hold one feature after another, without an enclosing collection.
+_SEQUENCE_NAME = r"(?i)\.(geojsonl|geojsons|jsonl|ndjson)$"
+
+_TASK_BYTES = 32 << 20
+_TALLY = "struct<quotes:bigint,braces:bigint,opened:array<bigint>,named_epsg:int>"
 
 
 def _with_document(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
@@ -37,10 +47,11 @@ def _with_document(rows: DataFrame, text: str, schema: str, name: str) -> DataFr
     )
 
 
-def parse_geometry(rows: DataFrame, column: str) -> DataFrame:
+def parse_geometry(rows: DataFrame, column: str, with_hash: bool = False) -> DataFrame:
     """Replace a column of GeoJSON geometry text by ``geometry_type`` and ``geometry``.
 
     Heights are ignored. Anything but a readable Polygon or MultiPolygon has an empty geometry.
+    ``with_hash`` adds a ``coordinate_hash`` of all the numbers, heights included.
     """
     ring = "array<array<double>>"
     rows = rows.withColumnRenamed(column, "_text").selectExpr(
@@ -58,6 +69,7 @@ def parse_geometry(rows: DataFrame, column: str) -> DataFrame:
     return rows.selectExpr(
         "* EXCEPT (_text, _Polygon, _MultiPolygon)",
         f"coalesce({geometry}, CAST(array() AS {GEOMETRY})) AS geometry",
+        *(["xxhash64(_Polygon, _MultiPolygon) AS coordinate_hash"] if with_hash else []),
     )
 
 
@@ -71,7 +83,7 @@ def parse_collections(pages: DataFrame, column: str) -> DataFrame:
 
 def _parse_features(rows: DataFrame) -> DataFrame:
     members = f"inline(array(from_json(_feature, '{FEATURE_SCHEMA}')))"
-    return parse_geometry(rows.selectExpr("* EXCEPT (_feature)", members), "geometry")
+    return parse_geometry(rows.selectExpr("* EXCEPT (_feature)", members), "geometry", with_hash=True)
 
 
 def explode_features(collections: DataFrame) -> DataFrame:
@@ -81,50 +93,62 @@ def explode_features(collections: DataFrame) -> DataFrame:
     return _parse_features(features.withColumn("feature_no", F.expr("feature_no + 1")))
 
 
-def _lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Each line of the files, with ``_feature`` set if the line is one whole feature."""
-    lines = spark.read.text(paths, recursiveFileLookup=True).selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
-        r"btrim(value, ' ,\t\u001e') AS line",
-    )
-    return _with_document(lines, "line", "type string", "_line").selectExpr(
-        "path", "line", "if(_line.type = 'Feature', line, NULL) AS _feature"
+def _tallies(ranges: pa.Array) -> pa.Array:
+    tallies = []
+    for path, start, end in (part.values() for part in ranges.to_pylist()):
+        with task_files.open_file(path) as file:
+            named = _EPSG_CODE.search(file.read_at(end - start + _CRS_BYTES, start))
+            tallies.append(json_ranges.tally(file, start, end) | {"named_epsg": named and int(named[1])})
+    return pa.array(tallies)
+
+
+def _objects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, epsg, *place in (part.values() for batch in batches for part in batch.to_pylist()):
+        with task_files.open_file(path) as file:
+            texts = json_ranges.objects(file, *place)
+        if texts:
+            yield pa.record_batch({"epsg": pa.array([epsg] * len(texts), pa.int32()), "_feature": texts})
+
+
+def _byte_ranges(spark: SparkSession, path: str, range_bytes: int, tasks: int) -> DataFrame:
+    """The files cut into ranges, each with the state of the JSON text at its start."""
+    whole = "OVER (PARTITION BY path)"
+    so_far = "OVER (PARTITION BY path ORDER BY start)"
+    return (
+        files.list_files(spark, path)
+        .selectExpr("path", "length", f"explode(sequence(0, length - 1, {range_bytes})) AS start")
+        .selectExpr("*", f"least(start + {range_bytes}, length) AS end")
+        .repartition(tasks)
+        .select("*", F.inline(F.array(arrow_call(_tallies, _TALLY, F.struct("path", "start", "end")))))
+        .selectExpr("*", f"int((sum(quotes) {so_far} - quotes) % 2) AS in_string")
+        .selectExpr(
+            "*",
+            f"sum(opened[in_string]) {so_far} - opened[in_string] AS depth",
+            f"if(path RLIKE r'{_SEQUENCE_NAME}', 1, 2) AS level",
+            f"coalesce(min(named_epsg) {whole}, {WGS84}) AS epsg",
+            f"sum(opened[in_string]) {whole} = 0 AND sum(braces) {whole} > 0 AS balanced",
+        )
     )
 
 
-def read_geojson(spark: SparkSession, path: str) -> DataFrame:
+def read_geojson(spark: SparkSession, path: str, range_bytes: int = 8 << 20) -> DataFrame:
     """The features of GeoJSON files: ``epsg``, ``id``, ``properties`` and the geometry.
 
-    A file with one feature per line, as GIS tools write them, is split among tasks and can be of any
-    size. Other files are parsed whole, and one that is not a FeatureCollection fails the read.
+    A file is split among tasks whatever its size and layout, even if it is all one line. A file that
+    is cut off, or is not JSON, fails the read.
     """
-    stray = f"_feature IS NULL AND line RLIKE r'{_FEATURE_TAG}'"
-    code = f"if(_feature IS NULL, try_cast(regexp_extract(line, r'{_EPSG_CODE}') AS int), NULL)"
-    unclosed = "if(_feature IS NULL, regexp_count(line, '[{]') - regexp_count(line, '[}]'), 0)"
-    layouts = (
-        _lines(spark, path)
-        .groupBy("path")
-        .agg(
-            F.expr(f"count(_feature) > 0 AND NOT any({stray}) AND sum({unclosed}) = 0 AS by_line"),
-            F.expr(f"coalesce(min({code}), {WGS84}) AS epsg"),
-        )
-        .groupBy("by_line", "epsg")
-        .agg(F.expr("sort_array(collect_list(path))"))
-        .collect()
+    tasks = max(spark.sparkContext.defaultParallelism, files.size_in_bytes(spark, path) // _TASK_BYTES)
+    ranges, found = materialise_measured(
+        _byte_ranges(spark, path, range_bytes, tasks),
+        damaged="min(if(balanced, NULL, path))",
+        size="count(*)",
     )
-    if not layouts:
-        raise FileNotFoundError(f"No GeoJSON under {path}")
-    parts = []
-    for by_line, epsg, paths in sorted(layouts):
-        if by_line:
-            features = _lines(spark, paths).selectExpr("explode(array_compact(array(_feature)))")
-        else:
-            pages = spark.read.text(paths, wholetext=True).selectExpr("value", "_metadata.file_path")
-            features = parse_collections(pages, "value").selectExpr(
-                "explode(coalesce(features, raise_error(file_path || ' is no FeatureCollection')))"
-            )
-        parts.append(features.toDF("_feature").withColumn("epsg", F.lit(epsg)))
-    return _parse_features(union_all(parts))
+    if found["damaged"] or not found["size"]:
+        raise ValueError(f"{found['damaged'] or path} is no FeatureCollection")
+    ranges = ranges.select("path", "epsg", "start", "end", "length", "in_string", "depth", "level")
+    ranges = ranges.repartition(min(tasks, found["size"])).sortWithinPartitions("path", "start")
+    objects = ranges.mapInArrow(_objects, "epsg int, _feature string")
+    return _parse_features(objects).where("type = 'Feature'").drop("type", "coordinate_hash")
 
 
 def render_features(rows: DataFrame, properties: Sequence[str]) -> DataFrame:

@@ -77,11 +77,9 @@ def read_directory_csv(spark: SparkSession, path: str, multiline: bool = False)
 
 
 def erosion_records(records: DataFrame) -> DataFrame:
-    """Shapefile records as erosion zones, with all their attributes."""
-    known = {name: F.expr(shapefile.attribute(f"'{name}'")) for name in _EROSION_FIELDS}
-    zone_id = F.xxhash64("shp_path", "record_no")
-    zones = shapefile.with_attribute_columns(records.withColumns({"zone_id": zone_id} | known))
-    return zones.drop("attributes", "rings")
+    """Add to Shapefile records the columns of an erosion zone, null where a file lacks the field."""
+    fields = {name: F.expr(shapefile.attribute(f"'{name}'")) for name in _EROSION_FIELDS}
+    return records.withColumns({"zone_id": F.xxhash64("shp_path", "record_no")} | fields)
 
 
 def boundary_records(records: DataFrame) -> DataFrame:
@@ -198,6 +196,7 @@ class Inputs:
             "monotonically_increasing_id() AS feature_id",
             "try_element_at(properties, 'flood_zone') AS flood_zone",
             "try_element_at(properties, 'flood_source') AS flood_source",
+            "properties",
             "epsg",
             "geometry",
         )
@@ -210,7 +209,8 @@ class Inputs:
     def erosion_zones(self) -> DataFrame:
         """Erosion zones with all their attributes, their ``epsg`` and unrepaired ``geometry``."""
         if self._is_native("erosion_zones"):
-            return erosion_records(self._shapefiles("erosion_zones"))
+            zones = erosion_records(self._shapefiles("erosion_zones"))
+            return shapefile.with_attribute_columns(zones).drop("attributes", "rings")
         return _decode_wkb(self.table("erosion_zones")).drop("geometry_type")
 
     def shapefile_records(self, subfolder: str = "") -> DataFrame:

@@ -109,8 +109,7 @@ class _Ensemble:
 
 @contextmanager
 def _opened(uri: str) -> Iterator[_Ensemble]:
-    system, path = task_files.locate(uri)
-    with system.open_input_file(path) as file:
+    with task_files.open_file(uri) as file:
         yield _Ensemble(open_variables(file), uri)
 
 

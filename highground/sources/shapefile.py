@@ -67,8 +67,7 @@ def _by_set(members: DataFrame, **picks: tuple[str, str]) -> DataFrame:
 def _open(source: bytes | str) -> BinaryIO:
     if isinstance(source, bytes):
         return io.BytesIO(source)
-    system, path = task_files.locate(source)
-    return io.BufferedReader(system.open_input_file(path), 1 << 20)
+    return io.BufferedReader(task_files.open_file(source), 1 << 20)
 
 
 def _decode_range(part: dict) -> pa.Array | None:

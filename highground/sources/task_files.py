@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -16,3 +16,8 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
+
+def open_file(uri: str) -> NativeFile:
+    system, path = locate(uri)
+    return system.open_input_file(path)

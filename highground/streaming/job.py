@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from highground.runtime import scratch_path, spread
+from highground.runtime import scratch_path, scratch_scope, spread
 from highground.sources import files
 from highground.sources.batches import KeyedTable
 
@@ -29,9 +29,14 @@ def table_path(folder: str) -> str:
     return f"{folder}/table"
 
 
-def writer(rows: DataFrame, folder: str) -> DataStreamWriter:
-    """A writer that saves its progress in the job's folder."""
-    return rows.writeStream.option("checkpointLocation", f"{folder}/progress")
+def each_batch(rows: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands over each numbered batch and saves its progress in the job's folder."""
+
+    def scoped(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, number)
+
+    return rows.writeStream.option("checkpointLocation", f"{folder}/progress").foreachBatch(scoped)
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
@@ -40,7 +45,7 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str) -> Stre
     There is no watermark, because records that are years late must still count.
     """
     table = KeyedTable(aggregate.sparkSession, table_path(folder), keys)
-    return StreamJob(writer(aggregate, folder).outputMode("update").foreachBatch(table.upsert), table.read)
+    return StreamJob(each_batch(aggregate, folder, table.upsert).outputMode("update"), table.read)
 
 
 def backfill(

@@ -12,7 +12,7 @@ from highground.plans import prices, sales
 from highground.plans.exposure import SEVERE_RISK
 from highground.runtime import concurrently, materialise, materialise_measured
 from highground.sources.batches import BatchLog
-from highground.streaming.job import StreamJob, keep_current, table_path, writer
+from highground.streaming.job import StreamJob, each_batch, keep_current, table_path
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def ingest(raw: DataFrame, folder: str) -> StreamJob:
         )
         log.info("Sales batch %d: %s", number, counters.asDict())
 
-    return StreamJob(writer(raw, folder).foreachBatch(append), lambda: table.read().drop("batch"))
+    return StreamJob(each_batch(raw, folder, append), lambda: table.read().drop("batch"))
 
 
 def monthly_district_sales(raw: DataFrame, folder: str) -> StreamJob:
@@ -100,4 +100,4 @@ def risk_alerts(raw: DataFrame, folder: str, hazards: DataFrame) -> StreamJob:
         alerts = lookup(batch, risky, ["postcode"])
         table.append(number, alerts.select(*batch.columns, "flood_zone", "erosion_risk"))
 
-    return StreamJob(writer(cleaned, folder).foreachBatch(append), lambda: table.read().drop("batch"))
+    return StreamJob(each_batch(cleaned, folder, append), lambda: table.read().drop("batch"))

@@ -16,7 +16,7 @@ from highground.plans import heat, layers, migration
 from highground.runtime import concurrently, materialise, materialise_measured
 from highground.sources import geojson
 from highground.sources.batches import BatchLog, KeyedTable
-from highground.streaming.job import StreamJob, keep_current, table_path, writer
+from highground.streaming.job import StreamJob, each_batch, keep_current, table_path
 
 
 def net_migration(flows: DataFrame, folder: str) -> StreamJob:
@@ -47,7 +47,7 @@ def flood_risk(features: DataFrame, folder: str, points: DataFrame) -> StreamJob
         )
         table.upsert(merged, number + 1)
 
-    return StreamJob(writer(features, folder).foreachBatch(raise_zones), table.read)
+    return StreamJob(each_batch(features, folder, raise_zones), table.read)
 
 
 def _offsets_and_revisions(file_totals: DataFrame, batch: int) -> DataFrame:
@@ -93,4 +93,4 @@ def heat_days(readings: DataFrame, folder: str, scenario: HeatScenario = HEAT_SC
         )
         table.upsert(years, number)
 
-    return StreamJob(writer(heat.in_period(readings, scenario), folder).foreachBatch(revise), table.read)
+    return StreamJob(each_batch(heat.in_period(readings, scenario), folder, revise), table.read)

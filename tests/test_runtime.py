@@ -5,6 +5,7 @@ import time
 import pytest
 
 from highground import runtime
+from highground.sources import files
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
@@ -12,6 +13,16 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get(runtime.CHECKPOINT_SETTING) in path
 
 
+def test_a_scope_frees_only_the_tables_made_in_it(spark):
+    def store():
+        return runtime.materialise(spark.range(1).coalesce(1)).inputFiles()[0]
+
+    before = store()
+    with runtime.scratch_scope(spark):
+        (within,) = runtime.concurrently(spark, store)
+    assert [files.exists(spark, path) for path in (before, within, store())] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -7,7 +7,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
 
 from highground.functions.geometry import GEOMETRY
 from highground.plans import heat, layers
@@ -97,25 +96,29 @@ def test_pages_give_each_geometry_once_per_zone(frame):
     ]
 
 
-def test_geojson_files_are_read_in_every_layout(spark, tmp_path):
-    features = [formats.feature(SQUARE, name="Ŵ"), formats.feature(SQUARE * 2, name="b")]
+@pytest.mark.parametrize("range_bytes", [1, 97, 1 << 20])
+def test_geojson_files_are_split_in_every_layout(spark, tmp_path, range_bytes):
+    shapes = {"Ŵ": SQUARE, '}}\\"{\\': SQUARE * 2}
+    features = [formats.feature(shape, name=name) for name, shape in shapes.items()]
     lines = [json.dumps(feature, ensure_ascii=False) for feature in features]
     contents = {
         "compact.geojson": formats.collection(features),
-        "in dented+.geojson": formats.collection(features, indent=2),
+        "in dented+.geojson": formats.collection(features, indent=2, sort_keys=True),
         "by line.geojson": formats.collection([]).replace("[]", "[\n" + ",\n".join(lines) + "\n]"),
         "sequence.geojsonl": "\n".join(lines),
     }
-    rows = geojson.read_geojson(spark, formats.write_files(tmp_path, contents)).collect()
+    rows = geojson.read_geojson(spark, formats.write_files(tmp_path, contents), range_bytes).collect()
     assert sorted((row.epsg, row.properties["name"], row.geometry) for row in rows) == sorted(
-        (epsg, *feature)
-        for epsg in (27700, 27700, 27700, 4326)
-        for feature in (("Ŵ", SQUARE), ("b", SQUARE * 2))
+        (epsg, *feature) for epsg in (27700, 27700, 27700, 4326) for feature in shapes.items()
     )
-    for cut_off in (contents["compact.geojson"][:-9], contents["by line.geojson"][:-3]):
-        formats.write_files(tmp_path, {"cut.geojson": cut_off})
-        with pytest.raises(PySparkException, match="cut.geojson is no FeatureCollection"):
-            geojson.read_geojson(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("missing", [1, 2, 9])
+def test_a_cut_off_geojson_file_is_refused(spark, tmp_path, missing):
+    # A download that broke off, made up for the test.
+    text = formats.collection([formats.feature(SQUARE)])[:-missing]
+    with pytest.raises(ValueError, match="cut.geojson is no FeatureCollection"):
+        geojson.read_geojson(spark, formats.write_files(tmp_path, {"cut.geojson": text}))
 
 
 def test_feature_collection_is_one_valid_file(frame, tmp_path):
