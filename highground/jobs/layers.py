@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highground.config import REGION_BOXES
-from highground.jobs.reporting import log_shares, log_table
+from highground.jobs.reporting import LOGGED_ROWS, log_shares, log_table
 from highground.plans import layers
 from highground.plans.study import Study
 from highground.runtime import materialise_measured, observed
@@ -51,13 +51,13 @@ def read_pages(pages: DataFrame) -> DataFrame:
 
 def _check_tiles(collections: DataFrame) -> None:
     """Warn about each zone's request boxes that gave nothing, and fail if all did."""
-    filled = F.expr("collect_set(if(feature_count > 0, tile_no, NULL))")
-    zones = collections.groupBy("flood_zone").agg(filled).collect()
-    for zone, tiles in sorted(zones):
-        if empty := [name for number, name in enumerate(REGION_BOXES, 1) if number not in tiles]:
-            log.warning("No %s features came for %s", zone, ", ".join(empty))
-    if not any(tiles for _, tiles in zones):
+    if collections.where("feature_count > 0").isEmpty():
         raise ValueError("No flood page holds a feature")
+    filled = "collect_set(if(feature_count > 0, tile_no, NULL))"
+    empty = F.expr(f"array_except(sequence(1, {len(REGION_BOXES)}), {filled}) AS empty")
+    gaps = collections.groupBy("flood_zone").agg(empty).where("size(empty) > 0")
+    for zone, tiles in gaps.orderBy("flood_zone").take(LOGGED_ROWS):
+        log.warning("No %s features came for %s", zone, ", ".join(list(REGION_BOXES)[n - 1] for n in tiles))
 
 
 def assemble_flood_layer(study: Study, workspace: Workspace) -> DataFrame:

@@ -11,10 +11,10 @@ from highground.operators.ranking import category_shares
 
 log = logging.getLogger(__name__)
 
-_LOGGED_ROWS = 40
+LOGGED_ROWS = 40
 
 
-def log_table(title: str, rows: DataFrame, limit: int = _LOGGED_ROWS) -> None:
+def log_table(title: str, rows: DataFrame, limit: int = LOGGED_ROWS) -> None:
     log.info("%s\n%s", title, rows.limit(limit).toPandas().to_string(index=False))
 
 

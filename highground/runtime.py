@@ -142,7 +142,7 @@ def fits_broadcast(size_in_bytes: int, spark: SparkSession) -> bool:
     return size_in_bytes <= spark._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(scan: DataFrame, *by: str, costly: bool = False) -> DataFrame:
+def spread(scan: DataFrame, costly: bool = False) -> DataFrame:
     """Share out an input that is too small to give most cores a split; leave any other as it is.
 
     For ``costly`` rows, such as geometries, the shuffle pays up to a full-size split per core, since
@@ -152,7 +152,11 @@ def spread(scan: DataFrame, *by: str, costly: bool = False) -> DataFrame:
     cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(scan)
     split = spark._jconf.filesMaxPartitionBytes() if costly else spark._jconf.filesOpenCostInBytes() / 2
     tasks = min(cores, size // (_COSTLY_TASK_BYTES if costly else _TASK_BYTES))
-    return scan.repartition(tasks, *by) if tasks > 1 and size < cores * split else scan
+    if tasks < 2 or size >= cores * split:
+        return scan
+    # Cheap rows move in runs, since neighbours in a file tend to belong to one output partition.
+    runs = [] if costly else [F.expr("shiftright(monotonically_increasing_id(), 12)")]
+    return scan.repartition(tasks, *runs)
 
 
 def ship_package(spark: SparkSession) -> None:
