@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,12 @@ CELL = ["level", "cell_x", "cell_y"]
 # A power of two, so that dividing a coordinate by it is exact.
 CELL_METRES = 256.0
 
+# A sketch finds the fullest cell in passing. Up to this many pieces it is off by less than 60.
+_SKETCHED_PIECES, _PIECES_IN_A_CROWD = 250_000, 400
+_FULLEST_CELL = f"get(approx_top_k(xxhash64({', '.join(CELL)}), 1), 0).count"
+
+_WAVE_GROWTH = 16
+
 _BOX = "min_x:double,min_y:double,max_x:double,max_y:double"
 _PIECE = f"struct<{_BOX},edges:{EDGES},steps:array<double>,anchors:array<{VERTEX}>>"
 _PIECES = f"array<struct<level:int,cell_x:bigint,cell_y:bigint,piece:{_PIECE}>>"
@@ -30,12 +37,19 @@ _PIECES = f"array<struct<level:int,cell_x:bigint,cell_y:bigint,piece:{_PIECE}>>"
 
 @dataclass(frozen=True)
 class PolygonIndex:
-    """A stored polygon layer with one row per polygon and cell: attributes, cell and ``piece``."""
+    """A stored polygon layer with one row per polygon and cell: attributes, cell and ``piece``.
+
+    ``crowded`` is false only if no cell holds more than a few hundred pieces.
+    """
 
     pieces: DataFrame
     levels: tuple[int, ...]
     cell_size: float
-    size: int = 0
+    crowded: bool
+
+    @property
+    def finest_width(self) -> float:
+        return self.cell_size * piece_kernel.LEVEL_FACTOR ** self.levels[0]
 
     @property
     def width(self) -> str:
@@ -54,9 +68,16 @@ def index_polygons(layer: DataFrame, cell_size: float = CELL_METRES) -> PolygonI
     """Cut the ``geometry`` column of a layer into pieces, keeping its other columns."""
     cut = arrow_call(piece_kernel.cut, _PIECES, "geometry", cell_size=cell_size)
     pieces, found = materialise_measured(
-        layer.select("*", F.inline(cut)).drop("geometry"), levels="collect_set(level)", size="count(*)"
+        layer.select("*", F.inline(cut)).drop("geometry"),
+        levels="collect_set(level)",
+        size="count(*)",
+        fullest=f"coalesce({_FULLEST_CELL}, 0)",
     )
-    return PolygonIndex(pieces, tuple(sorted(found["levels"])) or (0,), cell_size, found["size"])
+    if found["size"] <= _SKETCHED_PIECES:
+        crowded = found["fullest"] > _PIECES_IN_A_CROWD
+    else:
+        crowded = not pieces.groupBy(CELL).count().where(f"count > {_PIECES_IN_A_CROWD}").isEmpty()
+    return PolygonIndex(pieces, tuple(sorted(found["levels"])) or (0,), cell_size, crowded)
 
 
 def strictly_inside(piece: str, x: str, y: str) -> str:
@@ -85,18 +106,19 @@ def _in_cells(points: DataFrame, index: PolygonIndex) -> DataFrame:
     )
 
 
-def _with_local_pieces(points: DataFrame, index: PolygonIndex, condition: str = "true") -> DataFrame:
-    """Each point with the pieces of the cells in which it lies."""
-    cells = _in_cells(points, index)
-    return balanced_join(cells, index.pieces, CELL, condition, left_copies=len(index.levels))
-
-
 def join_containing(points: DataFrame, index: PolygonIndex) -> DataFrame:
     """One row for each point (``x``, ``y``) and polygon that has it strictly inside.
 
     A feature whose polygons overlap each other can thus match a point more than once.
     """
-    return _with_local_pieces(points, index, strictly_inside("piece", "x", "y")).drop(*CELL, "piece")
+    return balanced_join(
+        _in_cells(points, index),
+        index.pieces,
+        CELL,
+        strictly_inside("piece", "x", "y"),
+        left_copies=len(index.levels),
+        crowded=index.crowded,
+    ).drop(*CELL, "piece")
 
 
 def _locations(points: DataFrame) -> DataFrame:
@@ -109,39 +131,40 @@ def pair_containing(points: DataFrame, index: PolygonIndex) -> DataFrame:
     return lookup(points, join_containing(_locations(points), index).distinct(), ["x", "y"], "left")
 
 
-def join_any_containing(
-    points: DataFrame, index: PolygonIndex, first_wave: int = 64, small_index: int = 250_000
-) -> DataFrame:
+def _deal(pieces: DataFrame, pile: list[str], first_wave: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The keys of the piles of over ``first_wave`` pieces, and those pieces in ever larger waves."""
+    slots = F.expr(f"ceil(count(*) / {first_wave}) AS slots")
+    piles, most = materialise_measured(pieces.groupBy(pile).agg(slots).where("slots > 1"), slots="max(slots)")
+    if not most["slots"]:
+        return piles.select(pile), []
+    dealt = lookup(pieces, piles, pile).selectExpr(*pile, "piece", "pmod(xxhash64(piece), slots) AS slot")
+    dealt, limits = materialise(dealt.distinct()), [0, 1]
+    while limits[-1] < most["slots"]:
+        limits.append(limits[-1] * _WAVE_GROWTH)
+    waves = [dealt.where(f"slot >= {low} AND slot < {high}").drop("slot") for low, high in pairwise(limits)]
+    return piles.select(pile), waves
+
+
+def join_any_containing(points: DataFrame, index: PolygonIndex, first_wave: int = 64) -> DataFrame:
     """Like :func:`join_containing`, except that one polygon may stand for all with equal attributes.
 
-    Where such polygons pile up in a cell, they are tried in waves of growing size, and a point drops
-    out with its first hit. So the work per point stays level as the layer gets denser. An index of
-    at most ``small_index`` pieces is not worth searching for piles.
+    Where such polygons pile up in a cell, they are tried in waves, and a point drops out with its
+    first hit. So the work per point stays level as the layer gets denser.
     """
-    if index.size <= small_index:
+    if not index.crowded:
         return join_containing(points, index)
     attributes = [name for name in index.pieces.columns if name not in (*CELL, "piece")]
-    pile = [*CELL, "kind"]
-    pieces = index.pieces.withColumn("kind", F.struct(F.lit(0), *attributes))
-    piles, most = materialise_measured(
-        pieces.groupBy(pile).agg(F.expr(f"ceil(count(*) / {first_wave}) AS slots")).where("slots > 1"),
-        slots="coalesce(max(slots), 0)",
-    )
-    if not most["slots"]:
-        return join_containing(points, index)
-
-    found = join_containing(points, replace(index, pieces=pieces.join(piles, pile, "anti").drop("kind")))
-    piled = lookup(pieces.drop(*attributes), piles, pile).distinct()
-    piled = materialise(piled.selectExpr(*pile, "piece", "pmod(xxhash64(piece), slots) AS slot"))
-    searching = _in_cells(points, index).join(piles.select(pile), CELL)
-    tried = 0
-    while tried < most["slots"]:
-        searching, upto = materialise(searching), max(16 * tried, 1)
-        wave = piled.where(f"slot >= {tried} AND slot < {upto}")
-        hits = balanced_join(searching, wave, pile, strictly_inside("piece", "x", "y"))
+    pieces, pile = index.pieces.withColumn("kind", F.struct(F.lit(0), *attributes)), [*CELL, "kind"]
+    piles, waves = _deal(pieces, pile, first_wave)
+    loose = replace(index, pieces=pieces.join(piles, pile, "anti").drop("kind"), crowded=False)
+    found = join_containing(points, loose)
+    searching = _in_cells(points, index).join(piles, CELL)
+    for wave in waves:
+        searching = materialise(searching)
+        hits = balanced_join(searching, wave, pile, strictly_inside("piece", "x", "y"), crowded=True)
         hits = materialise(hits.select(*points.columns, "kind").distinct())
         found = found.unionByName(hits.select(*points.columns, *(f"kind.{name}" for name in attributes)))
-        searching, tried = searching.join(hits, hits.columns, "anti"), upto
+        searching = searching.join(hits, hits.columns, "anti")
     return found
 
 
@@ -174,39 +197,42 @@ def _with_edge_distance(pairs: DataFrame) -> DataFrame:
     )
 
 
-def with_polygon_distance(points: DataFrame, index: PolygonIndex, limit: float) -> DataFrame:
-    """Add the ``distance`` to the nearest polygon: 0 inside one, null beyond ``limit``.
-
-    For a point outside, its own cell gives a first bound. Only the cells and pieces nearer than
-    that are then examined, so the search narrows as the layer gets denser.
-    """
-    locations = _locations(points)
-    inside = join_any_containing(locations, index).selectExpr("x", "y", "0D AS distance").distinct()
-    locations = materialise(locations.join(inside, ["x", "y"], "left"))
-    at_home = _with_local_pieces(locations.where("distance IS NULL").drop("distance"), index)
-    bounds = materialise(
-        _with_edge_distance(at_home)
-        .select("x", "y", "distance")
-        .union(locations)
-        .groupBy("x", "y")
-        .agg(F.expr("min(distance) AS distance"))
-    )
-
+def _nearer(bounds: DataFrame, index: PolygonIndex, limit: float) -> DataFrame:
+    """Lower each place's ``distance``, null if none is known yet, by any edge that comes closer."""
     searching = bounds.selectExpr("x", "y", f"least(distance, {limit}D) AS reach").where("reach > 0")
     around = index.on_every_level(searching)
     for axis in "xy":
         low, high = (f"floor(({axis} {sign} reach) / {index.width})" for sign in "-+")
         around = around.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
-    around = around.where(f"cell_x != floor(x / {index.width}) OR cell_y != floor(y / {index.width})")
-    box_in_reach = "greatest(piece.min_x - x, x - piece.max_x, piece.min_y - y, y - piece.max_y)"
+    gaps = [f"greatest(0, piece.min_{axis} - {axis}, {axis} - piece.max_{axis})" for axis in "xy"]
+    in_reach = " + ".join(f"{gap} * {gap}" for gap in gaps) + " <= reach * reach"
     cells = len(index.levels) * (int(2 * limit / index.cell_size) + 2) ** 2
-    nearby = balanced_join(around, index.pieces, CELL, f"{box_in_reach} <= reach", left_copies=cells)
-    distances = (
+    nearby = balanced_join(around, index.pieces, CELL, in_reach, left_copies=cells, crowded=index.crowded)
+    return (
         _with_edge_distance(nearby)
+        .where("distance <= reach")
         .select("x", "y", "distance")
         .union(bounds)
-        .where(f"distance <= {limit}D")
         .groupBy("x", "y")
         .agg(F.expr("min(distance) AS distance"))
     )
-    return lookup(points, distances, ["x", "y"], "left")
+
+
+def with_polygon_distance(
+    points: DataFrame, index: PolygonIndex, limit: float, first_wave: int = 16
+) -> DataFrame:
+    """Add the ``distance`` to the nearest polygon: 0 inside one, null beyond ``limit``.
+
+    The pieces of crowded cells are taken in waves, each searched only within the distance that the
+    earlier ones have left to beat.
+    """
+    locations = _locations(points)
+    inside = join_any_containing(locations, index).selectExpr("x", "y", "0D AS distance").distinct()
+    bounds = locations.join(inside, ["x", "y"], "left")
+    pieces, waves = index.pieces, []
+    if index.crowded:
+        piles, waves = _deal(pieces, CELL, first_wave)
+        pieces = pieces.join(piles, CELL, "anti")
+    for part in (pieces, *waves):
+        bounds = _nearer(materialise(bounds), replace(index, pieces=part), limit)
+    return lookup(points, bounds, ["x", "y"], "left")

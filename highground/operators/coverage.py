@@ -6,19 +6,18 @@ The pieces in a grid cell are merged a few at a time, as a tree, so a cell may h
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from highground.functions.geometry import EDGES, GEOMETRY
 from highground.kernels import overlay, rings
-from highground.kernels.pieces import LEVEL_FACTOR
 from highground.operators.components import connected_components, with_component
 from highground.operators.containment import PolygonIndex
 from highground.operators.joins import balanced_join, lookup, union_all
-from highground.runtime import arrow_call, materialise, materialise_measured
+from highground.runtime import arrow_call, materialise, materialise_measured, shuffle_for_work
 
-_LEVEL_BITS = LEVEL_FACTOR.bit_length() - 1
 _MAX_LEVELS_APART = 3
 
 # Intricate pieces are merged in smaller lots.
@@ -28,8 +27,12 @@ _EDGES_PER_MERGE, _LEAST_PIECES_PER_MERGE = 512, 4
 _SNAP = 2**16
 
 
-def _width(index: PolygonIndex, level: int) -> float:
-    return index.cell_size * LEVEL_FACTOR**level
+@dataclass(frozen=True)
+class Cover:
+    """Merged polygons: directed outline ``edges`` for each group and cell of the given width."""
+
+    cells: DataFrame
+    width: float
 
 
 def _overlay(pieces: Column | str, width: float, depth: int) -> Column:
@@ -48,73 +51,61 @@ def _enclosed_area(edges: str) -> str:
 
 def _on_finest_level(index: PolygonIndex, by: list[str]) -> DataFrame:
     """Every piece, repeated for each of the finest cells that its box reaches."""
-    finest = index.levels[0]
-    if index.levels[-1] - finest > _MAX_LEVELS_APART:
+    if index.levels[-1] - index.levels[0] > _MAX_LEVELS_APART:
         raise ValueError("A polygon is too large for the grid. Is its coordinate system right?")
     rows = index.pieces.select(*by, "piece")
     for axis in "xy":
-        low = f"floor(piece.min_{axis} / {_width(index, finest)}D)"
-        high = f"greatest({low}, ceil(piece.max_{axis} / {_width(index, finest)}D) - 1)"
+        low = f"floor(piece.min_{axis} / {index.finest_width}D)"
+        high = f"greatest({low}, ceil(piece.max_{axis} / {index.finest_width}D) - 1)"
         rows = rows.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
     return rows.selectExpr(*by, "cell_x", "cell_y", "struct(piece.edges, piece.steps) AS piece")
 
 
-def merge_pieces(
-    index: PolygonIndex, by: Sequence[str] = (), pieces_per_merge: int = 16
-) -> PolygonIndex:
-    """The union of each group's polygons, as one row of directed ``edges`` per occupied cell."""
-    keys, level = [*by, "cell_x", "cell_y"], index.levels[0]
-    pending, finished = _on_finest_level(index, list(by)), []
-    # Merging costs far more than its bytes suggest, so the shuffle must not be coalesced by size.
-    tasks = int(pending.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def merge_pieces(index: PolygonIndex, by: Sequence[str] = (), pieces_per_merge: int = 16) -> Cover:
+    """The union of each group's polygons."""
+    keys = [*by, "cell_x", "cell_y"]
     by_edges = f"least(sum(size(piece.edges)) / {_EDGES_PER_MERGE}, count(*) / {_LEAST_PIECES_PER_MERGE})"
     lane_count = F.expr(f"ceil(greatest(count(*) / {pieces_per_merge}, {by_edges})) AS lanes")
+    pending, finished = _on_finest_level(index, list(by)), []
     while True:
         # Exact copies would all be dealt into one lane, and they add nothing.
         pending = materialise(pending.distinct())
         crowded = pending.groupBy(keys).agg(lane_count).where("lanes > 1")
+        dealt = lookup(pending, crowded, keys, "left").selectExpr("*", "pmod(xxhash64(piece), lanes) AS lane")
         merged, left = materialise_measured(
-            lookup(pending, crowded, keys, "left")
-            .fillna(1, ["lanes"])
-            .selectExpr("*", "pmod(xxhash64(piece), lanes) AS lane")
-            .repartition(tasks, *keys, "lane")
-            .groupBy(*keys, "lanes", "lane")
+            shuffle_for_work(dealt, [*keys, "lane"])
+            .groupBy(*keys, "lane")
             .agg(F.expr("sort_array(collect_list(piece)) AS pieces"))
-            .select(*keys, "lanes", _overlay("pieces", _width(index, level), 1).alias("edges")),
-            rows="count_if(lanes > 1)",
+            .select(*keys, "lane", _overlay("pieces", index.finest_width, 1).alias("edges")),
+            lanes="count(lane)",
         )
-        finished.append(merged.where("lanes = 1 AND size(edges) > 0").drop("lanes"))
-        if not left["rows"]:
-            cover = union_all(finished).selectExpr("*", f"{level} AS level")
-            return PolygonIndex(cover, (level,), index.cell_size)
-        pending = merged.where("lanes > 1").selectExpr(*keys, f"{_outline_piece('edges')} AS piece")
+        finished.append(merged.where("lane IS NULL AND size(edges) > 0").drop("lane"))
+        if not left["lanes"]:
+            return Cover(union_all(finished), index.finest_width)
+        pending = merged.where("lane IS NOT NULL").selectExpr(*keys, f"{_outline_piece('edges')} AS piece")
 
 
-def covered_area(cover: PolygonIndex, by: Sequence[str] = ()) -> DataFrame:
+def covered_area(cover: Cover, by: Sequence[str] = ()) -> DataFrame:
     """The ``area`` of each group of merged pieces."""
-    return cover.pieces.groupBy(*by).agg(F.expr(f"sum({_enclosed_area('edges')}) AS area"))
+    return cover.cells.groupBy(*by).agg(F.expr(f"sum({_enclosed_area('edges')}) AS area"))
 
 
-def shared_area(cover: PolygonIndex, regions: PolygonIndex, by: Sequence[str]) -> DataFrame:
-    """The ``area`` that each group of ``regions`` shares with ``cover``.
-
-    Both are results of :func:`merge_pieces`, the regions' cells being at least as wide.
-    """
-    width = _width(cover, cover.levels[0])
-    shift = int(_width(regions, regions.levels[0]) / width).bit_length() - 1
+def shared_area(cover: Cover, regions: Cover, by: Sequence[str]) -> DataFrame:
+    """The ``area`` that ``cover`` shares with each group of ``regions``, whose cells are no narrower."""
+    shift = int(regions.width / cover.width).bit_length() - 1
     pairs = balanced_join(
-        cover.pieces.selectExpr(
+        cover.cells.selectExpr(
             "cell_x",
             "cell_y",
             "edges",
             f"shiftright(cell_x, {shift}) AS region_x",
             f"shiftright(cell_y, {shift}) AS region_y",
         ),
-        regions.pieces.selectExpr(*by, "cell_x AS region_x", "cell_y AS region_y", "edges AS border"),
+        regions.cells.selectExpr(*by, "cell_x AS region_x", "cell_y AS region_y", "edges AS border"),
         ["region_x", "region_y"],
     )
     both = F.expr(f"array({_outline_piece('edges')}, {_outline_piece('border')})")
-    shared = pairs.select(*by, _overlay(both, width, 2).alias("edges"))
+    shared = pairs.select(*by, _overlay(both, cover.width, 2).alias("edges"))
     return shared.groupBy(*by).agg(F.expr(f"sum({_enclosed_area('edges')}) AS area"))
 
 
@@ -141,21 +132,20 @@ def _axis_segments(marks: DataFrame, patch: list[str]) -> DataFrame:
     )
 
 
-def _with_patch(cover: PolygonIndex, by: list[str], edges_per_patch: int, cells_per_sheet: int) -> DataFrame:
+def _with_patch(cover: Cover, by: list[str], edges_per_patch: int, cells_per_sheet: int) -> DataFrame:
     """Give one ``patch`` number to the cells through which the cover runs on.
 
     A patch with too many edges for one row is divided along square map sheets.
     """
-    width = _width(cover, cover.levels[0])
 
     def node(east: int, north: int) -> str:
         return f"xxhash64({', '.join(by)}, cell_x + {east}, cell_y + {north})"
 
     def reaches_far_side(axis: str) -> str:
         farthest = f"array_max(concat(edges.{axis}1, edges.{axis}2))"
-        return f"{farthest} > (cell_{axis} + 1) * {width}D - 1 / {_SNAP}"
+        return f"{farthest} > (cell_{axis} + 1) * {cover.width}D - 1 / {_SNAP}"
 
-    cells = cover.pieces.selectExpr("*", f"{node(0, 0)} AS a")
+    cells = cover.cells.selectExpr("*", f"{node(0, 0)} AS a")
     onward = f"stack(2, {node(1, 0)}, {reaches_far_side('x')}, {node(0, 1)}, {reaches_far_side('y')})"
     links = cells.selectExpr("a", f"{onward} AS (b, linked)").where("linked")
     cells = with_component(cells, "a", connected_components(links))
@@ -167,7 +157,7 @@ def _with_patch(cover: PolygonIndex, by: list[str], edges_per_patch: int, cells_
 
 
 def outlines(
-    cover: PolygonIndex, by: Sequence[str], edges_per_patch: int = 200_000, cells_per_sheet: int = 16
+    cover: Cover, by: Sequence[str], edges_per_patch: int = 200_000, cells_per_sheet: int = 16
 ) -> DataFrame:
     """Join merged pieces into polygons, as one ``geometry`` for each group and ``patch``.
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from highground.runtime import estimated_bytes, fits_broadcast
+from highground.runtime import estimated_bytes, fits_broadcast, shuffle_for_work
 
 # Only this many keys are split, which bounds the broadcast table of lanes. Any other key holds
 # less than one in this many rows.
@@ -70,25 +70,28 @@ def balanced_join(
     condition: Column | str = "true",
     rows_per_lane: int = 2_000,
     left_copies: int = 1,
+    crowded: bool = False,
 ) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
-    The smaller side is broadcast if its size allows. Otherwise the rows of each crowded key are
-    split on both sides, so that no task compares more than one lane with one lane.
-    ``left_copies`` is how many times over the left rows were exploded, which size estimates miss.
+    The smaller side is broadcast if its size allows, counting the ``left_copies`` that an explode has
+    made of each left row, which size estimates miss. Otherwise the rows of each frequent key are split
+    on both sides, so that no task compares more than one lane with one lane. Keys that are known to
+    be ``crowded`` are split in any case, as small tables can still hold a vast number of pairs.
     """
-    keys = list(keys)
+    keys, spark = list(keys), left.sparkSession
     left_bytes, right_bytes = left_copies * estimated_bytes(left), estimated_bytes(right)
-    if not fits_broadcast(min(left_bytes, right_bytes), left.sparkSession):
-        left_sizes, right_sizes = left.groupBy(keys).count(), right.groupBy(keys).count()
-        left, right = _split_hot_keys(left, right, left_sizes, "_left_lane", rows_per_lane)
-        right, left = _split_hot_keys(right, left, right_sizes, "_right_lane", rows_per_lane)
-        keys += ["_left_lane", "_right_lane"]
-    elif left_bytes < right_bytes:
-        left = F.broadcast(left)
-    else:
-        right = F.broadcast(right)
-    return left.join(right, keys).where(condition).drop("_left_lane", "_right_lane")
+    if not crowded and fits_broadcast(min(left_bytes, right_bytes), spark):
+        if left_bytes < right_bytes:
+            return F.broadcast(left).join(right, keys).where(condition)
+        return left.join(F.broadcast(right), keys).where(condition)
+
+    left_sizes, right_sizes = left.groupBy(keys).count(), right.groupBy(keys).count()
+    left, right = _split_hot_keys(left, right, left_sizes, "_left_lane", rows_per_lane)
+    right, left = _split_hot_keys(right, left, right_sizes, "_right_lane", rows_per_lane)
+    keys += ["_left_lane", "_right_lane"]
+    left, right = (shuffle_for_work(side, keys) for side in (left, right))
+    return left.hint("merge").join(right, keys).where(condition).drop("_left_lane", "_right_lane")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from highground.kernels.pieces import LEVEL_FACTOR
 from highground.operators.components import connected_components, with_component
 from highground.operators.containment import CELL, PolygonIndex, strictly_inside
 from highground.operators.joins import balanced_join, lookup
-from highground.runtime import materialise, materialise_measured
+from highground.runtime import materialise
 
 
 def _box(piece: str) -> tuple[str, ...]:
@@ -100,26 +100,23 @@ def _links_between_components(pieces: DataFrame, index: PolygonIndex) -> DataFra
     )
 
 
-def touching_components(index: PolygonIndex, key: str, crowd: int = 256) -> DataFrame:
+def touching_components(index: PolygonIndex, key: str, pieces_per_lane: int = 32) -> DataFrame:
     """The ``component`` of every ``node``, the integer ``key`` of a feature that meets another.
 
-    Pieces are compared pairwise only in cells that hold at most ``crowd``. Where more pile up,
+    Pieces are compared pairwise only in cells that hold few. Where they pile up,
     comparisons within small lanes first tie most of the pile into one component, whose members then
     need no comparing with each other.
     """
     pieces = index.pieces.selectExpr(*CELL, "piece", f"{key} AS node")
     separate = pieces.withColumnRenamed("node", "component")
-    crowded, found = materialise_measured(
-        pieces.groupBy(CELL)
-        .agg(F.expr(f"ceil(count(*) / {crowd}) AS lanes"))
-        .where("lanes > 1"),
-        cells="count(*)",
-    )
-    if not found["cells"]:
+    if not index.crowded:
         return connected_components(_links(_guests(separate, index), separate, CELL))
 
     # Two different deals, so that the lanes of one tie together the lanes of the other.
-    deals = crowded.withColumn("lanes", F.expr("explode(array(8 * lanes, 8 * lanes + 1))"))
+    lanes = pieces.groupBy(CELL).agg(F.expr(f"ceil(count(*) / {pieces_per_lane}) AS lanes"))
+    deals = materialise(
+        lanes.where("lanes > 4").selectExpr(*CELL, "explode(array(lanes, lanes + 1)) AS lanes")
+    )
     known = connected_components(_links_within_lanes(separate, deals))
     grouped = materialise(with_component(pieces, "node", known))
     return connected_components(_links_between_components(grouped, index).union(known))

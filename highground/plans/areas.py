@@ -45,7 +45,7 @@ def neighbours(boundaries: DataFrame) -> DataFrame:
 def land_share(boundaries: DataFrame, hazard: DataFrame) -> DataFrame:
     """Each area's land in square metres, and how much of it any polygon of ``hazard`` covers."""
     hazard_index = index_polygons(hazard.select("geometry"))
-    area_cell = hazard_index.cell_size * LEVEL_FACTOR ** (hazard_index.levels[0] + 1)
+    area_cell = hazard_index.finest_width * LEVEL_FACTOR
     flooded, land = concurrently(
         boundaries.sparkSession,
         lambda: coverage.merge_pieces(hazard_index),

@@ -44,6 +44,7 @@ def session_builder(name: str = "highground") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
         .config("spark.sql.streaming.stateStore.providerClass", _DISK_STATE_STORE)
+        .config("spark.sql.codegen.cache.maxEntries", 1000)
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
     )
 
@@ -142,6 +143,16 @@ def fits_broadcast(size_in_bytes: int, spark: SparkSession) -> bool:
     return size_in_bytes <= spark._jconf.autoBroadcastJoinThreshold()
 
 
+def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
+    """Enough tasks to keep each within its share of the work, and every core busy."""
+    return max(spark.sparkContext.defaultParallelism, work // work_per_task)
+
+
+def shuffle_for_work(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows that cost far more than their bytes suggest, so that none are coalesced by size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def spread(scan: DataFrame, costly: bool = False) -> DataFrame:
     """Share out an input that is too small to give most cores a split; leave any other as it is.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from highground.config import WGS84
 from highground.functions.geometry import GEOMETRY
 from highground.kernels import json_ranges
-from highground.runtime import arrow_call, materialise_measured, scratch_path
+from highground.runtime import arrow_call, materialise_measured, scratch_path, task_count
 from highground.sources import files, task_files
 
 FEATURE_SCHEMA = "type string, id string, properties map<string,string>, geometry string"
@@ -137,7 +137,7 @@ def read_geojson(spark: SparkSession, path: str, range_bytes: int = 8 << 20) ->
     A file is split among tasks whatever its size and layout, even if it is all one line. A file that
     is cut off, or is not JSON, fails the read.
     """
-    tasks = max(spark.sparkContext.defaultParallelism, files.size_in_bytes(spark, path) // _TASK_BYTES)
+    tasks = task_count(spark, files.size_in_bytes(spark, path), _TASK_BYTES)
     ranges, found = materialise_measured(
         _byte_ranges(spark, path, range_bytes, tasks),
         damaged="min(if(balanced, NULL, path))",

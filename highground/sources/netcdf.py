@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from highground.functions import roles
 from highground.kernels.netcdf import Variable, open_variables, unpack
 from highground.operators.ranking import with_rank
-from highground.runtime import arrow_call, materialise_measured, ship_package
+from highground.runtime import arrow_call, materialise_measured, ship_package, task_count
 from highground.sources import files, task_files
 
 _AXIS = "struct<name:string,degrees:array<double>>"
@@ -34,6 +34,7 @@ _SLAB_SCHEMA = (
     "source_file string, units string, grid_no bigint, ensemble_member bigint,"
     " days array<bigint>, readings array<double>"
 )
+_READINGS_PER_TASK = 8_000_000
 _STEPS_PER_DAY = {"day": 1, "hour": 24, "minute": 24 * 60, "second": 24 * 60 * 60}
 _TIME_UNITS = re.compile(r"(day|hour|minute|second)s? since (\d+)-(\d+)-(\d+)(?:[ T](\d+):(\d+))?")
 
@@ -154,9 +155,7 @@ class ClimateFiles:
         self._grids = with_rank(grids, ["grid_name"], "grid_no")
         self._layouts = layouts.where("members * days * cells > 0").drop("x", "y")
         self._readings_per_slab = readings_per_slab
-        self._tasks = max(
-            spark.sparkContext.defaultParallelism, found["readings"] // (8 * readings_per_slab)
-        )
+        self._tasks = task_count(spark, found["readings"], _READINGS_PER_TASK)
 
     def readings(self) -> DataFrame:
         """One row per cell, member and day, in the file's units. Fill values are null."""

@@ -23,7 +23,7 @@ from highground.config import NATIONAL_GRID, WGS84
 from highground.functions.geometry import GEOMETRY, VERTEX
 from highground.functions.labels import sql_literal
 from highground.kernels import shapefile as codec
-from highground.runtime import materialise_measured, ship_package
+from highground.runtime import materialise_measured, ship_package, task_count
 from highground.sources import files, task_files
 
 log = logging.getLogger(__name__)
@@ -32,6 +32,7 @@ _SCHEMA = (
     "shp_path string, epsg int, record_no int, attributes array<struct<name:string,value:string>>,"
     f" rings array<array<{VERTEX}>>, geometry {GEOMETRY}"
 )
+_TASK_BYTES = 32 << 20
 _ENDINGS = ("shp", "shx", "dbf", "prj", "cpg")
 
 # How a .prj file names the two supported coordinate systems, and a .cpg file UTF-8.
@@ -120,7 +121,7 @@ def scan_folder(spark: SparkSession, folder: str, records_per_task: int = 20_000
     ranges = sets.selectExpr("*", f"explode(sequence(0, {last}, {records_per_task})) AS start")
     stop = f"start + {records_per_task}"
     ranges = ranges.selectExpr("*", f"if({stop} > {last}, NULL, {stop}) AS stop")
-    return _decode(ranges.repartition(spark.sparkContext.defaultParallelism))
+    return _decode(ranges.repartition(task_count(spark, files.size_in_bytes(spark, folder), _TASK_BYTES)))
 
 
 def readable_records(scan: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from highground.sources import geojson
 from highground.sources.batches import BatchLog, KeyedTable
 from highground.streaming.job import StreamJob, each_batch, keep_current, table_path
 
+_CELL_YEAR = ["cell_id", "cal_year"]
+
 
 def net_migration(flows: DataFrame, folder: str) -> StreamJob:
     """Keep each area's flows, net migration and trend."""
@@ -60,14 +62,29 @@ def _offsets_and_revisions(file_totals: DataFrame, batch: int) -> DataFrame:
     )
 
 
+def _affected_days(days: DataFrame, batch: int, revised_files: DataFrame | None) -> DataFrame:
+    """All daily sums of the cells and years that the batch or a revised file has any in.
+
+    Stating the range of those cells lets the scan skip the deliveries of other regions.
+    """
+    touched = days.where(f"batch = {batch}")
+    if revised_files is not None:
+        touched = touched.unionByName(days.join(revised_files, "source_file", "semi"))
+    touched, cells = materialise_measured(
+        touched.select(_CELL_YEAR).distinct(), first="min(cell_id)", last="max(cell_id)"
+    )
+    nearby = days.where(F.col("cell_id").between(cells["first"], cells["last"]))
+    return nearby.join(touched, _CELL_YEAR, "semi")
+
+
 def heat_days(readings: DataFrame, folder: str, scenario: HeatScenario = HEAT_SCENARIO) -> StreamJob:
     """Keep each cell's days and hot days per year as more ensemble members arrive.
 
     A late row can even change what units its file is taken to be in. So daily sums are stored per
     file and unconverted, and the years that a batch touches are worked out again from them.
     """
-    spark, keys = readings.sparkSession, ["cell_id", "cal_year"]
-    table = KeyedTable(spark, table_path(folder), keys)
+    spark = readings.sparkSession
+    table = KeyedTable(spark, table_path(folder), _CELL_YEAR)
     day_totals, file_totals = (BatchLog(spark, f"{folder}/{name}") for name in ("days", "files"))
 
     def revise(batch: DataFrame, number: int) -> None:
@@ -79,16 +96,13 @@ def heat_days(readings: DataFrame, folder: str, scenario: HeatScenario = HEAT_SC
         offsets, found = materialise_measured(
             _offsets_and_revisions(file_totals.read(), number), revised="count_if(revised)"
         )
-        days = day_totals.read()
-        touched = days.where(f"batch = {number}")
-        if found["revised"]:
-            touched = touched.unionByName(days.join(offsets.where("revised"), "source_file", "semi"))
-        affected = days.join(materialise(touched.select(keys).distinct()), keys, "semi")
+        revised = offsets.where("revised") if found["revised"] else None
+        affected = _affected_days(day_totals.read(), number, revised)
         years = (
             lookup(affected, offsets, ["source_file"])
             .groupBy(*heat.CELL_DAY)
             .agg(F.expr("sum(total - offset * count) / sum(count) AS mean_celsius"))
-            .groupBy(keys)
+            .groupBy(_CELL_YEAR)
             .agg(F.expr("count(*) AS day_count"), F.expr(f"count_if({heat.is_hot(scenario)}) AS hot_days"))
         )
         table.upsert(years, number)

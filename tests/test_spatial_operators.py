@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+from dataclasses import replace
 from itertools import combinations, product
 
 import pytest
@@ -64,11 +65,12 @@ def test_containment_equals_brute_force_at_any_cell_size(request, layer, points,
 def test_waves_find_every_label_of_a_pile(layer, points):
     rng = random.Random(14)
     shapes = [brute.random_shape(rng, 6, 5) for _ in range(240)]
-    shapes += [shapes[0]] * 120
+    shapes += [shapes[0]] * 450
     places = [(rng.uniform(-8, 13), rng.uniform(-8, 13)) for _ in range(300)]
     labelled = layer(shapes).selectExpr("nullif(id % 2, 0) AS label", "geometry")
     index = containment.index_polygons(labelled, cell_size=8)
-    found = containment.join_any_containing(points(places), index, first_wave=3, small_index=0)
+    found = containment.join_any_containing(points(places), index, first_wave=3)
+    assert index.crowded
     assert set(map(tuple, found.select("x", "y", "label").collect())) == {
         (*at, n % 2 or None) for at in places for n, shape in enumerate(shapes) if brute.inside(at, shape)
     }
@@ -83,12 +85,14 @@ def test_a_huge_ring_is_cut_into_small_pieces(layer):
     assert total < 1.1 * len(ring)
 
 
-def test_polygon_distance_equals_brute_force(layer, points):
+@pytest.mark.parametrize("crowded", [False, True])
+def test_polygon_distance_equals_brute_force(layer, points, crowded):
     rng = random.Random(6)
     shapes = [brute.random_shape(rng, 90, 15) for _ in range(15)] + [[[box(95, -900, 2000, 900)]]]
+    shapes += [brute.random_shape(rng, 4, 15) for _ in range(15)]
     places = [(rng.uniform(-130, 130), rng.uniform(-130, 130)) for _ in range(400)] + [(95, 0), (75, 500)]
-    index = containment.index_polygons(layer(shapes), cell_size=8)
-    for row in containment.with_polygon_distance(points(places), index, 20).collect():
+    index = replace(containment.index_polygons(layer(shapes), cell_size=8), crowded=crowded)
+    for row in containment.with_polygon_distance(points(places), index, 20, first_wave=2).collect():
         nearest = min(brute.distance((row.x, row.y), shape) for shape in shapes)
         assert row.distance == (pytest.approx(nearest) if nearest <= 20 else None)
 
@@ -133,8 +137,8 @@ def test_density_clusters_equal_brute_force(points, probes_per_cell):
     )
 
 
-@pytest.mark.parametrize("crowd", [3, 1_000])
-def test_touching_components_equal_brute_force(layer, crowd):
+@pytest.mark.parametrize("crowded", [False, True])
+def test_touching_components_equal_brute_force(layer, crowded):
     rng = random.Random(9)
     shapes = [brute.random_shape(rng, 60, 12) for _ in range(70)]
     shapes += [shapes[0]] * 40
@@ -146,8 +150,9 @@ def test_touching_components_equal_brute_force(layer, crowd):
         [[box(200, 0, 208, 8)]],
         [[box(208, 2, 216, 4)]],
     ]
-    index = containment.index_polygons(layer(shapes), cell_size=8)
-    labels = {n: n for n in range(len(shapes))} | dict(touching_components(index, "id", crowd).collect())
+    index = replace(containment.index_polygons(layer(shapes), cell_size=8), crowded=crowded)
+    found = touching_components(index, "id", pieces_per_lane=2)
+    labels = {n: n for n in range(len(shapes))} | dict(found.collect())
     links = [(a, b) for a, b in combinations(range(len(shapes)), 2) if brute.meet(shapes[a], shapes[b])]
     assert len(index.levels) > 1
     assert brute.partition(labels.items()) == brute.components(labels, links)
