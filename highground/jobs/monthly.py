@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,13 +61,6 @@ def _update_heat(study: Study, workspace: Workspace) -> None:
         postcodes.store_heat_risk(study, workspace)
 
 
-def store_signals_and_scores(study: Study, workspace: Workspace) -> DataFrame:
-    """Store the flood, erosion and migration tables and the scores; return the area scores."""
-    study.signals = materialise(study.signals)
-    tables = (partial(postcodes.store, study.signals, workspace, name) for name in SIGNAL_TABLES)
-    return concurrently(study.spark, partial(scores.store_scores, study, workspace), *tables)[0]
-
-
 def monthly_refresh(study: Study, workspace: Workspace) -> DataFrame:
     """Apply the study's change files to a scored workspace, and compare each area before and after."""
     old, _ = concurrently(
@@ -84,7 +76,7 @@ def monthly_refresh(study: Study, workspace: Workspace) -> DataFrame:
         lambda: _update_heat(study, workspace),
         lambda: study.growth,
     )
-    new = _standing(store_signals_and_scores(study, workspace), "new")
+    new = _standing(scores.store_signals_and_scores(study, workspace), "new")
     return new.join(old, "area_code", "left").select(
         "area_code",
         "old_score",

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from highground.config import NEUTRAL_HEAT_SCORE
 from highground.functions import geometry
+from highground.jobs import postcodes
 from highground.jobs.reporting import log_shares, log_table
 from highground.plans import reports, scores
 from highground.plans.study import Study
-from highground.runtime import concurrently
+from highground.runtime import concurrently, materialise
 from highground.sources import geojson
 from highground.sources import workspace as datasets
 from highground.sources.workspace import Workspace
@@ -67,6 +69,15 @@ def store_scores(study: Study, workspace: Workspace) -> DataFrame:
     return areas
 
 
+def store_signals_and_scores(study: Study, workspace: Workspace) -> DataFrame:
+    """Store the flood, erosion and migration tables and all scores, and return those of the areas."""
+    # The signals may come from the very tables that are about to be overwritten.
+    study.signals = materialise(study.signals)
+    tables = (partial(postcodes.store, study.signals, workspace, name) for name in postcodes.SIGNAL_TABLES)
+    areas, *_ = concurrently(study.spark, partial(store_scores, study, workspace), *tables)
+    return areas
+
+
 def store_map_tiles(study: Study, workspace: Workspace) -> DataFrame:
     """Store score tiles with a folder for each size, so that a zoom level can be read alone."""
     tiles = reports.map_tiles(study.postcode_scores)

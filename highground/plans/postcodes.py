@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from highground import config
 from highground.config import HIGH_FLOOD_RISK, NO_RISK
 from highground.functions import text
-from highground.functions.labels import first_label
+from highground.functions.labels import first_label, label_rank
 from highground.functions.projection import with_grid_coordinates
 from highground.operators.containment import PolygonIndex, summarise_containing
 from highground.operators.nearest import join_nearest
@@ -88,6 +88,17 @@ def worst_erosion_zone(points: DataFrame, zones: PolygonIndex) -> DataFrame:
     )
 
 
+def erosion_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The postcodes whose band differs between two labellings, and whether the new one is ``worse``."""
+    worse = label_rank("new_risk", config.EROSION_ORDER) < label_rank("old_risk", config.EROSION_ORDER)
+    return (
+        old.selectExpr("postcode", "erosion_risk AS old_risk")
+        .join(new.selectExpr("postcode", "erosion_risk AS new_risk"), "postcode")
+        .where("old_risk != new_risk")
+        .withColumn("worse", worse)
+    )
+
+
 def snap(points: DataFrame, spacing: float) -> DataFrame:
     """Move points to a square lattice, which caps the distinct places per square kilometre."""
     return points.withColumns({a: F.expr(f"(floor({a} / {spacing}D) + 0.5D) * {spacing}D") for a in "xy"})

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from highground.config import EROSION_ORDER
-from highground.functions.labels import label_rank
 from highground.jobs import postcodes as jobs
 from highground.jobs.layers import store_erosion_layer
 from highground.operators import containment
@@ -87,14 +85,7 @@ def erosion_edition_change(spark: SparkSession, folder: str) -> DataFrame:
         zones = erosion_records(study.inputs.shapefile_records("coastal_erosion/"))
         return postcodes.label(*study.points_and_index(layers.erosion_layer(zones), EROSION))
 
-    old, new = concurrently(spark, earlier, lambda: study.labelled(EROSION))
-    worse = label_rank("new_risk", EROSION_ORDER) < label_rank("old_risk", EROSION_ORDER)
-    return (
-        old.selectExpr("postcode", "erosion_risk AS old_risk")
-        .join(new.selectExpr("postcode", "erosion_risk AS new_risk"), "postcode")
-        .where("old_risk != new_risk")
-        .withColumn("worse", worse)
-    )
+    return postcodes.erosion_changes(*concurrently(spark, earlier, lambda: study.labelled(EROSION)))
 
 
 def flood_zone_distance(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from highground.jobs import layers, monthly, sales
+from highground.jobs import layers, monthly, sales, scores
 from highground.jobs.publish import publish
 from highground.jobs.refresh import STAGES, refresh
 from highground.plans.study import Study
@@ -28,7 +28,7 @@ def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
         sales.ingest,
         layers.store_flood_layer,
         layers.store_erosion_layer,
-        monthly.store_signals_and_scores,
+        scores.store_signals_and_scores,
     )
     concurrently(spark, *(partial(job, study, workspace) for job in jobs))
     return publish(workspace, scratch_path(spark, "lake"))
@@ -40,6 +40,6 @@ def monthly_score_refresh(spark: SparkSession, folder: str) -> DataFrame:
     concurrently(
         spark,
         lambda: sales.store_clean(study.inputs.price_paid, workspace),
-        lambda: monthly.store_signals_and_scores(study, workspace),
+        lambda: scores.store_signals_and_scores(study, workspace),
     )
     return monthly.monthly_refresh(study, workspace)
