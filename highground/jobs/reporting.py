@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ LOGGED_ROWS = 40
 
 
 def log_table(title: str, rows: DataFrame, limit: int = LOGGED_ROWS) -> None:
-    log.info("%s\n%s", title, rows.limit(limit).toPandas().to_string(index=False))
+    table = pd.DataFrame(rows.take(limit), columns=rows.columns, dtype=object)
+    log.info("%s\n%s", title, table.to_string(index=False))
 
 
 def log_shares(title: str, rows: DataFrame, label: str) -> None:

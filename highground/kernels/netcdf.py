@@ -7,7 +7,8 @@ opened with the optional ``h5netcdf`` package, whose variables offer the same fe
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, BinaryIO
 
@@ -87,17 +88,20 @@ def _classic_variables(file: BinaryIO, offset_bytes: int) -> dict[str, Variable]
     return variables
 
 
-def open_variables(file: BinaryIO) -> Mapping[str, Variable]:
+@contextmanager
+def open_variables(file: BinaryIO) -> Iterator[Mapping[str, Variable]]:
     magic = file.read(4)
     if magic in (b"CDF\x01", b"CDF\x02"):
-        return _classic_variables(file, offset_bytes=4 * magic[3])
+        yield _classic_variables(file, offset_bytes=4 * magic[3])
+        return
     if magic != b"\x89HDF":
         raise ValueError("Not a classic, 64-bit offset or NetCDF-4 file")
     try:
         import h5netcdf
     except ImportError as error:
         raise ImportError("Reading NetCDF-4 needs the h5netcdf package on the executors") from error
-    return h5netcdf.File(file, "r").variables
+    with h5netcdf.File(file, "r") as dataset:
+        yield dataset.variables
 
 
 def unpack(variable: Variable, key: tuple[slice, ...] = (slice(None),)) -> np.ndarray:

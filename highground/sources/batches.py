@@ -34,10 +34,10 @@ class BatchLog:
         numbers = (int(name.partition("=")[2]) for name in names if name.startswith("batch="))
         return sorted(batch for batch in numbers if batch >= since and self.has(batch))
 
-    def append(self, batch: int, rows: DataFrame, partition_by: str | None = None) -> None:
+    def append(self, batch: int, rows: DataFrame) -> None:
         """Store a batch, unless an earlier attempt already did."""
         if not self.has(batch):
-            rows.write.parquet(self._folder(batch), "overwrite", partition_by)
+            rows.write.options(**files.WHOLE_DATASET).parquet(self._folder(batch), "overwrite")
 
     def read(self, since: int = 0) -> DataFrame | None:
         """The rows of the complete batches from ``since`` on, or ``None`` if there is no such batch."""

@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Write options that replace a whole dataset and mark it as complete, whatever the cluster's defaults.
+WHOLE_DATASET = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "partitionOverwriteMode": "static",
+}
+
 # Write options that leave out the success marker and, on a plain file system, the checksum files.
 DATA_FILES_ONLY = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",

@@ -110,8 +110,8 @@ class _Ensemble:
 
 @contextmanager
 def _opened(uri: str) -> Iterator[_Ensemble]:
-    with task_files.open_file(uri) as file:
-        yield _Ensemble(open_variables(file), uri)
+    with task_files.open_file(uri) as file, open_variables(file) as variables:
+        yield _Ensemble(variables, uri)
 
 
 def _layouts(paths: pa.Array, layout: pa.DataType) -> pa.Array:

@@ -62,7 +62,8 @@ class Workspace:
 
     def save_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Overwrite a plain dataset and return its stored rows."""
-        rows.write.parquet(self.path(name), "overwrite", partition_by, compression="snappy")
+        writer = rows.write.options(**files.WHOLE_DATASET)
+        writer.parquet(self.path(name), "overwrite", partition_by, compression="snappy")
         return self._read_back(name, rows)
 
     def save_points(self, name: str, points: DataFrame) -> DataFrame:

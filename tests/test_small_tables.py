@@ -10,10 +10,12 @@ import pytest
 
 from highground.kernels import geodesy
 from highground.plans.sales import parse_lines
-from highground.queries import heat, layers, migration, postcodes, prices
+from highground.queries import heat, layers, migration, postcodes, prices, sales
+from highground.queries.statements import statement
 from highground.sources.inputs import SCHEMAS
 from tests import formats
 from tests.brute import box
+from tests.compare import assert_same_rows, run_sql
 from tests.village import sale
 
 
@@ -35,6 +37,23 @@ def folder(frame, tmp_path):
     return write
 
 
+@pytest.mark.parametrize(
+    "query", [sales.clean_sales, sales.sales_profile, prices.postcode_price_growth, prices.repeat_sales]
+)
+def test_extreme_sales_agree_with_the_statements(spark, folder, query):
+    tables = folder(
+        price_paid=[
+            sale("1", "9.9e14", 1066, "A1 1", town="\xa0"),
+            sale("2", 0.5, 9999, "a1 1\t", town="NA"),
+            sale("NA", 0.9, 2018, "B22"),
+            sale("3", 7, 2023, "B22"),
+            sale("4", "1e15", 2023, "C3"),
+            sale("5", " +7. ", 2023, " ", town="l'ÉTÉ-2x"),
+        ]
+    )
+    assert_same_rows(query(spark, tables).toArrow(), run_sql(statement(query.__name__), tables))
+
+
 def test_shapefile_records_and_their_roles(spark, folder):
     shell, hole, collapsed = box(0, 0, 9, 9)[::-1], box(1, 1, 2, 2), [(20, 5), (21, 5), (20, 5)]
     records = [([shell, hole, collapsed], "Un", "One", "E1"), (None, "", "", "E1")]

@@ -184,6 +184,20 @@ def test_features_are_tagged_with_the_regions_that_they_meet(frame):
     assert tagged.select("id", "tile_name").collect() == expected + [(2, name) for name in REGION_BOXES]
 
 
+def test_flood_features_meet_the_boxes_that_their_vertices_span(spark, tables):
+    edges = f"WITH shapes AS ({statement('flood_shapes')}) FROM ({statement('repaired_edges')})"
+    vertices = run_sql(edges, tables).to_pandas()
+    vertices["lon"], vertices["lat"] = geodesy.to_degrees(vertices.x1.to_numpy(), vertices.y1.to_numpy())
+    positions = vertices.groupby("id")[["lon", "lat"]]
+    low, high = positions.min(), positions.max()
+    expected = [
+        (feature, name)
+        for name, box in REGION_BOXES.items()
+        for feature in low.index[((high >= box[:2]) & (low <= box[2:])).all(axis=1)]
+    ]
+    assert sorted(row[:2] for row in layers.bbox_tile_join(spark, tables).collect()) == sorted(expected)
+
+
 def test_flooded_land_is_within_the_dissolved_zone(spark, tables):
     outlines = layers.dissolve_flood_zones(spark, tables).toPandas()
     flooded = layers.area_flood_land_share(spark, tables).toPandas()
@@ -205,6 +219,16 @@ def test_exported_areas_keep_their_scores_and_vertices(spark, tables, stated):
     ).all()
 
 
+def test_the_manifest_counts_every_published_dataset(spark, tables, stated, clean):
+    manifest = runs.publish_layers(spark, tables).collect()
+    floods, zones, points, areas = (
+        len(stated(name))
+        for name in ("flood_layer", "erosion_layer", "postcode_points", "area_vertex_centre")
+    )
+    assert [row.row_count for row in manifest] == [len(clean), floods, zones, *[points] * 4, areas, areas]
+    assert all(row.status == "published" and row.size_bytes > 0 for row in manifest)
+
+
 def test_a_resumed_refresh_reuses_the_finished_stages(spark, tables, stated, clean):
     account = runs.full_refresh(spark, tables).collect()
     floods, points, zones, areas = (
