@@ -43,7 +43,7 @@ def store_audit(metrics: DataFrame, workspace: Workspace) -> DataFrame:
 
 def store_clean(raw: DataFrame, workspace: Workspace, file_column: str = "source_file") -> DataFrame:
     """Overwrite the clean table, partitioned by year and with each row's file."""
-    cleaned = sales.clean(spread(raw), keep=[file_column])
+    cleaned = sales.clean(spread(raw, together="left(date_of_transfer, 4)"), keep=[file_column])
     return workspace.save_table(datasets.CLEAN_SALES, cleaned, partition_by="year")
 
 

@@ -153,11 +153,12 @@ def shuffle_for_work(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def spread(scan: DataFrame, costly: bool = False) -> DataFrame:
+def spread(scan: DataFrame, costly: bool = False, together: str | None = None) -> DataFrame:
     """Share out an input that is too small to give most cores a split; leave any other as it is.
 
     For ``costly`` rows, such as geometries, the shuffle pays up to a full-size split per core, since
-    a file that small may well be a single row group.
+    a file that small may well be a single row group. Nearby rows that agree in the SQL expression
+    ``together`` go to one task, which saves files if the result is written partitioned by it.
     """
     spark = scan.sparkSession
     cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(scan)
@@ -165,9 +166,8 @@ def spread(scan: DataFrame, costly: bool = False) -> DataFrame:
     tasks = min(cores, size // (_COSTLY_TASK_BYTES if costly else _TASK_BYTES))
     if tasks < 2 or size >= cores * split:
         return scan
-    # Cheap rows move in runs, since neighbours in a file tend to belong to one output partition.
-    runs = [] if costly else [F.expr("shiftright(monotonically_increasing_id(), 12)")]
-    return scan.repartition(tasks, *runs)
+    keys = [together, "shiftright(monotonically_increasing_id(), 16)"] if together else []
+    return scan.repartition(tasks, *map(F.expr, keys))
 
 
 def ship_package(spark: SparkSession) -> None:
