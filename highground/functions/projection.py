@@ -62,7 +62,9 @@ def with_grid_coordinates(points: DataFrame, lon: str = "lon", lat: str = "lat")
     staged = points
     for stage in (angles, *_STAGES):
         staged = staged.withColumns({name: F.expr(sql) for name, sql in stage.items()})
-    return staged.select(*(name for name in points.columns if name not in ("x", "y")), "x", "y")
+    # A later filter on x or y cannot be pushed through a generator, which would inline all stages.
+    result = F.expr("stack(1, x, y) AS (x, y)")
+    return staged.select(*(name for name in points.columns if name not in ("x", "y")), result)
 
 
 def wrap_longitude(lon: Column) -> Column:

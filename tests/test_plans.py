@@ -40,6 +40,11 @@ def test_the_scenario_period_reaches_the_scan(study, plan):
     assert re.search(r"PushedFilters: .*cal_year", plan(heat.in_period(study.inputs.climate_readings)))
 
 
+def test_a_filter_on_grid_coordinates_does_not_inline_the_conversion(study, plan):
+    centres = study.cell_centres
+    assert plan(centres.where("x + y > 0")).count("SQRT") == plan(centres).count("SQRT")
+
+
 def test_net_flows_take_one_shuffle(study, plan):
     assert shuffles(plan(migration.net_flows(study.inputs.migration_flows))) == 1
 
