@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highground.kernels import forest
-from highground.runtime import materialise, materialise_measured, ship_package
+from highground.operators.joins import lookup
+from highground.runtime import materialise, materialise_measured, release, ship_package
 
 
 def _stars(edges: DataFrame, edges_per_task: int) -> DataFrame:
@@ -14,40 +15,48 @@ def _stars(edges: DataFrame, edges_per_task: int) -> DataFrame:
     return edges.mapInArrow(lambda rows: forest.stars(rows, edges_per_task), "a bigint, b bigint")
 
 
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    """Group each ``node`` with its neighbour of the lowest hash. ``merged`` is the group's smallest node."""
+    neighbours = edges.selectExpr("explode(array(a, b)) AS node", "a", "b").selectExpr(
+        "node", "explode(array(a, b)) AS other"
+    )
+    chosen = materialise(neighbours.groupBy("node").agg(F.expr(f"min_by(other, xxhash64(other, {seed})) AS hub")))
+    smallest = materialise(chosen.groupBy("hub").agg(F.min("node").alias("merged")))
+    merges = materialise(lookup(chosen, smallest, ["hub"]).select("node", "merged"))
+    release(chosen, smallest)
+    return merges
+
+
 def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
-    """Give every ``node`` of the edges (``a``, ``b``) a ``component``, which is one of its members.
+    """Give every ``node`` of the edges (``a``, ``b``) a ``component``, which is its smallest member.
 
     In each pass, every node merges into the neighbour with the lowest hash. That shrinks the graph
-    by a constant factor even along chains, and a hub costs only a partial aggregate. What is left
-    at ``edges_per_task`` edges is finished in one step.
+    by a constant factor even along chains, and a hub costs only a partial aggregate and a salted join.
+    What is left at ``edges_per_task`` edges is finished in one step, with the same result.
     """
     edges, size = materialise_measured(edges.select("a", "b"), edges="count(*)")
     merges = []
     while size["edges"] > edges_per_task:
-        neighbours = edges.selectExpr("explode(array(a, b)) AS node", "a", "b").selectExpr(
-            "node", "explode(array(a, b)) AS other"
-        )
-        lowest = F.expr(f"min_by(other, xxhash64(other, {len(merges)})) AS merged")
-        merge = materialise(neighbours.groupBy("node").agg(lowest))
-        merges.append(merge)
-        contracted = (
-            edges.join(merge.toDF("a", "new_a"), "a")
-            .join(merge.toDF("b", "new_b"), "b")
-            .selectExpr("new_a AS a", "new_b AS b")
-        )
+        merges.append(merge := _merges(edges, len(merges)))
+        halfway = materialise(lookup(edges, merge.toDF("a", "new"), ["a"]).selectExpr("new AS a", "b"))
+        release(edges)
+        contracted = lookup(halfway, merge.toDF("b", "new"), ["b"]).selectExpr("a", "new AS b")
         edges, size = materialise_measured(
             _stars(contracted.where("a != b"), edges_per_task).where("a != b").distinct(),
             edges="count(*)",
         )
+        release(halfway)
 
     labels = materialise(_stars(edges.coalesce(1), edges_per_task).toDF("node", "component"))
+    release(edges)
     for merge in reversed(merges):
-        resolved = merge.join(labels.toDF("merged", "component"), "merged", "left")
+        resolved = lookup(merge, (coarser := labels).toDF("merged", "component"), ["merged"], "left")
         labels = materialise(resolved.selectExpr("node", "coalesce(component, merged) AS component"))
+        release(merge, coarser)
     return labels
 
 
 def with_component(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
     """Add each row's ``component``. A node without edges is a component of its own."""
-    labelled = rows.join(labels.toDF(node, "component"), node, "left")
+    labelled = lookup(rows, labels.toDF(node, "component"), [node], "left")
     return labelled.withColumn("component", F.coalesce("component", node))

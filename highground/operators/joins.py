@@ -33,7 +33,8 @@ def _split_hot_keys(
     )
     # The partition number separates identical rows, and unlike a random number it comes out the
     # same when a lost task is run again.
-    salt = F.xxhash64(F.spark_partition_id(), *hot.columns)
+    hashable = [F.col(name).cast("string") if "map<" in kind else name for name, kind in hot.dtypes]
+    salt = F.xxhash64(F.spark_partition_id(), *hashable)
     dealt = _with_lane_count(hot, lanes, keys).withColumn(lane, F.pmod(salt, "_lanes"))
     copied = _with_lane_count(other, lanes, keys).withColumn(
         lane, F.expr("explode(sequence(0, _lanes - 1))")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import re
+import sys
 import tempfile
 import threading
 import uuid
@@ -14,6 +16,7 @@ from contextvars import ContextVar, copy_context
 from functools import cached_property
 from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -30,7 +33,11 @@ _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBState
 # The least input for which starting a task is worthwhile.
 _TASK_BYTES, _COSTLY_TASK_BYTES = 384 << 10, 256 << 10
 
+# Plan nodes whose output the planner takes to be as small as their input, whatever the function does.
+_PYTHON_TABLE_FUNCTION = re.compile(r"(Map|Groups)In(Arrow|Pandas)")
+
 _lock = threading.RLock()
+_table_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 _scratch_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _applications_with_package: set[str] = set()
@@ -49,30 +56,51 @@ def session_builder(name: str = "highground") -> SparkSession.Builder:
     )
 
 
+def _on_cluster(spark: SparkSession) -> bool:
+    return not spark.sparkContext.master.startswith("local")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if _on_cluster(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return tempfile.gettempdir()
 
 
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder in which the executors do not see what is written here, unlike on a shared mount."""
+    count = min(spark.sparkContext.defaultParallelism, 256)
+    with files.temporary_folder(spark, folder, "probe") as probe:
+        for number in range(count):
+            files.write_bytes(spark, f"{probe}/{number}", b"seen")
+        seen = spark.read.option("ignoreMissingFiles", True).text(probe).count()
+    if seen < count:
+        raise RuntimeError(f"{folder} is local to one machine; set {CHECKPOINT_SETTING} to a shared folder")
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     with _lock:
         if key not in _scratch_folders:
+            if _on_cluster(spark) and files.qualified(spark, shared).startswith("file:"):
+                require_shared(spark, shared)
             _scratch_folders[key] = files.session_folder(spark, shared, "highground")
         return _scratch_folders[key]
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared checkpoint folder.
 
     It lasts as long as the application, or as the enclosing :func:`scratch_scope`.
     """
-    return f"{_scope_folder.get() or _application_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{_scratch_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -92,9 +120,20 @@ def materialise(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table cuts the lineage and tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.options(**files.DATA_FILES_ONLY).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path, remove = files.removable_folder(spark, _scratch_folder(spark), "table")
+    rows.write.options(**files.DATA_FILES_ONLY).parquet(path, mode="append")
+    table = spark.read.schema(rows.schema).parquet(path)
+    with _lock:
+        _table_removers[table] = remove
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialise` returned, once nothing will read them again."""
+    for table in tables:
+        with _lock:
+            remove = _table_removers.pop(table)
+        remove()
 
 
 def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
@@ -135,8 +174,12 @@ class shared_property(cached_property):
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate: the file size for a stored table, pessimistic after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """The planner's size estimate: the file size for a stored table, pessimistic after a join.
+
+    Rows that a Python function makes, such as those of a decoded file, may be of any size.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return sys.maxsize if _PYTHON_TABLE_FUNCTION.search(plan.toString()) else int(plan.stats().sizeInBytes())
 
 
 def fits_broadcast(size_in_bytes: int, spark: SparkSession) -> bool:

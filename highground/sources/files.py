@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from typing import Any
 
@@ -97,14 +97,20 @@ def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def removable_folder(spark: SparkSession, parent: str, prefix: str) -> tuple[str, Callable[[], None]]:
+    """Create a uniquely named folder under ``parent``. Return it, and the function that removes it."""
+    path, system, folder = _new_folder(spark, parent, prefix)
+    return path, lambda: system.delete(folder, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """Create a uniquely named folder under ``parent`` that is removed when the block ends."""
-    path, system, folder = _new_folder(spark, parent, prefix)
+    path, remove = removable_folder(spark, parent, prefix)
     try:
         yield path
     finally:
-        system.delete(folder, True)
+        remove()
 
 
 @contextmanager
