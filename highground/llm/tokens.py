@@ -19,8 +19,9 @@ from highground.sources import files
 # All ids of a batch, and the offset of each text's ids in them followed by their end.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-# How the byte-level pre-tokenizer cuts a text.
-_BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level pre-tokenizer cuts a text. Taking white space 256 characters at a time changes no
+# match, but keeps a run of millions from overflowing the matcher's stack.
+_BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256})*\s+(?!\S)|\s+"""
 
 # The bytes that no white-space character starts with in UTF-8.
 _STARTS_WORD = np.arange(256) > 0x20
