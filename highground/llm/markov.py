@@ -9,6 +9,7 @@ from __future__ import annotations
 import string
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -102,7 +103,9 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """Above 0 if a ``token`` of two or more letters, digits and ``+-/_=`` is likelier to be random."""
-        table = F.split(F.lit(",".join(f"{ratio:.3g}" for ratio in self.log_ratios)), ",").cast("array<double>")
+        # Only a NumPy array becomes one literal. A list would be an expression, which Spark builds
+        # anew for every character where it evaluates local rows before it folds constants.
+        table = F.lit(np.array(self.log_ratios))
         return F.aggregate(_pairs(token), F.lit(0.0), lambda total, pair: total + table[pair])
 
 
