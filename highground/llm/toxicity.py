@@ -1,4 +1,4 @@
-"""Toxicity scores from a factorization machine over hashed terms.
+"""Toxicity scores from a factorization machine over hashed terms: words and their stems.
 
 Beside a weight for each term, the machine learns how terms act in pairs, so an insult together with
 the mention of a group can count for more than the two apart. Spark hashes the terms of a sample of
@@ -9,8 +9,6 @@ presence, a matrix of bounded size, and then scores every document where it lies
 from __future__ import annotations
 
 import math
-import re
-import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,10 +22,9 @@ from highground.llm.batches import as_lists
 from highground.llm.expressions import valid_text
 from highground.llm.factorization import Machine, Presence
 from highground.llm.sampling import balanced_sample, with_texts
+from highground.llm.terms import hashed_terms
 from highground.runtime import arrow_call, materialise_measured
 
-_TERM = re.compile(r"\w+")
-
 # The evidence that chance alone gives the luckiest of about 100,000 terms.
 _CHANCE_EVIDENCE = 20.0
 
@@ -35,13 +32,6 @@ _CHANCE_EVIDENCE = 20.0
 _UNINFORMED_BIAS = -5.0
 
 
-def _hashed_terms(texts: pa.Array) -> pa.Array:
-    """The hashes of each text's distinct words, whatever their case."""
-    terms = (set(_TERM.findall(text.as_py().casefold())) for text in texts)
-    hashes = [np.sort(np.fromiter(map(zlib.crc32, map(str.encode, words)), np.uint32)) for words in terms]
-    return as_lists(np.concatenate(hashes).view(np.int32), list(map(len, hashes)))
-
-
 def _known_terms(hashes: pa.Array, vocabulary: np.ndarray) -> pa.Array:
     """Of each list of hashes, the positions of those that the vocabulary has."""
     positions = pc.index_in(hashes.flatten(), pa.array(vocabulary))
@@ -55,7 +45,8 @@ def _presence(known: pa.Array | pa.ChunkedArray) -> Presence:
 
 
 def _score(texts: pa.Array, model: ToxicityModel) -> pa.Array:
-    return pa.array(model.machine.probabilities(_presence(_known_terms(_hashed_terms(texts), model.vocabulary))))
+    known = _known_terms(hashed_terms(texts, only=model.vocabulary), model.vocabulary)
+    return pa.array(model.machine.probabilities(_presence(known)))
 
 
 @dataclass(frozen=True)
@@ -107,7 +98,7 @@ def fit_toxicity(
         .agg(F.expr("max(int(double(toxic) > 0)) AS label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    terms = arrow_call(_hashed_terms, "array<int>", "text").alias("terms")
+    terms = arrow_call(hashed_terms, "array<int>", "text").alias("terms")
     sample, size = materialise_measured(
         with_texts(balanced_sample(labels, max_rows), docs).select("doc_id", "label", "population", terms),
         toxic="count_if(label = 1)",
