@@ -60,6 +60,8 @@ def _identifiers(words: DataFrame, count: int) -> DataFrame:
         f"concat_ws('-', a, b, c, left({number}, 4), right({number}, 2))",
         f"concat_ws('/', a, {number}, initcap(b), c)",
         f"concat_ws('_', initcap(a), initcap(b), {number}, c)",
+        "concat('__', a, b, '__', c)",
+        "concat('--', a, '//', b, '+', c, '+--+')",
     )
     style = f"int(pmod(shiftright(draw, 40), {len(styles)}))"
     return runs.selectExpr(f"array({', '.join(styles)})[{style}] AS token", "false AS is_random")
@@ -102,11 +104,14 @@ class RandomnessModel:
     log_ratios: tuple[float, ...]
 
     def log_likelihood_ratio(self, token: Column) -> Column:
-        """Above 0 if a ``token`` of two or more letters, digits and ``+-/_=`` is likelier to be random."""
+        """Above 0 if a ``token`` of two or more letters, digits and ``+-/_=`` is likelier to be random.
+
+        A pair that repeats is no new evidence, so a ruled line or a stutter never adds up to a key.
+        """
         # Only a NumPy array becomes one literal. A list would be an expression, which Spark builds
         # anew for every character where it evaluates local rows before it folds constants.
         table = F.lit(np.array(self.log_ratios))
-        return F.aggregate(_pairs(token), F.lit(0.0), lambda total, pair: total + table[pair])
+        return F.aggregate(F.array_distinct(_pairs(token)), F.lit(0.0), lambda total, pair: total + table[pair])
 
 
 def fit_randomness(samples: DataFrame) -> RandomnessModel:
