@@ -86,5 +86,6 @@ _PASSAGES = {
 
 COMMON_LICENSES = (
     *(Template(identifier, f"under {name}") for identifier, name in _NAMES),
+    *(Template(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in dict(_NAMES)),
     *(Template(identifier, passage) for identifier, passage in _PASSAGES.items()),
 )
