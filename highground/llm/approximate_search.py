@@ -151,7 +151,8 @@ class VectorIndex:
 
     def probes_for(self, target_recall: float, k: int, sample_queries: int = 256) -> int:
         """How many lists hold ``target_recall`` of the true neighbours of a sample of indexed vectors."""
-        sample = materialise(hashed_sample(self.entries.select("vec_id", "vector"), "vec_id", sample_queries, 1))
+        vectors = self.entries.select("vec_id", "vector")
+        sample = materialise(hashed_sample(vectors, "vec_id", sample_queries, int(self.sizes.sum()), seed=1))
         truth = F.broadcast(exact_neighbours(sample, self.entries, k)).join(self.entries, "vec_id")
         true_lists = dict(truth.groupBy("query_id").agg(F.collect_list("list")).collect())
         if not true_lists:
@@ -235,8 +236,8 @@ def build_index(
     rotation = adaptive_scan.random_rotation(width, random)
     quantiser = _Quantiser(rotation, rotation[:1].astype(np.float32))
     if count:
-        sample = hashed_sample(vectors, "vec_id", max(min(sample_bytes // (8 * width), 64 * math.isqrt(count)), 1))
-        sample = quantiser.rotate(sample.toArrow()["vector"])
+        size = max(min(sample_bytes // (8 * width), 64 * math.isqrt(count)), 1)
+        sample = quantiser.rotate(hashed_sample(vectors, "vec_id", size, count).toArrow()["vector"])
         lists = max(min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST), 1)
         quantiser = _Quantiser(rotation, adaptive_scan.spherical_means(sample, lists, random))
 

@@ -10,6 +10,7 @@ solution, so that scoring a batch of texts takes one matrix product.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,8 @@ from pyspark.sql import functions as F
 
 from highground.llm.batches import Batches, map_batches, portions
 from highground.llm.expressions import computed_once, valid_text
-from highground.llm.sampling import balanced_sample, with_texts
-from highground.operators.ranking import top_per_key
-from highground.runtime import arrow_call, materialise_measured
+from highground.llm.sampling import training_texts
+from highground.runtime import arrow_call, local_table
 
 UNDETERMINED = "und"
 
@@ -163,31 +163,39 @@ class LanguageModel:
         return rows.where(f"found.lang_pred != '{UNDETERMINED}' AND found.score >= {min_score}").select("row.*")
 
 
+def _landmark_turns(sample: DataFrame) -> list[tuple[int, str, int]]:
+    """Turn, label and id of each row of the bounded sample, in an order in which the labels take turns."""
+    rows = sorted(sample.select("label", F.hash("doc_id"), "doc_id").collect())
+    by_label = (members for _, members in groupby(rows, key=lambda row: row.label))
+    return sorted((turn, row.label, row.doc_id) for members in by_label for turn, row in enumerate(members))
+
+
 def fit_languages(
     docs: DataFrame, max_rows: int = 16_000, landmarks: int = 512, longest_gram: int = 4, ridge: float = 0.05
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``, on a sample of at most ``max_rows`` whole documents.
 
-    The sample favours rare languages, and the languages take turns to supply the ``landmarks``, which
-    also bound their number. Rows without an id, a language or a letter teach nothing.
+    The sample favours rare languages and counts copies once. The languages take turns to supply the
+    ``landmarks``, which also bound their number. Rows without an id, a language or a letter teach nothing.
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL")
-    sample = balanced_sample(docs.selectExpr("bigint(doc_id) AS doc_id", "string(lang) AS label"), max_rows)
-    sample, size = materialise_measured(with_texts(sample, docs).where(r"text RLIKE r'\p{L}'"), rows="count(*)")
-    if not size["rows"]:
+    labels = docs.selectExpr("bigint(doc_id) AS doc_id", "string(lang) AS label")
+    sample = training_texts(labels, docs, max_rows).where(r"text RLIKE r'\p{L}'")
+    if not (turns := _landmark_turns(sample)):
         return LanguageModel([], longest_gram, None)
 
-    turns = top_per_key(sample.select("doc_id", "label"), ["label"], [F.hash("doc_id"), "doc_id"], landmarks, "turn")
-    chosen = sample.join(F.broadcast(turns.orderBy("turn", "label").limit(landmarks)), ["doc_id", "label"])
+    first = local_table(spark, turns[:landmarks], "turn int, label string, doc_id bigint")
+    chosen = sample.join(F.broadcast(first), ["doc_id", "label"])
     packed = arrow_call(_packed_presence, "binary", "text", longest=longest_gram)
     chosen = sorted(chosen.select("label", "turn", packed.alias("packed")).collect())
     languages = sorted({row.label for row in chosen})
     shared = spark.sparkContext.broadcast(_Landmarks([row.packed for row in chosen]))
 
-    tasks = min(spark.sparkContext.defaultParallelism, 1 + size["rows"] // 256, 32)
+    tasks = min(spark.sparkContext.defaultParallelism, 1 + len(turns) // 256, 32)
     settings = {"landmarks": shared, "languages": languages, "longest": longest_gram}
-    shares = map_batches(sample.select("label", "text").repartition(tasks), _normal_equations, "sums binary", **settings)
+    dealt = sample.select("label", "text").repartition(tasks)
+    shares = map_batches(dealt, _normal_equations, "sums binary", **settings)
     sums = sum(np.frombuffer(row.sums).reshape(len(chosen), -1) for row in shares.collect())
     weights = _solve(shared.value, sums, ridge)
     shared.unpersist()

@@ -49,7 +49,7 @@ def _identifiers(words: DataFrame, count: int) -> DataFrame:
     """At most ``count`` names, each made of three neighbours in an array of ``words``, in a common style."""
     shifted = ", ".join(f"slice(words, {first}, size(words) - 2)" for first in (1, 2, 3))
     runs = words.where("size(words) > 2").selectExpr(f"inline(arrays_zip({shifted})) AS (a, b, c)")
-    runs = hashed_sample(runs.selectExpr("*", "xxhash64(a, b, c) AS draw").distinct(), "draw", count)
+    runs = runs.selectExpr("*", "xxhash64(a, b, c) AS draw").distinct().orderBy(F.hash("draw"), "draw").limit(count)
     number = "string(pmod(draw, 99999989))"
     styles = (
         "concat(a, b, c)",
@@ -74,7 +74,8 @@ def labelled_samples(docs: DataFrame, max_documents: int = 500, max_samples: int
     the words of at most ``max_documents`` documents, and half of words common in programs.
     """
     spark = docs.sparkSession
-    sample = with_texts(hashed_sample(docs.selectExpr("bigint(doc_id) AS doc_id"), "doc_id", max_documents), docs)
+    ids = docs.selectExpr("bigint(doc_id) AS doc_id").dropna()
+    sample = with_texts(hashed_sample(ids, "doc_id", max_documents, ids.count()), docs)
     plain_word = r"r'(?<![A-Za-z0-9+/])[A-Za-z][a-z]{1,23}(?![A-Za-z0-9+/])'"
     prose = computed_once(sample, words=F.expr(f"transform(regexp_extract_all(text, {plain_word}, 0), w -> lower(w))"))
     shuffled = f"sort_array(transform(split('{' '.join(_PROGRAM_WORDS)}', ' '), w -> (xxhash64(w, id), w AS word)))"

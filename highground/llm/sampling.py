@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from highground.llm.expressions import texts
+from highground.llm.expressions import bind, texts
 from highground.operators.joins import lookup
-from highground.runtime import materialise, shuffle_for_work
+from highground.runtime import materialise, materialise_measured
+
+_SHINGLE_WORDS, _SKETCH_SIZE = 5, 3
 
 
 def held_out(folds: int = 4, fold: int = 2) -> Column:
@@ -15,9 +19,23 @@ def held_out(folds: int = 4, fold: int = 2) -> Column:
     return F.expr(f"crc32(string(doc_id)) % {folds} <=> {fold}")
 
 
-def hashed_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
-    """The ``size`` rows whose ``key`` hashes lowest."""
-    return rows.orderBy(F.xxhash64(key, F.lit(seed)), key).limit(size)
+def _draw(key: str, seed: int = 0) -> Column:
+    """A number from 0 to 1 that depends only on ``key`` and the seed."""
+    return 0.5 + F.xxhash64(key, F.lit(seed)) / 2.0**64
+
+
+def _ample_share(size: int, population: int) -> float:
+    """A draw below which at least ``size`` of the population fall, all but certainly.
+
+    Without this cut, every task would send ``size`` rows to the one that picks the lowest of all.
+    """
+    return (size + 8 * math.sqrt(size) + 32) / max(population, 1)
+
+
+def hashed_sample(rows: DataFrame, key: str, size: int, population: int, seed: int = 0) -> DataFrame:
+    """The ``size`` rows whose ``key`` hashes lowest, of ``population`` in all. Fewer if many keys repeat."""
+    draw = _draw(key, seed)
+    return rows.where(draw <= _ample_share(size, population)).orderBy(draw, key).limit(size)
 
 
 def balanced_sample(labels: DataFrame, size: int) -> DataFrame:
@@ -26,12 +44,40 @@ def balanced_sample(labels: DataFrame, size: int) -> DataFrame:
     Labels get places in proportion to the square root of their frequency, so a dominant one does not
     crowd out the rare ones.
     """
-    populations = materialise(labels.groupBy("label").agg(F.count("*").alias("population")))
-    draw = F.expr("shiftrightunsigned(xxhash64(doc_id), 1) * sqrt(population)")
-    return lookup(labels, populations, ["label"]).orderBy(draw, "doc_id", "label").limit(size)
+    populations, found = materialise_measured(
+        labels.groupBy("label").agg(F.count("*").alias("population")), largest="coalesce(max(population), 0)"
+    )
+    draw = _draw("doc_id") * F.sqrt("population")
+    cut = _ample_share(size, found["largest"]) * math.sqrt(found["largest"])
+    return lookup(labels, populations, ["label"]).where(draw <= cut).orderBy(draw, "doc_id", "label").limit(size)
 
 
 def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
     """Give the distinct rows of a bounded ``sample`` their document's ``text``; the least, of several."""
     chosen = texts(docs).join(F.broadcast(sample.distinct()), "doc_id")
-    return shuffle_for_work(chosen.groupBy(sample.columns).agg(F.min("text").alias("text")), ["text"])
+    return chosen.groupBy(sample.columns).agg(F.min("text").alias("text"))
+
+
+def _min_hashes(words: Column) -> Column:
+    def least(shingles: Column, seed: int) -> Column:
+        return F.array_min(F.transform(shingles, lambda shingle: F.xxhash64(shingle, F.lit(seed))))
+
+    hashes = F.transform(words, lambda _, i: F.xxhash64(F.slice(words, i + 1, _SHINGLE_WORDS)))
+    return bind(hashes, lambda shingles: F.array(*(least(shingles, seed) for seed in range(_SKETCH_SIZE))))
+
+
+def training_texts(labels: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The stored texts of a :func:`balanced_sample`, in which copies and near copies count about once.
+
+    Otherwise the words of one much-copied text would pass for the mark of its label. A text stays if no
+    smaller id with its label shares one of a few MinHash values with it.
+    """
+    sketch = bind(F.split("text", r"\s+"), _min_hashes)
+    sample = materialise(with_texts(balanced_sample(labels, size), docs).withColumn("sketch", sketch))
+    firsts = (
+        sample.selectExpr("doc_id", "label", "posexplode(sketch) AS (seed, least)")
+        .groupBy("label", "seed", "least")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    unrivalled = materialise(firsts.groupBy("doc_id", "label").count().where(f"count = {_SKETCH_SIZE}"))
+    return sample.join(F.broadcast(unrivalled), ["doc_id", "label"], "left_semi").drop("sketch")

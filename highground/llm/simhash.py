@@ -130,7 +130,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 2, rows_per_shard:
     for_every_core = min(spark.sparkContext.defaultParallelism, size["rows"] // 256)
     shards = max(math.ceil(size["rows"] / rows_per_shard), for_every_core, 1)
     leaf_size = max(min(_SAMPLE_PER_SHARD, _GREATEST_SAMPLE // shards, size["rows"] // (8 * shards)), 1)
-    sample = hashed_sample(distinct.select("fingerprint"), "fingerprint", shards * leaf_size).toArrow()
+    sample = hashed_sample(distinct.select("fingerprint"), "fingerprint", shards * leaf_size, size["rows"]).toArrow()
     tree = spark.sparkContext.broadcast(vantage_tree.build(_bits(sample), leaf_size))
 
     schema = "doc_id bigint, fingerprint bigint, shard bigint, guest boolean"

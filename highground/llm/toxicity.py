@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highground.llm import factorization
-from highground.llm.batches import as_lists
 from highground.llm.expressions import valid_text
 from highground.llm.factorization import Machine, Presence
-from highground.llm.sampling import balanced_sample, with_texts
+from highground.llm.sampling import training_texts
 from highground.llm.terms import hashed_terms
-from highground.runtime import arrow_call, materialise_measured
+from highground.runtime import arrow_call
 
 # The evidence that chance alone gives the luckiest of about 100,000 terms.
 _CHANCE_EVIDENCE = 20.0
@@ -32,11 +31,10 @@ _CHANCE_EVIDENCE = 20.0
 _UNINFORMED_BIAS = -5.0
 
 
-def _known_terms(hashes: pa.Array, vocabulary: np.ndarray) -> pa.Array:
-    """Of each list of hashes, the positions of those that the vocabulary has."""
-    positions = pc.index_in(hashes.flatten(), pa.array(vocabulary))
-    rows = pc.list_parent_indices(hashes).filter(positions.is_valid()).to_numpy()
-    return as_lists(positions.drop_null().to_numpy(), np.bincount(rows, minlength=len(hashes)))
+def _known_terms(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
+    """For each text, the positions of its terms in the sorted vocabulary."""
+    hashes = hashed_terms(texts, only=vocabulary)
+    return pa.ListArray.from_arrays(hashes.offsets, np.searchsorted(vocabulary, hashes.values).astype(np.int32))
 
 
 def _presence(known: pa.Array | pa.ChunkedArray) -> Presence:
@@ -45,8 +43,7 @@ def _presence(known: pa.Array | pa.ChunkedArray) -> Presence:
 
 
 def _score(texts: pa.Array, model: ToxicityModel) -> pa.Array:
-    known = _known_terms(hashed_terms(texts, only=model.vocabulary), model.vocabulary)
-    return pa.array(model.machine.probabilities(_presence(known)))
+    return pa.array(model.machine.probabilities(_presence(_known_terms(texts, model.vocabulary))))
 
 
 @dataclass(frozen=True)
@@ -75,7 +72,7 @@ def _most_telling(sample: DataFrame, toxic: int, clean: int, max_terms: int) ->
 
     apart = f"{likelihood('ones', 'zeros')} + {likelihood(f'({toxic} - ones)', f'({clean} - zeros)')}"
     counts = (
-        sample.selectExpr("label", "explode(terms) AS term")
+        sample.select("label", F.explode(arrow_call(hashed_terms, "array<int>", "text")).alias("term"))
         .groupBy("term")
         .agg(F.expr("count_if(label = 1) AS ones"), F.expr("count_if(label = 0) AS zeros"))
     )
@@ -88,9 +85,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn the column ``toxic`` of ``labels`` from the texts of a sample of at most ``max_rows`` documents.
 
-    The sample favours the rarer label, and the bias is corrected for that. At most ``max_terms`` terms
-    get a weight and ``rank`` factors. Labels that are null or have no document teach nothing, and a
-    document with several is toxic if any says so. Without labels, every text scores close to 0.
+    The sample favours the rarer label and counts copies once, and the bias is corrected for that. At most
+    ``max_terms`` terms get a weight and ``rank`` factors. Labels that are null or have no document teach
+    nothing, and a document with several is toxic if any says so. Without labels, every text scores near 0.
     """
     labels = (
         labels.where("toxic IS NOT NULL")
@@ -98,20 +95,19 @@ def fit_toxicity(
         .agg(F.expr("max(int(double(toxic) > 0)) AS label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    terms = arrow_call(hashed_terms, "array<int>", "text").alias("terms")
-    sample, size = materialise_measured(
-        with_texts(balanced_sample(labels, max_rows), docs).select("doc_id", "label", "population", terms),
-        toxic="count_if(label = 1)",
-        clean="count_if(label = 0)",
-        all_toxic="max(population * label)",
-        all_clean="max(population * (1 - label))",
-    )
+    sample = training_texts(labels, docs, max_rows)
+    size = sample.selectExpr(
+        "count_if(label = 1) AS toxic",
+        "count_if(label = 0) AS clean",
+        "max(population * label) AS all_toxic",
+        "max(population * (1 - label)) AS all_clean",
+    ).first()
     if not size["toxic"] + size["clean"]:
         return ToxicityModel(np.zeros(0, np.int32), Machine(_UNINFORMED_BIAS, np.zeros(0), np.zeros((rank, 0))))
 
     telling = _most_telling(sample, size["toxic"], size["clean"], max_terms)
     vocabulary = telling["term"].to_numpy()
-    known = arrow_call(_known_terms, "array<int>", "terms", vocabulary=vocabulary)
+    known = arrow_call(_known_terms, "array<int>", "text", vocabulary=vocabulary)
     rows = sample.select("doc_id", "label", known.alias("known")).toArrow().sort_by("doc_id")
     # An adaptive lasso: the less a term's evidence stands out from chance, the more its weight costs.
     penalties = (_CHANCE_EVIDENCE / (1 + telling["evidence"].to_numpy())) ** 2
