@@ -183,12 +183,11 @@ class VectorIndex:
         entries = self._with_extent(self.entries).selectExpr(
             *self.entries.columns, f"(start + pmod(xxhash64(vec_id), size)) DIV {size} AS shard"
         )
+        one_copy = F.expr(f"shard + {self._shards} * pmod(xxhash64(vec_id), lanes)")
+        every_copy = F.expr(f"explode(sequence(shard, {self._shards} * lanes - 1, {self._shards}))")
         return map_cells(
-            lookup(visits, lanes, ["shard"])
-            .join(probes.drop("lists"), "vec_id")
-            .withColumn("lane", F.expr("pmod(xxhash64(vec_id), lanes)")),
-            lookup(entries, lanes, ["shard"]).withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))")),
-            ["shard", "lane"],
+            lookup(visits, lanes, ["shard"]).join(probes.drop("lists"), "vec_id").withColumn("cell", one_copy),
+            lookup(entries, lanes, ["shard"]).withColumn("cell", every_copy),
             total["cells"] or 1,
             partial(_scan_shard, quantiser=self.quantiser, scan=scan, k=k, width=width),
             TopLists.schema("double"),

@@ -9,11 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from highground.runtime import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
+# Beyond this, a task takes several groups, one after another.
+_MAX_TASKS = 100_000
+
 
 def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **settings: Any) -> DataFrame:
     """The rows that ``task`` makes of each partition's batches."""
@@ -27,25 +31,27 @@ def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **se
 
 
 def map_cells(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    cells: int,
-    task: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    left: DataFrame, right: DataFrame, cells: int, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Apply ``task`` to both sides' rows of each of about ``cells`` keys, which must be bounded groups.
-
-    A cell costs far more than its bytes suggest, so the number of tasks follows the cells.
-    """
+    """Apply ``task`` to both sides' rows with each of ``cells`` numbers in ``cell``, which are bounded groups."""
     ship_package(left.sparkSession)
     # Naming the columns anew keeps the sides apart where both derive from one table.
     left_cells, right_cells = (
-        side.toDF(*side.columns).repartition(cells, *keys).groupBy(*keys) for side in (left, right)
+        deal_evenly(side.toDF(*side.columns), "cell", cells).groupBy("task", "cell") for side in (left, right)
     )
     return left_cells.cogroup(right_cells).applyInArrow(lambda ours, theirs: task(ours, theirs), schema)
 
 
+def deal_evenly(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Give each of ``count`` numbered groups a ``task`` of its own.
+
+    Such groups cost far more than their bytes suggest. Hashing would give some tasks several and a third
+    of the tasks none.
+    """
+    tasks = min(count, _MAX_TASKS)
+    return rows.withColumn("task", F.expr(f"int(pmod({number}, {tasks}))")).repartitionById(tasks, "task")
+
+
 def portions(batches: Iterable[pa.RecordBatch], text_bytes: int, rows: int = 10_000) -> Batches:
     """Cut batches to at most ``rows`` rows and ``text_bytes`` of ``text``. A longer text comes alone."""
     for batch in batches:

@@ -46,7 +46,7 @@ def _select(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(above | tied & (tied.cumsum(axis=1, dtype=np.int32) <= places))
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, width: int) -> pa.Table:
+def _search_shard(block: pa.Table, shard: pa.Table, shards: int, k: int, width: int) -> pa.Table:
     shard = shard.sort_by("vec_id")
     ids = shard["vec_id"].to_numpy()
     queries, candidates = matrix(block["vector"], width), matrix(shard["vector"], width)
@@ -57,7 +57,7 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, width: int) -> pa.Ta
         # One more than k, because a query may have found itself.
         rows, columns = _select(scores, k + 1)
         best.offer(top + rows, ids[left + columns], scores[rows, columns])
-    return best.table(block["shard"][0].as_py() if len(block) else 0)
+    return best.table(block["cell"][0].as_py() % shards if len(block) else 0)
 
 
 def top_k(
@@ -87,16 +87,12 @@ def top_k(
     blocks = max(math.ceil(query_count / rows_per_side), 1)
     for_idle_cores = min(queries.sparkSession.sparkContext.defaultParallelism // blocks, count // 256)
     shards = max(math.ceil(count / rows_per_side), for_idle_cores, 1)
+    block, shard = (f"pmod(xxhash64(vec_id), {parts})" for parts in (blocks, shards))
     lists = map_cells(
-        queries.selectExpr(
-            "*", f"pmod(xxhash64(vec_id), {blocks}) AS block", f"explode(sequence(0L, {shards - 1})) AS shard"
-        ),
-        candidates.selectExpr(
-            "*", f"explode(sequence(0L, {blocks - 1})) AS block", f"pmod(xxhash64(vec_id), {shards}) AS shard"
-        ),
-        ["block", "shard"],
+        queries.selectExpr("*", f"explode(sequence({block} * {shards}, ({block} + 1) * {shards} - 1)) AS cell"),
+        candidates.selectExpr("*", f"explode(sequence({shard}, {blocks * shards - 1}, {shards})) AS cell"),
         blocks * shards,
-        partial(_search_shard, k=k, width=max(min(query_width, width), 1)),
+        partial(_search_shard, shards=shards, k=k, width=max(min(query_width, width), 1)),
         TopLists.schema(number),
     )
     return merge_lists(lists, shards, k, fan_in)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from highground.kernels import forest
 from highground.llm import vantage_tree
-from highground.llm.batches import Batches, map_batches, portions
+from highground.llm.batches import Batches, deal_evenly, map_batches, portions
 from highground.llm.expressions import texts
 from highground.llm.sampling import hashed_sample
 from highground.operators.components import connected_components
@@ -68,7 +68,10 @@ def _bits(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 
 def _deal(batches: Batches, tree: Broadcast[vantage_tree.Tree], max_distance: int) -> Batches:
-    """Send each fingerprint to its own shard, and as a ``guest`` to the earlier shards within reach."""
+    """Send each fingerprint to its own shard, and as a ``guest`` to the other shards within reach.
+
+    Between two shards, guests need to go only one way. The way alternates, so all host about as many.
+    """
     for batch in batches:
         points, homes = _bits(batch), np.zeros(len(batch), np.int64)
         for shard, positions in vantage_tree.route(tree.value, points, 0):
@@ -77,8 +80,8 @@ def _deal(batches: Batches, tree: Broadcast[vantage_tree.Tree], max_distance: in
             positions = np.concatenate([visitors for _, visitors in visits])
             shards = np.repeat([shard for shard, _ in visits], [len(visitors) for _, visitors in visits])
             dealt = batch.take(positions).append_column("shard", pa.array(shards))
-            dealt = dealt.append_column("guest", pa.array(shards != homes[positions]))
-            yield dealt.filter(shards <= homes[positions])
+            apart = shards - homes[positions]
+            yield dealt.append_column("guest", pa.array(apart != 0)).filter((apart > 0) == (apart % 2 == 1))
 
 
 def _sorted_runs(batches: Batches, guests_at_once: int) -> Iterator[tuple[int, bool, pa.Table]]:
@@ -130,12 +133,12 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 2, rows_per_shard:
     for_every_core = min(spark.sparkContext.defaultParallelism, size["rows"] // 256)
     shards = max(math.ceil(size["rows"] / rows_per_shard), for_every_core, 1)
     leaf_size = max(min(_SAMPLE_PER_SHARD, _GREATEST_SAMPLE // shards, size["rows"] // (8 * shards)), 1)
-    sample = hashed_sample(distinct.select("fingerprint"), "fingerprint", shards * leaf_size, size["rows"]).toArrow()
-    tree = spark.sparkContext.broadcast(vantage_tree.build(_bits(sample), leaf_size))
+    sample = hashed_sample(distinct.select("fingerprint"), "fingerprint", shards * leaf_size, size["rows"])
+    tree = spark.sparkContext.broadcast(vantage_tree.build(_bits(sample.toArrow()), leaf_size))
 
     schema = "doc_id bigint, fingerprint bigint, shard bigint, guest boolean"
     dealt = map_batches(distinct.select(prints.columns), _deal, schema, tree=tree, max_distance=max_distance)
-    dealt = dealt.repartition(2 * shards, "shard").sortWithinPartitions("shard", "guest")
+    dealt = deal_evenly(dealt, "shard", vantage_tree.leaf_count(tree.value)).sortWithinPartitions("shard", "guest")
     search = {"max_distance": max_distance, "rows_per_shard": rows_per_shard}
     labels = connected_components(map_batches(dealt, _link_shards, "a bigint, b bigint", **search))
 

@@ -47,6 +47,10 @@ def build(points: np.ndarray, leaf_size: int) -> Tree:
     return grow(points)
 
 
+def leaf_count(tree: Tree) -> int:
+    return leaf_count(tree.outside) if isinstance(tree, Split) else tree + 1
+
+
 def route(tree: Tree, points: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each leaf, with the positions of the points that may be within ``reach`` bits of one of its own.
 
