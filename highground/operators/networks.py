@@ -1,172 +1,85 @@
-"""PageRank and modularity communities of a weighted graph of ``source``, ``target``, ``weight``.
+"""PageRank of a weighted graph of ``source``, ``target``, ``weight``.
 
 Spark adds up parallel edges first. If few nodes are left, as with flows between areas, their matrix
-is a summary of bounded size and is solved directly. Larger graphs are iterated as joins.
+is a summary of bounded size and is solved directly. Larger graphs reach the same ranks by joins.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from highground.operators.ranking import top_per_key
-from highground.runtime import local_table, materialise, materialise_measured
-
-_MATRIX_NODES = 1_000
-
-# A hub's further suitors wait for a later pass.
-_JOINERS_PER_PASS = 1_000
+from highground.operators.joins import lookup
+from highground.runtime import local_table, materialise, materialise_measured, release
 
+_STEPS_PER_PASS = 8
 
-def _summed(edges: DataFrame) -> DataFrame:
-    return materialise(edges.groupBy("source", "target").agg(F.expr("sum(weight) AS weight")))
 
-
-def _nodes(edges: DataFrame) -> tuple[DataFrame, int, float]:
-    """Every ``node`` with its outgoing ``strength``, their number and the total weight."""
-    ends = edges.selectExpr("stack(2, source, weight, target, 0D) AS (node, weight)")
-    nodes, graph = materialise_measured(
-        ends.groupBy("node").agg(F.expr("sum(weight) AS strength")),
-        size="count(*)",
-        weight="sum(strength)",
-    )
-    return nodes, graph["size"], graph["weight"]
+def summed(edges: DataFrame) -> DataFrame:
+    """One edge for each source and target, with the weight of all."""
+    return edges.groupBy("source", "target").agg(F.expr("sum(weight) AS weight"))
 
 
-def _matrix(edges: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _solve(edges: DataFrame, damping: float) -> DataFrame:
     table = edges.toArrow()
     ends = np.concatenate([table["source"].to_numpy(), table["target"].to_numpy()])
     names, index = np.unique(ends, return_inverse=True)
     weights = np.zeros((len(names), len(names)))
     weights[tuple(index.reshape(2, -1))] = table["weight"].to_numpy()
-    return names, weights
+    weights[weights.sum(axis=1) == 0] = 1
+    moves = (weights / weights.sum(axis=1, keepdims=True)).T
+    visits = np.linalg.solve(np.eye(len(names)) - damping * moves, np.ones(len(names)))
+    rows = zip(names, visits / visits.sum(), strict=True)
+    return local_table(edges.sparkSession, rows, "node string, rank double")
+
+
+def _iterate(edges: DataFrame, nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Count the visits of walks that start at every node and end by chance or for lack of a way on.
+
+    The ranks are in proportion to those visits. No step needs a total, so several make one plan. The
+    edges of a hub are dealt into ``lanes`` beforehand.
+    """
+    moves = materialise(
+        lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"]).selectExpr(
+            "node", "pmod(xxhash64(target), lanes) AS lane", "target", f"{damping}D * weight / strength AS share"
+        )
+    )
+    start = nodes.selectExpr("node", "lanes", "1D AS visits")
+    stored, earlier = materialise(start), 0.0
+    while True:
+        counted = stored
+        for _ in range(_STEPS_PER_PASS):
+            leaving = counted.selectExpr("node", "visits", "explode(sequence(0L, lanes - 1)) AS lane")
+            arriving = moves.join(leaving, ["node", "lane"]).selectExpr("target", "0L", "visits * share")
+            counted = (
+                start.union(arriving)
+                .groupBy("node")
+                .agg(F.expr("max(lanes) AS lanes"), F.expr("sum(visits) AS visits"))
+            )
+        counted, found = materialise_measured(counted, total="sum(visits)")
+        release(stored)
+        if found["total"] - earlier <= tolerance * found["total"]:
+            release(moves)
+            return counted.selectExpr("node", f"visits / {found['total']}D AS rank")
+        stored, earlier = counted, found["total"]
 
 
 def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    matrix_nodes: int = _MATRIX_NODES,
+    matrix_nodes: int = 1_000,
+    edges_per_lane: int = 1_000_000,
 ) -> DataFrame:
     """The ``rank`` of each ``node``. A node without outgoing edges passes its rank to all."""
-    edges = _summed(edges)
-    nodes, size, _ = _nodes(edges)
-    if size <= matrix_nodes:
-        names, weights = _matrix(edges)
-        weights[weights.sum(axis=1) == 0] = 1
-        moves = (weights / weights.sum(axis=1, keepdims=True)).T
-        ranks = np.linalg.solve(np.eye(size) - damping * moves, np.full(size, 1 - damping) / size)
-        rows = zip(names, ranks, strict=True)
-        return local_table(edges.sparkSession, rows, "node string, rank double")
-
-    update = nodes.selectExpr("*", f"1D / {size} AS rank", "0D AS previous")
-    while True:
-        ranks, state = materialise_measured(
-            update, change="sum(abs(rank - previous))", stranded="sum(if(strength = 0, rank, 0))"
-        )
-        if state["change"] <= tolerance:
-            return ranks.select("node", "rank")
-        received = (
-            edges.join(ranks, F.expr("source = node"))
-            .groupBy(F.expr("target AS node"))
-            .agg(F.expr("sum(rank * weight / strength) AS received"))
-        )
-        base = (1 - damping + damping * state["stranded"]) / size
-        update = ranks.join(received, "node", "left").selectExpr(
-            "node",
-            "strength",
-            "rank AS previous",
-            f"{base}D + {damping}D * coalesce(received, 0) AS rank",
-        )
-
-
-def _greedy_merges(weights: np.ndarray) -> np.ndarray:
-    """Each node's group after always merging the two groups that raise modularity most."""
-    share = weights / weights.sum()
-    gain = share - np.outer(share.sum(axis=0), share.sum(axis=0))
-    np.fill_diagonal(gain, -np.inf)
-    group = np.arange(len(gain))
-    while gain.max(initial=0) > 0:
-        keeper, joiner = np.unravel_index(gain.argmax(), gain.shape)
-        gain[keeper] = gain[:, keeper] = gain[keeper] + gain[joiner]
-        gain[joiner] = gain[:, joiner] = -np.inf
-        group[group == joiner] = keeper
-    return group
-
-
-def _best_partners(graph: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
-    """For each ``source`` that gains from any merge, the ``target`` that it gains most from."""
-    return (
-        graph.where("source != target")
-        .join(nodes.toDF("source", "own"), "source")
-        .join(nodes.toDF("target", "other"), "target")
-        .selectExpr("*", f"weight - own * other / {total}D AS gain")
-        .where("gain > 0")
-        .groupBy("source", "own")
-        .agg(F.expr("max(struct(gain, target)) AS choice"))
-        .select("source", "own", "choice.*")
-    )
-
-
-def _safe_merges(partners: DataFrame, total: float, seed: int) -> DataFrame:
-    """Merges of ``source`` into ``target`` that together are sure to raise modularity.
-
-    A hash makes half the nodes hubs. A hub takes in the other nodes whose best partner it is, as
-    long as each still gains after all those before it have joined.
-    """
-    joined = "sum(own) OVER (PARTITION BY target ORDER BY gain DESC, source) - own AS joined"
-    suitors = partners.where(f"xxhash64(source, {seed}) < 0 AND xxhash64(target, {seed}) >= 0")
-    return (
-        top_per_key(suitors, ["target"], [F.desc("gain"), "source"], _JOINERS_PER_PASS, "turn")
-        .selectExpr("*", joined)
-        .where(f"gain > own * joined / {total}D")
-        .select("source", "target")
-    )
-
-
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    renamed = rows.join(merges.toDF(column, "_hub"), column, "left")
-    return renamed.withColumn(column, F.coalesce("_hub", column)).select(rows.columns)
-
-
-def _merge_groups(graph: DataFrame, matrix_nodes: int) -> DataFrame:
-    """Each ``node`` with its ``strength`` and ``community``."""
-    nodes, size, total = _nodes(graph)
-    groups = nodes.selectExpr("*", "node AS community")
-    seeds = count()
-    while size > matrix_nodes:
-        partners, found = materialise_measured(_best_partners(graph, nodes, total), rows="count(*)")
-        if not found["rows"]:
-            return groups
-        merges = materialise(_safe_merges(partners, total, next(seeds)))
-        groups = materialise(_renamed(groups, "community", merges))
-        graph = _summed(_renamed(_renamed(graph, "source", merges), "target", merges))
-        nodes, size, _ = _nodes(graph)
-    names, weights = _matrix(graph)
-    rows = zip(names, names[_greedy_merges(weights)], strict=True)
-    return _renamed(groups, "community", local_table(graph.sparkSession, rows, "a string, b string"))
-
-
-def communities(edges: DataFrame, matrix_nodes: int = _MATRIX_NODES) -> DataFrame:
-    """The connected ``community`` of each ``node``, and the ``modularity`` of the whole grouping.
-
-    Direction is ignored.
-    """
-    both_ways = "stack(2, source, target, target, source) AS (source, target)"
-    graph = _summed(edges.selectExpr(both_ways, "weight"))
-    groups = _merge_groups(graph, matrix_nodes)
-    members = groups.select("node", "community")
-    inner = graph.join(members.toDF("source", "community"), "source").join(
-        members.toDF("target", "community"), ["target", "community"], "semi"
-    )
-    modularity = (
-        groups.selectExpr("community", "strength", "0D AS weight")
-        .union(inner.selectExpr("community", "0D", "weight"))
-        .groupBy("community")
-        .agg(F.expr("sum(strength) AS strength"), F.expr("sum(weight) AS weight"))
-        .selectExpr("sum(weight) / sum(strength) - sum(pow(strength, 2)) / pow(sum(strength), 2)")
+    edges = materialise(summed(edges))
+    ends = edges.selectExpr("stack(2, source, weight, target, 0D) AS (node, weight)")
+    lanes = F.expr(f"1 + count_if(weight > 0) DIV {edges_per_lane} AS lanes")
+    nodes, found = materialise_measured(
+        ends.groupBy("node").agg(F.expr("sum(weight) AS strength"), lanes), size="count(*)"
     )
-    return members.withColumn("modularity", modularity.scalar())
+    small = found["size"] <= matrix_nodes
+    ranks = _solve(edges, damping) if small else _iterate(edges, nodes, damping, tolerance)
+    release(edges, nodes)
+    return ranks

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from highground.config import AGE_BANDS, MIGRATION_BANDS, Bands
 from highground.functions.labels import band
 from highground.functions.numbers import round_half_even
-from highground.operators import networks
+from highground.operators.communities import communities
 from highground.operators.joins import lookup
+from highground.operators.networks import page_rank
 from highground.operators.ranking import top_per_key, with_rank
 from highground.runtime import materialise
 
@@ -111,12 +112,12 @@ def _network(flows: DataFrame) -> DataFrame:
 
 def attraction(flows: DataFrame) -> DataFrame:
     """The share of people that each area would hold if they kept moving as the flows do."""
-    return networks.page_rank(_network(flows)).toDF("area_code", "attraction")
+    return page_rank(_network(flows)).toDF("area_code", "attraction")
 
 
 def market_areas(flows: DataFrame) -> DataFrame:
     """Group areas into markets within which most moves stay, each named by its smallest code."""
-    members = materialise(networks.communities(_network(flows)))
+    members = communities(_network(flows))
     markets = members.groupBy("community").agg(
         F.expr("min(node) AS market_id"), F.expr("count(*) AS market_size")
     )

@@ -8,6 +8,8 @@ from collections.abc import Hashable, Iterable
 from fractions import Fraction
 from itertools import combinations, pairwise
 
+import numpy as np
+
 
 def box(west: float, south: float, east: float, north: float) -> list[tuple[float, float]]:
     """A closed, anticlockwise ring."""
@@ -91,6 +93,27 @@ def partition(labels: Iterable[tuple]) -> set[frozenset]:
     return set(map(frozenset, groups.values()))
 
 
+def greedy_modularity(links: list[tuple]) -> float:
+    """The modularity after always merging the two groups that raise it most."""
+    number = {node: n for n, node in enumerate(sorted({node for link in links for node in link[:2]}))}
+    share = np.zeros((len(number), len(number)))
+    for a, b, weight in links:
+        share[number[a], number[b]] += weight
+    share = (share + share.T) / share.sum() / 2
+    gain = share - np.outer(share.sum(axis=0), share.sum(axis=0))
+    modularity = gain.trace()
+    np.fill_diagonal(gain, -np.inf)
+    bounds = gain.max(axis=1)
+    while bounds[a := bounds.argmax()] > 0:
+        if gain[a, b := gain[a].argmax()] == bounds[a]:
+            modularity += 2 * gain[a, b]
+            gain[a] = gain[:, a] = gain[a] + gain[b]
+            gain[b] = gain[:, b] = -np.inf
+            bounds = np.maximum(bounds, gain[a])
+        bounds[a] = gain[a].max()
+    return modularity
+
+
 def common_area(*layers: list) -> float:
     """The area that is inside some shape of every layer, exactly, for whole-number coordinates."""
     lines = [edge for layer in layers for shape in layer for edge in edges(shape)]

@@ -1,35 +1,38 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations, pairwise
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from highground.operators import networks
+from highground.operators.communities import communities
 from highground.operators.components import connected_components
+from highground.operators.networks import page_rank
+from highground.runtime import scratch_path, scratch_scope
 from tests import brute
 
 EDGES = "source string, target string, weight double"
 
 
-def modularity(edges: list[tuple], groups: set[frozenset]) -> float:
-    total = sum(weight for *_, weight in edges)
-    return sum(
-        sum(w for a, b, w in edges if a in group and b in group) / total
-        - (sum(w * ((a in group) + (b in group)) for a, b, w in edges) / total / 2) ** 2
-        for group in groups
-    )
+def modularity(edges: list[tuple], label: dict) -> float:
+    total, strengths = sum(weight for *_, weight in edges), Counter()
+    for a, b, weight in edges:
+        strengths[label[a]] += weight / total / 2
+        strengths[label[b]] += weight / total / 2
+    return sum(w for a, b, w in edges if label[a] == label[b]) / total - sum(s**2 for s in strengths.values())
 
 
-def greedy_modularity(edges: list[tuple]) -> float:
-    groups = {frozenset([node]) for edge in edges for node in edge[:2]}
-    while True:
-        merges = (groups - {a, b} | {a | b} for a, b in combinations(groups, 2))
-        best = max(merges, key=lambda merged: modularity(edges, merged), default=groups)
-        if modularity(edges, best) <= modularity(edges, groups):
-            return modularity(edges, groups)
-        groups = best
+def assert_good_communities(edges: list[tuple], found: list[tuple]) -> None:
+    """Rows of node, community and modularity are connected, honest and about as good as greedy merging."""
+    label = {node: community for node, community, _ in found}
+    assert sorted(node for node, *_ in found) == sorted({node for edge in edges for node in edge[:2]})
+    inner = ((a, b) for a, b, _ in edges if label[a] == label[b])
+    assert brute.partition(label.items()) == brute.components(label, inner)
+    assert [stated for *_, stated in found] == pytest.approx([modularity(edges, label)] * len(found))
+    assert found[0][2] >= brute.greedy_modularity(edges) - 0.02
 
 
 @pytest.mark.parametrize("edges_per_task", [20, 1_000_000])
@@ -44,26 +47,25 @@ def test_components_of_chains_hubs_and_loops(frame, edges_per_task):
 
 
 @pytest.mark.parametrize("matrix_nodes", [0, 1_000])
-def test_page_rank_is_the_fixed_point(frame, matrix_nodes):
+def test_page_rank_is_the_fixed_point(spark, frame, matrix_nodes):
     edges = [("a", "b", 1), ("a", "b", 2), ("a", "c", 1), ("b", "c", 5), ("b", "a", 1), ("d", "a", 9)]
     moves = np.array([[0, 3 / 4, 1 / 4, 0], [1 / 6, 0, 5 / 6, 0], [1 / 4] * 4, [1, 0, 0, 0]])
     expected = np.linalg.matrix_power(0.15 / 4 + 0.85 * moves, 500)[0]
-    ranks = networks.page_rank(frame(edges, EDGES), tolerance=1e-4, matrix_nodes=matrix_nodes)
-    assert [rank for _, rank in sorted(ranks.collect())] == pytest.approx(expected, abs=1e-4)
-
-
-@pytest.mark.parametrize("matrix_nodes", [9, 1_000])
-def test_communities_are_connected_and_as_good_as_greedy_merging(frame, matrix_nodes):
-    rng = random.Random(13)
-    edges = [
-        (f"n{a:02}", f"n{b:02}", rng.uniform(3, 9) if a // 5 == b // 5 else rng.random())
-        for a in range(15)
-        for b in range(15)
-        if a != b and rng.random() < 0.6
-    ] + [("x", "y", 0.01)]
-    found = networks.communities(frame(edges, EDGES), matrix_nodes).collect()
-    label = {row.node: row.community for row in found}
-    groups = brute.partition(label.items())
-    assert groups == brute.components(label, ((a, b) for a, b, _ in edges if label[a] == label[b]))
-    assert [row.modularity for row in found] == pytest.approx([modularity(edges, groups)] * 17)
-    assert found[0].modularity >= greedy_modularity(edges) - 0.02
+    with scratch_scope(spark):
+        ranks = page_rank(frame(edges, EDGES), tolerance=1e-5, matrix_nodes=matrix_nodes, edges_per_lane=1)
+        assert [rank for _, rank in sorted(ranks.collect())] == pytest.approx(expected, abs=1e-6)
+        assert len(list(Path(scratch_path(spark, "probe")).parent.iterdir())) <= 1
+
+
+def test_communities_of_a_large_noisy_graph_are_as_good_as_greedy_merging(frame):
+    rng, edges = random.Random(13), [("x", "y", 0.01)]
+    for node in list(range(3_000)) * 10:
+        other = node // 300 * 300 + rng.randrange(300) if rng.random() < 0.55 else rng.randrange(3_000)
+        if other != node:
+            edges.append((f"n{node}", f"n{other}", rng.lognormvariate(0, 1)))
+    assert_good_communities(edges, communities(frame(edges, EDGES)).collect())
+
+
+def test_two_nodes_do_not_swap_places_for_ever(frame):
+    assert_good_communities([("a", "b", 1)], communities(frame([("a", "b", 1)], EDGES)).collect())
+    assert communities(frame([], EDGES)).collect() == []
