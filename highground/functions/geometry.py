@@ -35,10 +35,6 @@ def point_from_wkb(blob: Column | str) -> Column:
     return arrow_call(wkb.decode_points, VERTEX, blob)
 
 
-def point_to_wkb(x: Column | str, y: Column | str) -> Column:
-    return arrow_call(wkb.encode_points, "binary", x, y)
-
-
 def repair(geometry: Column | str, epsg: Column | str) -> Column:
     """The geometry in national grid metres, made safe for containment tests.
 

@@ -1,4 +1,4 @@
-"""Well-known binary for points, polygons and multipolygons."""
+"""Well-known binary for points, lines, polygons and multipolygons."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from highground.kernels.arrays import Shapes, struct
 
-POINT, POLYGON, MULTIPOLYGON = 1, 3, 6
+POINT, LINE, POLYGON, MULTIPOLYGON = 1, 2, 3, 6
 _HAS_Z, _HAS_M, _HAS_SRID = 0x80000000, 0x40000000, 0x20000000
 _LITTLE_ENDIAN = 1
 _POINT_RECORD = np.dtype([("order", "u1"), ("kind", "<u4"), ("x", "<f8"), ("y", "<f8")])
@@ -67,6 +67,7 @@ def decode_polygons(blobs: pa.Array) -> pa.Array:
 
 
 def encode_polygons(geometry: pa.Array, kinds: pa.Array) -> pa.Array:
+    """A geometry of the kind LineString is one open ring."""
     shapes = Shapes.from_arrow(geometry)
     vertices = np.column_stack([shapes.x, shapes.y]).astype("<f8").tobytes()
     ring_counts, ring_sizes = iter(shapes.rings.tolist()), iter(shapes.vertices.tolist())
@@ -77,7 +78,8 @@ def encode_polygons(geometry: pa.Array, kinds: pa.Array) -> pa.Array:
             parts.append(binary.pack("<BII", _LITTLE_ENDIAN, MULTIPOLYGON, count))
         for _ in range(count):
             rings = next(ring_counts)
-            parts.append(binary.pack("<BII", _LITTLE_ENDIAN, POLYGON, rings))
+            header = (LINE,) if kind == "LineString" else (POLYGON, rings)
+            parts.append(binary.pack(f"<B{len(header)}I", _LITTLE_ENDIAN, *header))
             for _ in range(rings):
                 size = next(ring_sizes)
                 parts += binary.pack("<I", size), vertices[at : at + 16 * size]

@@ -3,57 +3,73 @@
 from __future__ import annotations
 
 import json
-import posixpath
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from highground.config import NATIONAL_GRID, WGS84
 from highground.functions import geometry
+from highground.kernels import wkb
 from highground.runtime import ship_package
 from highground.sources import files, task_files
 from highground.sources.projjson import COORDINATE_SYSTEMS
 
 _FOOTER_KEY = b"geo"
+_ROW_GROUP_BYTES = 64 << 20
 
 
-def _add_footer(uri: str, footer: bytes) -> None:
-    """Replace a file just written by a copy with the footer entry. Safe to run twice."""
-    system, path = task_files.locate(uri)
-    folder, name = posixpath.split(path)
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    with pq.ParquetFile(path, filesystem=system) as source:
-        schema = source.schema_arrow
-        schema = schema.with_metadata(schema.metadata | {_FOOTER_KEY: footer})
-        with pq.ParquetWriter(draft, schema, filesystem=system, coerce_timestamps="us") as copy:
-            for group in range(source.num_row_groups):
-                copy.write_table(source.read_row_group(group, use_threads=False))
-    system.move(draft, path)
-
-
-def write_with_footer(rows: DataFrame, path: str, footer: dict) -> None:
-    """Overwrite a dataset whose geometry is already WKB.
-
-    Spark's writer cannot add footer entries, but it does commit safely when tasks fail. So it
-    writes the files, a second job adds the entry to each, and only then is the folder marked as
-    complete.
-    """
-    spark, encoded = rows.sparkSession, json.dumps(footer).encode()
-    rows.write.options(**files.DATA_FILES_ONLY).parquet(path, mode="overwrite")
-
-    def add_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_file(batches: Iterable[pa.RecordBatch], stream: pa.NativeFile, schema: pa.Schema) -> None:
+    with pq.ParquetWriter(stream, schema) as writer:
+        held, size = [], 0
         for batch in batches:
-            for uri in batch["path"].to_pylist():
-                _add_footer(uri, encoded)
-            yield batch
+            held.append(batch)
+            size += batch.nbytes
+            if size >= _ROW_GROUP_BYTES:
+                writer.write_table(pa.Table.from_batches(held, schema))
+                held, size = [], 0
+        if held:
+            writer.write_table(pa.Table.from_batches(held, schema))
+
+
+def write_with_footer(
+    rows: DataFrame, path: str, footer: dict, encode: Callable[[pa.RecordBatch], pa.Array] | None = None
+) -> None:
+    """Overwrite a dataset whose geometry is WKB already, or is what ``encode`` makes of each batch.
+
+    Spark's writer cannot add footer entries, so each task writes its own file, which a repeated task
+    replaces. The folder is marked as complete once all have finished.
+    """
+    spark, folder = rows.sparkSession, files.qualified(rows.sparkSession, path)
+    schema = to_arrow_schema(rows.schema)
+    if encode:
+        attributes = [field for field in schema if field.name not in ("geometry_type", "geometry")]
+        schema = pa.schema([*attributes, ("geometry", pa.binary())])
+    schema = schema.with_metadata({_FOOTER_KEY: json.dumps(footer)})
+
+    def encoded(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = (encode(batch) if encode and name == "geometry" else batch[name] for name in schema.names)
+        return pa.record_batch(list(columns), schema)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            name = f"part-{TaskContext.get().partitionId():05d}.parquet"
+            with task_files.created(folder, name) as stream:
+                _write_file(map(encoded, chain([first], batches)), stream, schema)
+            yield pa.record_batch({"name": [name]})
 
     ship_package(spark)
-    done = files.list_files(spark, path).select("path").mapInArrow(add_footers, "path string")
-    done.write.save(format="noop", mode="append")
+    # Overwriting with no rows at all leaves no file either, if the rows would have been partitioned.
+    nothing = spark.sql("SELECT 0 AS part, 0 AS value WHERE false").write
+    nothing.options(**files.WHOLE_DATASET | files.DATA_FILES_ONLY).parquet(path, "overwrite", "part")
+    if not rows.mapInArrow(write, "name string").collect():
+        _write_file([], empty := pa.BufferOutputStream(), schema)
+        files.write_bytes(spark, f"{path}/part-00000.parquet", empty.getvalue().to_pybytes())
     files.write_bytes(spark, f"{path}/{files.SUCCESS_MARKER}", b"")
 
 
@@ -62,17 +78,21 @@ def _footer(geometry_types: tuple[str, ...], epsg: int) -> dict:
     return {"version": "1.0.0", "primary_column": "geometry", "columns": {"geometry": column}}
 
 
-def write_polygons(layer: DataFrame, path: str, epsg: int = NATIONAL_GRID) -> None:
+def write_polygons(
+    layer: DataFrame, path: str, epsg: int = NATIONAL_GRID, kinds: tuple[str, ...] = geometry.POLYGON_TYPES
+) -> None:
     """Overwrite a polygon dataset. A ``geometry_type`` column, if any, goes into the geometry."""
-    kind = "geometry_type" if "geometry_type" in layer.columns else None
-    encoded = layer.withColumn("geometry", geometry.polygons_to_wkb("geometry", kind))
-    write_with_footer(encoded.drop("geometry_type"), path, _footer(geometry.POLYGON_TYPES, epsg))
+
+    def encode(batch: pa.RecordBatch) -> pa.Array:
+        stated = batch["geometry_type"] if "geometry_type" in batch.schema.names else pa.nulls(len(batch))
+        return wkb.encode_polygons(batch["geometry"], stated)
+
+    write_with_footer(layer, path, _footer(kinds, epsg), encode)
 
 
 def write_points(points: DataFrame, path: str, epsg: int = NATIONAL_GRID) -> None:
     """Overwrite a point dataset. ``x`` and ``y`` stay as columns, so Spark need not decode."""
-    encoded = points.withColumn("geometry", geometry.point_to_wkb("x", "y"))
-    write_with_footer(encoded, path, _footer(("Point",), epsg))
+    write_with_footer(points, path, _footer(("Point",), epsg), lambda batch: wkb.encode_points(batch["x"], batch["y"]))
 
 
 def read_footer(dataset: DataFrame) -> dict | None:

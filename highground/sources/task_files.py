@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow import NativeFile, fs
@@ -21,3 +24,14 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 def open_file(uri: str) -> NativeFile:
     system, path = locate(uri)
     return system.open_input_file(path)
+
+
+@contextmanager
+def created(folder: str, name: str) -> Iterator[NativeFile]:
+    """A stream to a hidden draft that gets its ``name`` only once it is written in full."""
+    system, directory = locate(folder)
+    system.create_dir(directory)
+    draft = f"{directory}/.{name}.{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    system.move(draft, f"{directory}/{name}")
