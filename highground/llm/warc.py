@@ -74,21 +74,17 @@ def _render(page: Row, date: str) -> bytes:
 
 
 def _write_archive(batches: Batches, folder: str, date: str, level: int) -> Batches:
-    """Write a partition under a hidden name and then move it, so a repeated task replaces its own file."""
+    """Write a partition as one archive. A repeated task replaces its own file."""
     rendered = ([_render(page, date) for page in batch.to_pylist()] for batch in portions(batches, _BYTES_AT_ONCE))
     if not (first := next(rendered, None)):
         return
-    name = f"part-{TaskContext.get().partitionId():06d}.warc.zst"
-    system, directory = task_files.locate(folder)
-    system.create_dir(directory)
-    draft, count = f"{directory}/.{name}.{uuid.uuid4().hex}", 0
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+    name, count = f"part-{TaskContext.get().partitionId():06d}.warc.zst", 0
+    with task_files.created(folder, name) as stream:
         dictionary_frame, compressor = warc_format.start_archive(first, level)
         stream.write(dictionary_frame)
         for records in chain([first], rendered):
             stream.write(b"".join(map(compressor.compress, records)))
             count += len(records)
-    system.move(draft, f"{directory}/{name}")
     yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [count]})
 
 
