@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 
@@ -15,6 +16,11 @@ class Presence:
     columns: np.ndarray
     count: int
 
+    def every(self, first: int, step: int) -> Presence:
+        """The rows from ``first`` on, at intervals of ``step``."""
+        kept = self.rows % step == first
+        return Presence(self.rows[kept] // step, self.columns[kept], len(range(first, self.count, step)))
+
     def per_row(self, of_features: np.ndarray) -> np.ndarray:
         """For each line of values by feature, their sums over the features of every row."""
         return _sums(of_features, self.columns, self.rows, self.count)
@@ -79,8 +85,9 @@ def fit(
     factor_penalty: float = 2.0,
     steps: int = 200,
     rate: float = 0.15,
+    entries_per_step: int = 250_000,
 ) -> Machine:
-    """Minimise the log loss by proximal Adam.
+    """Minimise the log loss by proximal Adam, on lots of rows that take turns.
 
     A weight pays its feature's penalty on its absolute value, which leaves most at zero. Factors pay
     that plus ``factor_penalty`` on their squares, so they grow only for what weights cannot explain.
@@ -92,8 +99,10 @@ def fit(
         np.random.default_rng(0).normal(0, 0.01, (rank, len(penalties))),
     )
     for_bias, for_weights, for_factors = _Adam(), _Adam(), _Adam()
-    for size in np.linspace(rate, 0, steps, endpoint=False):
-        by_bias, by_weight, by_factor = machine.gradients(data, labels)
+    count = 1 + len(data.rows) // entries_per_step
+    lots = cycle((data.every(first, count), labels[first::count]) for first in range(count))
+    for size in np.linspace(rate, 0, max(steps, 4 * count), endpoint=False):
+        by_bias, by_weight, by_factor = (count * part for part in machine.gradients(*next(lots)))
         machine.bias -= size * float(np.multiply(*for_bias.direction(by_bias)))
         gradient, scale = for_weights.direction(by_weight)
         moved = machine.weights - size * scale * gradient

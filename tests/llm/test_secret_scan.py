@@ -37,8 +37,8 @@ def pattern_spans(text: str) -> list[tuple]:
 
 
 def tangled_texts(count: int) -> list[str]:
-    parts = ["Password", "TOKEN", "api_key", "apikey", "ſecret", "toKen", "=", "=", ":", " ", "'", '"', "\n", "😀", "é"]
-    parts += ["AKIA", "ABCDEFGH", "01234567", "0123456789abcdef", "abc", ".", KEY, "x " * 600]
+    parts = ["Password", "TOKEN", "api_key", "apikey", "ſecret", "to\u212aen", "=", "=", ":", " ", "'", '"', "\n"]
+    parts += ["😀", "é", "AKIA", "ABCDEFGH", "01234567", "0123456789abcdef", "abc", ".", KEY, "x " * 600]
     rng = random.Random(11)
     return ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(count)]
 
