@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highground.config import REGION_BOXES
+from highground.functions import geometry
 from highground.jobs.reporting import LOGGED_ROWS, log_shares, log_table
 from highground.plans import layers
 from highground.plans.study import Study
-from highground.runtime import materialise_measured, observed
-from highground.sources import geojson
+from highground.runtime import materialise, materialise_measured, observed
+from highground.sources import geojson, geoparquet
 from highground.sources import workspace as datasets
 from highground.sources.workspace import Workspace
 
@@ -56,7 +57,10 @@ def _check_tiles(collections: DataFrame) -> None:
     filled = "collect_set(if(feature_count > 0, tile_no, NULL))"
     empty = F.expr(f"array_except(sequence(1, {len(REGION_BOXES)}), {filled}) AS empty")
     gaps = collections.groupBy("flood_zone").agg(empty).where("size(empty) > 0")
-    for zone, tiles in gaps.orderBy("flood_zone").take(LOGGED_ROWS):
+    listed = gaps.orderBy("flood_zone").take(LOGGED_ROWS + 1)
+    if len(listed) > LOGGED_ROWS:
+        log.warning("%d zones have empty tiles; only the first %d are shown", gaps.count(), LOGGED_ROWS)
+    for zone, tiles in listed[:LOGGED_ROWS]:
         log.warning("No %s features came for %s", zone, ", ".join(list(REGION_BOXES)[n - 1] for n in tiles))
 
 
@@ -64,7 +68,7 @@ def assemble_flood_layer(study: Study, workspace: Workspace) -> DataFrame:
     """Store the flood layer from the pages of overlapping tiles, with every geometry once."""
     collections = read_pages(study.inputs.flood_pages)
     _check_tiles(collections)
-    layer = layers.distinct_geometries(layers.page_features(collections))
+    layer = geojson.with_property_columns(materialise(layers.distinct_geometries(layers.page_features(collections))))
     stored = workspace.save_polygons(datasets.FLOOD_LAYER, layer)
     counts = stored.groupBy("flood_zone").agg(
         F.expr("sum(copies) AS downloaded"), F.expr("count(*) AS without_copies")
@@ -75,5 +79,7 @@ def assemble_flood_layer(study: Study, workspace: Workspace) -> DataFrame:
 
 def store_flood_outlines(study: Study, workspace: Workspace) -> DataFrame:
     """Store each flood zone as outlines that don't overlap, for drawing on a map."""
-    outlines = layers.dissolve(study.flood_layer, "flood_zone")
-    return workspace.save_polygons(datasets.FLOOD_OUTLINES, outlines)
+    outlines = layers.dissolve(study.flood_layer, "flood_zone").withColumns(geometry.measures())
+    path = workspace.path(datasets.FLOOD_OUTLINES)
+    geoparquet.write_polygons(outlines.drop("polygon_count"), path, kinds=("Polygon", "LineString"))
+    return workspace.spark.read.parquet(path)

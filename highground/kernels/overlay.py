@@ -23,8 +23,8 @@ from highground.kernels.arrays import (
     unnest,
 )
 
-# Edges closer than this many metres count as one line.
-_TOLERANCE = 1e-8
+# Edges closer than this share of their cell's width count as one line.
+_TOLERANCE = 4e-11
 
 # The cell itself takes part as a piece that outweighs all others, so nothing outside it is kept.
 _CELL_WEIGHT = 1 << 20
@@ -33,7 +33,7 @@ _EDGES_PER_CHUNK = 10_000
 
 
 class _Edges(NamedTuple):
-    """Rising edges relative to the corner of their cell."""
+    """Rising edges, measured in widths of their cell from its corner."""
 
     cell: np.ndarray
     piece: np.ndarray
@@ -47,7 +47,7 @@ class _Edges(NamedTuple):
         return self.x1[edge] + self.slope[edge] * (y - self.y1[edge])
 
 
-def _gather(pieces: pa.Array, west: np.ndarray, south: np.ndarray, size: float) -> _Edges:
+def _gather(pieces: pa.Array, west: np.ndarray, south: np.ndarray, size: np.ndarray) -> _Edges:
     """The pieces' edges, their steps as uprights west of the cell, and the cell's two sides."""
     piece_counts, flat = unnest(pieces)
     cell_of = owners(piece_counts)
@@ -57,14 +57,17 @@ def _gather(pieces: pa.Array, west: np.ndarray, south: np.ndarray, size: float)
     piece, x1, y1, x2, y2 = (v[y1 != y2] for v in (owners(edge_counts), x1, y1, x2, y2))
     cell, slope = cell_of[piece], (x2 - x1) / (y2 - y1)
     low, high = np.minimum(y1, y2) - south[cell], np.maximum(y1, y2) - south[cell]
-    real = (cell, piece, 1, np.where(y1 < y2, x1, x2) - west[cell], low, slope, high)
+    # An edge from far below is taken up where it reaches the cell's height, so it is rounded only once.
+    foot = np.where(y1 < y2, x1, x2) - west[cell] - slope * np.minimum(low, 0)
+    real = (cell, piece, 1, foot / size[cell], np.maximum(low, 0) / size[cell], slope, high / size[cell])
 
     step_counts, steps = unnest(flat.field("steps"))
     piece = owners(step_counts)
-    uprights = (cell_of[piece], piece, 1, -1.0, 0.0, 0.0, steps.to_numpy() - south[cell_of[piece]])
+    cell = cell_of[piece]
+    uprights = (cell, piece, 1, -1.0, 0.0, 0.0, (steps.to_numpy() - south[cell]) / size[cell])
 
     cell, side = expand(np.full(len(pieces), 2))
-    sides = (cell, len(flat) + cell, _CELL_WEIGHT, side * size, 0.0, 0.0, size)
+    sides = (cell, len(flat) + cell, _CELL_WEIGHT, side, 0.0, 0.0, 1.0)
 
     kinds = (np.broadcast_arrays(*kind) for kind in (real, uprights, sides))
     return _Edges(*map(np.concatenate, zip(*kinds, strict=True)))
@@ -97,9 +100,9 @@ def _sides(
     return side
 
 
-def _outline_spans(edges: _Edges, size: float, depth: int) -> list[np.ndarray]:
+def _outline_spans(edges: _Edges, depth: int) -> list[np.ndarray]:
     """Edge, side, low and high end of every span on the outline of the result."""
-    low, high = np.clip(edges.y1, 0, size), np.clip(edges.y2, 0, size)
+    low, high = np.clip(edges.y1, 0, 1), np.clip(edges.y2, 0, 1)
     edge = np.flatnonzero(low < high)
     pending, cuts, found = (edges.cell[edge], edge, low[edge], high[edge]), np.empty(0), []
     while len(pending[0]):
@@ -123,10 +126,10 @@ def _outline_spans(edges: _Edges, size: float, depth: int) -> list[np.ndarray]:
 
 
 def _overlay_chunk(
-    pieces: pa.Array, west: np.ndarray, south: np.ndarray, size: float, depth: int
+    pieces: pa.Array, west: np.ndarray, south: np.ndarray, size: np.ndarray, depth: int
 ) -> pa.Array:
     edges = _gather(pieces, west, south, size)
-    spans = _outline_spans(edges, size, depth)
+    spans = _outline_spans(edges, depth)
     edge, side, low, high = spans
     edge, side, low, high = (v[np.lexsort((low, edge, edges.cell[edge]))] for v in spans)
 
@@ -135,23 +138,22 @@ def _overlay_chunk(
     edge, side, low, high = edge[first], side[first], low[first], high[np.roll(first, -1)]
     y1, y2, cell = np.where(side > 0, high, low), np.where(side > 0, low, high), edges.cell[edge]
     outline = struct(
-        x1=edges.x_at(edge, y1) + west[cell],
-        y1=y1 + south[cell],
-        x2=edges.x_at(edge, y2) + west[cell],
-        y2=y2 + south[cell],
+        x1=edges.x_at(edge, y1) * size[cell] + west[cell],
+        y1=y1 * size[cell] + south[cell],
+        x2=edges.x_at(edge, y2) * size[cell] + west[cell],
+        y2=y2 * size[cell] + south[cell],
     )
     return nest(np.bincount(cell, minlength=len(pieces)), outline)
 
 
-def overlay(
-    pieces: pa.Array, cell_x: pa.Array, cell_y: pa.Array, size: float, depth: int
-) -> pa.Array:
+def overlay(pieces: pa.Array, width: pa.Array, cell_x: pa.Array, cell_y: pa.Array, depth: int) -> pa.Array:
     """The non-horizontal outline edges of what at least ``depth`` of each row's pieces cover."""
+    size = width.to_numpy()
     west, south = cell_x.to_numpy() * size, cell_y.to_numpy() * size
     piece_counts, flat = unnest(pieces)
     load = np.bincount(owners(piece_counts), unnest(flat.field("edges"))[0] + 1, len(pieces))
     bounds = np.flatnonzero(run_starts(np.cumsum(load) // _EDGES_PER_CHUNK))
     chunks = map(slice, bounds, [*bounds[1:], len(pieces)])
     return pa.concat_arrays(
-        [_overlay_chunk(pieces[rows], west[rows], south[rows], size, depth) for rows in chunks]
+        [_overlay_chunk(pieces[rows], west[rows], south[rows], size[rows], depth) for rows in chunks]
     )

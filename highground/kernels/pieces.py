@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from highground.kernels.arrays import Shapes, expand, nest, owners, starts, struct
+from highground.kernels.arrays import Shapes, expand, fields, nest, owners, run_starts, starts, struct, unnest
 
 # Each level of the grid has cells this many times wider than the level below.
 LEVEL_FACTOR = 16
@@ -110,3 +110,56 @@ def cut(geometry: pa.Array, cell_size: float) -> pa.Array:
         np.bincount(owners(shapes.polygons)[owner], minlength=len(geometry)),
         struct(level=level[owner], cell_x=cell[0], cell_y=cell[1], piece=piece),
     )
+
+
+def _cancelled(key: np.ndarray, heights: np.ndarray, column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Copy steps eastwards from a ``column`` of the row of cells at ``key``. Equal ones cancel in pairs."""
+    order = np.lexsort((heights, key))
+    first = np.flatnonzero(run_starts(key[order], heights[order]))
+    columns = np.bitwise_xor.reduceat(-1 << column[order], first)
+    step, eastwards = np.nonzero(columns[:, None] >> np.arange(LEVEL_FACTOR) & 1)
+    return key[order[first[step]]] + eastwards, heights[order[first[step]]]
+
+
+def subdivide(pieces: pa.Array, cell_x: pa.Array, cell_y: pa.Array, size: float) -> pa.Array:
+    """The parts of each piece in those cells of the next finer level that it covers or crosses."""
+    side, corner = size / LEVEL_FACTOR, np.array([cell_x, cell_y]) * LEVEL_FACTOR
+
+    def place(coordinate: np.ndarray, origin: np.ndarray) -> np.ndarray:
+        return np.clip(np.floor(coordinate / side) - origin, -1, LEVEL_FACTOR).astype(np.int64)
+
+    def each_between(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        item, position = expand(np.minimum(last + 1, LEVEL_FACTOR) - np.maximum(first, 0))
+        return item, np.maximum(first, 0)[item] + position
+
+    # Follow each edge through the rows of finer cells, to find the columns that it crosses in each.
+    edge_counts, edges = unnest(pieces.field("edges"))
+    owner, ends = owners(edge_counts), np.array(fields(edges))
+    edge, row = each_between(*place(ends[1::2], corner[1, owner]))
+    owner, (x1, y1, x2, y2) = owner[edge], ends[:, edge]
+    heights = np.clip((corner[1, owner] + [row, row + 1]) * side, y1, y2)
+    shares = np.where(y1 == y2, [[0], [1]], (heights - y1) / np.where(y1 == y2, 1, y2 - y1))
+    reach = np.sort(x1 + shares * (x2 - x1), axis=0) + np.array([[-1e-6], [1e-6]]) * side
+    first, last = place(reach, corner[0, owner])
+    row_key = (owner * LEVEL_FACTOR + row) * LEVEL_FACTOR
+    stretch, column = each_between(first, last)
+    edge_key = row_key[stretch] + column
+
+    # Further east it is a step at each of its ends. The piece's own steps hold for every cell.
+    step_counts, steps = unnest(pieces.field("steps"))
+    step, row = expand(np.full(len(steps), LEVEL_FACTOR))
+    key = np.concatenate([row_key, row_key, (owners(step_counts)[step] * LEVEL_FACTOR + row) * LEVEL_FACTOR])
+    heights = np.concatenate([y1, y2, steps.to_numpy()[step]])
+    column = np.concatenate([last + 1, last + 1, np.zeros_like(step)])
+    bottom = (corner[1, key // LEVEL_FACTOR**2] + key // LEVEL_FACTOR % LEVEL_FACTOR) * side
+    felt, heights = heights > bottom, np.where(heights >= bottom + side, np.inf, heights)
+    step_key, heights = _cancelled(key[felt], heights[felt], column[felt])
+
+    cells = np.union1d(edge_key, step_key)
+    owner, row, column = np.unravel_index(cells, (len(pieces), LEVEL_FACTOR, LEVEL_FACTOR))
+    piece = struct(
+        edges=_grouped(cells, edge_key, edges.take(edge[stretch])),
+        steps=_grouped(cells, step_key, pa.array(heights)),
+    )
+    parts = struct(cell_x=corner[0, owner] + column, cell_y=corner[1, owner] + row, piece=piece)
+    return nest(np.bincount(owner, minlength=len(pieces)), parts)

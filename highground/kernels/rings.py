@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from highground.config import NATIONAL_GRID, WGS84
-from highground.kernels import geodesy
-from highground.kernels.arrays import Shapes, expand, fields, nest, owners, starts, struct, unnest
+from highground.kernels import forest, geodesy
+from highground.kernels.arrays import Shapes, expand, fields, nest, owners, run_starts, starts, struct, unnest
 
 # How far, relative to its coordinates, rounding to doubles can move a vertex off a line.
 _ROUNDING = 2 * np.finfo(float).eps
 
+# Outline vertices are rounded to this fraction of a metre, so that touching ends are equal.
+_SNAP = 2**16
+
 
 def _without_repeats(shapes: Shapes) -> Shapes:
     """Open rings in which no vertex equals its successor."""
@@ -145,16 +150,74 @@ def _walk(origins: list[complex], targets: list[complex]) -> list[list[complex]]
     return loops
 
 
-def trace_outlines(segments: pa.Array) -> pa.Array:
-    """The polygons bounded by each row's segments, which have the inside on their left."""
-    counts, flat = unnest(segments)
-    x1, y1, x2, y2 = fields(flat)
+def _net_stretches(marks: np.ndarray) -> np.ndarray:
+    """Row, line, start and end of the stretches that marks (row, line, position, change) open and close."""
+    marks = marks[:, np.lexsort(marks[2::-1])]
+    first = np.flatnonzero(run_starts(*marks[:3]))
+    row, line, position = marks[:3, first]
+    flow = np.cumsum(np.add.reduceat(marks[3], first)).astype(np.int64)
+    low = owners(np.abs(flow))
+    return np.array([row[low], line[low], position[low + (flow[low] < 0)], position[low + (flow[low] > 0)]])
+
+
+def _closed_outline(edges: pa.Array) -> np.ndarray:
+    """Row and ends of each segment: the rounded edges, and level ones from their ends to their starts.
+
+    Level and upright segments stop at every vertex on them, so shapes that only touch there stay apart.
+    """
+    counts, flat = unnest(edges)
+    segments = np.vstack([owners(counts), np.rint(np.array(fields(flat)) * _SNAP) / _SNAP + 0.0])
+    row, x1, y1, x2, y2 = segments = segments[:, segments[2] != segments[4]]
+    one, plumb = np.ones_like(row), 1.0 * (x1 == x2)
+    level = _net_stretches(np.hstack([[row, y2, x2, one], [row, y1, x1, -one]]))
+    upright = _net_stretches(np.hstack([[row, x1, y1, plumb], [row, x2, y2, -plumb]]))
+    segments = np.hstack([segments[:, x1 != x2], level[[0, 2, 1, 3, 1]], upright[[0, 1, 2, 1, 3]]])
+    return segments[:, np.lexsort(segments[::-1])]
+
+
+def trace_parts(edges: pa.Array) -> pa.Array:
+    """The directed segments around each connected part of what a row's non-horizontal edges enclose."""
+    row, x1, y1, x2, y2 = _closed_outline(edges)
     origins, targets = (x1 + 1j * y1).tolist(), (x2 + 1j * y2).tolist()
     shapes = []
-    for start, end in zip(starts(counts), np.cumsum(counts), strict=True):
+    for start, end in pairwise(np.searchsorted(row, np.arange(len(edges) + 1))):
         loops = _walk(origins[start:end], targets[start:end])
-        rings = [np.array(loop + loop[:1]).view(float).reshape(-1, 2) for loop in loops]
+        rings = [np.array(loop).view(float).reshape(-1, 2) for loop in loops]
         areas = Shapes.from_lists([[rings]]).signed_areas()
         solid = np.flatnonzero(areas)
         shapes.append(attach_holes([rings[index] for index in solid], areas[solid]))
-    return Shapes.from_lists(shapes).to_arrow()
+    parts = Shapes.from_lists(shapes)
+    following = parts.next_vertex()
+    sizes = np.bincount(owners(parts.rings), parts.vertices).astype(np.int64)
+    segments = struct(x1=parts.x, y1=parts.y, x2=parts.x[following], y2=parts.y[following])
+    return nest(parts.polygons, nest(sizes, segments))
+
+
+def chains(corners: pa.RecordBatch) -> pa.RecordBatch:
+    """Join corners where the ``next`` segment of one is the ``id`` of another.
+
+    A chain also starts at the least corner of each run, so the least one of a ring always heads a chain.
+    """
+    rank = ["x", "y", "angle", "id"]
+    corners = corners.sort_by([(name, "ascending") for name in rank])
+    x, y, ids, next_ids, far_x, far_y = (corners[n].to_numpy() for n in ("x", "y", "id", "next", "far_x", "far_y"))
+    own = np.arange(len(ids))
+    before = pc.coalesce(pc.index_in(ids, pa.array(next_ids)).cast(pa.int64()), own).to_numpy()
+    head = np.where(forest.roots(own, before)[1] == own, own, before)
+    steps = (head != own).astype(np.int64)
+    while not np.array_equal(head, head[head]):
+        steps, head = steps + steps[head], head[head]
+    order = np.lexsort((steps, head))
+    heads, lengths = np.unique(head, return_counts=True)
+    ends = np.cumsum(lengths)
+    tails = order[ends - 1]
+    vertices = struct(x=np.insert(x[order], ends, far_x[tails]), y=np.insert(y[order], ends, far_y[tails]))
+    return pa.record_batch(
+        {
+            "outline": corners["outline"].take(heads),
+            "id": ids[heads],
+            "next": next_ids[tails],
+            "head": corners.select(rank).take(heads).to_struct_array(),
+            "vertices": nest(lengths + 1, vertices),
+        }
+    )

@@ -1,4 +1,4 @@
-"""Point-in-polygon and point-to-polygon joins as equi-joins on grid cells.
+"""Point-in-polygon joins as equi-joins on grid cells.
 
 Polygons are cut into pieces that each cover one cell and carry only the edges near it, so testing
 a point costs the same whether the polygon has ten vertices or a million. Large, simple polygons go
@@ -47,10 +47,6 @@ class PolygonIndex:
     cell_size: float
     crowded: bool
 
-    @property
-    def finest_width(self) -> float:
-        return self.cell_size * piece_kernel.LEVEL_FACTOR ** self.levels[0]
-
     @property
     def width(self) -> str:
         """SQL for the width of the cells on a row's ``level``."""
@@ -106,6 +102,11 @@ def _in_cells(points: DataFrame, index: PolygonIndex) -> DataFrame:
     )
 
 
+def near_polygons(points: DataFrame, index: PolygonIndex) -> DataFrame:
+    """The distinct points that share a cell with a piece. The others are not shuffled if the index is small."""
+    return lookup(_in_cells(points, index), index.pieces.select(CELL).distinct(), CELL).drop(*CELL).distinct()
+
+
 def join_containing(points: DataFrame, index: PolygonIndex) -> DataFrame:
     """One row for each point (``x``, ``y``) and polygon that has it strictly inside.
 
@@ -183,56 +184,3 @@ def summarise_containing(
         .agg(*(summary.alias(name) for name, summary in summaries.items()))
     )
     return lookup(points, found, ["x", "y"], "left")
-
-
-def _with_edge_distance(pairs: DataFrame) -> DataFrame:
-    """One row per edge of each row's piece, with its ``distance`` from the row's point."""
-    along = "((x - x1) * dx + (y - y1) * dy) / nullif(dx * dx + dy * dy, 0)"
-    return (
-        pairs.selectExpr("*", "inline(piece.edges)")
-        .selectExpr("*", "x2 - x1 AS dx", "y2 - y1 AS dy")
-        .selectExpr("*", f"least(1, greatest(0, {along})) AS along")
-        .selectExpr("*", "x - x1 - along * dx AS off_x", "y - y1 - along * dy AS off_y")
-        .selectExpr("*", "sqrt(off_x * off_x + off_y * off_y) AS distance")
-    )
-
-
-def _nearer(bounds: DataFrame, index: PolygonIndex, limit: float) -> DataFrame:
-    """Lower each place's ``distance``, null if none is known yet, by any edge that comes closer."""
-    searching = bounds.selectExpr("x", "y", f"least(distance, {limit}D) AS reach").where("reach > 0")
-    around = index.on_every_level(searching)
-    for axis in "xy":
-        low, high = (f"floor(({axis} {sign} reach) / {index.width})" for sign in "-+")
-        around = around.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
-    gaps = [f"greatest(0, piece.min_{axis} - {axis}, {axis} - piece.max_{axis})" for axis in "xy"]
-    in_reach = " + ".join(f"{gap} * {gap}" for gap in gaps) + " <= reach * reach"
-    cells = len(index.levels) * (int(2 * limit / index.cell_size) + 2) ** 2
-    nearby = balanced_join(around, index.pieces, CELL, in_reach, left_copies=cells, crowded=index.crowded)
-    return (
-        _with_edge_distance(nearby)
-        .where("distance <= reach")
-        .select("x", "y", "distance")
-        .union(bounds)
-        .groupBy("x", "y")
-        .agg(F.expr("min(distance) AS distance"))
-    )
-
-
-def with_polygon_distance(
-    points: DataFrame, index: PolygonIndex, limit: float, first_wave: int = 16
-) -> DataFrame:
-    """Add the ``distance`` to the nearest polygon: 0 inside one, null beyond ``limit``.
-
-    The pieces of crowded cells are taken in waves, each searched only within the distance that the
-    earlier ones have left to beat.
-    """
-    locations = _locations(points)
-    inside = join_any_containing(locations, index).selectExpr("x", "y", "0D AS distance").distinct()
-    bounds = locations.join(inside, ["x", "y"], "left")
-    pieces, waves = index.pieces, []
-    if index.crowded:
-        piles, waves = _deal(pieces, CELL, first_wave)
-        pieces = pieces.join(piles, CELL, "anti")
-    for part in (pieces, *waves):
-        bounds = _nearer(materialise(bounds), replace(index, pieces=part), limit)
-    return lookup(points, bounds, ["x", "y"], "left")

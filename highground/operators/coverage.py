@@ -1,6 +1,8 @@
-"""What a polygon layer covers when overlaps count once: its area and its outlines.
+"""What a polygon layer covers when overlaps count once.
 
-The pieces in a grid cell are merged a few at a time, as a tree, so a cell may hold any number.
+The cover is made of grid cells that don't overlap. A coarse cell is divided only where finer or
+intricate pieces lie in it, so a vast or stray polygon costs a few coarse cells along its outline. The
+pieces in a cell are merged a few at a time, as a tree, so a cell may hold any number.
 """
 
 from __future__ import annotations
@@ -11,32 +13,31 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from highground.functions.geometry import EDGES, GEOMETRY
-from highground.kernels import overlay, rings
-from highground.operators.components import connected_components, with_component
+from highground.functions.geometry import EDGES
+from highground.kernels import overlay
+from highground.kernels.pieces import LEVEL_FACTOR, subdivide
 from highground.operators.containment import PolygonIndex
-from highground.operators.joins import balanced_join, lookup, union_all
-from highground.runtime import arrow_call, materialise, materialise_measured, shuffle_for_work
+from highground.operators.joins import lookup, union_all
+from highground.runtime import arrow_call, materialise, materialise_measured, release, shuffle_for_work
 
-_MAX_LEVELS_APART = 3
+CELL = ["width", "cell_x", "cell_y"]
 
 # Intricate pieces are merged in smaller lots.
 _EDGES_PER_MERGE, _LEAST_PIECES_PER_MERGE = 512, 4
 
-# Outline vertices are rounded to this fraction of a metre, so that touching ends are equal.
-_SNAP = 2**16
+_PARTS = f"array<struct<cell_x:bigint,cell_y:bigint,piece:struct<edges:{EDGES},steps:array<double>>>>"
 
 
 @dataclass(frozen=True)
 class Cover:
-    """Merged polygons: directed outline ``edges`` for each group and cell of the given width."""
+    """Merged polygons: directed outline ``edges`` for each group and cell, of one of the ``widths``."""
 
     cells: DataFrame
-    width: float
+    widths: tuple[float, ...]
 
 
-def _overlay(pieces: Column | str, width: float, depth: int) -> Column:
-    return arrow_call(overlay.overlay, EDGES, pieces, "cell_x", "cell_y", size=width, depth=depth)
+def _overlay(pieces: Column | str, depth: int) -> Column:
+    return arrow_call(overlay.overlay, EDGES, pieces, *CELL, depth=depth)
 
 
 def _outline_piece(edges: str) -> str:
@@ -49,24 +50,40 @@ def _enclosed_area(edges: str) -> str:
     return f"aggregate({edges}, 0D, (total, e) -> total + {strip})"
 
 
-def _on_finest_level(index: PolygonIndex, by: list[str]) -> DataFrame:
-    """Every piece, repeated for each of the finest cells that its box reaches."""
-    if index.levels[-1] - index.levels[0] > _MAX_LEVELS_APART:
-        raise ValueError("A polygon is too large for the grid. Is its coordinate system right?")
-    rows = index.pieces.select(*by, "piece")
-    for axis in "xy":
-        low = f"floor(piece.min_{axis} / {index.finest_width}D)"
-        high = f"greatest({low}, ceil(piece.max_{axis} / {index.finest_width}D) - 1)"
-        rows = rows.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
-    return rows.selectExpr(*by, "cell_x", "cell_y", "struct(piece.edges, piece.steps) AS piece")
+def _enclosing(width: str) -> list[str]:
+    """SQL for the cell of a greater ``width`` in which a row's cell lies."""
+    return [width, *(f"floor(cell_{axis} / ({width} / width))" for axis in "xy")]
+
+
+def _divide_shared_cells(coarse: DataFrame, finer: DataFrame, by: list[str], width: float) -> DataFrame:
+    """Divide the ``coarse`` pieces in the cells of this width that hold an intricate or a ``finer`` one."""
+    keys = [*by, *CELL]
+    intricate = coarse.where(f"width = {width}D AND size(piece.edges) > {_EDGES_PER_MERGE}")
+    shared = intricate.select(keys).union(finer.selectExpr(*by, *_enclosing(f"{width}D"))).distinct()
+    marked = lookup(coarse, shared.selectExpr("*", "true AS shared"), keys, "left")
+    parts = F.inline(arrow_call(subdivide, _PARTS, "piece", "cell_x", "cell_y", size=width))
+    divided = marked.where("shared").select(*by, F.lit(width / LEVEL_FACTOR), parts)
+    return materialise(marked.where("shared IS NULL").select(*keys, "piece").union(divided).distinct())
+
+
+def _in_separate_cells(index: PolygonIndex, by: list[str], widths: Sequence[float]) -> DataFrame:
+    """Every piece, or its parts, such that no two cells of a group overlap."""
+    pieces = index.pieces.selectExpr(
+        *by, f"{index.width} AS width", "cell_x", "cell_y", "struct(piece.edges, piece.steps) AS piece"
+    )
+    coarse = pieces.where(f"width > {widths[0]}D")
+    for width in reversed(widths[1:]):
+        coarse = _divide_shared_cells(coarse, pieces.where(f"width < {width}D"), by, width)
+    return coarse.union(pieces.where(f"width = {widths[0]}D"))
 
 
 def merge_pieces(index: PolygonIndex, by: Sequence[str] = (), pieces_per_merge: int = 16) -> Cover:
     """The union of each group's polygons."""
-    keys = [*by, "cell_x", "cell_y"]
+    keys = [*by, *CELL]
+    widths = tuple(float(index.cell_size * LEVEL_FACTOR**level) for level in range(index.levels[-1] + 1))
     by_edges = f"least(sum(size(piece.edges)) / {_EDGES_PER_MERGE}, count(*) / {_LEAST_PIECES_PER_MERGE})"
     lane_count = F.expr(f"ceil(greatest(count(*) / {pieces_per_merge}, {by_edges})) AS lanes")
-    pending, finished = _on_finest_level(index, list(by)), []
+    pending, finished = _in_separate_cells(index, list(by), widths), []
     while True:
         # Exact copies would all be dealt into one lane, and they add nothing.
         pending = materialise(pending.distinct())
@@ -76,12 +93,13 @@ def merge_pieces(index: PolygonIndex, by: Sequence[str] = (), pieces_per_merge:
             shuffle_for_work(dealt, [*keys, "lane"])
             .groupBy(*keys, "lane")
             .agg(F.expr("sort_array(collect_list(piece)) AS pieces"))
-            .select(*keys, "lane", _overlay("pieces", index.finest_width, 1).alias("edges")),
+            .select(*keys, "lane", _overlay("pieces", 1).alias("edges")),
             lanes="count(lane)",
         )
+        release(pending)
         finished.append(merged.where("lane IS NULL AND size(edges) > 0").drop("lane"))
         if not left["lanes"]:
-            return Cover(union_all(finished), index.finest_width)
+            return Cover(union_all(finished), widths)
         pending = merged.where("lane IS NOT NULL").selectExpr(*keys, f"{_outline_piece('edges')} AS piece")
 
 
@@ -90,97 +108,21 @@ def covered_area(cover: Cover, by: Sequence[str] = ()) -> DataFrame:
     return cover.cells.groupBy(*by).agg(F.expr(f"sum({_enclosed_area('edges')}) AS area"))
 
 
-def shared_area(cover: Cover, regions: Cover, by: Sequence[str]) -> DataFrame:
-    """The ``area`` that ``cover`` shares with each group of ``regions``, whose cells are no narrower."""
-    shift = int(regions.width / cover.width).bit_length() - 1
-    pairs = balanced_join(
-        cover.cells.selectExpr(
-            "cell_x",
-            "cell_y",
-            "edges",
-            f"shiftright(cell_x, {shift}) AS region_x",
-            f"shiftright(cell_y, {shift}) AS region_y",
-        ),
-        regions.cells.selectExpr(*by, "cell_x AS region_x", "cell_y AS region_y", "edges AS border"),
-        ["region_x", "region_y"],
-    )
-    both = F.expr(f"array({_outline_piece('edges')}, {_outline_piece('border')})")
-    shared = pairs.select(*by, _overlay(both, cover.width, 2).alias("edges"))
-    return shared.groupBy(*by).agg(F.expr(f"sum({_enclosed_area('edges')}) AS area"))
-
-
-def _axis_segments(marks: DataFrame, patch: list[str]) -> DataFrame:
-    """Directed segments from marks that open (+1) and close (-1) stretches along straight lines.
-
-    Stretches that run in opposite directions cancel, as on the side that two cells share.
-    """
-    along = f"OVER (PARTITION BY {', '.join(patch)}, upright, line ORDER BY position)"
-    return (
-        marks.groupBy(*patch, "upright", "line", "position")
-        .agg(F.expr("sum(change) AS change"))
-        .where("change != 0")
-        .selectExpr("*", f"sum(change) {along} AS flow", f"lead(position) {along} AS next")
-        .selectExpr("*", "explode(array_repeat(flow > 0, int(abs(flow)))) AS forward")
-        .selectExpr("*", "if(forward, position, next) AS a", "if(forward, next, position) AS b")
-        .selectExpr(
-            *patch,
-            "if(upright, line, a) AS x1",
-            "if(upright, a, line) AS y1",
-            "if(upright, line, b) AS x2",
-            "if(upright, b, line) AS y2",
-        )
+def _within(inner: Cover, outer: Cover, wider: str) -> DataFrame:
+    """Each cell of ``inner`` with the ``outer_edges`` of the cells around it whose width is ``wider``."""
+    renamed = {name: f"outer_{name}" for name in (*CELL, "edges")}
+    _, column, row = _enclosing("outer_width")
+    placed = (
+        inner.cells.withColumn("outer_width", F.explode(F.lit(list(outer.widths))))
+        .where(f"outer_width {wider} width")
+        .selectExpr("*", f"{column} AS outer_cell_x", f"{row} AS outer_cell_y")
     )
+    return lookup(placed, outer.cells.withColumnsRenamed(renamed), [renamed[name] for name in CELL])
 
 
-def _with_patch(cover: Cover, by: list[str], edges_per_patch: int, cells_per_sheet: int) -> DataFrame:
-    """Give one ``patch`` number to the cells through which the cover runs on.
-
-    A patch with too many edges for one row is divided along square map sheets.
-    """
-
-    def node(east: int, north: int) -> str:
-        return f"xxhash64({', '.join(by)}, cell_x + {east}, cell_y + {north})"
-
-    def reaches_far_side(axis: str) -> str:
-        farthest = f"array_max(concat(edges.{axis}1, edges.{axis}2))"
-        return f"{farthest} > (cell_{axis} + 1) * {cover.width}D - 1 / {_SNAP}"
-
-    cells = cover.cells.selectExpr("*", f"{node(0, 0)} AS a")
-    onward = f"stack(2, {node(1, 0)}, {reaches_far_side('x')}, {node(0, 1)}, {reaches_far_side('y')})"
-    links = cells.selectExpr("a", f"{onward} AS (b, linked)").where("linked")
-    cells = with_component(cells, "a", connected_components(links))
-    large = cells.groupBy("component").agg(F.expr(f"sum(size(edges)) > {edges_per_patch} AS large"))
-    sheet = ", ".join(f"floor(cell_{axis} / {cells_per_sheet})" for axis in "xy")
-    return lookup(cells, materialise(large.where("large")), ["component"], "left").selectExpr(
-        *by, f"if(large, xxhash64(component, {sheet}), component) AS patch", "edges"
-    )
-
-
-def outlines(
-    cover: Cover, by: Sequence[str], edges_per_patch: int = 200_000, cells_per_sheet: int = 16
-) -> DataFrame:
-    """Join merged pieces into polygons, as one ``geometry`` for each group and ``patch``.
-
-    A connected region is one polygon, unless it is so intricate that it has to be cut into sheets.
-    """
-    patch, ends = [*by, "patch"], ["x1", "y1", "x2", "y2"]
-    edges = (
-        _with_patch(cover, list(by), edges_per_patch, cells_per_sheet)
-        .selectExpr(*patch, "inline(edges)")
-        .selectExpr(*patch, *(f"rint({end} * {_SNAP}) / {_SNAP} + 0D AS {end}" for end in ends))
-        .where("y1 != y2")
-    )
-    # A horizontal stretch leads from where one edge ends to where another starts.
-    marks = edges.selectExpr(
-        *patch,
-        "x1 = x2 AS vertical",
-        """stack(4, false, y2, x2, 1, false, y1, x1, -1, true, x1, y1, 1, true, x1, y2, -1)
-           AS (upright, line, position, change)""",
-    ).where("vertical OR NOT upright")
-    return (
-        edges.where("x1 != x2")
-        .union(_axis_segments(marks, patch))
-        .groupBy(patch)
-        .agg(F.expr("sort_array(collect_list(struct(x1, y1, x2, y2))) AS segments"))
-        .select(*patch, arrow_call(rings.trace_outlines, GEOMETRY, "segments").alias("geometry"))
-    )
+def shared_area(cover: Cover, regions: Cover, by: Sequence[str]) -> DataFrame:
+    """The ``area`` that ``cover`` shares with each group of ``regions``."""
+    pairs = _within(cover, regions, ">=").unionByName(_within(regions, cover, ">"))
+    both = F.expr(f"array({_outline_piece('edges')}, {_outline_piece('outer_edges')})")
+    shared = pairs.select(*by, _overlay(both, 2).alias("edges"))
+    return shared.groupBy(*by).agg(F.expr(f"sum({_enclosed_area('edges')}) AS area"))

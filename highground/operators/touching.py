@@ -48,7 +48,7 @@ def _guests(pieces: DataFrame, index: PolygonIndex) -> DataFrame:
     )
 
 
-def _links(guests: DataFrame, hosts: DataFrame, keys: list[str]) -> DataFrame:
+def _links(guests: DataFrame, hosts: DataFrame, keys: list[str], index: PolygonIndex) -> DataFrame:
     """The pairs of different components that have meeting pieces under the same keys.
 
     Two polygons meet if edges of theirs do. If none do, each ring lies wholly inside or outside the
@@ -59,6 +59,8 @@ def _links(guests: DataFrame, hosts: DataFrame, keys: list[str]) -> DataFrame:
         hosts.selectExpr(*keys, "component AS b", "piece AS q"),
         keys,
         f"(a < b OR a > b AND own_level < level) AND {_boxes_meet(_box('p'), _box('q'))}",
+        left_copies=len(index.levels),
+        crowded=index.crowded,
     )
     nested = f"{_has_ring_inside('p', 'q')} OR {_has_ring_inside('q', 'p')}"
     edges_meet = (_boxes_meet(_edge_box("u"), _edge_box("v")), _straddles("u", "v"), _straddles("v", "u"))
@@ -73,14 +75,14 @@ def _links(guests: DataFrame, hosts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _links_within_lanes(pieces: DataFrame, crowded: DataFrame) -> DataFrame:
+def _links_within_lanes(pieces: DataFrame, crowded: DataFrame, index: PolygonIndex) -> DataFrame:
     """Links found by dealing the pieces of crowded cells into small lanes, at linear cost."""
     dealt = materialise(
         lookup(pieces, crowded, CELL).selectExpr(
             "*", "level AS own_level", "pmod(xxhash64(component, cell_x, cell_y), lanes) AS lane"
         )
     )
-    return _links(dealt, dealt, [*CELL, "lane"])
+    return _links(dealt, dealt, [*CELL, "lane"], index)
 
 
 def _links_between_components(pieces: DataFrame, index: PolygonIndex) -> DataFrame:
@@ -97,6 +99,7 @@ def _links_between_components(pieces: DataFrame, index: PolygonIndex) -> DataFra
         guests.selectExpr("*", "component = largest AS in_largest"),
         hosts.where("NOT (in_largest AND component = largest)"),
         [*CELL, "in_largest"],
+        index,
     )
 
 
@@ -110,13 +113,13 @@ def touching_components(index: PolygonIndex, key: str, pieces_per_lane: int = 32
     pieces = index.pieces.selectExpr(*CELL, "piece", f"{key} AS node")
     separate = pieces.withColumnRenamed("node", "component")
     if not index.crowded:
-        return connected_components(_links(_guests(separate, index), separate, CELL))
+        return connected_components(_links(_guests(separate, index), separate, CELL, index))
 
     # Two different deals, so that the lanes of one tie together the lanes of the other.
     lanes = pieces.groupBy(CELL).agg(F.expr(f"ceil(count(*) / {pieces_per_lane}) AS lanes"))
     deals = materialise(
         lanes.where("lanes > 4").selectExpr(*CELL, "explode(array(lanes, lanes + 1)) AS lanes")
     )
-    known = connected_components(_links_within_lanes(separate, deals))
+    known = connected_components(_links_within_lanes(separate, deals, index))
     grouped = materialise(with_component(pieces, "node", known))
     return connected_components(_links_between_components(grouped, index).union(known))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from highground.functions import geometry
 from highground.kernels.pieces import LEVEL_FACTOR
 from highground.operators import coverage
-from highground.operators.containment import index_polygons
+from highground.operators.containment import CELL_METRES, index_polygons
 from highground.runtime import concurrently, materialise
 
 
@@ -44,11 +44,10 @@ def neighbours(boundaries: DataFrame) -> DataFrame:
 
 def land_share(boundaries: DataFrame, hazard: DataFrame) -> DataFrame:
     """Each area's land in square metres, and how much of it any polygon of ``hazard`` covers."""
-    hazard_index = index_polygons(hazard.select("geometry"))
-    area_cell = hazard_index.finest_width * LEVEL_FACTOR
+    area_cell = CELL_METRES * LEVEL_FACTOR
     flooded, land = concurrently(
         boundaries.sparkSession,
-        lambda: coverage.merge_pieces(hazard_index),
+        lambda: coverage.merge_pieces(index_polygons(hazard.select("geometry"))),
         lambda: coverage.merge_pieces(
             index_polygons(boundaries.select("area_code", "geometry"), area_cell), ["area_code"]
         ),

@@ -13,6 +13,7 @@ from highground.operators import coverage
 from highground.operators.components import with_component
 from highground.operators.containment import index_polygons
 from highground.operators.joins import lookup
+from highground.operators.outlines import outlines
 from highground.operators.touching import touching_components
 from highground.runtime import materialise
 from highground.sources import geojson
@@ -74,7 +75,7 @@ def download_audit(collections: DataFrame) -> DataFrame:
 def page_features(collections: DataFrame) -> DataFrame:
     """One row for each feature of the parsed pages of a flood-map download."""
     return geojson.explode_features(collections).selectExpr(
-        "* EXCEPT (id, properties)",
+        "* EXCEPT (id)",
         "id AS feature_ref",
         "try_element_at(properties, 'flood_source') AS flood_source",
     )
@@ -82,7 +83,10 @@ def page_features(collections: DataFrame) -> DataFrame:
 
 def distinct_geometries(features: DataFrame) -> DataFrame:
     """Each polygon of a zone once, as first fetched, with its number of ``copies`` and ``tiles``."""
-    first = "min(struct(tile_no, start_index, page_id, feature_no, feature_ref, flood_source))"
+    order = "tile_no, start_index, page_id, feature_no"
+    others = "map_filter(properties, (name, value) -> name != 'flood_source') AS properties"
+    first = f"min_by(struct({order}, feature_ref, flood_source, {others}), struct({order}))"
+    region = F.expr(f"get(array({labels.sql_list(REGION_BOXES)}), first.tile_no - 1) AS region")
     # The hash makes sorting quick. With the geometry in the key, a collision cannot lose a shape.
     return (
         features.where(f"geometry_type IN {geometry.POLYGON_TYPES}")
@@ -92,7 +96,7 @@ def distinct_geometries(features: DataFrame) -> DataFrame:
             F.expr("count(*) AS copies"),
             F.expr("bigint(size(collect_set(tile_no))) AS tiles"),
         )
-        .select("first.*", "flood_zone", "copies", "tiles", "geometry_type", "geometry")
+        .select("first.*", region, "flood_zone", "copies", "tiles", "geometry_type", "geometry")
     )
 
 
@@ -126,11 +130,6 @@ def connected_systems(layer: DataFrame) -> DataFrame:
 
 
 def dissolve(layer: DataFrame, label: str) -> DataFrame:
-    """Merge the polygons of each label into outlines that don't overlap, one row per outline."""
+    """Merge the polygons of each label into :func:`outlines` that don't overlap."""
     index = index_polygons(layer.where(f"{label} IS NOT NULL").select(label, "geometry"))
-    return (
-        coverage.outlines(coverage.merge_pieces(index, [label]), [label])
-        .selectExpr("* EXCEPT (geometry)", "posexplode_outer(geometry) AS (position, polygon)")
-        .where("position IS NOT NULL")
-        .selectExpr(label, "patch", "position + 1 AS outline_no", "array(polygon) AS geometry")
-    )
+    return outlines(coverage.merge_pieces(index, [label]), [label]).withColumnRenamed("area", "area_m2")

@@ -137,13 +137,9 @@ def area_flood_land_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dissolve_flood_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored, non-overlapping outlines of each flood zone, with their area and WKB."""
+    """The stored, non-overlapping outlines of each flood zone as WKB: polygons, or chunks of huge ones."""
     stored = jobs.store_flood_outlines(Study.of(spark, folder), Workspace.temporary(spark))
-    stored = stored.withColumns(
-        {"area_m2": geometry.area(), "geom_wkb": geometry.polygons_to_wkb("geometry")}
-    )
-    key = ("flood_zone", "patch", "outline_no")
-    return _measured(stored, *key, "ring_count", "vertex_count", "area_m2", *_BOUNDS, "geom_wkb")
+    return stored.withColumnRenamed("geometry", "geom_wkb")
 
 
 def flood_systems(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from highground.jobs import postcodes as jobs
 from highground.jobs.layers import store_erosion_layer
 from highground.operators import containment
 from highground.operators.density import density_clusters
+from highground.operators.distance import with_polygon_distance
 from highground.plans import layers, postcodes
 from highground.plans.postcodes import AT_HIGH_FLOOD_RISK, FLOOD_EXPOSED
 from highground.plans.study import AREA, EROSION, FLOOD, Study
@@ -36,12 +37,8 @@ def postcode_flood_risk(spark: SparkSession, folder: str) -> DataFrame:
 def postcode_erosion_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The worst erosion band in which each traded postcode lies, by the current and older order."""
     study, workspace = Study.of(spark, folder), Workspace.temporary(spark)
-    _, stored = concurrently(
-        spark,
-        lambda: store_erosion_layer(study, workspace),
-        lambda: jobs.store_erosion_risk(study, workspace),
-    )
-    return stored.drop("x", "y")
+    study.erosion_layer, _ = concurrently(spark, lambda: store_erosion_layer(study, workspace), lambda: study.points)
+    return jobs.store_erosion_risk(study, workspace).drop("x", "y")
 
 
 def postcode_migration(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,8 +70,8 @@ def assign_area(spark: SparkSession, folder: str) -> DataFrame:
 
 def unlocated_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The traded postcodes that count towards no area, why not, and how much was sold there."""
-    study = Study.of(spark, folder)
-    return postcodes.unlocated(study.sales, study.inputs.postcode_directory, study.labelled(AREA))
+    study = Study.of(spark, folder).sharing_sales("date_of_transfer")
+    return postcodes.unlocated(study.trades, study.inputs.postcode_directory, study.labelled(AREA))
 
 
 def erosion_edition_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +89,7 @@ def flood_zone_distance(spark: SparkSession, folder: str) -> DataFrame:
     """How far each postcode is from the high-risk flood zone, if within 250 metres."""
     study = Study.of(spark, folder)
     points, index = study.points_and_index(study.flood_layer.where(AT_HIGH_FLOOD_RISK))
-    measured = containment.with_polygon_distance(points, index, NEAR_METRES)
+    measured = with_polygon_distance(points, index, NEAR_METRES)
     return measured.selectExpr("postcode", "distance AS distance_m")
 
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import defaultdict
 from dataclasses import replace
 from itertools import combinations, product
 
@@ -10,14 +11,17 @@ from pyspark.sql import functions as F
 
 from highground.functions import geometry
 from highground.functions.geometry import GEOMETRY
-from highground.operators import containment, coverage
+from highground.operators import containment, coverage, distance
 from highground.operators.density import density_clusters
 from highground.operators.nearest import join_nearest
+from highground.operators.outlines import outlines
 from highground.operators.touching import touching_components
 from highground.plans import areas, layers
 from tests import brute
 from tests.brute import box
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 @pytest.fixture
 def layer(frame):
@@ -85,18 +89,32 @@ def test_a_huge_ring_is_cut_into_small_pieces(layer):
     assert total < 1.1 * len(ring)
 
 
-@pytest.mark.parametrize("crowded", [False, True])
-def test_polygon_distance_equals_brute_force(layer, points, crowded):
+@pytest.mark.parametrize("search", [{}, {"edges_per_cell": 6, "pairs_per_pass": 0}])
+def test_polygon_distance_equals_brute_force(layer, points, search):
     rng = random.Random(6)
     shapes = [brute.random_shape(rng, 90, 15) for _ in range(15)] + [[[box(95, -900, 2000, 900)]]]
     shapes += [brute.random_shape(rng, 4, 15) for _ in range(15)]
     places = [(rng.uniform(-130, 130), rng.uniform(-130, 130)) for _ in range(400)] + [(95, 0), (75, 500)]
-    index = replace(containment.index_polygons(layer(shapes), cell_size=8), crowded=crowded)
-    for row in containment.with_polygon_distance(points(places), index, 20, first_wave=2).collect():
+    places += [(rng.randint(-8, 24), rng.randint(-8, 24)) for _ in range(100)]
+    index = containment.index_polygons(layer(shapes), cell_size=8)
+    for row in distance.with_polygon_distance(points(places), index, 20, **search).collect():
         nearest = min(brute.distance((row.x, row.y), shape) for shape in shapes)
         assert row.distance == (pytest.approx(nearest) if nearest <= 20 else None)
 
 
+def test_a_denser_layer_takes_no_more_comparisons_per_point(layer, points):
+    rng = random.Random(15)
+    places = points([(rng.uniform(-100, 612), rng.uniform(-100, 612)) for _ in range(300)])
+
+    def comparisons(count: int) -> float:
+        corners = ((rng.uniform(0, 512), rng.uniform(0, 512)) for _ in range(count))
+        index = containment.index_polygons(layer([[box(x, y, x + 3, y + 3)]] for x, y in corners))
+        return distance.edge_distances(places, index, 250, pairs_per_pass=0).count() / 300
+
+    sparse, dense = comparisons(1_000), comparisons(10_000)
+    assert dense < 1.5 * sparse < 100
+
+
 @pytest.mark.parametrize(("k", "pairs_per_pass"), [(1, 0), (3, 0), (3, 10**9)])
 def test_nearest_equals_brute_force(points, k, pairs_per_pass):
     rng = random.Random(7)
@@ -176,33 +194,67 @@ def test_flooded_land_is_exact_despite_overlaps(frame, layer):
     }
 
 
-@pytest.mark.parametrize("edges_per_patch", [10, 10_000])
-def test_outlines_are_valid_and_cover_each_place_once(layer, edges_per_patch):
+@pytest.mark.parametrize("stray", [(0, 0), (400_050_000, 300_100_000)], ids=["origin", "millimetres"])
+def test_a_stray_vertex_costs_a_few_coarse_cells(frame, layer, stray):
+    floods = [[[[(400_000, 300_000), (400_100, 299_900), stray]]], [[box(399_900, 299_900, 400_040, 299_990)]]]
+    region = [[box(398_000, 298_000, 403_000, 302_000)]]
+    cover = coverage.merge_pieces(containment.index_polygons(layer(floods)))
+    assert cover.cells.count() < 500
+    assert coverage.covered_area(cover).first().area == pytest.approx(brute.common_area(floods))
+    boundaries = frame([("A", region)], f"area_code string, geometry {GEOMETRY}")
+    (share,) = areas.land_share(boundaries, layer(floods)).collect()
+    assert (share.land_m2, share.flooded_m2) == pytest.approx((20e6, brute.common_area([region], floods)))
+
+
+def whole_outlines(rows: list) -> dict[int, list]:
+    """The rings of each outline, shell first, whether it came as a polygon or in chunks."""
+    found = defaultdict(dict)
+    for row in sorted(rows, key=lambda row: (row.ring_id != 0, row.chunk_no)):
+        for number, stretch in enumerate(row.geometry[0]):
+            ring = found[row.outline_id].setdefault((row.ring_id, number), stretch[:1])
+            assert ring[-1] == stretch[0]
+            ring += stretch[1:]
+    return {key: [shell, *sorted(holes)] for key, rings in found.items() for shell, *holes in [rings.values()]}
+
+
+def test_outlines_are_valid_and_the_same_for_any_chunk_size(spark, layer):
     rng = random.Random(11)
     shapes = [brute.random_shape(rng, 12, 14) for _ in range(40)]
+    shapes += [[[[(20, 5), (9_000, 5), (9_000, 8_500)], [(900, 50), (8_900, 50), (8_900, 8_300)]]]]
     index = containment.index_polygons(layer(shapes).withColumn("zone", F.lit(1)), cell_size=8)
     cover = coverage.merge_pieces(index, ["zone"], pieces_per_merge=4)
-    outlines = coverage.outlines(cover, ["zone"], edges_per_patch, cells_per_sheet=2)
-    sheets = outlines.withColumn("area", geometry.area()).collect()
-    polygons = [polygon for sheet in sheets for polygon in sheet.geometry]
+    rows = outlines(cover, ["zone"]).withColumn("measured", geometry.area()).collect()
+    polygons = list(whole_outlines(rows).values())
 
-    assert sum(sheet.area for sheet in sheets) == pytest.approx(coverage.covered_area(cover).first().area)
+    assert [row.area for row in rows] == pytest.approx([row.measured for row in rows])
+    assert sum(row.area for row in rows) == pytest.approx(coverage.covered_area(cover).first().area)
     for ring in (ring for polygon in polygons for ring in polygon):
         assert ring[0] == ring[-1]
         assert len(set(ring)) == len(ring) - 1 >= 3
     assert not any(brute.cross(*pair) for pair in combinations(brute.edges(polygons), 2))
-    for place in ((rng.uniform(-13, 27), rng.uniform(-13, 27)) for _ in range(500)):
+    for place in ((rng.uniform(-13, 40), rng.uniform(-13, 27)) for _ in range(500)):
         covered = any(brute.inside(place, shape) for shape in shapes)
-        assert sum(brute.inside(place, [polygon]) for polygon in polygons) == covered
+        within = [[brute.inside(place, [[ring]]) for ring in polygon] for polygon in polygons]
+        assert sum(shell and not any(holes) for shell, *holes in within) == covered
+
+    spark.conf.set(BATCH_ROWS, 7)
+    try:
+        chunks = outlines(cover, ["zone"], edges_per_row=5).collect()
+    finally:
+        spark.conf.unset(BATCH_ROWS)
+    assert max(sum(len(ring) - 1 for ring in row.geometry[0]) for row in chunks) == 5
+    assert whole_outlines(chunks) == whole_outlines(rows)
 
 
 def test_dissolve_merges_within_a_zone_and_finds_holes(frame):
     frame_sides = [
         box(200, 200, 300, 220), box(200, 280, 300, 300), box(200, 200, 220, 300), box(280, 200, 300, 300)
     ]
-    rings = [("FZ3", ring) for ring in (*frame_sides, box(300, 300, 310, 310))]
+    pinched = [box(500, 500, 530, 510), box(500, 510, 510, 530), box(520, 510, 530, 520), box(510, 520, 520, 530)]
+    rings = [("FZ3", ring) for ring in (*frame_sides, box(300, 300, 310, 310), *pinched)]
     rings += [("FZ2", box(200, 200, 300, 300)), ("FZ2", box(300, 200, 40_200, 300)), (None, box(1, 1, 2, 2))]
     flood = frame([(zone, [[ring]]) for zone, ring in rings], f"flood_zone string, geometry {GEOMETRY}")
-    outlines = layers.dissolve(flood, "flood_zone").withColumns(geometry.measures())
-    found = outlines.select("flood_zone", "ring_count", "vertex_count", geometry.area()).collect()
-    assert sorted(found) == [("FZ2", 1, 5, 4_000_000), ("FZ3", 1, 5, 100), ("FZ3", 2, 10, 6_400)]
+    dissolved = layers.dissolve(flood, "flood_zone").withColumns(geometry.measures())
+    assert sorted(dissolved.select("flood_zone", "ring_count", "vertex_count", "area_m2").collect()) == [
+        ("FZ2", 1, 5, 4_000_000), ("FZ3", 1, 5, 100), ("FZ3", 2, 10, 6_400), ("FZ3", 2, 12, 700)
+    ]
