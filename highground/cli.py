@@ -5,11 +5,13 @@ from __future__ import annotations
 import argparse
 import importlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from highground.config import WEIGHTS, Weights
+from highground.functions.roles import ROLES
 from highground.jobs import monthly, publish, refresh
 from highground.plans.scores import merge_layers
 from highground.plans.study import Study
@@ -73,11 +75,14 @@ def _query(options: argparse.Namespace, study: Study, workspace: Workspace) -> D
     return workspace.save_table(f"queries/{name}.parquet", query(study.spark, options.inputs))
 
 
-def _input_path(text: str) -> tuple[str, str]:
-    name, _, path = text.partition("=")
-    if name not in SCHEMAS or not path:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH with one of {', '.join(SCHEMAS)}")
-    return name, path
+def _assignment(keys: Collection[str]) -> Callable[[str], tuple[str, str]]:
+    def parse(text: str) -> tuple[str, str]:
+        key, _, value = text.partition("=")
+        if key not in keys or not value:
+            raise argparse.ArgumentTypeError(f"expected one of {', '.join(keys)}, then = and a value")
+        return key, value
+
+    return parse
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -91,11 +96,22 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--input",
             action="append",
-            type=_input_path,
+            type=_assignment(SCHEMAS),
             default=[],
             metavar="NAME=PATH",
             help="read one input from elsewhere, as Parquet or as published; may be repeated",
         )
+        command.add_argument(
+            "--field",
+            action="append",
+            type=_assignment(ROLES),
+            default=[],
+            metavar="ROLE=NAME",
+            help=f"name the input field that has a role: {', '.join(ROLES)}; may be repeated",
+        )
+        command.add_argument(
+            "--published", type=datetime.fromisoformat, help="release date of change files with none in their path"
+        )
         command.add_argument(
             "--weights",
             nargs=5,
@@ -132,5 +148,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("highground").setLevel(logging.INFO)
     spark = session_builder().getOrCreate()
-    study = Study(Inputs(spark, options.inputs, dict(options.input)), weights)
+    inputs = Inputs(spark, options.inputs, dict(options.input), dict(options.field), options.published)
+    study = Study(inputs, weights)
     options.run(options, study, Workspace(spark, options.workspace)).drop("geometry").show(_SHOWN_ROWS)

@@ -7,7 +7,7 @@ name matches decides, and the first such name is taken. An empty pattern matches
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,13 +15,29 @@ from pyspark.sql import functions as F
 AREA_CODE = ("cd$", "cd|code|lad", "")
 AREA_NAME = ("(?<!w)nm$",)
 TEMPERATURE = ("tas|temp", "")
-GRID_X = ("lon",)
-GRID_Y = ("lat",)
+GRID_X = ("projection_x", "lon", "east", "(^|_)x(_|$)")
+GRID_Y = ("projection_y", "lat", "north", "(^|_)y(_|$)")
 TRUE_LONGITUDE = ("^(?!.*grid).*lon",)
 TRUE_LATITUDE = ("^(?!.*grid).*lat",)
 TIME = ("time",)
 ENSEMBLE_MEMBER = ("member|ensemble|realization",)
 
+# The roles whose field a caller may name instead.
+ROLES = {
+    "area_code": AREA_CODE,
+    "area_name": AREA_NAME,
+    "temperature": TEMPERATURE,
+    "x": GRID_X,
+    "y": GRID_Y,
+    "time": TIME,
+    "member": ENSEMBLE_MEMBER,
+}
+
+
+def patterns(role: str, names: Mapping[str, str] | None = None) -> Sequence[str]:
+    """The patterns of one of the :data:`ROLES`, or just the field that ``names`` gives it."""
+    return (f"^{re.escape(names[role].lower())}$",) if names and role in names else ROLES[role]
+
 
 def find_name(names: Iterable[str], role: Sequence[str]) -> str | None:
     names = list(names)

@@ -45,8 +45,8 @@ def tally(file: BinaryIO, start: int, end: int) -> dict:
 
 def objects(
     file: BinaryIO, start: int, end: int, size: int, in_string: int, depth: int, level: int
-) -> list[str]:
-    """The text of each object that opens in the range as the ``level``-th of the open braces."""
+) -> dict[int, str]:
+    """By its offset, each object that opens in the range as the ``level``-th of the open braces."""
     first, last, position, stop = [], [], start, end
     while position < size and (position < end or len(last) < len(first)):
         quotes, offsets, signs, parity = _braces(file, position, stop)
@@ -60,4 +60,4 @@ def objects(
     file.seek(start)
     text = file.read(position - start)
     spans = zip(first, last[: len(first)], strict=True)
-    return [text[a - start : b - start + 1].decode(errors="replace") for a, b in spans]
+    return {a: text[a - start : b - start + 1].decode(errors="replace") for a, b in spans}

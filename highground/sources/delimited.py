@@ -5,14 +5,15 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from highground.functions.text import null_if_missing
 from highground.operators.joins import union_all
-from highground.runtime import arrow_call
+from highground.runtime import arrow_call, materialise
 from highground.sources import files, task_files
 
 # A field is wholly in quotes, with inner quotes doubled, or has no quote at all.
@@ -25,15 +26,28 @@ _LINE_ID = (
     f" + (monotonically_increasing_id() & {2**33 - 1})"
 )
 
+# A year and a month, and perhaps a day, in the path of a file.
+_DATE_IN_PATH = r"(?<!\d)((?:19|20)\d\d)[-_/]?(0[1-9]|1[0-2])(?:[-_/]?([0-3]\d))?(?!\d)"
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of UTF-8 files: ``line_id``, ``file_name``, ``published_at`` and ``line_text``."""
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        f"{_LINE_ID} AS line_id",
-        "_metadata.file_name",
-        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS published_at",
-        "value AS line_text",
+
+def file_name(spark: SparkSession, root: str) -> Column:
+    """The path, from ``root``, of the file that a scanned row comes from."""
+    return files.relative_path(spark, root, F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))"))
+
+
+def read_lines(spark: SparkSession, path: str, published_at: datetime | None = None) -> DataFrame:
+    """The lines of UTF-8 files: ``line_id``, ``file_name``, ``published_at`` and ``line_text``.
+
+    A file was published on the date in its name, as in ``2025-03/north.csv``, and otherwise at the given
+    time. Its modification time says nothing, as copying changes it.
+    """
+    year, month, day = (f"try_cast(regexp_extract(file_name, r'{_DATE_IN_PATH}', {n}) AS int)" for n in (1, 2, 3))
+    named = F.expr(f"try_make_timestamp_ntz({year}, {month}, coalesce({day}, 1), 0, 0, 0)")
+    given = F.lit(published_at and published_at.isoformat()).cast("timestamp_ntz")
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.expr(f"{_LINE_ID} AS line_id"), file_name(spark, path).alias("file_name"), F.expr("value AS line_text")
     )
+    return lines.select("line_id", "file_name", F.coalesce(named, given).alias("published_at"), "line_text")
 
 
 def split_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -79,19 +93,16 @@ def read_columns(
     Spark would apply the first file's header to all files, so files are grouped by their own. Set
     ``multiline`` if quoted fields can hold line breaks, at the price of one task per file.
     """
-    layouts = (
-        files.list_files(spark, path)
-        .select("path", arrow_call(_headers, "array<string>", "path").alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list("path"))
-        .collect()
-    )
-    parts = []
-    for header, paths in (layout for layout in layouts if layout.header):
+    header_of_file = arrow_call(_headers, "array<string>", "path").alias("header")
+    headers = materialise(files.list_files(spark, path).select("path", header_of_file)).where("size(header) > 0")
+    layouts, parts = headers.groupBy("header").agg(F.min("path")).collect(), []
+    for header, example in layouts:
         if missing := [name for name in columns if name not in header]:
-            raise ValueError(f"{min(paths)} has no column {', '.join(missing)}")
+            raise ValueError(f"{example} has no column {', '.join(missing)}")
+        own = headers.where(F.col("header") == F.lit(header)).select("path")
+        paths = path if len(layouts) == 1 else [row.path for row in own.toLocalIterator()]
         schema = ", ".join(f"_c{at} string" for at in range(len(header)))
-        text = spark.read.csv(paths, schema, header=True, escape='"', multiLine=multiline)
+        text = spark.read.csv(paths, schema, header=True, escape='"', multiLine=multiline, recursiveFileLookup=True)
         typed = {
             name: null_if_missing(f"_c{header.index(name)}").try_cast(kind)
             for name, kind in columns.items()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -29,6 +30,7 @@ _CRS_BYTES = 1024
 # Files with these endings hold one feature after another, without an enclosing collection.
 _SEQUENCE_NAME = r"(?i)\.(geojsonl|geojsons|jsonl|ndjson)$"
 
+_MAX_PROPERTIES = 10_000
 _TASK_BYTES = 32 << 20
 _TALLY = "struct<quotes:bigint,braces:bigint,opened:array<bigint>,named_epsg:int>"
 
@@ -93,6 +95,21 @@ def explode_features(collections: DataFrame) -> DataFrame:
     return _parse_features(features.withColumn("feature_no", F.expr("feature_no + 1")))
 
 
+def with_property_columns(features: DataFrame) -> DataFrame:
+    """Replace the ``properties`` of stored features by a text column for each name.
+
+    Names are put in lower case. One that is taken gets the prefix ``property_``.
+    """
+    names = features.selectExpr("explode(map_keys(properties)) AS name").distinct().take(_MAX_PROPERTIES + 1)
+    if len(names) > _MAX_PROPERTIES:
+        raise ValueError(f"The features have over {_MAX_PROPERTIES} property names, too many for columns")
+    spellings = defaultdict(list)
+    for (name,) in sorted(names):
+        prefix = "property_" if name.lower() in features.columns else ""
+        spellings[prefix + name.lower()].append(F.try_element_at("properties", F.lit(name)))
+    return features.withColumns({name: F.coalesce(*values) for name, values in spellings.items()}).drop("properties")
+
+
 def _tallies(ranges: pa.Array) -> pa.Array:
     tallies = []
     for path, start, end in (part.values() for part in ranges.to_pylist()):
@@ -103,11 +120,12 @@ def _tallies(ranges: pa.Array) -> pa.Array:
 
 
 def _objects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path, epsg, *place in (part.values() for batch in batches for part in batch.to_pylist()):
+    for path, file_key, epsg, *place in (part.values() for batch in batches for part in batch.to_pylist()):
         with task_files.open_file(path) as file:
             texts = json_ranges.objects(file, *place)
         if texts:
-            yield pa.record_batch({"epsg": pa.array([epsg] * len(texts), pa.int32()), "_feature": texts})
+            shared = {"file_key": [file_key] * len(texts), "epsg": pa.array([epsg] * len(texts), pa.int32())}
+            yield pa.record_batch(shared | {"offset": list(texts), "_feature": list(texts.values())})
 
 
 def _byte_ranges(spark: SparkSession, path: str, range_bytes: int, tasks: int) -> DataFrame:
@@ -132,10 +150,11 @@ def _byte_ranges(spark: SparkSession, path: str, range_bytes: int, tasks: int) -
 
 
 def read_geojson(spark: SparkSession, path: str, range_bytes: int = 8 << 20) -> DataFrame:
-    """The features of GeoJSON files: ``epsg``, ``id``, ``properties`` and the geometry.
+    """The features of GeoJSON files: ``feature_id``, ``epsg``, ``id``, ``properties`` and the geometry.
 
     A file is split among tasks whatever its size and layout, even if it is all one line. A file that
-    is cut off, or is not JSON, fails the read.
+    is cut off, or is not JSON, fails the read. ``feature_id`` follows from the file's path under ``path``
+    and the feature's offset in it, so it is the same in every run.
     """
     tasks = task_count(spark, files.size_in_bytes(spark, path), _TASK_BYTES)
     ranges, found = materialise_measured(
@@ -145,9 +164,11 @@ def read_geojson(spark: SparkSession, path: str, range_bytes: int = 8 << 20) ->
     )
     if found["damaged"] or not found["size"]:
         raise ValueError(f"{found['damaged'] or path} is no FeatureCollection")
-    ranges = ranges.select("path", "epsg", "start", "end", "length", "in_string", "depth", "level")
+    file_key = F.xxhash64(files.relative_path(spark, path, F.col("path"))).alias("file_key")
+    ranges = ranges.select("path", file_key, "epsg", "start", "end", "length", "in_string", "depth", "level")
     ranges = ranges.repartition(min(tasks, found["size"])).sortWithinPartitions("path", "start")
-    objects = ranges.mapInArrow(_objects, "epsg int, _feature string")
+    objects = ranges.mapInArrow(_objects, "file_key bigint, epsg int, offset bigint, _feature string")
+    objects = objects.selectExpr("xxhash64(file_key, offset) AS feature_id", "epsg", "_feature")
     return _parse_features(objects).where("type = 'Feature'").drop("type", "coordinate_hash")
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +13,11 @@ from pyspark.sql import functions as F
 
 from highground.config import NATIONAL_GRID, WGS84
 from highground.functions import geometry, roles
-from highground.operators.ranking import top_per_key
-from highground.runtime import concurrently, shared_property, spread
+from highground.runtime import concurrently, materialise, shared_property, spread
 from highground.sources import delimited, files, geojson, netcdf, shapefile
 
+log = logging.getLogger(__name__)
+
 # The fields of a sales record, in the order of the headerless files.
 SALE_FIELDS = (
     "transaction_id",
@@ -67,8 +70,7 @@ def _columns(name: str) -> dict[str, str]:
 
 
 def _sales_from_lines(lines: DataFrame) -> DataFrame:
-    fields = delimited.split_lines(lines.selectExpr("file_name AS source_file", "line_text"), SALE_FIELDS)
-    return fields.where("well_formed").drop("well_formed")
+    return delimited.split_lines(lines.selectExpr("file_name AS source_file", "line_text"), SALE_FIELDS)
 
 
 def read_directory_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -82,11 +84,11 @@ def erosion_records(records: DataFrame) -> DataFrame:
     return records.withColumns({"zone_id": F.xxhash64("shp_path", "record_no")} | fields)
 
 
-def boundary_records(records: DataFrame) -> DataFrame:
-    """Add the names and values of the code and name fields, chosen for each Shapefile."""
-    fields = {"code_field": roles.AREA_CODE, "name_field": roles.AREA_NAME}
+def boundary_records(records: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
+    """Add the names and values of the code and name fields, chosen for each Shapefile unless in ``names``."""
+    fields = {"code_field": "area_code", "name_field": "area_name"}
     return records.withColumns(
-        {name: roles.name_in_role("attributes.name", role) for name, role in fields.items()}
+        {name: roles.name_in_role("attributes.name", roles.patterns(role, names)) for name, role in fields.items()}
     ).selectExpr(
         "*",
         f"{shapefile.attribute('code_field')} AS area_code",
@@ -94,6 +96,25 @@ def boundary_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _areas_of_records(records: DataFrame) -> DataFrame:
+    """One row per code, with the polygons of all its records in the first file that has any."""
+    usable = f"(area_code IS NOT NULL AND epsg IN {NATIONAL_GRID, WGS84}) <=> true"
+    if skipped := records.where(f"NOT {usable}").count():
+        log.warning("Skipped %d boundary records without a code or in an unknown coordinate system", skipped)
+    in_grid = records.where(usable).withColumn("geometry", geometry.to_grid("geometry", "epsg"))
+    kind = "CASE size(geometry) WHEN 0 THEN NULL WHEN 1 THEN 'Polygon' ELSE 'MultiPolygon' END"
+    first_files = in_grid.groupBy("area_code").agg(F.min("shp_path").alias("shp_path"))
+    return (
+        in_grid.join(first_files, ["area_code", "shp_path"])
+        .groupBy("area_code")
+        .agg(
+            F.expr("min_by(area_name, nvl2(area_name, record_no, NULL)) AS area_name"),
+            F.expr("flatten(sort_array(collect_list(struct(record_no, geometry))).geometry) AS geometry"),
+        )
+        .selectExpr("area_code", "area_name", f"{kind} AS geometry_type", "geometry")
+    )
+
+
 def _decode_wkb(rows: DataFrame) -> DataFrame:
     decoded = spread(rows, costly=True).withColumn("geom_wkb", geometry.polygons_from_wkb("geom_wkb"))
     return decoded.selectExpr("* EXCEPT (geom_wkb)", "geom_wkb.*")
@@ -105,12 +126,17 @@ class Inputs:
 
     A path that does not end in ``.parquet`` holds the input as its publisher delivers it: CSV for
     sales, postcodes and flows, GeoJSON for floods, Shapefiles for erosion and boundaries, and NetCDF
-    for temperatures.
+    for temperatures. ``names`` says which field has one of the :data:`roles.ROLES`, where that cannot be
+    told from its name. ``published_at`` is the release of change files that have none in their path. A
+    stream takes about ``bytes_per_batch`` at a time, however much is waiting.
     """
 
     spark: SparkSession
     folder: str | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
+    names: Mapping[str, str] = field(default_factory=dict)
+    published_at: datetime | None = None
+    bytes_per_batch: int = 16 << 30
 
     def path(self, name: str) -> str:
         if name in self.paths:
@@ -139,12 +165,13 @@ class Inputs:
 
     def stream(self, name: str) -> DataFrame:
         """The rows of the files that arrive in an input's folder: Parquet, or CSV for sales."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", self.bytes_per_batch)
         if not self._is_native(name):
-            return self.spark.readStream.schema(SCHEMAS[name]).parquet(self._existing(name))
+            return reader.schema(SCHEMAS[name]).parquet(self._existing(name))
         if name != "price_paid":
             raise InputError(f"{name} can be streamed only from a folder whose name ends in .parquet")
-        lines = self.spark.readStream.text(self._existing(name))
-        return _sales_from_lines(lines.selectExpr("_metadata.file_name", "value AS line_text"))
+        file_name = delimited.file_name(self.spark, self._existing(name))
+        return _sales_from_lines(reader.text(self.path(name)).select(file_name, "value").toDF("file_name", "line_text"))
 
     def check(self, names: Iterable[str]) -> None:
         """Open the named inputs, and fail with everything that is wrong with them."""
@@ -165,7 +192,10 @@ class Inputs:
 
     @shared_property
     def price_paid(self) -> DataFrame:
-        """Sales as text: the :data:`SALE_FIELDS` and ``source_file``."""
+        """Sales as text: the :data:`SALE_FIELDS` and ``source_file``.
+
+        A malformed CSV line stays to be counted, as a row of nulls with ``well_formed`` false.
+        """
         if not self._is_native("price_paid"):
             return self.table("price_paid")
         return _sales_from_lines(delimited.read_lines(self.spark, self._existing("price_paid")))
@@ -174,7 +204,7 @@ class Inputs:
     def price_paid_updates(self) -> DataFrame:
         """The unparsed lines of the monthly change files."""
         if self._is_native("price_paid_updates"):
-            return delimited.read_lines(self.spark, self._existing("price_paid_updates"))
+            return delimited.read_lines(self.spark, self._existing("price_paid_updates"), self.published_at)
         return self.table("price_paid_updates")
 
     @shared_property
@@ -190,16 +220,12 @@ class Inputs:
             features = geojson.parse_geometry(spread(self.table("flood_features"), costly=True), "geom_json")
             return features.drop("geometry_type")
         features = geojson.read_geojson(self.spark, self._existing("flood_features"))
-        if features.where("map_contains_key(properties, 'flood_zone')").isEmpty():
+        features = geojson.with_property_columns(materialise(features.withColumnRenamed("id", "feature_ref")))
+        if "flood_zone" not in features.columns:
             raise InputError(f"{self.path('flood_features')} has no column flood_zone")
-        return features.selectExpr(
-            "monotonically_increasing_id() AS feature_id",
-            "try_element_at(properties, 'flood_zone') AS flood_zone",
-            "try_element_at(properties, 'flood_source') AS flood_source",
-            "properties",
-            "epsg",
-            "geometry",
-        )
+        if "flood_source" not in features.columns:
+            features = features.selectExpr("*", "string(NULL) AS flood_source")
+        return features.drop("geometry_type")
 
     @shared_property
     def flood_pages(self) -> DataFrame:
@@ -226,21 +252,13 @@ class Inputs:
     def area_boundaries(self) -> DataFrame:
         """One row per ``area_code``, with ``area_name`` and the outline in the national grid.
 
-        Where Shapefiles repeat a code, its first record in path order counts.
+        Where several Shapefiles have a code, the first in path order counts, with all its records.
         """
         if self._is_native("area_boundaries"):
-            records = boundary_records(self._shapefiles("area_boundaries"))
-            usable = records.where(f"area_code IS NOT NULL AND epsg IN {NATIONAL_GRID, WGS84}")
-            kind = "CASE size(geometry) WHEN 0 THEN NULL WHEN 1 THEN 'Polygon' ELSE 'MultiPolygon' END"
-            return top_per_key(usable, ["area_code"], ["shp_path", "record_no"], 1, "_nth").select(
-                "area_code",
-                "area_name",
-                F.expr(f"{kind} AS geometry_type"),
-                geometry.to_grid("geometry", "epsg").alias("geometry"),
-            )
+            return _areas_of_records(boundary_records(self._shapefiles("area_boundaries"), self.names))
         rows = self.table("area_boundaries")
         attributes = [name for name in rows.columns if name != "geom_wkb"]
-        code, name = (roles.find_name(attributes, role) for role in (roles.AREA_CODE, roles.AREA_NAME))
+        code, name = (roles.find_name(attributes, roles.patterns(r, self.names)) for r in ("area_code", "area_name"))
         if code is None or name is None:
             raise InputError(f"{self.path('area_boundaries')} has no area code and name columns")
         return _decode_wkb(rows.select(code, name, "geom_wkb").toDF("area_code", "area_name", "geom_wkb"))
@@ -255,7 +273,7 @@ class Inputs:
 
     @shared_property
     def _climate_files(self) -> netcdf.ClimateFiles:
-        return netcdf.ClimateFiles(self.spark, self._existing("climate_readings"))
+        return netcdf.ClimateFiles(self.spark, self._existing("climate_readings"), self.names)
 
     @shared_property
     def climate_readings(self) -> DataFrame:

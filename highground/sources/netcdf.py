@@ -2,15 +2,15 @@
 
 The temperature variable and its time, member and grid dimensions are found by name, in any order.
 Cells are located by true longitudes and latitudes where a file lists them, as files on a projected
-grid or of regional means do, and otherwise by its two plain or rotated axes. Each file is read in slabs
-by many tasks, so its size does not matter.
+grid or of regional means do, and otherwise by its two axes: plain, rotated or in national grid metres.
+Each file is read in slabs by many tasks, so its size does not matter.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from highground.functions import roles
+from highground.kernels import geodesy
 from highground.kernels.netcdf import Variable, open_variables, unpack
 from highground.operators.ranking import with_rank
 from highground.runtime import arrow_call, materialise_measured, ship_package, task_count
@@ -42,47 +43,58 @@ _TIME_UNITS = re.compile(r"(day|hour|minute|second)s? since (\d+)-(\d+)-(\d+)(?:
 class _Ensemble:
     """The temperature variable of one open file, with its dimensions by role."""
 
-    def __init__(self, variables: Mapping[str, Variable], path: str) -> None:
-        self.variables, self.path = variables, path
+    def __init__(self, variables: Mapping[str, Variable], path: str, names: Mapping[str, str]) -> None:
+        self.variables, self.path, self.names = variables, path, names
         fields = [
             name
             for name, variable in variables.items()
-            if len(variable.dimensions) > 1 and roles.find_name(variable.dimensions, roles.TIME)
+            if len(variable.dimensions) > 1 and self._find(variable.dimensions, "time")
         ]
-        if not fields:
-            raise ValueError(f"{path} has no variable over time and space")
-        self.temperature = variables[roles.find_name(fields, roles.TEMPERATURE)]
+        if not (temperature := self._find(fields, "temperature")):
+            raise ValueError(f"{path} has no temperature variable over time and space")
+        self.temperature = variables[temperature]
         self.sizes = dict(zip(self.temperature.dimensions, self.temperature.shape, strict=True))
-        self.member = roles.find_name(self.sizes, roles.ENSEMBLE_MEMBER)
-        self.time = roles.find_name(self.sizes, roles.TIME)
+        self.member, self.time = self._find(self.sizes, "member"), self._find(self.sizes, "time")
         self.x, self.y = self._position_names()
         self.space = tuple(dict.fromkeys(variables[self.y].dimensions + variables[self.x].dimensions))
         known = (self.member, self.time, *self.space)
         if unknown := [name for name, size in self.sizes.items() if size > 1 and name not in known]:
             raise ValueError(f"{path}: cannot tell the role of the dimension {', '.join(unknown)}")
 
+    def _find(self, names: Iterable[str], role: str) -> str | None:
+        return roles.find_name(names, roles.patterns(role, self.names))
+
     def _position_names(self) -> tuple[str, str]:
         space = set(self.sizes) - {self.member, self.time}
         names = [name for name, v in self.variables.items() if v.dimensions and set(v.dimensions) <= space]
-        for pair in ((roles.TRUE_LONGITUDE, roles.TRUE_LATITUDE), (roles.GRID_X, roles.GRID_Y)):
-            x, y = (roles.find_name(names, role) for role in pair)
-            if x and y:
-                return x, y
-        raise ValueError(f"{self.path} has no longitudes and latitudes")
-
-    def _axis(self, name: str) -> dict:
-        variable = self.variables[name]
-        return {"name": name, "degrees": unpack(variable, (slice(None),) * len(variable.shape)).ravel()}
+        x, y = (roles.find_name(names, role) for role in (roles.TRUE_LONGITUDE, roles.TRUE_LATITUDE))
+        if not (x and y) or self.names.keys() & {"x", "y"}:
+            x, y = self._find(names, "x"), self._find(names, "y")
+        if not (x and y):
+            raise ValueError(f"{self.path} has no axes that say where its cells are")
+        return x, y
+
+    def _positions(self) -> dict:
+        """The ``x`` and ``y`` axes in degrees, or if ``listed``, the position of every cell."""
+        axes = self.variables[self.x], self.variables[self.y]
+        x, y = (unpack(axis, (slice(None),) * len(axis.shape)).ravel() for axis in axes)
+        listed, name = axes[0].dimensions == axes[1].dimensions, self.x.lower()
+        if "lon" not in name and not axes[0].attrs.get("units", "").startswith("degree"):
+            x, y = geodesy.to_degrees(*((x, y) if listed else map(np.ravel, np.meshgrid(x, y))))
+            listed, name = True, ""
+        prefix = "grid_" if "grid" in name else ""
+        return {
+            "listed": listed,
+            "x": {"name": f"{prefix}longitude", "degrees": x},
+            "y": {"name": f"{prefix}latitude", "degrees": y},
+        }
 
     def layout(self) -> dict:
-        return {
+        return self._positions() | {
             "units": self.temperature.attrs.get("units"),
             "members": self.sizes.get(self.member, 1),
             "days": self.sizes[self.time],
             "cells": math.prod(self.sizes[name] for name in self.space),
-            "listed": self.variables[self.x].dimensions == self.variables[self.y].dimensions,
-            "x": self._axis(self.x),
-            "y": self._axis(self.y),
         }
 
     def member_id(self, position: int) -> int:
@@ -109,24 +121,24 @@ class _Ensemble:
 
 
 @contextmanager
-def _opened(uri: str) -> Iterator[_Ensemble]:
+def _opened(uri: str, names: Mapping[str, str]) -> Iterator[_Ensemble]:
     with task_files.open_file(uri) as file, open_variables(file) as variables:
-        yield _Ensemble(variables, uri)
+        yield _Ensemble(variables, uri, names)
 
 
-def _layouts(paths: pa.Array, layout: pa.DataType) -> pa.Array:
+def _layouts(paths: pa.Array, layout: pa.DataType, names: Mapping[str, str]) -> pa.Array:
     layouts = []
     for uri in paths.to_pylist():
-        with _opened(uri) as ensemble:
+        with _opened(uri, names) as ensemble:
             layouts.append(ensemble.layout())
     return pa.array(layouts, layout)
 
 
-def _read_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_slabs(batches: Iterator[pa.RecordBatch], names: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, slab in enumerate(batch.to_pylist()):
             days = slice(slab["start"], slab["start"] + slab["step"])
-            with _opened(slab["path"]) as ensemble:
+            with _opened(slab["path"], names) as ensemble:
                 values = {
                     "ensemble_member": [ensemble.member_id(slab["member"])],
                     "days": [ensemble.day_numbers(days)],
@@ -139,9 +151,12 @@ def _read_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class ClimateFiles:
     """The ``.nc`` files under a path. Files with the same axes share a grid and its cell ids."""
 
-    def __init__(self, spark: SparkSession, path: str, readings_per_slab: int = 1_000_000) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, names: Mapping[str, str] | None = None, readings_per_slab: int = 1_000_000
+    ) -> None:
+        self._names = names = dict(names or {})
         fields = to_arrow_type(StructType.fromDDL(_LAYOUT_SCHEMA))
-        layout = F.inline(F.array(arrow_call(_layouts, _LAYOUT_SCHEMA, "path", layout=fields)))
+        layout = F.inline(F.array(arrow_call(_layouts, _LAYOUT_SCHEMA, "path", layout=fields, names=names)))
         layouts, found = materialise_measured(
             files.list_files(spark, path)
             .where(r"path RLIKE r'(?i)\.nc4?$'")
@@ -171,8 +186,9 @@ class ClimateFiles:
             .repartition(self._tasks)
         )
         ship_package(slabs.sparkSession)
+        names = self._names
         return (
-            slabs.mapInArrow(_read_slabs, _SLAB_SCHEMA)
+            slabs.mapInArrow(lambda batches: _read_slabs(batches, names), _SLAB_SCHEMA)
             .selectExpr("*", "size(readings) DIV size(days) AS cells")
             .selectExpr("*", "posexplode(readings) AS (at, tas)")
             .selectExpr("*", "days[int(at DIV cells)] AS day")

@@ -5,13 +5,14 @@ from __future__ import annotations
 import io
 import json
 
+import numpy as np
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from highground.kernels import json_ranges, overlay, pieces, rings, wkb
+from highground.kernels import arrays, json_ranges, overlay, pieces, rings, wkb
 from highground.kernels.arrays import Shapes
 from tests import brute
 
@@ -50,11 +51,25 @@ def test_merged_pieces_have_the_area_of_the_union(shapes, placement):
     piece_type = pieces.cut(as_arrow([]), 4.0).type.value_type.field("piece").type
     for (x, y), members in cells.items():
         lot = pa.array([members], pa.list_(piece_type))
-        for e in overlay.overlay(lot, pa.array([x]), pa.array([y]), size=4.0, depth=1)[0].as_py():
+        for e in overlay.overlay(lot, pa.array([4.0]), pa.array([x]), pa.array([y]), depth=1)[0].as_py():
             area += (e["x1"] + e["x2"] - 8 * x) * (e["y2"] - e["y1"]) / 2
     assert area == pytest.approx(brute.common_area(shapes) * placement[0] ** 2, abs=1e-7)
 
 
+@PROPERTY
+@given(SHAPES, st.sampled_from([(1, 0), (0.7, 400_000.1)]))
+def test_the_parts_of_a_piece_cover_as_much_as_the_piece(shapes, placement):
+    def area(cells: pa.Array, size: float) -> float:
+        lots = arrays.nest(np.ones(len(cells), int), cells.field("piece"))
+        found = overlay.overlay(lots, pa.array([size] * len(cells)), cells.field("cell_x"), cells.field("cell_y"), 1)
+        x1, y1, x2, y2 = arrays.fields(rings.trace_parts(found).flatten().flatten())
+        return ((x1 + x2 - 2 * placement[1]) * (y2 - y1)).sum() / 2
+
+    if len(coarse := pieces.cut(as_arrow(shapes, *placement), cell_size=16.0).flatten()):
+        fine = pieces.subdivide(coarse.field("piece"), coarse.field("cell_x"), coarse.field("cell_y"), 16.0)
+        assert area(fine.flatten(), 1.0) == pytest.approx(area(coarse, 16.0), abs=0.002)
+
+
 @PROPERTY
 @given(
     st.lists(st.dictionaries(st.text('{}"\\é'), st.dictionaries(st.text("{\\"), st.none()))),
@@ -65,7 +80,7 @@ def test_byte_ranges_find_every_object_once(members, step):
     file, found, in_string, depth = io.BytesIO(text), [], 0, 0
     for start in range(0, len(text), step):
         end = min(start + step, len(text))
-        found += json_ranges.objects(file, start, end, len(text), in_string, depth, level=2)
+        found += json_ranges.objects(file, start, end, len(text), in_string, depth, level=2).values()
         tally = json_ranges.tally(file, start, end)
         in_string, depth = (in_string + tally["quotes"]) % 2, depth + tally["opened"][in_string]
     assert list(map(json.loads, found)) == members
