@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highground.functions.numbers import round_half_even
-from highground.jobs import postcodes, sales, scores
+from highground.jobs import postcodes, scores
 from highground.jobs.postcodes import SIGNAL_TABLES
+from highground.jobs.sales_table import SalesTable
 from highground.plans import heat
 from highground.plans.scores import merge_layers
 from highground.plans.study import Study
@@ -66,10 +67,10 @@ def monthly_refresh(study: Study, workspace: Workspace) -> DataFrame:
     old, _ = concurrently(
         study.spark,
         lambda: _old_standing(workspace),
-        lambda: sales.merge_updates(study.inputs.price_paid_updates, workspace),
+        lambda: SalesTable(workspace).merge(study.inputs.price_paid_updates),
     )
     study = replace(study)
-    study.sales = sales.stored_sales(workspace)
+    study.sales = SalesTable(workspace).read()
     study.signals, *_ = concurrently(
         study.spark,
         lambda: _current_signals(study, workspace),

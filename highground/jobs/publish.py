@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from highground.jobs.sales import stored_sales
+from highground.jobs.sales_table import SalesTable
 from highground.runtime import concurrently, local_table
 from highground.sources import files, geojson, geoparquet
 from highground.sources import workspace as datasets
@@ -44,7 +44,7 @@ def _copy(workspace: Workspace, layer: Workspace, dataset: str) -> DataFrame:
     """Overwrite the layer's copy of a dataset, and return the rows of that copy."""
     spark, source, target = workspace.spark, workspace.path(dataset), layer.path(dataset)
     if dataset == datasets.CLEAN_SALES:
-        return layer.save_table(dataset, stored_sales(workspace).drop("updated_by"), "year")
+        return layer.save_table(dataset, SalesTable(workspace).read().drop("updated_by"), "year")
     if dataset.endswith(".geojson"):
         files.concatenate(spark, [source], target)
         return geojson.read_geojson(spark, target)

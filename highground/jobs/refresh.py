@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from highground.jobs import layers, postcodes, sales, scores, valuation
 from highground.jobs.publish import publish
+from highground.jobs.sales_table import SalesTable
 from highground.plans.scores import merge_layers
 from highground.plans.study import Study
 from highground.runtime import concurrently, local_table, scratch_scope
@@ -136,7 +137,7 @@ def from_stored(study: Study, workspace: Workspace, reads: Sequence[str]) -> Stu
     """A new study that takes the named datasets from the workspace instead of computing them."""
     study, table = replace(study), workspace.table
     if CLEAN_SALES in reads:
-        study.sales = sales.stored_sales(workspace)
+        study.sales = SalesTable(workspace).read()
     if FLOOD_LAYER in reads:
         study.flood_layer = workspace.polygons(FLOOD_LAYER)
     if EROSION_LAYER in reads:
@@ -174,7 +175,7 @@ def _basis(stage: Stage, study: Study, workspace: Workspace) -> dict:
     for dataset in stage.reads:
         basis[dataset] = (_receipt(workspace, dataset) or {"run": uuid.uuid4().hex})["run"]
     if CLEAN_SALES in stage.reads:
-        basis["merged_batches"] = sales.merged_batches(workspace)
+        basis["merges"] = SalesTable(workspace).merges()
     return basis
 
 

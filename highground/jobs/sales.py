@@ -1,4 +1,4 @@
-"""Jobs that build, describe and update the stored table of clean sales."""
+"""Jobs that build and describe the stored table of clean sales."""
 
 from __future__ import annotations
 
@@ -8,21 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highground.jobs.reporting import log_table
+from highground.jobs.sales_table import SalesTable
 from highground.plans import sales, sketches
 from highground.plans.study import Study
 from highground.runtime import concurrently, materialise_measured, spread
 from highground.sources import delimited
 from highground.sources import workspace as datasets
-from highground.sources.batches import BatchLog
 from highground.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-_CLEAN_SCHEMA = """transaction_id string, price bigint, date_of_transfer timestamp_ntz,
-    postcode string, property_type string, old_new string, duration string, paon string,
-    saon string, street string, locality string, town_city string, district string, county string,
-    ppd_category string, record_status string, year int, month int"""
-
 
 def store_audit(metrics: DataFrame, workspace: Workspace) -> DataFrame:
     """Write per-file quality metrics as the CSV validation log, and warn about faulty files."""
@@ -33,7 +28,10 @@ def store_audit(metrics: DataFrame, workspace: Workspace) -> DataFrame:
         example=f"min(if({faulty}, {metrics.columns[0]}, NULL))",
         prices="sum(null_price)",
         postcodes="sum(null_postcode)",
+        skipped="sum(lines_skipped)" if "lines_skipped" in metrics.columns else "sum(0)",
     )
+    if found["skipped"]:
+        log.warning("Skipped %(skipped)d malformed lines", found)
     if found["files"]:
         message = "%(files)d files, such as %(example)s, lack %(prices)d prices and %(postcodes)d postcodes"
         log.warning(message, found)
@@ -43,8 +41,10 @@ def store_audit(metrics: DataFrame, workspace: Workspace) -> DataFrame:
 
 def store_clean(raw: DataFrame, workspace: Workspace, file_column: str = "source_file") -> DataFrame:
     """Overwrite the clean table, partitioned by year and with each row's file."""
-    cleaned = sales.clean(spread(raw, together="left(date_of_transfer, 4)"), keep=[file_column])
-    return workspace.save_table(datasets.CLEAN_SALES, cleaned, partition_by="year")
+    dealt = spread(raw, together="left(date_of_transfer, 4)")
+    cleaned = sales.clean(dealt, keep=[file_column])
+    # Without a shuffle by year, every task of a large input would write a small file for every year.
+    return SalesTable(workspace).replace(cleaned.hint("rebalance", "year") if dealt is raw else cleaned)
 
 
 def ingest(study: Study, workspace: Workspace) -> DataFrame:
@@ -71,40 +71,6 @@ def ingest_files(study: Study, workspace: Workspace) -> DataFrame:
     return audit.join(kept, "file_name", "left").fillna(0, ["rows_out"])
 
 
-def _change_log(workspace: Workspace) -> BatchLog:
-    return BatchLog(workspace.spark, workspace.path(datasets.SALES_CHANGES))
-
-
-def merge_updates(lines: DataFrame, workspace: Workspace) -> None:
-    """Merge the lines of monthly change files into the stored sales.
-
-    The deciding records are stored as one more batch beside the table and take effect in
-    :func:`stored_sales`. So a merge writes only what changed, takes effect whole or not at all, and
-    gives the same table whatever the order in which files are merged and however often.
-    """
-    change_log = _change_log(workspace)
-    changes, known = sales.latest_changes(sales.change_records(lines)), change_log.read()
-    if known is not None:
-        changes = changes.join(known, ["transaction_id", *sales.CHANGE_ORDER], "anti")
-    changes, found = materialise_measured(changes, records="count(*)")
-    if found["records"]:
-        change_log.append(max(change_log.batches(), default=0) + 1, changes)
-    log.info("Merged new records for %d transactions", found["records"])
-
-
-def merged_batches(workspace: Workspace) -> list[int]:
-    return _change_log(workspace).batches()
-
-
-def stored_sales(workspace: Workspace) -> DataFrame:
-    """The stored clean sales with all merged changes, and the file that each was ``updated_by``."""
-    base = workspace.table(datasets.CLEAN_SALES, _CLEAN_SCHEMA).selectExpr(*sales.CLEAN_COLUMNS)
-    changes = _change_log(workspace).read()
-    if changes is None:
-        return base.selectExpr("*", "string(NULL) AS updated_by")
-    return sales.apply_changes(base, changes)
-
-
 def profile(study: Study, workspace: Workspace) -> DataFrame:
     """Log the layout and a few rows of the clean sales, and store their headline figures."""
     log.info("Clean sales\n%s", study.sales.schema.treeString())

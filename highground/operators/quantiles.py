@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from highground.operators.joins import lookup, union_all, union_tagged
 from highground.runtime import materialise, materialise_measured
 
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
 # An order-preserving bucket number, 64 to each doubling of the value. No double is smaller than
 # 2 ** -1075, so the bracket is positive and the sign can be put back afterwards.
 _BUCKET = "coalesce(bigint(signum(_value)) * floor((log2(abs(_value)) + 1075) * 64), 0)"
@@ -121,7 +123,6 @@ def describe(**measures: DataFrame) -> DataFrame:
         "max(value) AS max_value",
     )
     moments = union_tagged("measure", **{name: rows.selectExpr(*figures) for name, rows in tables.items()})
-    fractions = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    quartiles = exact_quantiles(union_tagged("measure", **tables), ["measure"], "value", fractions)
-    columns = [*moments.columns[1:-1], *fractions, "max_value"]
+    quartiles = exact_quantiles(union_tagged("measure", **tables), ["measure"], "value", QUARTILES)
+    columns = [*moments.columns[1:-1], *QUARTILES, "max_value"]
     return union_all([moments, quartiles]).groupBy("measure").agg(*(F.max(n).alias(n) for n in columns))

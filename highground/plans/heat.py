@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,22 +52,22 @@ def file_offsets(totals: DataFrame) -> DataFrame:
     return totals.groupBy("source_file").agg(offset)
 
 
-def in_celsius(readings: DataFrame) -> DataFrame:
-    """Each reading's value as ``celsius``, null if missing. Units are decided per file."""
-    offsets = materialise(file_offsets(subtotals(readings)))
-    values = readings.select(*CELL_DAY, "ensemble_member", "tas", "source_file")
-    return lookup(values, offsets, ["source_file"]).selectExpr(
-        *CELL_DAY, "ensemble_member", "nanvl(tas, NULL) - offset AS celsius"
+def celsius_means(totals: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``reading_count`` and ``mean_celsius`` for the ``keys``, from :func:`subtotals` in any units."""
+    return (
+        lookup(totals, offsets, ["source_file"])
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(count) AS reading_count"),
+            F.expr("try_divide(sum(total - offset * count), sum(count)) AS mean_celsius"),
+        )
     )
 
 
-def daily_means(readings: DataFrame) -> DataFrame:
-    """The mean over all members for each cell and day."""
-    return (
-        in_celsius(readings)
-        .groupBy(*CELL_DAY)
-        .agg(F.expr("count(celsius) AS reading_count"), F.expr("avg(celsius) AS mean_celsius"))
-    )
+def daily_means(readings: DataFrame, keys: Sequence[str] = CELL_DAY) -> DataFrame:
+    """The mean over all members for each cell and day, in one scan. Units are decided per file."""
+    totals = materialise(subtotals(readings, *keys))
+    return celsius_means(totals, materialise(file_offsets(totals)), keys)
 
 
 def heat_days(means: DataFrame, scenario: HeatScenario = HEAT_SCENARIO) -> DataFrame:
@@ -98,10 +100,8 @@ def member_spread(readings: DataFrame, scenario: HeatScenario = HEAT_SCENARIO) -
     The period's length bounds the distinct counts, and so the memory of the median.
     """
     members = (
-        in_celsius(readings)
-        .where("celsius IS NOT NULL")
-        .groupBy(*CELL_DAY, "ensemble_member")
-        .agg(F.expr("avg(celsius) AS mean_celsius"))
+        daily_means(readings, (*CELL_DAY, "ensemble_member"))
+        .where("mean_celsius IS NOT NULL")
         .groupBy("cell_id", "ensemble_member")
         .agg(F.expr(f"count_if({is_hot(scenario)}) AS hot_days"))
     )

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from highground.config import PROPERTY_TYPES
 from highground.functions import text
-from highground.operators.joins import union_tagged
-from highground.operators.quantiles import describe, exact_median
+from highground.operators.joins import union_all, union_tagged
+from highground.operators.quantiles import QUARTILES, exact_quantiles
 from highground.operators.ranking import top_per_key
-from highground.runtime import materialise
+from highground.runtime import concurrently, materialise, materialise_measured
 from highground.sources import delimited
 from highground.sources.inputs import SALE_FIELDS
 
@@ -60,16 +60,21 @@ def clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _assess(standard).where("sound").selectExpr(*CLEAN_COLUMNS, *keep)
 
 
+def _is_record(raw: DataFrame) -> str:
+    """SQL for whether a row is more than a malformed line. Only rows parsed from CSV can be that."""
+    return "well_formed" if "well_formed" in raw.columns else "true"
+
+
 def drop_reasons(raw: DataFrame) -> DataFrame:
     """Per file, how many rows cleaning keeps, and how many it drops for each first fault."""
-    rules = _RULES | {"not_an_addition": "record_status = 'A'"}
+    rules = {"malformed_line": _is_record(raw)} | _RULES | {"not_an_addition": "record_status = 'A'"}
     cases = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{fault}'" for fault, rule in rules.items())
     outcome = F.expr(f"CASE {cases} ELSE 'kept' END AS outcome")
     return _assess(raw).groupBy("source_file", outcome).agg(F.expr("count(*) AS row_count"))
 
 
-def quality_counters(counted: str = "true") -> list[Column]:
-    """Aggregates that count the raw rows that satisfy ``counted``, and each fault among them."""
+def quality_counters(raw: DataFrame) -> list[Column]:
+    """Aggregates that count the skipped lines of CSV input, the records, and each fault among those."""
     faults = {
         "rows_in": F.lit(True),
         "null_price": F.isnull(text.null_if_missing("price")),
@@ -78,12 +83,13 @@ def quality_counters(counted: str = "true") -> list[Column]:
         "zero_price": text.parse_decimal("price") == 0,
         "bad_property_type": F.expr(f"coalesce(property_type, '') NOT IN {PROPERTY_TYPES}"),
     }
-    wanted = F.expr(counted)
-    return [F.count_if(F.when(wanted, fault)).alias(name) for name, fault in faults.items()]
+    wanted = F.expr(_is_record(raw))
+    skipped = [F.count_if(~wanted).alias("lines_skipped")] if "well_formed" in raw.columns else []
+    return skipped + [F.count_if(F.when(wanted, fault)).alias(name) for name, fault in faults.items()]
 
 
 def quality_metrics(raw: DataFrame, batch: str = "source_file") -> DataFrame:
-    return raw.groupBy(batch).agg(*quality_counters())
+    return raw.groupBy(batch).agg(*quality_counters(raw))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -93,11 +99,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def file_audit(parsed: DataFrame) -> DataFrame:
     """Per ``file_name``: the lines read and skipped, and the quality counters of the rest."""
-    return parsed.groupBy("file_name").agg(
-        F.expr("count(*) AS lines_read"),
-        F.expr("count_if(NOT well_formed) AS lines_skipped"),
-        *quality_counters("well_formed"),
-    )
+    return parsed.groupBy("file_name").agg(F.expr("count(*) AS lines_read"), *quality_counters(parsed))
 
 
 def ingest_summary(audit: DataFrame, sales: DataFrame) -> DataFrame:
@@ -119,54 +121,73 @@ def ingest_summary(audit: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def annual_medians(sales: DataFrame) -> DataFrame:
-    return exact_median(sales, ["year"], "price", "median_price", "sale_count")
-
-
 def trailing_years(rows: DataFrame, years_back: int = 10) -> DataFrame:
     """The rows of the latest ``year`` and of the ``years_back`` before it."""
     return rows.where(F.col("year") >= rows.selectExpr(f"max(year) - {years_back}").scalar())
 
 
-def busiest_towns(sales: DataFrame, k: int = 20) -> DataFrame:
-    towns = sales.groupBy("town_city").agg(F.expr("count(transaction_id) AS sale_count"))
-    return towns.where("town_city IS NOT NULL").orderBy(F.desc("sale_count"), "town_city").limit(k)
+def _price_figures(prices: DataFrame) -> DataFrame:
+    """The profile's sections on prices and years, from the ``count`` of each year and price."""
+    prices, found = materialise_measured(
+        prices, sales="coalesce(sum(count), 0)", mean="coalesce(sum(count * double(price)) / sum(count), 0)"
+    )
+    moments = prices.selectExpr(
+        f"{found['sales']}D AS count",
+        "sum(count * double(price)) / sum(count) AS mean",
+        f"sqrt(try_divide(sum(count * pow(price - {found['mean']}D, 2)), sum(count) - 1)) AS std",
+        "min(price) AS min",
+        "max(price) AS max",
+    )
+    # Each price counts for its own year and, under a null year, for all.
+    twice = prices.selectExpr("explode(array(year, NULL)) AS year", "price", "count")
+    quartiles = materialise(exact_quantiles(twice, ["year"], "price", QUARTILES, "sales", weight="count"))
+    overall = quartiles.where("year IS NULL").selectExpr(*(f"max({name}) AS {name}" for name in QUARTILES))
+    years = quartiles.where("year IS NOT NULL")
+    return union_tagged(
+        "section",
+        price=_columns_as_items(moments).union(_columns_as_items(overall)),
+        median_by_year=_items(years, "year", "p50"),
+        recent_sales=_items(trailing_years(years), "year", "sales"),
+    )
 
 
-def key_coverage(sales: DataFrame) -> DataFrame:
-    """One row with the distinct postcodes and districts, and the sales without a postcode."""
-    return (
-        sales.groupBy("postcode")
-        .count()
-        .withColumn("district", text.postcode_district("postcode"))
-        .selectExpr(
-            "count(postcode) AS postcodes",
-            "coalesce(sum(if(postcode IS NULL, count, 0)), 0) AS missing_postcodes",
-            "count(DISTINCT district) AS districts",
+def _place_figures(sales: DataFrame, towns: int) -> DataFrame:
+    """The profile's sections on property types, towns and postcodes, from one pass over the sales."""
+    keys = ("property_type", "town_city", "postcode")
+    counts = materialise(
+        sales.groupingSets([[key] for key in keys], *keys).agg(
+            F.expr("count(*) AS sales"),
+            F.expr("count(transaction_id) AS identified"),
+            F.expr("grouping(postcode) = 0 AS by_postcode"),
         )
     )
+    busiest = counts.where("town_city IS NOT NULL").orderBy(F.desc("identified"), "town_city").limit(towns)
+    coverage = counts.where("by_postcode").withColumn("district", text.postcode_district("postcode")).selectExpr(
+        "count(postcode) AS postcodes",
+        "coalesce(sum(if(postcode IS NULL, sales, 0)), 0) AS missing_postcodes",
+        "count(DISTINCT district) AS districts",
+    )
+    return union_tagged(
+        "section",
+        property_type=_items(counts.where("property_type IS NOT NULL"), "property_type", "sales"),
+        top_towns=_items(busiest, "town_city", "identified"),
+        coverage=_columns_as_items(coverage),
+    )
 
 
-def profile(sales: DataFrame) -> DataFrame:
-    """The headline figures of the clean sales, as rows of ``section``, ``item`` and ``figure``."""
+def _items(rows: DataFrame, item: str, figure: str) -> DataFrame:
+    return rows.selectExpr(f"string({item}) AS item", f"double({figure}) AS figure")
 
-    def items(rows: DataFrame, item: str, figure: str) -> DataFrame:
-        return rows.selectExpr(f"string({item}) AS item", f"double({figure}) AS figure")
 
-    def columns_as_items(row: DataFrame) -> DataFrame:
-        return items(row.unpivot([], None, "name", "value"), "name", "value")
+def _columns_as_items(row: DataFrame) -> DataFrame:
+    return _items(row.unpivot([], None, "name", "value"), "name", "value")
 
-    prices = describe(price=sales.select("price")).drop("measure", "null_count")
-    types = sales.where("property_type IS NOT NULL").groupBy("property_type").count()
-    years = materialise(annual_medians(sales))
-    return union_tagged(
-        "section",
-        price=columns_as_items(prices.toDF("count", "mean", "std", "min", "p25", "p50", "p75", "max")),
-        property_type=items(types, "property_type", "count"),
-        median_by_year=items(years, "year", "median_price"),
-        recent_sales=items(trailing_years(years), "year", "sale_count"),
-        top_towns=items(busiest_towns(sales), "town_city", "sale_count"),
-        coverage=columns_as_items(key_coverage(sales)),
+
+def profile(sales: DataFrame, towns: int = 20) -> DataFrame:
+    """The headline figures of the clean sales, as rows of ``section``, ``item`` and ``figure``, in two scans."""
+    prices = sales.groupBy("year", "price").count()
+    return union_all(
+        concurrently(sales.sparkSession, lambda: _price_figures(prices), lambda: _place_figures(sales, towns))
     )
 
 
@@ -186,9 +207,19 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return top_per_key(changes, ["transaction_id"], newest_first, 1, "_age").drop("_age")
 
 
+def newer_changes(changes: DataFrame, known: DataFrame) -> DataFrame:
+    """The changes that were published after every ``known`` record of their transaction."""
+    order = f"struct({', '.join(CHANGE_ORDER)})"
+    rivals = known.join(changes, "transaction_id", "semi").selectExpr("transaction_id AS id", f"{order} AS rival")
+    return changes.join(rivals, F.expr(f"transaction_id = id AND {order} <= rival"), "anti")
+
+
 def apply_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
     """The sales after the changes, with ``updated_by`` naming the file behind a changed row."""
     replacements = latest_changes(changes).where("active").withColumn("record_status", F.lit("A"))
-    return sales.join(changes, "transaction_id", "anti").unionByName(
+    # Sales without an id match nothing, but would all be shuffled to one task.
+    lane = F.expr("if(transaction_id IS NULL, xxhash64(date_of_transfer, price, postcode), 0)")
+    sales, changes = (rows.withColumn("lane", lane) for rows in (sales, changes))
+    return sales.join(changes, ["transaction_id", "lane"], "anti").drop("lane").unionByName(
         replacements.selectExpr(*CLEAN_COLUMNS, "file_name AS updated_by"), allowMissingColumns=True
     )

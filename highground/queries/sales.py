@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from highground.jobs import sales as jobs
+from highground.jobs.sales_table import SalesTable
 from highground.plans import sales, sketches
 from highground.plans.study import Study
 from highground.runtime import materialise_measured
@@ -65,8 +66,8 @@ def monthly_sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
     inputs, workspace = Inputs(spark, folder), Workspace.temporary(spark)
     jobs.store_clean(inputs.price_paid, workspace)
     for share in ("xxhash64(file_name) < 0", "xxhash64(file_name) >= 0"):
-        jobs.merge_updates(inputs.price_paid_updates.where(share), workspace)
-    return jobs.stored_sales(workspace).select(
+        SalesTable(workspace).merge(inputs.price_paid_updates.where(share))
+    return SalesTable(workspace).read().select(
         "transaction_id",
         "price",
         "date_of_transfer",

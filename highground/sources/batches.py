@@ -1,85 +1,131 @@
 """Parquet tables that grow by numbered batches, so that an update costs only what it changes.
 
-Each batch is a folder of its own and counts once its writer has marked it complete. A reader thus
-never sees half a batch, and writing a batch again after a failure is harmless.
+Each batch is a folder of its own and counts once its manifest is written. A reader thus never sees
+half a batch, and writing a batch again after a failure is harmless. A batch takes in the smaller folders
+before it when they have piled up, so a read opens a few folders however long the history is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from highground.operators.joins import union_all
 from highground.operators.ranking import top_per_key
 from highground.sources import files
 
+_MANIFEST = "_MANIFEST"
+_FOLDERS_PER_MERGE = 3
+
+
+def _due_for_merging(sizes: Sequence[int]) -> int:
+    """How many of the newest folders to merge. A folder is rewritten only when that doubles its size."""
+    counts = range(len(sizes), _FOLDERS_PER_MERGE - 1, -1)
+    return next((count for count in counts if 2 * sizes[-count] <= sum(sizes[-count:])), 0)
+
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table. Reading it adds each row's ``batch`` number."""
+    """An append-only table whose rows carry their ``batch`` number.
+
+    ``reduce`` may shrink the rows of folders that are merged. Within a folder, rows are partitioned by
+    the column ``partition_by`` and sorted by ``sort_by``, for reads that need only some of them.
+    """
 
     spark: SparkSession
     path: str
+    reduce: Callable[[DataFrame], DataFrame] | None = None
+    partition_by: str | None = None
+    sort_by: Sequence[str] = ()
 
     def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
-
-    def has(self, batch: int) -> bool:
-        return files.is_complete(self.spark, self._folder(batch))
+        return f"{self.path}/batch-{batch}"
 
-    def batches(self, since: int = 0) -> list[int]:
+    def _numbers(self) -> list[int]:
         names = files.child_names(self.spark, self.path)
-        numbers = (int(name.partition("=")[2]) for name in names if name.startswith("batch="))
-        return sorted(batch for batch in numbers if batch >= since and self.has(batch))
+        return sorted(int(name.removeprefix("batch-")) for name in names if name.startswith("batch-"))
+
+    def has(self, batch: int) -> bool:
+        return files.exists(self.spark, f"{self._folder(batch)}/{_MANIFEST}")
+
+    def latest(self, through: int | None = None) -> int | None:
+        """The last complete batch, of those up to ``through`` if that is given."""
+        if through is not None and self.has(through):
+            return through
+        earlier = (batch for batch in reversed(self._numbers()) if through is None or batch < through)
+        return next(filter(self.has, earlier), None)
+
+    def _manifest(self, through: int | None) -> dict:
+        """The ``schema``, and the number and bytes of the ``folders`` that make up the table."""
+        if (batch := self.latest(through)) is None:
+            return {"folders": []}
+        return json.loads(files.read_bytes(self.spark, f"{self._folder(batch)}/{_MANIFEST}"))
+
+    def _rows(self, manifest: dict, folders: Sequence[list[int]]) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        scans = (self.spark.read.schema(schema).parquet(self._folder(batch)) for batch, _ in folders)
+        return union_all(scans).select(schema.names)
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store a batch, unless an earlier attempt already did."""
-        if not self.has(batch):
-            rows.write.options(**files.WHOLE_DATASET).parquet(self._folder(batch), "overwrite")
-
-    def read(self, since: int = 0) -> DataFrame | None:
-        """The rows of the complete batches from ``since`` on, or ``None`` if there is no such batch."""
-        folders = [self._folder(batch) for batch in self.batches(since)]
-        return self.spark.read.option("basePath", self.path).parquet(*folders) if folders else None
+        if self.has(batch):
+            return
+        manifest, folder = self._manifest(batch - 1), self._folder(batch)
+        rows, kept = rows.withColumn("batch", F.lit(batch)), manifest["folders"]
+        if count := _due_for_merging([size for _, size in kept]):
+            merged, kept = rows.unionByName(self._rows(manifest, kept[-count:])), kept[:-count]
+            rows = self.reduce(merged).select(rows.columns) if self.reduce else merged
+        partition = [self.partition_by] if self.partition_by else []
+        rows = rows.hint("rebalance", *partition).sortWithinPartitions(*partition, *self.sort_by, "batch")
+        rows.write.options(**files.WHOLE_DATASET | files.DATA_FILES_ONLY).parquet(folder, "overwrite", partition)
+        folders = [*kept, [batch, files.size_in_bytes(self.spark, folder)]]
+        content = json.dumps({"schema": rows.schema.jsonValue(), "folders": folders})
+        files.write_bytes(self.spark, f"{folder}/{_MANIFEST}", content.encode())
+
+    def read(self, through: int | None = None, after: int = -1) -> DataFrame | None:
+        """The rows of the complete batches in the given range, or ``None`` if there is no such batch."""
+        manifest = self._manifest(through)
+        folders = [folder for folder in manifest["folders"] if folder[0] > after]
+        return self._rows(manifest, folders).where(f"batch > {after}") if folders else None
+
+    def superseded(self) -> list[str]:
+        """The folders that later batches have taken in. They may go once no running job reads them."""
+        live = [batch for batch, _ in self._manifest(None)["folders"]]
+        return [self._folder(batch) for batch in self._numbers() if live and batch < live[-1] and batch not in live]
 
 
 class KeyedTable:
-    """A table in which a batch's rows replace earlier ones with the same keys.
+    """A table in which a batch's rows replace earlier ones with the same keys."""
 
-    Every ``snapshot_every`` batches the current rows are stored whole, which bounds the work of a
-    read. Older folders are then unused and can be left to the storage's retention rules.
-    """
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: str | None = None) -> None:
+        self._keys = list(keys)
+        self._versions = BatchLog(spark, path, self._current, partition_by)
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 20
-    ) -> None:
-        self._keys, self._snapshot_every = keys, snapshot_every
-        self._changes = BatchLog(spark, f"{path}/changes")
-        self._snapshots = BatchLog(spark, f"{path}/snapshots")
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return top_per_key(versions, self._keys, [F.desc("batch")], 1, "_age").drop("_age")
 
     def has(self, batch: int) -> bool:
-        return self._changes.has(batch)
+        return self._versions.has(batch)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch with one row per key. The arguments are those of ``foreachBatch``."""
         if self.has(batch):
             # A stateful stream commits its state only if the repeated batch is computed in full.
             rows.write.save(format="noop", mode="append")
-        self._changes.append(batch, rows)
-        if batch and batch % self._snapshot_every == 0:
-            self._snapshots.append(batch, self.read())
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or only of the keys that occur in ``matching``."""
-        base = max(self._snapshots.batches(), default=-1)
-        parts = [self._snapshots.read(base), self._changes.read(base + 1)]
-        parts = [part for part in parts if part is not None]
-        if not parts:
-            raise FileNotFoundError(f"{self._changes.path} has no complete batch yet")
-        versions = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        columns = [name for name in versions.columns if name != "batch"]
+        self._versions.append(batch, rows)
+
+    def read(
+        self, through: int | None = None, among: Column | str = "true", matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The current row of every key, or only of those that are ``among`` some partitions and in ``matching``."""
+        if (versions := self._versions.read(through)) is None:
+            raise FileNotFoundError(f"{self._versions.path} has no complete batch yet")
+        wanted = versions.where(among)
         if matching is not None:
-            versions = versions.join(matching, list(self._keys), "semi")
-        return top_per_key(versions, self._keys, [F.desc("batch")], 1, "_age").select(columns)
+            wanted = wanted.join(matching, self._keys, "semi")
+        return self._current(wanted).select(versions.columns).drop("batch")

@@ -40,14 +40,14 @@ def ingest(raw: DataFrame, folder: str) -> StreamJob:
     The table itself is the memory of what was seen. A state store would have to hold a second
     copy of it for ever.
     """
-    table = BatchLog(raw.sparkSession, table_path(folder))
+    table = BatchLog(raw.sparkSession, table_path(folder), partition_by="year", sort_by=["date_of_transfer"])
 
     def append(batch: DataFrame, number: int) -> None:
         delivered = sales.clean(batch).select(*_SALE, "year", "month").distinct()
         counters, _ = concurrently(
             batch.sparkSession,
-            batch.agg(*sales.quality_counters()).first,
-            lambda: table.append(number, _unseen(delivered, table.read()).sortWithinPartitions("year")),
+            batch.agg(*sales.quality_counters(batch)).first,
+            lambda: table.append(number, _unseen(delivered, table.read(number - 1))),
         )
         log.info("Sales batch %d: %s", number, counters.asDict())
 

@@ -5,13 +5,12 @@ Each job keeps its table and its progress in the given folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from highground.config import FLOOD_ZONES, HEAT_SCENARIO, NO_RISK, HeatScenario
 from highground.functions.labels import first_label
-from highground.operators.containment import index_polygons, summarise_containing
-from highground.operators.joins import lookup
+from highground.operators.containment import PolygonIndex, index_polygons, near_polygons, summarise_containing
 from highground.plans import heat, layers, migration
 from highground.runtime import concurrently, materialise, materialise_measured
 from highground.sources import geojson
@@ -20,61 +19,90 @@ from highground.streaming.job import StreamJob, each_batch, keep_current, table_
 
 _CELL_YEAR = ["cell_id", "cal_year"]
 
+# Stored rows are partitioned by place, so that a batch reads only its own surroundings. Map tiles of this
+# many metres, and runs of neighbouring climate cells, are wrapped onto a fixed number of partitions.
+_TILE_METRES, _TILES_A_SIDE = 2**17, 16
+_CELL_BUCKET = "int(pmod(cell_id DIV 64, 64)) AS bucket"
+
 
 def net_migration(flows: DataFrame, folder: str) -> StreamJob:
     """Keep each area's flows, net migration and trend."""
     return keep_current(migration.with_trend(migration.net_flows(flows)), ["area_code"], folder)
 
 
+def _tile(x: str, y: str) -> str:
+    column, row = (f"pmod(floor({axis} / {_TILE_METRES}), {_TILES_A_SIDE})" for axis in (x, y))
+    return f"int({column} * {_TILES_A_SIDE} + {row})"
+
+
+def _in_tiles_of(index: PolygonIndex) -> Column:
+    """Whether a row's ``tile`` can hold any of the indexed polygons."""
+    own = f"array({_tile(f'cell_x * {index.width}', f'cell_y * {index.width}')})"
+    tiles = f"explode(if({index.width} > {_TILE_METRES}, sequence(0, {_TILES_A_SIDE**2 - 1}), {own}))"
+    return F.col("tile").isin([tile for (tile,) in index.pieces.selectExpr(tiles).distinct().collect()])
+
+
 def flood_risk(features: DataFrame, folder: str, points: DataFrame) -> StreamJob:
-    """Keep the worst zone and the number of flood features at each of the stored ``points``.
+    """Keep the worst zone and the number of flood features at each of the ``points``.
 
-    Only a batch's own features are indexed, and only the postcodes inside them are rewritten.
+    Only a batch's own features are indexed, only the postcodes in their cells are tested, and only those
+    inside them are rewritten.
     """
-    table = KeyedTable(features.sparkSession, table_path(folder), ["postcode"])
+    places = BatchLog(features.sparkSession, f"{folder}/points", partition_by="tile")
+    places.append(0, points.selectExpr("postcode", "x", "y", f"{_tile('x', 'y')} AS tile"))
+    points = places.read(0).drop("batch")
+    table = KeyedTable(features.sparkSession, table_path(folder), ["postcode"], partition_by="tile")
     if not table.has(0):
-        table.upsert(points.selectExpr("postcode", f"'{NO_RISK}' AS flood_zone", "0L AS feature_count"), 0)
+        table.upsert(points.selectExpr("postcode", "tile", f"'{NO_RISK}' AS flood_zone", "0L AS feature_count"), 0)
     worst = first_label("flood_zone", FLOOD_ZONES)
 
     def raise_zones(batch: DataFrame, number: int) -> None:
         labelled = geojson.parse_geometry(batch.where("flood_zone IS NOT NULL"), "geom_json")
         index = index_polygons(layers.flood_layer(labelled).select("feature_id", "flood_zone", "geometry"))
+        nearby = _in_tiles_of(index)
         summaries = {"flood_zone": worst, "feature_count": F.count_distinct("feature_id")}
-        hits = summarise_containing(points, index, summaries).where("feature_count > 0")
-        hits = materialise(hits.select("postcode", *summaries))
+        hits = summarise_containing(materialise(near_polygons(points.where(nearby), index)), index, summaries)
+        hits = materialise(hits.where("feature_count > 0").select("postcode", "tile", *summaries))
         merged = (
-            hits.union(table.read(matching=hits).where("feature_count > 0"))
-            .groupBy("postcode")
+            hits.union(table.read(number, nearby, matching=hits).where("feature_count > 0"))
+            .groupBy("postcode", "tile")
             .agg(worst.alias("flood_zone"), F.expr("sum(feature_count) AS feature_count"))
         )
         table.upsert(merged, number + 1)
 
-    return StreamJob(each_batch(features, folder, raise_zones), table.read)
+    return StreamJob(each_batch(features, folder, raise_zones), lambda: table.read().drop("tile"))
+
 
+def _added_up(totals: DataFrame) -> DataFrame:
+    """The stored subtotals of several batches as those of the last one."""
+    merges = {"total": F.sum, "count": F.sum, "says_kelvin": F.bool_or, "batch": F.max}
+    keys = [name for name in totals.columns if name not in merges]
+    return totals.groupBy(keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
 
-def _offsets_and_revisions(file_totals: DataFrame, batch: int) -> DataFrame:
+
+def _offsets_and_revisions(file_totals: BatchLog, batch: int) -> DataFrame:
     """Each file's ``offset`` to Celsius, and whether this batch has ``revised`` it."""
-    earlier = heat.file_offsets(file_totals.where(f"batch < {batch}")).toDF("source_file", "earlier")
+    earlier = heat.file_offsets(file_totals.read(max(batch - 1, 0))).toDF("source_file", "earlier")
     return (
-        heat.file_offsets(file_totals)
+        heat.file_offsets(file_totals.read(batch))
         .join(earlier, "source_file", "left")
         .selectExpr("source_file", "offset", "offset != earlier AS revised")
     )
 
 
-def _affected_days(days: DataFrame, batch: int, revised_files: DataFrame | None) -> DataFrame:
-    """All daily sums of the cells and years that the batch or a revised file has any in.
+def _affected_days(days: DataFrame, delivered: DataFrame, revised_files: DataFrame | None) -> DataFrame:
+    """All daily sums of the cells and years that the delivery or a revised file has any in.
 
-    Stating the range of those cells lets the scan skip the deliveries of other regions.
+    Stating the buckets and the range of those cells lets the scan skip the other regions.
     """
-    touched = days.where(f"batch = {batch}")
+    touched = delivered.select(*_CELL_YEAR, "bucket")
     if revised_files is not None:
-        touched = touched.unionByName(days.join(revised_files, "source_file", "semi"))
+        touched = touched.union(days.join(revised_files, "source_file", "semi").select(touched.columns))
     touched, cells = materialise_measured(
-        touched.select(_CELL_YEAR).distinct(), first="min(cell_id)", last="max(cell_id)"
+        touched.distinct(), buckets="collect_set(bucket)", first="min(cell_id)", last="max(cell_id)"
     )
-    nearby = days.where(F.col("cell_id").between(cells["first"], cells["last"]))
-    return nearby.join(touched, _CELL_YEAR, "semi")
+    nearby = F.col("bucket").isin(cells["buckets"]) & F.col("cell_id").between(cells["first"], cells["last"])
+    return days.where(nearby).join(touched, _CELL_YEAR, "semi")
 
 
 def heat_days(readings: DataFrame, folder: str, scenario: HeatScenario = HEAT_SCENARIO) -> StreamJob:
@@ -85,23 +113,21 @@ def heat_days(readings: DataFrame, folder: str, scenario: HeatScenario = HEAT_SC
     """
     spark = readings.sparkSession
     table = KeyedTable(spark, table_path(folder), _CELL_YEAR)
-    day_totals, file_totals = (BatchLog(spark, f"{folder}/{name}") for name in ("days", "files"))
+    day_totals = BatchLog(spark, f"{folder}/days", _added_up, partition_by="bucket", sort_by=_CELL_YEAR)
+    file_totals = BatchLog(spark, f"{folder}/files", _added_up)
 
     def revise(batch: DataFrame, number: int) -> None:
+        delivered = materialise(heat.subtotals(batch, *heat.CELL_DAY).selectExpr("*", _CELL_BUCKET))
+        by_file = _added_up(delivered.drop(*heat.CELL_DAY, "bucket").withColumn("batch", F.lit(number)))
         concurrently(
             spark,
-            lambda: day_totals.append(number, heat.subtotals(batch, *heat.CELL_DAY).where("count > 0")),
-            lambda: file_totals.append(number, heat.subtotals(batch)),
-        )
-        offsets, found = materialise_measured(
-            _offsets_and_revisions(file_totals.read(), number), revised="count_if(revised)"
+            lambda: day_totals.append(number, delivered.where("count > 0")),
+            lambda: file_totals.append(number, by_file),
         )
+        offsets, found = materialise_measured(_offsets_and_revisions(file_totals, number), revised="count_if(revised)")
         revised = offsets.where("revised") if found["revised"] else None
-        affected = _affected_days(day_totals.read(), number, revised)
         years = (
-            lookup(affected, offsets, ["source_file"])
-            .groupBy(*heat.CELL_DAY)
-            .agg(F.expr("sum(total - offset * count) / sum(count) AS mean_celsius"))
+            heat.celsius_means(_affected_days(day_totals.read(number), delivered, revised), offsets, heat.CELL_DAY)
             .groupBy(_CELL_YEAR)
             .agg(F.expr("count(*) AS day_count"), F.expr(f"count_if({heat.is_hot(scenario)}) AS hot_days"))
         )

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import gzip
 import json
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -11,8 +12,8 @@ import pytest
 from highground.functions.geometry import GEOMETRY
 from highground.plans import heat, layers
 from highground.sources import delimited, geojson, geoparquet, shapefile
-from highground.sources.batches import KeyedTable
-from highground.sources.inputs import SCHEMAS, boundary_records, read_directory_csv
+from highground.sources.batches import BatchLog, KeyedTable
+from highground.sources.inputs import SCHEMAS, Inputs, boundary_records, read_directory_csv
 from highground.sources.netcdf import ClimateFiles
 from tests import formats
 from tests.brute import box
@@ -240,13 +241,92 @@ def test_climate_files_that_list_their_positions(spark, tmp_path, space):
     assert sorted(rows.select("lon", "lat", "tas").collect()) == [(x, 51 - x, 20 + x) for x in lon.flat]
 
 
+@pytest.mark.parametrize(
+    ("x", "y", "names"),
+    [
+        ("projection_x_coordinate", "projection_y_coordinate", {}),
+        ("Easting", "Northing", {}),
+        ("across", "along", {"x": "across", "y": "ALONG", "temperature": "warmth"}),
+    ],
+)
+def test_climate_files_on_the_national_grid(spark, tmp_path, x, y, names):
+    variables = {
+        "time": (("time",), np.float64([0]), {"units": "days since 2050-01-01", "calendar": "360_day"}),
+        x: ((x,), np.float64([400_000, 412_000]), {"units": "m"}),
+        y: ((y,), np.float64([300_000, 312_000]), {"units": "m"}),
+        "pressure": (("time", y, x), np.zeros((1, 2, 2)), {}),
+        names.get("temperature", "tas"): (("time", y, x), np.float64([[[1, 2], [3, 4]]]), {}),
+    }
+    paths = {"climate_readings": formats.write_files(tmp_path, {"a.nc": formats.netcdf(variables)})}
+    inputs = Inputs(spark, paths=paths, names=names)
+    rows = inputs.climate_readings.join(heat.cell_centres(inputs.climate_cells, inputs.climate_axes), "cell_id")
+    assert sorted(rows.selectExpr("tas", "round(x)", "round(y)").collect()) == [
+        (1, 400_000, 300_000), (2, 412_000, 300_000), (3, 400_000, 312_000), (4, 412_000, 312_000)
+    ]
+
+
+def test_an_area_keeps_all_its_records_in_the_first_file(spark, tmp_path, caplog):
+    mainland, island = clockwise(0, 0, 9, 9), clockwise(20, 0, 22, 2)
+    records = [([mainland], "E1", "", "X"), ([island], "E1", "One", "Y"), ([island], "", "Nameless", "Z")]
+    contents = formats.shapefile("a", ["LADCD", "LADNM", "OWN"], records)
+    contents |= formats.shapefile("b", ["LADCD", "LADNM"], [([clockwise(0, 0, 1, 1)], "E1", "Older")])
+    contents |= formats.shapefile("c", ["LADCD", "LADNM"], [([island], "E2", "Abroad")], 'PROJCS["UTM"]')
+    paths = {"area_boundaries": formats.write_files(tmp_path, contents)}
+    found = Inputs(spark, paths=paths).area_boundaries
+    assert found.collect() == [("E1", "One", "MultiPolygon", [[mainland], [island]])]
+    assert "Skipped 2 boundary records" in caplog.text
+    named = Inputs(spark, paths=paths, names={"area_code": "Own"}).area_boundaries
+    assert sorted(row.area_code for row in named.collect()) == ["X", "Y", "Z"]
+
+
+def test_flood_properties_become_columns_and_ids_survive_a_move(spark, tmp_path):
+    properties = {"Flood_Zone": "FZ3", "epsg": "?", "a.b": 1}, {"flood_zone": "FZ2"}
+    features = [formats.feature(SQUARE, **values) for values in properties]
+    contents = dict.fromkeys(["north/a.geojson", "south/a.geojson"], formats.collection(features))
+    here, there = (formats.write_files(tmp_path / name, contents) for name in ("here", "over there/too"))
+    found = Inputs(spark, paths={"flood_features": here}).flood_features.collect()
+    assert {(row.flood_zone, row.flood_source, row.property_epsg, row["a.b"]) for row in found} == {
+        ("FZ3", None, "?", "1"), ("FZ2", None, None, None)
+    }
+    ids = {row.feature_id for row in geojson.read_geojson(spark, there, range_bytes=50).collect()}
+    assert sorted(row.feature_id for row in found) == sorted(ids)
+
+
+def test_files_are_named_and_dated_by_their_paths(spark, tmp_path):
+    given = datetime(2030, 1, 2)
+    dates = {
+        "2025-03/a+b c.csv": datetime(2025, 3, 1),
+        "2025/04/a+b c.csv": datetime(2025, 4, 1),
+        "update_20250517.csv": datetime(2025, 5, 17),
+        "office-120250.csv": given,
+    }
+    folder = formats.write_files(tmp_path / "saved 1999-12", dict.fromkeys(dates, "line"))
+    assert {row[1]: row[2] for row in delimited.read_lines(spark, folder, given).collect()} == dates
+    assert delimited.read_lines(spark, f"{folder}/office-120250.csv").first()[1:3] == ("office-120250.csv", None)
+
+
 def test_keyed_table_ignores_repeated_and_unfinished_batches(spark, frame, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
     for batch, rows in [
         (0, [(1, "a"), (2, "a")]), (1, [(2, "b")]), (1, [(2, "again")]), (2, []), (3, [(1, "d")])
     ]:
         table.upsert(frame(rows, "key int, value string"), batch)
     # What a writer that died would leave behind, made up for the test.
-    formats.write_files(tmp_path, {"changes/batch=4/part-0.parquet": b"PAR1"})
+    formats.write_files(tmp_path, {"batch-4/part-0.parquet": b"PAR1"})
     assert sorted(table.read().collect()) == [(1, "d"), (2, "b")]
-    assert not any("batch=1" in path for path in table.read().inputFiles())
+    assert not any("batch-1" in path for path in table.read().inputFiles())
+    table.upsert(frame([(3, "e")], "key int, value string"), 4)
+    assert sorted(table.read().collect()) == [(1, "d"), (2, "b"), (3, "e")]
+
+
+def test_a_read_opens_few_files_however_many_batches_there_were(spark, tmp_path):
+    table, opened = BatchLog(spark, str(tmp_path)), []
+    table.append(0, spark.range(-50_000, 1))
+    for batch in range(1, 30):
+        table.append(batch, spark.range(batch, batch + 1, numPartitions=1))
+        opened.append(table.read().inputFiles())
+    assert max(map(len, opened)) <= 4
+    assert any("batch-0" in path for path in opened[-1])
+    assert len(table.superseded()) == 30 - len(opened[-1])
+    assert table.read().selectExpr("count(*)", "count(DISTINCT id)").first() == (50_030, 50_030)
+    assert sorted(table.read(through=20, after=17).collect()) == [(18, 18), (19, 19), (20, 20)]

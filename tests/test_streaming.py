@@ -43,6 +43,16 @@ def test_redelivered_sales_are_stored_once(frame, deliver):
     ]
 
 
+def test_a_backlog_comes_in_bounded_batches_that_leave_few_files_to_read(spark, tmp_path):
+    deliveries = {f"{n}.csv": f"{sale(str(n), 5, 2024, 'A1')}\n{sale('old', 5, 1995, 'A1')}" for n in range(8)}
+    inputs = Inputs(spark, paths={"price_paid": formats.write_files(tmp_path / "in", deliveries)}, bytes_per_batch=1)
+    job = sales.ingest(inputs.stream("price_paid"), str(tmp_path / "job"))
+    job.catch_up()
+    assert sorted(row.transaction_id for row in job.read().collect()) == [*"01234567", "old"]
+    assert len(list((tmp_path / "job/table").iterdir())) == 8
+    assert sum("year=2024" in path for path in job.read().inputFiles()) <= 4
+
+
 def test_command_line_follows_a_folder_of_csv_files(spark, tmp_path):
     command = ["stream", "monthly_district_sales", "--input", f"price_paid={tmp_path}/in"]
     for name, year, price in (("new.csv", 2024, 30), ("late.csv", 1995, 5), ("more.csv", 2024, 10)):
