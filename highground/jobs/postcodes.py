@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from highground.jobs.reporting import log_shares, log_table
+from highground.operators.ranking import extremes
 from highground.plans import migration
 from highground.plans.study import AREA, EROSION, FLOOD, Study
 from highground.runtime import concurrently, observed
@@ -78,10 +79,12 @@ def report_flows(flows: DataFrame) -> None:
 
 def store_migration(study: Study, workspace: Workspace) -> DataFrame:
     """Store the area, net migration and trend of every traded postcode."""
-    placed, areas, _ = concurrently(
+    net = study.net_flows.select("area_code", migration.settled("net_migration").alias("net_migration"))
+    placed, areas, *_ = concurrently(
         study.spark,
         lambda: study.labelled(AREA),
         lambda: study.area_migration,
         lambda: report_flows(study.inputs.migration_flows),
+        lambda: log_table("Areas that gain and lose most people", extremes(net, "net_migration", "area_code", 10)),
     )
     return store(migration.with_migration(placed, areas), workspace, POSTCODE_MIGRATION)

@@ -16,8 +16,11 @@ LOGGED_ROWS = 40
 
 
 def log_table(title: str, rows: DataFrame, limit: int = LOGGED_ROWS) -> None:
-    table = pd.DataFrame(rows.take(limit), columns=rows.columns, dtype=object)
-    log.info("%s\n%s", title, table.to_string(index=False))
+    """Log the first rows, and say so if there are more. Nothing is computed for a log that would drop it."""
+    if log.isEnabledFor(logging.INFO):
+        table = pd.DataFrame(rows.take(limit + 1), columns=rows.columns, dtype=object)
+        more = f"\n(only the first {limit} rows are shown)" if len(table) > limit else ""
+        log.info("%s\n%s%s", title, table[:limit].to_string(index=False), more)
 
 
 def log_shares(title: str, rows: DataFrame, label: str) -> None:

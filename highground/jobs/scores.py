@@ -6,6 +6,7 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from highground.config import NEUTRAL_HEAT_SCORE
 from highground.functions import geometry
@@ -23,7 +24,13 @@ log = logging.getLogger(__name__)
 # The property names under which the web map looks for an area's code and name.
 MAP_PROPERTIES = {"area_code": "LAD23CD", "area_name": "LAD23NM"}
 
-_REPORTED_AREAS = 15
+_REPORTED_AREAS, _REPORTED_DISTRICTS = 15, 5
+
+
+def _report_growth(growth: DataFrame) -> None:
+    log_table("Price growth", growth.selectExpr("count(*) AS districts", "median(price_growth_pct) AS median_pct"))
+    fastest = growth.orderBy(F.desc("price_growth_pct"), "postcode_district").limit(_REPORTED_DISTRICTS)
+    log_table("Fastest-growing districts", fastest.select("postcode_district", "price_growth_pct"))
 
 
 def store_postcode_scores(study: Study, workspace: Workspace) -> DataFrame:
@@ -35,6 +42,7 @@ def store_postcode_scores(study: Study, workspace: Workspace) -> DataFrame:
     figures = [f"{name}(climate_score) AS {name}" for name in ("count", "mean", "std", "min", "max")]
     quartiles = "percentile(climate_score, array(0.25, 0.5, 0.75)) AS quartiles"
     log_table("Postcode scores", stored.selectExpr(*figures, quartiles))
+    _report_growth(study.growth)
     return stored
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from highground.operators.quantiles import exact_median
 from highground.plans import valuation
+from highground.plans.prices import ADDRESS
 from highground.plans.study import Study
 from highground.plans.valuation import PriceModel
 from highground.runtime import concurrently, materialise_measured
@@ -21,8 +22,9 @@ _SALE = ("transaction_id", "postcode", "date_of_transfer", "price")
 
 def train_and_test(study: Study, workspace: Workspace) -> DataFrame:
     """Store a model of all but the latest year's sales, and value those with the stored copy."""
+    study.sharing_sales(*_SALE, *ADDRESS, "property_type", "old_new", "duration")
     rows, years = materialise_measured(
-        valuation.examples(study.sales, study.hazards),
+        valuation.examples(study.trades, study.hazards),
         first="min(year)",
         last="max(year)",
     )

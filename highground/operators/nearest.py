@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from highground.operators.joins import balanced_join, lookup, union_all
 from highground.operators.ranking import top_per_key
-from highground.runtime import materialise_measured
+from highground.runtime import materialise, materialise_measured
 
 # The finest grid has 2 ** 30 cells a side. A cell of a pass is found by shifting its column and
 # row right: the first pass has 16 cells a side, and each later one four times as many.
@@ -72,6 +72,12 @@ def _prune(pairs: DataFrame, by: list[str], k: int) -> DataFrame:
     )
 
 
+def _in_cells(spots: DataFrame, pairs: DataFrame, by: list[str], side: str, shift: int) -> DataFrame:
+    """Store the spots in the cells on one side of the pairs, so that the next pass reads no others."""
+    keys, placed = [*by, side], spots.selectExpr("*", f"{_cell(shift)} AS {side}")
+    return materialise(lookup(placed, pairs.select(keys).distinct(), keys).select(*by, "x", "y", "_column", "_row"))
+
+
 def _candidate_cells(
     points: DataFrame, sites: DataFrame, by: list[str], k: int, pairs_per_pass: int
 ) -> dict[int, DataFrame]:
@@ -90,6 +96,7 @@ def _candidate_cells(
             break
         settled[shift] = pairs.where("settled")
         unsettled, parent_shift = pairs.where("NOT settled").select(*by, "p", "s"), shift
+        points, sites = (_in_cells(spots, unsettled, by, side, shift) for spots, side in ((points, "p"), (sites, "s")))
     return settled
 
 

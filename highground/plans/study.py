@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +30,7 @@ class Study:
     weights: config.Weights = config.WEIGHTS
     periods: config.GrowthPeriods = config.GROWTH_PERIODS
     scenario: config.HeatScenario = config.HEAT_SCENARIO
+    _shared_columns: tuple[str, ...] = field(default=(), init=False)
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> Study:
@@ -41,12 +42,28 @@ class Study:
 
     @shared_property
     def sales(self) -> DataFrame:
+        return self._cleaned
+
+    @shared_property
+    def _cleaned(self) -> DataFrame:
         return sales.clean(self.inputs.price_paid)
 
+    def sharing_sales(self, *columns: str) -> Study:
+        """Say that several plans will read :attr:`trades`, and what they need besides postcode, year and price."""
+        self._shared_columns = tuple(dict.fromkeys(("postcode", "year", "price", *self._shared_columns, *columns)))
+        return self
+
+    @shared_property
+    def trades(self) -> DataFrame:
+        """The sales; after :meth:`sharing_sales` a narrow copy, for which the raw ones are cleaned once."""
+        if self._shared_columns and self.sales is vars(self).get("_cleaned"):
+            return materialise(self.sales.select(*self._shared_columns))
+        return self.sales
+
     @shared_property
     def points(self) -> DataFrame:
         """The traded postcodes that can be located, with their ``x`` and ``y``."""
-        located = postcodes.locate(self.inputs.postcode_directory, self.sales)
+        located = postcodes.locate(self.inputs.postcode_directory, self.trades)
         return materialise(located.select("postcode", "x", "y"))
 
     @shared_property
@@ -57,9 +74,9 @@ class Study:
     def erosion_layer(self) -> DataFrame:
         return layers.erosion_layer(self.inputs.erosion_zones)
 
-    @property
+    @shared_property
     def boundaries(self) -> DataFrame:
-        return self.inputs.area_boundaries
+        return materialise(self.inputs.area_boundaries)
 
     def index(self, *labels: str) -> PolygonIndex:
         """One index of the layers behind the given labels: ``FLOOD``, ``EROSION`` or ``AREA``."""
@@ -86,7 +103,7 @@ class Study:
 
     @shared_property
     def growth(self) -> DataFrame:
-        return materialise(prices.district_growth(self.sales, self.periods))
+        return materialise(prices.district_growth(self.trades, self.periods))
 
     @shared_property
     def net_flows(self) -> DataFrame:
@@ -130,6 +147,7 @@ class Study:
     @shared_property
     def postcode_scores(self) -> DataFrame:
         """The :attr:`signals` with all factors and the climate score."""
+        self.sharing_sales()
         signals, growth = concurrently(self.spark, lambda: self.signals, lambda: self.growth)
         return scores.score_postcodes(materialise(prices.with_growth(signals, growth)), self.weights)
 

@@ -99,7 +99,9 @@ class PriceModel:
         coefficients = {term: value or 0.0 for term, value in fit.coefficients.items()}
 
         rows = rows.selectExpr("*", f"log_price - ({_features(coefficients)}) AS plain")
-        levels = dict(exact_median(rows, ["year"], "exp(plain)").selectExpr("year", "ln(median)").collect())
+        # Rounding leaves about 11,000 distinct values in the bucket that one task has to sort.
+        medians = exact_median(rows, ["year"], "exp(round(plain, 6))")
+        levels = dict(medians.selectExpr("year", "ln(median)").collect())
         level = f"CASE year {' '.join(f'WHEN {y} THEN {v}D' for y, v in levels.items())} END"
         residuals = rows.selectExpr(
             *_PRIOR_SALES,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from highground.plans import exposure
+from highground.plans.prices import ADDRESS
 from highground.plans.study import AREA, EROSION, FLOOD, Study
 from highground.runtime import concurrently, materialise
 
@@ -17,24 +18,24 @@ def area_flood_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 def property_value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The homes of each area and their last prices, by exposure to flooding and erosion."""
-    study = Study.of(spark, folder)
-    return exposure.value_at_risk(study.sales, study.labelled(FLOOD, EROSION, AREA))
+    study = Study.of(spark, folder).sharing_sales(*ADDRESS, "date_of_transfer")
+    return exposure.value_at_risk(study.trades, study.labelled(FLOOD, EROSION, AREA))
 
 
 def flood_price_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Median prices inside and outside the flood zones, by area and year."""
-    study = Study.of(spark, folder)
-    return exposure.price_gap(study.sales, materialise(study.labelled(FLOOD, AREA)))
+    study = Study.of(spark, folder).sharing_sales()
+    return exposure.price_gap(study.trades, materialise(study.labelled(FLOOD, AREA)))
 
 
 def flood_price_effect(spark: SparkSession, folder: str) -> DataFrame:
     """The discount on homes in flood zones, with district, year, type and newness held equal."""
-    study = Study.of(spark, folder)
-    return exposure.price_effect(study.sales, materialise(study.labelled(FLOOD)))
+    study = Study.of(spark, folder).sharing_sales("property_type", "old_new")
+    return exposure.price_effect(study.trades, materialise(study.labelled(FLOOD)))
 
 
 def multi_hazard_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Postcodes and sales for every mix of flood, erosion and heat label, with all subtotals."""
-    study = Study.of(spark, folder)
+    study = Study.of(spark, folder).sharing_sales()
     hazards, heat = concurrently(spark, lambda: study.labelled(FLOOD, EROSION), lambda: study.postcode_heat)
-    return exposure.hazard_cube(study.sales, hazards.join(heat.drop("x", "y"), "postcode"))
+    return exposure.hazard_cube(study.trades, hazards.join(heat.drop("x", "y"), "postcode"))

@@ -17,8 +17,8 @@ def district_price_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def postcode_price_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Every traded postcode with its district's growth, or the national median for want of that."""
-    study = Study.of(spark, folder)
-    grown = prices.with_growth(study.sales.select("postcode").distinct(), study.growth)
+    study = Study.of(spark, folder).sharing_sales()
+    grown = prices.with_growth(study.trades.select("postcode").distinct(), study.growth)
     return grown.select("postcode", "postcode_district", "price_growth_pct", "imputed")
 
 
@@ -39,12 +39,12 @@ def rolling_district_median(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Likely keying errors: prices over five times off the median of their district and year."""
-    return prices.outliers(Study.of(spark, folder).sales)
+    return prices.outliers(Study.of(spark, folder).sharing_sales("transaction_id").trades)
 
 
 def district_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each district's recent yearly growth factor and its projected median price for next year."""
-    return prices.district_forecast(Study.of(spark, folder).sales)
+    return prices.district_forecast(Study.of(spark, folder).sharing_sales().trades)
 
 
 def sale_price_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,22 +24,16 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest of a lake to which the silver and gold datasets have just been published."""
     study, workspace = Study.of(spark, folder), Workspace.temporary(spark)
-    jobs = (
-        sales.ingest,
-        layers.store_flood_layer,
-        layers.store_erosion_layer,
-        scores.store_signals_and_scores,
-    )
-    concurrently(spark, *(partial(job, study, workspace) for job in jobs))
+    jobs = (sales.ingest, layers.store_flood_layer, layers.store_erosion_layer)
+    stored = concurrently(spark, *(partial(job, study, workspace) for job in jobs))
+    study.sales, study.flood_layer, study.erosion_layer = stored
+    scores.store_signals_and_scores(study, workspace)
     return publish(workspace, scratch_path(spark, "lake"))
 
 
 def monthly_score_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Each area's score, band and postcodes before and after the monthly sales changes."""
     study, workspace = Study.of(spark, folder), Workspace.temporary(spark)
-    concurrently(
-        spark,
-        lambda: sales.store_clean(study.inputs.price_paid, workspace),
-        lambda: scores.store_signals_and_scores(study, workspace),
-    )
+    study.sales = sales.store_clean(study.inputs.price_paid, workspace)
+    scores.store_signals_and_scores(study, workspace)
     return monthly.monthly_refresh(study, workspace)

@@ -45,6 +45,7 @@ def export_area_geojson(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scores_and_heat(study: Study) -> list[DataFrame]:
+    study.sharing_sales()
     return concurrently(study.spark, lambda: study.postcode_scores, lambda: study.postcode_heat)
 
 
@@ -80,7 +81,7 @@ def layer_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def signal_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """The areas that gain and lose most people, score best and worst, and the top districts."""
-    study = Study.of(spark, folder)
+    study = Study.of(spark, folder).sharing_sales()
     net = study.net_flows.select("area_code", migration.settled("net_migration"))
     moves, climate, growth = concurrently(
         spark,
@@ -111,7 +112,7 @@ def weight_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 def best_postcodes_in_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Where to buy: the five best postcodes of each area with a median price up to 300,000."""
     study = Study.of(spark, folder)
-    return reports.best_in_budget(study.postcode_scores, study.sales)
+    return reports.best_in_budget(study.postcode_scores, study.trades)
 
 
 def score_map_tiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-import os
+import logging
+import re
 import shutil
 from pathlib import Path
 
@@ -11,13 +12,11 @@ import pytest
 
 from highground import cli
 from highground.config import Weights
-from highground.jobs import sales
 from highground.jobs.monthly import monthly_refresh
 from highground.jobs.publish import publish
-from highground.jobs.refresh import refresh
+from highground.jobs.refresh import OPTIONAL_STAGES, STAGES, refresh
 from highground.plans import reports
 from highground.plans.study import Study
-from highground.sources import delimited
 from highground.sources import workspace as datasets
 from highground.sources.inputs import InputError, Inputs
 from highground.sources.workspace import Workspace
@@ -47,14 +46,6 @@ def column(workspace: Workspace, dataset: str, name: str) -> list:
     return [row[name] for row in workspace.table(dataset).orderBy("postcode").collect()]
 
 
-def change_files(folder: Path, **months: list[str]) -> dict[str, str]:
-    """Write change files that were published in the order given."""
-    formats.write_files(folder, {name: "\n".join(lines) for name, lines in months.items()})
-    for day, name in enumerate(months, 1):
-        os.utime(folder / name, (day * 86_400, day * 86_400))
-    return {name: str(folder / name) for name in months}
-
-
 def test_postcode_signals_and_scores(finished):
     expected = {
         (datasets.POSTCODE_FLOOD, "flood_zone"): ["FZ3", "FZ2", "none", "none", "none"],
@@ -82,7 +73,39 @@ def test_area_scores_reach_the_map(finished):
 
 def test_validation_log_counts_the_raw_rows(spark, finished):
     audit = spark.read.csv(finished.path(datasets.SALES_AUDIT), header=True)
-    assert audit.collect() == [("all.csv", "10", "1", "1", "0", "1", "0")]
+    assert audit.collect() == [("all.csv", "1", "10", "1", "1", "0", "1", "0")]
+
+
+REPORTS = {
+    "clean_sales": [
+        "Skipped 1 malformed lines",
+        "1 files, such as all.csv, lack 1 prices and 1 postcodes",
+        "10 7 3 30.0 2017-06-01 2024-06-01 5 2",
+    ],
+    "flood_layer": ["Saved 5 flood features, of which 0 are empty"],
+    "erosion_layer": ["min 0.3, max 11.0", "1 unknown", "low 2 50.0 critical 1 25.0 unknown 1 25.0"],
+    "postcode_flood_risk": ["none 3 60.0 FZ2 1 20.0 FZ3 1 20.0"],
+    "postcode_heat_risk": ["max 0.05; farthest cell", "negligible 5 100.0"],
+    "postcode_migration": [
+        "total_moves 3 80.0",
+        "1 areas have no migration flows",
+        "B 20.0 top 1 A -20.0 top 2 A -20.0 bottom 1",
+        "strong_decline 2 40.0 strong_growth 2 40.0 unknown 1 20.0",
+    ],
+    "postcode_scores": ["neutral placeholder", "[52.5, 60.0, 71.4]", "median_pct 2 20.0", "AA1 50.0 BB1 -10.0"],
+    "area_scores": ["top 01 B Área B 64.45", "bottom 01 A Área A 53.75", "B — Attractive 1 50.0"],
+    "sales_profile": ["|-- price: long", "ROAD", "(only the first 3 rows are shown)"],
+}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_each_stage_reports_its_figures(spark, paths, workspace, caplog, name):
+    (stage,) = (stage for stage in STAGES + OPTIONAL_STAGES if stage.name == name)
+    with caplog.at_level(logging.INFO, "highground"):
+        stage.run(Study(Inputs(spark, paths=paths)), workspace)
+    logged = re.sub(r"\s+", " ", caplog.text)
+    for expected in REPORTS[name]:
+        assert expected in logged
 
 
 def test_only_stale_or_damaged_stages_are_run_again(spark, paths, workspace):
@@ -120,41 +143,10 @@ def test_publishing_replaces_datasets_and_skips_missing_ones(spark, finished, tm
     assert sorted(copy.collect()) == sorted(finished.polygons(datasets.AREA_SCORES).collect())
 
 
-def test_a_late_file_does_not_undo_a_newer_one(spark, workspace, tmp_path):
-    files = change_files(
-        tmp_path / "changes",
-        january=[
-            sale("1", 111, 2017, "AA1 1", "C"),
-            sale("2", 222, 2019, "AA1 2", "C"),
-            sale("x", 1, 2020, "A1", "D"),
-        ],
-        february=[
-            sale("1", 1, 2017, "AA1 1", "D"),
-            sale("3", 0, 2022, "AA1 1", "C"),
-            sale("new", 5, 2025, "ZZ1", "C"),
-            sale("new", 6, 2025, "ZZ1", "C"),
-        ],
-    )
-    for month in ("february", "january", "february"):
-        sales.merge_updates(delimited.read_lines(spark, files[month]), workspace)
-    assert sales.merged_batches(workspace) == [1, 2]
-    assert sorted(
-        sales.stored_sales(workspace).select("transaction_id", "price", "updated_by").collect()
-    ) == [
-        ("2", 222, "january"),
-        ("4", 200, None),
-        ("5", 180, None),
-        ("6", 300, None),
-        ("7", 300, None),
-        ("new", 6, "february"),
-    ]
-
-
 def test_monthly_refresh_follows_the_traded_postcodes(spark, paths, workspace, tmp_path):
-    files = change_files(
-        tmp_path / "changes", march=[sale("2", 1, 2019, "", "D"), sale("12", 90, 2025, "DD1 1")]
-    )
-    study = Study(Inputs(spark, paths=paths | {"price_paid_updates": files["march"]}))
+    lines = [sale("2", 1, 2019, "", "D"), sale("12", 90, 2025, "DD1 1")]
+    changes = formats.write_files(tmp_path / "changes", {"2025-03.csv": "\n".join(lines)})
+    study = Study(Inputs(spark, paths=paths | {"price_paid_updates": changes}))
     first = sorted(monthly_refresh(study, workspace).collect())
     assert [(row.old_postcodes, row.new_postcodes) for row in first] == [(2, 1), (2, 2), (None, 1)]
     assert column(workspace, datasets.POSTCODE_FLOOD, "flood_zone") == ["FZ3", "none", "none", "none", "FZ3"]

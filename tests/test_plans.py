@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from highground.operators.quantiles import exact_median
-from highground.plans import heat, migration, prices
+from highground.plans import heat, migration, prices, sales
 from highground.plans.study import AREA, EROSION, FLOOD, Study
+from highground.queries.exposure import flood_price_gap
+from highground.queries.heat import ensemble_spread, postcode_heat_risk
+from highground.queries.prices import price_outliers
+from highground.queries.scores import area_scores
 
 
 @pytest.fixture
@@ -25,6 +31,19 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def scans(monkeypatch, plan):
+    """How often a result, and the tables stored on the way to it, scan each input table."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return lambda rows: Counter(re.findall(r"^Location: .*/(\w+)\.parquet\]", plan(rows), re.MULTILINE))
+
+
 def shuffles(text: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", text, re.MULTILINE))
 
@@ -59,3 +78,23 @@ def test_large_spatial_joins_are_salted_equi_joins(study, plan):
     text = plan(study.labelled(FLOOD, EROSION, AREA))
     assert re.search(r"hashpartitioning\(level#\d+, cell_x#\d+L, cell_y#\d+L, _left_lane", text)
     assert not re.search("NestedLoop|Cartesian|Python", text)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize(
+    ("query", "inputs"),
+    [
+        (postcode_heat_risk, ["climate_readings", "price_paid"]),
+        (ensemble_spread, ["climate_readings"]),
+        (area_scores, ["price_paid", "area_boundaries", "flood_features", "erosion_zones"]),
+        (price_outliers, ["price_paid"]),
+        (flood_price_gap, ["price_paid"]),
+    ],
+)
+def test_large_inputs_are_scanned_once(spark, tables, scans, query, inputs):
+    counted = scans(query(spark, tables))
+    assert [counted[name] for name in inputs] == [1] * len(inputs)
+
+
+def test_the_profile_scans_the_sales_twice(study, scans):
+    assert scans(sales.profile(study.sales)) == {"price_paid": 2}
