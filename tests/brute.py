@@ -10,6 +10,9 @@ from itertools import combinations, pairwise
 
 import numpy as np
 
+# Scan lines are this many metres apart, and are laid end to end at this length each.
+_SPACING, _LINE_LENGTH = 0.25, 2e6
+
 
 def box(west: float, south: float, east: float, north: float) -> list[tuple[float, float]]:
     """A closed, anticlockwise ring."""
@@ -53,13 +56,17 @@ def inside(point: tuple, shape: list) -> bool:
     return any(within(edges([polygon])) for polygon in shape)
 
 
-def distance(point: tuple, shape: list) -> float:
+def edge_distance(point: tuple, shape: list) -> float:
     def to_edge(a: tuple, b: tuple) -> float:
         start, along = complex(*a), complex(*b) - complex(*a)
         share = min(max(((complex(*point) - start) / along).real, 0), 1) if along else 0
         return abs(complex(*point) - start - share * along)
 
-    return 0.0 if inside(point, shape) else min((to_edge(*edge) for edge in edges(shape)), default=math.inf)
+    return min((to_edge(*edge) for edge in edges(shape)), default=math.inf)
+
+
+def distance(point: tuple, shape: list) -> float:
+    return 0.0 if inside(point, shape) else edge_distance(point, shape)
 
 
 def cross(first: tuple, second: tuple) -> bool:
@@ -131,6 +138,25 @@ def common_area(*layers: list) -> float:
     return float(total)
 
 
+def scan_lines(shapes: list) -> np.ndarray:
+    """Start and end of each stretch of a level scan line that is inside one of the polygons."""
+    stretches = []
+    for polygon in (polygon for shape in shapes for polygon in shape):
+        crossings = []
+        for (x1, y1), (x2, y2) in edges([polygon]):
+            lines = np.arange(*sorted(math.ceil(y / _SPACING - 0.5) for y in (y1, y2)))
+            crossings.append(lines * _LINE_LENGTH + x1 + ((lines + 0.5) * _SPACING - y1) * (x2 - x1) / (y2 - y1))
+        stretches.append(np.sort(np.concatenate(crossings)).reshape(-1, 2))
+    return np.concatenate(stretches)
+
+
+def scanned_area(*layers: np.ndarray) -> float:
+    """About the area that is inside every layer, each given as its :func:`scan_lines`."""
+    marks = np.sort(np.concatenate(layers), axis=None)
+    passed = [[np.searchsorted(np.sort(ends), marks[:-1], "right") for ends in layer.T] for layer in layers]
+    return _SPACING * np.diff(marks)[np.all([starts > ends for starts, ends in passed], axis=0)].sum()
+
+
 def dbscan(points: dict[str, tuple], radius: float, min_points: int) -> dict[str, tuple]:
     """Each point's kind, cluster and cluster size."""
     near = {a: {b for b in points if math.dist(points[a], points[b]) <= radius} for a in points}

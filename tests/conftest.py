@@ -6,11 +6,17 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from highground.plans.sales import parse_lines
 from highground.runtime import CHECKPOINT_SETTING, local_table, session_builder
+from highground.sources.inputs import SCHEMAS
 
 pytest.register_assert_rewrite("tests.compare")
 
 _BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_OPTIONAL_COLUMNS = {
+    "area_boundaries": ", lad23cd string, lad23nm string",
+    "erosion_zones": ", frontage string, nfi2105_95 string",
+}
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -39,6 +47,24 @@ def frame(spark: SparkSession) -> Callable[..., DataFrame]:
     return lambda rows, schema: local_table(spark, rows, schema)
 
 
+@pytest.fixture(scope="session")
+def folder(frame, tmp_path_factory) -> Callable[..., str]:
+    """Write the given rows as input tables, sales as CSV lines, and return their new folder."""
+
+    def write(**tables) -> str:
+        path = tmp_path_factory.mktemp("tables")
+        for name, rows in tables.items():
+            if name == "price_paid":
+                lines = frame([("f", line) for line in rows], "source_file string, line_text string")
+                table = parse_lines(lines).drop("well_formed")
+            else:
+                table = frame(rows, SCHEMAS[name] + _OPTIONAL_COLUMNS.get(name, ""))
+            table.coalesce(1).write.parquet(str(path / f"{name}.parquet"))
+        return str(path)
+
+    return write
+
+
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make every table count as too large to broadcast, as it would be on a cluster."""

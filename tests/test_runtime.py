@@ -31,6 +31,22 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
         runtime.scratch_path(spark, "table")
 
 
+def test_a_folder_that_executors_do_not_share_is_refused(spark, monkeypatch, tmp_path):
+    runtime.require_shared(spark, str(tmp_path))
+    # As on a cluster without a shared mount, the tasks find nothing of what was written here.
+    monkeypatch.setattr(files, "write_bytes", lambda *arguments: None)
+    monkeypatch.setattr(spark.conf, "get", lambda name, default: f"file://{tmp_path}")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="local to one machine"):
+        runtime.scratch_path(spark, "table")
+
+
+def test_only_the_size_of_stored_rows_is_trusted(spark):
+    decoded = spark.range(1).mapInArrow(lambda batches: batches, "id bigint")
+    assert not runtime.fits_broadcast(runtime.estimated_bytes(decoded), spark)
+    assert runtime.fits_broadcast(runtime.estimated_bytes(runtime.materialise(decoded)), spark)
+
+
 def test_concurrent_tasks_compute_a_shared_property_once(spark):
     class Slow:
         @runtime.shared_property

@@ -9,34 +9,14 @@ import numpy as np
 import pytest
 
 from highground.kernels import geodesy
-from highground.plans.sales import parse_lines
 from highground.queries import heat, layers, migration, postcodes, prices, sales
 from highground.queries.statements import statement
-from highground.sources.inputs import SCHEMAS
 from tests import formats
 from tests.brute import box
 from tests.compare import assert_same_rows, run_sql
 from tests.village import sale
 
 
-@pytest.fixture
-def folder(frame, tmp_path):
-    """Write the given rows as input tables, sales as CSV lines, and return their folder."""
-
-    def write(**tables):
-        for name, rows in tables.items():
-            if name == "price_paid":
-                table = parse_lines(
-                    frame([("f", line) for line in rows], "source_file string, line_text string")
-                )
-            else:
-                table = frame(rows, SCHEMAS[name])
-            table.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"), "overwrite")
-        return str(tmp_path)
-
-    return write
-
-
 @pytest.mark.parametrize(
     "query", [sales.clean_sales, sales.sales_profile, prices.postcode_price_growth, prices.repeat_sales]
 )
@@ -90,7 +70,8 @@ def test_erosion_bands_that_changed_between_editions(spark, folder):
         postcode_directory=zip(places, lat, lon, strict=True),
         shape_files=contents.items(),
         erosion_zones=[
-            (1, " 2 ", 27700, formats.wkb([[around("SAME")], [around("HOLE")]])), (2, "9", 27700, None)
+            (1, " 2 ", 27700, formats.wkb([[around("SAME")], [around("HOLE")]]), None, None),
+            (2, "9", 27700, None, None, None),
         ],
     )
     assert sorted(postcodes.erosion_edition_change(spark, tables).collect()) == [
@@ -120,10 +101,10 @@ def test_held_out_prices_do_not_influence_predictions(spark, folder):
         latest = [
             sale(str(n), price, 2024, postcode) for n, postcode in enumerate(["A1 1", "A9 1", "B1", " "])
         ]
-        rows = prices.sale_price_model(spark, folder(price_paid=history + latest)).collect()
+        tables = folder(price_paid=history + latest, postcode_directory=[], flood_features=[], erosion_zones=[])
+        rows = prices.sale_price_model(spark, tables).collect()
         return [row.predicted_price for row in sorted(rows)]
 
-    folder(postcode_directory=[], flood_features=[], erosion_zones=[])
     cheap, dear, unseen, blank = first = predictions(1)
     assert 0 < cheap < unseen == blank < dear
     assert predictions(10**9) == pytest.approx(first)

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pytest
 
-from highground.config import PROPERTY_TYPES, REGION_BOXES
+from highground.config import FLOOD_ZONES, PROPERTY_TYPES, REGION_BOXES
 from highground.functions.geometry import GEOMETRY
 from highground.kernels import geodesy
 from highground.plans import layers as layer_plans
 from highground.plans import prices as price_plans
-from highground.plans import profiles
+from highground.plans import profiles, sketches
+from highground.plans.postcodes import FLOOD_EXPOSED
 from highground.plans.scores import FACTORS
+from highground.plans.study import Study
 from highground.queries import exposure, layers, migration, postcodes, prices, runs, sales, scores
 from highground.queries.statements import statement
-from tests import brute
+from tests import brute, formats
 from tests.compare import run_sql
+from tests.test_graph_operators import assert_good_communities
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +67,9 @@ def test_frequent_towns(spark, tables, clean):
 def test_estimated_coverage(spark, tables, clean, stated):
     homes = stated("sales_of_homes")
     years, homes = homes.date_of_transfer.dt.year, homes[list(price_plans.ADDRESS)]
-    for row in sales.approx_key_coverage(spark, tables).collect():
+    rows = sales.approx_key_coverage(spark, tables).collect()
+    assert {row.year: row.sale_count for row in rows} == clean.year.value_counts().to_dict()
+    for row in rows:
         exact = [
             count
             for span in ((row.year, row.year), (0, row.year))
@@ -74,6 +81,20 @@ def test_estimated_coverage(spark, tables, clean, stated):
         assert list(row[2:]) == pytest.approx(exact, rel=0.05)
 
 
+def test_coverage_sketches_hold_their_bound_with_more_keys_than_they_keep(spark):
+    many = spark.range(300_000).selectExpr(
+        "int(2000 + id DIV 150000) AS year",
+        "'P' || (id % 200000 DIV 2) AS postcode",
+        "string(id % 2) AS paon",
+        "'' AS saon",
+        "'ROAD' AS street",
+    )
+    found = [list(row[2:]) for row in sorted(sketches.coverage_estimates(sketches.coverage_sketches(many)).collect())]
+    exact = [[75_000, 150_000, 75_000, 150_000], [75_000, 150_000, 100_000, 200_000]]
+    assert found != exact
+    assert found == [pytest.approx(counts, rel=0.03) for counts in exact]
+
+
 def test_flood_price_effect_is_the_least_squares_fit(spark, tables, clean, stated):
     rows = clean.merge(stated("postcode_flood_risk")).dropna(subset="postcode_district")
     rows = rows[rows.property_type.isin(PROPERTY_TYPES)]
@@ -149,6 +170,9 @@ def test_attraction_and_markets_cover_the_same_areas(spark, tables):
     assert sorted(row.area_code for row in markets) == sorted(ranks)
     groups = brute.partition(row[:2] for row in markets)
     assert {row[1:3] for row in markets} == {(min(group), len(group)) for group in groups}
+    real = "SELECT outla, inla, moves FROM migration_flows WHERE outla != inla AND moves > 0 AND isfinite(moves)"
+    flows = [tuple(row.values()) for row in run_sql(real, tables).to_pylist()]
+    assert_good_communities(flows, [(row.area_code, row.market_id, row.modularity) for row in markets])
 
 
 def test_exposed_postcode_clusters(spark, tables, stated):
@@ -159,13 +183,28 @@ def test_exposed_postcode_clusters(spark, tables, stated):
     } == expected
 
 
-def test_screening_errs_only_near_an_edge(spark, tables, stated):
+def test_screening_errs_only_within_five_metres_of_an_edge(spark, tables, stated):
     found = dict(postcodes.approx_flood_lookup(spark, tables).collect())
-    exact = stated("postcode_flood_risk").merge(stated("flood_zone_distance"))
-    exact["screened"] = exact.postcode.map(found)
+    exact = stated("postcode_flood_risk")
+    shapes = [row.geometry for row in Study.of(spark, tables).flood_layer.where(FLOOD_EXPOSED).collect()]
     assert len(found) > len(exact)
-    assert (exact.distance_m[exact.screened == "FZ3"] <= 5).all()
-    assert (exact.screened == exact.flood_zone).mean() > 0.98
+    zones = exact.flood_zone.where(exact.flood_zone.isin(FLOOD_ZONES), "none")
+    for row in exact[zones != exact.postcode.map(found)].itertuples():
+        assert any(brute.edge_distance((row.x, row.y), shape) <= 5 for shape in shapes)
+
+
+def test_screening_is_exact_just_beyond_five_metres(spark, folder):
+    rng = np.random.default_rng(16)
+    along, inside = rng.uniform(20, 980, 400), rng.random(400) < 0.5
+    aside = np.where(inside, 5.02, -5.02) / np.sqrt(2)
+    lon, lat = geodesy.to_degrees(400_000 + along + aside, 300_002 + along - aside)
+    zone = formats.geojson([[[(400_000, 300_002), (401_000, 300_002), (401_000, 301_002)]]])
+    tables = folder(
+        postcode_directory=zip(map(str, range(400)), lat, lon, strict=True),
+        flood_features=[(1, "FZ2", None, 27700, json.dumps(zone))],
+    )
+    found = dict(postcodes.approx_flood_lookup(spark, tables).collect())
+    assert found == {str(n): "FZ2" if wet else "none" for n, wet in enumerate(inside)}
 
 
 def test_features_are_tagged_with_the_regions_that_they_meet(frame):
@@ -198,12 +237,19 @@ def test_flood_features_meet_the_boxes_that_their_vertices_span(spark, tables):
     assert sorted(row[:2] for row in layers.bbox_tile_join(spark, tables).collect()) == sorted(expected)
 
 
-def test_flooded_land_is_within_the_dissolved_zone(spark, tables):
+def test_flooded_land_and_the_dissolved_zone_agree_with_scan_lines(spark, tables):
+    study = Study.of(spark, tables)
+    floods = [row.geometry for row in study.flood_layer.where("flood_zone = 'FZ3'").collect()]
+    wet = brute.scan_lines(floods)
     outlines = layers.dissolve_flood_zones(spark, tables).toPandas()
-    flooded = layers.area_flood_land_share(spark, tables).toPandas()
-    zone = outlines.area_m2[outlines.flood_zone == "FZ3"].sum()
     assert (outlines.area_m2 > 0).all()
-    assert flooded.flooded_m2.max() <= zone <= 2 * flooded.flooded_m2.sum()
+    assert outlines.area_m2[outlines.flood_zone == "FZ3"].sum() == pytest.approx(brute.scanned_area(wet), rel=1e-3)
+
+    flooded = dict(layers.area_flood_land_share(spark, tables).select("area_code", "flooded_m2").collect())
+    wettest = sorted(flooded, key=flooded.get)[::-20]
+    for area in study.boundaries.where(study.boundaries.area_code.isin(wettest)).collect():
+        expected = brute.scanned_area(wet, brute.scan_lines([area.geometry]))
+        assert flooded[area.area_code] == pytest.approx(expected, rel=2e-3, abs=20)
 
 
 def test_exported_areas_keep_their_scores_and_vertices(spark, tables, stated):

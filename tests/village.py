@@ -16,8 +16,10 @@ EASTINGS = {"AA1 1": 400_500, "AA1 2": 401_500, "BB1 1": 402_500, "CC1 1": 403_5
 UNTRADED = {"DD1 1": 404_500}
 
 
-def sale(key: str, price: object, year: int, postcode: str, status: str = "A", town: str = "TOWN") -> str:
-    return f'"{key}",{price},{year}-06-01 00:00,{postcode},D,N,F,1,,ROAD,,{town},COUNCIL,SHIRE,A,{status}'
+def sale(
+    key: str, price: object, year: int, postcode: str, status: str = "A", town: str = "TOWN", house: str = "1"
+) -> str:
+    return f'"{key}",{price},{year}-06-01 00:00,{postcode},D,N,F,{house},,ROAD,,{town},COUNCIL,SHIRE,A,{status}'
 
 
 SALES = [
