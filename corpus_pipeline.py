@@ -7,6 +7,9 @@ reads whole texts, and makes an empty table of an empty one.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,8 @@ from highground.llm.queries import END_OF_DOCUMENT, TOKENIZER, table
 from highground.llm.sampling import held_out
 from highground.llm.secret_scan import SecretScanner
 from highground.llm.tokens import tokenizer_path
-from highground.runtime import scratch_path, scratch_scope, spread
+from highground.runtime import scratch_path, scratch_scope, session_builder, spread
+from highground.sources import files
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,11 +75,31 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is stored, and read again by the next."""
-    docs = table(spark, sf_dir, "documents")
+    """Apply the stages to the table ``documents``.
+
+    Each result is stored and read again by the next stage, and is freed once that has stored its own.
+    """
+    docs, free_docs = table(spark, sf_dir, "documents"), lambda: None
+    folder = scratch_path(spark, "pipeline")
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
+        path, free_result = files.removable_folder(spark, folder, name)
         with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+            stage(spark, docs, sf_dir).write.parquet(path, mode="append")
+        free_docs()
+        docs, free_docs = spark.read.parquet(path), free_result
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--inputs", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    if files.exists(spark, options.output):
+        parser.error(f"{options.output} exists already")
+    packing.assemble(run(spark, options.inputs)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -75,9 +75,15 @@ def test_an_empty_table_passes_through_every_stage(spark, documents, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-def test_most_of_the_sample_reaches_the_sequences(spark, tables):
+def test_the_command_turns_most_of_the_sample_into_full_sequences(spark, tables, tmp_path):
+    command = ["--inputs", tables, "--output", str(tmp_path / "sequences.parquet")]
+    corpus_pipeline.main(command)
+    written = sample_rows(str(tmp_path), "sequences")
     known = {row["doc_id"] for row in sample_rows(tables, "documents")}
-    placed = corpus_pipeline.run(spark, tables).drop("ids").collect()
-    assert set(ids(placed)) <= known
-    assert len(ids(placed)) > 0.8 * len(known)
-    assert len(sequences(placed)) <= 1.005 * sum(row.length for row in placed) / 1024
+    packed = {doc_id for row in written for doc_id in row["doc_ids"]}
+    assert packed <= known
+    assert len(packed) > 0.8 * len(known)
+    assert all(len(row["ids"]) == 4 * sum(row["lengths"]) <= 4 * 1024 for row in written)
+    assert len(written) <= 1.005 * sum(sum(row["lengths"]) for row in written) / 1024
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(command)
