@@ -125,7 +125,8 @@ def communities(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
         weight="coalesce(sum(weight), 0)",
     )
     nodes = named.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS strength"))
-    groups = materialise(with_component(nodes.withColumn("key", F.xxhash64("node")), "key", connected_components(inner)))
+    keyed = nodes.withColumn("key", F.xxhash64("node"))
+    groups = materialise(with_component(keyed, "key", connected_components(inner)))
     release(members, inner)
     totals = groups.groupBy("component").agg(F.expr("sum(strength) AS total"))
     (by_chance,) = totals.selectExpr("coalesce(sum(total * total), 0)").first()
