@@ -19,10 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from highground.llm.batches import Batches, map_batches, portions
+from highground.llm.batches import Batches, batch_call, map_batches, portions
 from highground.llm.expressions import computed_once, valid_text
 from highground.llm.sampling import training_texts
-from highground.runtime import arrow_call, local_table
+from highground.runtime import local_table
 
 UNDETERMINED = "und"
 
@@ -145,7 +145,7 @@ class LanguageModel:
     weights: Broadcast[np.ndarray] | None
 
     def _prediction(self) -> Column:
-        return arrow_call(_predict, "lang_pred string, score double", valid_text(), model=self)
+        return batch_call(_predict, "lang_pred string, score double", valid_text(), model=self)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``lang_pred`` and ``score`` for every row, from nothing but its whole text.
@@ -187,7 +187,7 @@ def fit_languages(
 
     first = local_table(spark, turns[:landmarks], "turn int, label string, doc_id bigint")
     chosen = sample.join(F.broadcast(first), ["doc_id", "label"])
-    packed = arrow_call(_packed_presence, "binary", "text", longest=longest_gram)
+    packed = batch_call(_packed_presence, "binary", "text", longest=longest_gram)
     chosen = sorted(chosen.select("label", "turn", packed.alias("packed")).collect())
     languages = sorted({row.label for row in chosen})
     shared = spark.sparkContext.broadcast(_Landmarks([row.packed for row in chosen]))

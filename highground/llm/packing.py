@@ -56,7 +56,7 @@ class Capacity:
 
 def _cut(batches: Batches, definition: Broadcast[str], end_id: int, longest: int) -> Batches:
     encode = tokens.encoder(definition.value)
-    for batch in portions(batches, 8 << 20):
+    for batch in portions(batches, 2 << 20):
         ids, offsets = encode(batch["text"])
         ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
         counts = -(-totals // longest)

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highground.llm import factorization
+from highground.llm.batches import batch_call
 from highground.llm.expressions import valid_text
 from highground.llm.factorization import Machine, Presence
 from highground.llm.sampling import training_texts
 from highground.llm.terms import hashed_terms
-from highground.runtime import arrow_call
 
 # The evidence that chance alone gives the luckiest of about 100,000 terms.
 _CHANCE_EVIDENCE = 20.0
@@ -60,7 +60,7 @@ class ToxicityModel:
         telling term. Repeated rows and rows without an id are kept, other columns are ignored, and an
         empty table stays empty.
         """
-        scored = docs.select("doc_id", arrow_call(_score, "double", valid_text(), model=self).alias("score"))
+        scored = docs.select("doc_id", batch_call(_score, "double", valid_text(), model=self).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -72,7 +72,7 @@ def _most_telling(sample: DataFrame, toxic: int, clean: int, max_terms: int) ->
 
     apart = f"{likelihood('ones', 'zeros')} + {likelihood(f'({toxic} - ones)', f'({clean} - zeros)')}"
     counts = (
-        sample.select("label", F.explode(arrow_call(hashed_terms, "array<int>", "text")).alias("term"))
+        sample.select("label", F.explode(batch_call(hashed_terms, "array<int>", "text")).alias("term"))
         .groupBy("term")
         .agg(F.expr("count_if(label = 1) AS ones"), F.expr("count_if(label = 0) AS zeros"))
     )
@@ -107,7 +107,7 @@ def fit_toxicity(
 
     telling = _most_telling(sample, size["toxic"], size["clean"], max_terms)
     vocabulary = telling["term"].to_numpy()
-    known = arrow_call(_known_terms, "array<int>", "text", vocabulary=vocabulary)
+    known = batch_call(_known_terms, "array<int>", "text", vocabulary=vocabulary)
     rows = sample.select("doc_id", "label", known.alias("known")).toArrow().sort_by("doc_id")
     # An adaptive lasso: the less a term's evidence stands out from chance, the more its weight costs.
     penalties = (_CHANCE_EVIDENCE / (1 + telling["evidence"].to_numpy())) ** 2
