@@ -18,18 +18,24 @@ from highground.llm.markov import RandomnessModel
 
 
 class _Shape(NamedTuple):
-    """The secret is the ``group`` that ends a match of ``pattern``, if it has ``least`` characters."""
+    """The secret is the ``group`` that ends a match of ``pattern``, if it has ``least`` characters.
+
+    Every text with a match also matches ``hint``, which is much quicker to search for.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 0
+    hint: str | None = None
 
 
 RANDOM = "random"
 
+_NAME = "password|passwd|secret|token|api_?key"
+_ASSIGNMENT = rf"""(?i)({_NAME})["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 _SHAPES = (
-    _Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 2, 6),
+    _Shape("assign", _ASSIGNMENT, group=2, least=6, hint=rf"""[:=](?<=(?i:{_NAME}|["' ]).)"""),
     _Shape("access", "AKIA[A-Z0-9]{16,}"),
     _Shape("hex", "[0-9a-f]{24,}"),
 )
@@ -59,7 +65,10 @@ def _pattern_spans(text: Column, order: int, shape: _Shape) -> Column:
     def span(match: Column) -> Column:
         return _span(F.regexp_extract(match.value, shape.pattern, shape.group), match.end, order, shape.kind)
 
-    return F.filter(F.transform(_located(text, shape.pattern), span), lambda s: s.end - s.start >= shape.least)
+    matches = _located(text, shape.pattern)
+    if shape.hint:
+        matches = F.when(text.rlike(shape.hint), matches).otherwise(F.array())
+    return F.filter(F.transform(matches, span), lambda s: s.end - s.start >= shape.least)
 
 
 def _covered(spans: Column) -> Column:
