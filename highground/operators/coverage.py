@@ -73,7 +73,9 @@ def _in_separate_cells(index: PolygonIndex, by: list[str], widths: Sequence[floa
     )
     coarse = pieces.where(f"width > {widths[0]}D")
     for width in reversed(widths[1:]):
-        coarse = _divide_shared_cells(coarse, pieces.where(f"width < {width}D"), by, width)
+        coarser, coarse = coarse, _divide_shared_cells(coarse, pieces.where(f"width < {width}D"), by, width)
+        if width < widths[-1]:
+            release(coarser)
     return coarse.union(pieces.where(f"width = {widths[0]}D"))
 
 

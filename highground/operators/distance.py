@@ -81,8 +81,10 @@ def edge_distances(
         edges = materialise(edges if depth else edges.distinct())
         sample = f"min_by(struct({', '.join(_EDGE)}), xxhash64({', '.join(_EDGE)})) AS sample"
         cells = edges.groupBy(_CELL).agg(F.expr("count(*) AS edges"), F.expr(sample))
+        copies = _PARTS**2 if depth else len(index.levels) * (int(2 * limit / index.cell_size) + 2) ** 2
+        sampled = balanced_join(_in_reach(visits), cells, _CELL, rows_per_lane=1_000_000, left_copies=copies)
         bounded = (
-            _with_distance(lookup(_in_reach(visits), cells.select(*_CELL, "edges", "sample.*"), _CELL))
+            _with_distance(sampled.selectExpr("* EXCEPT (sample)", "sample.*"))
             .withColumn("reach", F.expr("least(reach, min(distance) OVER (PARTITION BY x, y))"))
             .selectExpr("*", f"edges > {edges_per_cell} AND width > {_LEAST_WIDTH} AS full")
         )

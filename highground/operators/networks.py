@@ -34,6 +34,13 @@ def _solve(edges: DataFrame, damping: float) -> DataFrame:
     return local_table(edges.sparkSession, rows, "node string, rank double")
 
 
+def _step(counted: DataFrame, moves: DataFrame, start: DataFrame) -> DataFrame:
+    leaving = counted.where("lanes > 0").selectExpr("node", "visits", "explode(sequence(0L, lanes - 1)) AS lane")
+    arriving = moves.join(leaving, ["node", "lane"]).selectExpr("target", "0L", "visits * share", "0D")
+    sums = (F.sum(name).alias(name) for name in ("visits", "previous"))
+    return start.union(arriving).groupBy("node").agg(F.max("lanes").alias("lanes"), *sums)
+
+
 def _iterate(edges: DataFrame, nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Count the visits of walks that start at every node and end by chance or for lack of a way on.
 
@@ -45,24 +52,26 @@ def _iterate(edges: DataFrame, nodes: DataFrame, damping: float, tolerance: floa
             "node", "pmod(xxhash64(target), lanes) AS lane", "target", f"{damping}D * weight / strength AS share"
         )
     )
-    start = nodes.selectExpr("node", "lanes", "1D AS visits")
-    stored, earlier = materialise(start), 0.0
+    start = nodes.selectExpr("node", "lanes", "1D AS visits", "0D AS previous")
+    counted, stored = start, []
     while True:
-        counted = stored
-        for _ in range(_STEPS_PER_PASS):
-            leaving = counted.selectExpr("node", "visits", "explode(sequence(0L, lanes - 1)) AS lane")
-            arriving = moves.join(leaving, ["node", "lane"]).selectExpr("target", "0L", "visits * share")
-            counted = (
-                start.union(arriving)
-                .groupBy("node")
-                .agg(F.expr("max(lanes) AS lanes"), F.expr("sum(visits) AS visits"))
-            )
-        counted, found = materialise_measured(counted, total="sum(visits)")
-        release(stored)
-        if found["total"] - earlier <= tolerance * found["total"]:
+        counted, found = materialise_measured(
+            counted,
+            walks="count(*)",
+            ended=f"sum(if(lanes = 0, 1, 1 - {damping}D) * visits)",
+            total="sum(visits)",
+            change="sum(abs(visits - previous))",
+        )
+        release(*stored)
+        if found["change"] <= tolerance * found["total"]:
             release(moves)
             return counted.selectExpr("node", f"visits / {found['total']}D AS rank")
-        stored, earlier = counted, found["total"]
+        # As many walks end as start. Scaling to that at once saves most of the steps.
+        stored, scaled = [counted], counted.withColumn("visits", F.col("visits") * (found["walks"] / found["ended"]))
+        counted = scaled
+        for _ in range(_STEPS_PER_PASS - 1):
+            counted = _step(counted, moves, start)
+        counted = _step(counted, moves, start.union(scaled.selectExpr("node", "lanes", "0D", "visits")))
 
 
 def page_rank(
@@ -75,7 +84,7 @@ def page_rank(
     """The ``rank`` of each ``node``. A node without outgoing edges passes its rank to all."""
     edges = materialise(summed(edges))
     ends = edges.selectExpr("stack(2, source, weight, target, 0D) AS (node, weight)")
-    lanes = F.expr(f"1 + count_if(weight > 0) DIV {edges_per_lane} AS lanes")
+    lanes = F.expr(f"ceil(count_if(weight > 0) / {edges_per_lane}) AS lanes")
     nodes, found = materialise_measured(
         ends.groupBy("node").agg(F.expr("sum(weight) AS strength"), lanes), size="count(*)"
     )

@@ -50,7 +50,10 @@ class Study:
 
     def sharing_sales(self, *columns: str) -> Study:
         """Say that several plans will read :attr:`trades`, and what they need besides postcode, year and price."""
-        self._shared_columns = tuple(dict.fromkeys(("postcode", "year", "price", *self._shared_columns, *columns)))
+        wanted = tuple(dict.fromkeys(("postcode", "year", "price", *self._shared_columns, *columns)))
+        if wanted != self._shared_columns:
+            self._shared_columns = wanted
+            vars(self).pop("trades", None)
         return self
 
     @shared_property

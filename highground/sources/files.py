@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from typing import Any
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 
 # Write options that replace a whole dataset and mark it as complete, whatever the cluster's defaults.
 WHOLE_DATASET = {
@@ -66,8 +67,8 @@ def qualified(spark: SparkSession, path: str) -> str:
 def relative_path(spark: SparkSession, root: str, path: Column) -> Column:
     """What follows ``root`` in the qualified ``path`` of a file under it; the name, if it is the file itself."""
     # Counting slashes from the folder's own path works however the scheme and host are spelled.
-    local = F.regexp_replace(path, "^[^/]*(//[^/]*)?", "")
-    depth = urlsplit(qualified(spark, root), allow_fragments=False).path.rstrip("/").count("/")
+    local = F.regexp_replace(path, _SCHEME_AND_HOST, "")
+    depth = re.sub(_SCHEME_AND_HOST, "", qualified(spark, root)).rstrip("/").count("/")
     below = F.regexp_substr(local, F.lit(f"^(?:/[^/]+){{{depth}}}/"))
     return F.coalesce(F.substr(local, F.length(below) + 1), F.substring_index(local, "/", -1))
 

@@ -30,7 +30,7 @@ _CRS_BYTES = 1024
 # Files with these endings hold one feature after another, without an enclosing collection.
 _SEQUENCE_NAME = r"(?i)\.(geojsonl|geojsons|jsonl|ndjson)$"
 
-_MAX_PROPERTIES = 10_000
+_MAX_COLUMNS = 1_000
 _TASK_BYTES = 32 << 20
 _TALLY = "struct<quotes:bigint,braces:bigint,opened:array<bigint>,named_epsg:int>"
 
@@ -98,16 +98,17 @@ def explode_features(collections: DataFrame) -> DataFrame:
 def with_property_columns(features: DataFrame) -> DataFrame:
     """Replace the ``properties`` of stored features by a text column for each name.
 
-    Names are put in lower case. One that is taken gets the prefix ``property_``.
+    Names are put in lower case, and one that is taken gets the prefix ``property_``. If there are too many
+    for a table, the most common become columns and the map stays beside them.
     """
-    names = features.selectExpr("explode(map_keys(properties)) AS name").distinct().take(_MAX_PROPERTIES + 1)
-    if len(names) > _MAX_PROPERTIES:
-        raise ValueError(f"The features have over {_MAX_PROPERTIES} property names, too many for columns")
+    counts = features.selectExpr("explode(map_keys(properties)) AS name").groupBy("name").count()
+    names = [row.name for row in counts.orderBy(F.desc("count"), "name").take(_MAX_COLUMNS + 1)]
     spellings = defaultdict(list)
-    for (name,) in sorted(names):
+    for name in sorted(names[:_MAX_COLUMNS]):
         prefix = "property_" if name.lower() in features.columns else ""
         spellings[prefix + name.lower()].append(F.try_element_at("properties", F.lit(name)))
-    return features.withColumns({name: F.coalesce(*values) for name, values in spellings.items()}).drop("properties")
+    features = features.withColumns({name: F.coalesce(*values) for name, values in spellings.items()})
+    return features if len(names) > _MAX_COLUMNS else features.drop("properties")
 
 
 def _tallies(ranges: pa.Array) -> pa.Array:

@@ -109,9 +109,9 @@ def test_a_request_has_failed_only_if_no_attempt_gave_a_page(spark, folder):
 
 def test_only_vertices_in_degrees_move_and_none_is_repaired(spark, folder, caplog):
     # The control point in Ordnance Survey's guide to its coordinate systems.
-    surveyed = formats.wkb([[[(1 + 42 / 60 + 57.8663 / 3600, 52 + 39 / 60 + 28.8282 / 3600)]]])
+    control_point = formats.wkb([[[(1 + 42 / 60 + 57.8663 / 3600, 52 + 39 / 60 + 28.8282 / 3600)]]])
     open_rings = formats.wkb([[[(1, 2), (1, 2)]], [[(3, 4)], [(5, 6)]]])
-    zones = [(1, 4326, surveyed), (2, 27700, open_rings), (3, 3857, open_rings), (4, 27700, b"?")]
+    zones = [(1, 4326, control_point), (2, 27700, open_rings), (3, 3857, open_rings), (4, 27700, b"?")]
     tables = folder(erosion_zones=[(key, None, epsg, blob, None, None) for key, epsg, blob in zones])
     assert sorted(layers.reproject_polygons(spark, tables).collect()) == [
         (1, 1, 1, 1, approx(651_409.8, abs=5), approx(313_177.4, abs=5)),
