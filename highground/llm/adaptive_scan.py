@@ -18,7 +18,7 @@ _ROUNDING = 1e-5
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """Scale each vector by a power of two, which loses nothing, so that its squares stay in range."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True, initial=0))
-    return np.ldexp(vectors, -exponents)
+    return np.ldexp(vectors.astype(np.float64), -exponents)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by cosine: inverted lists, read by an adaptive dimension scan.
 
-Every vector is rotated and filed under its nearest centre. The lists are laid end to end and cut into
-shards of equal size, so small lists share a task and a huge one is spread over many. A query first
+Every vector is filed under its nearest centre. The lists are laid end to end and cut into shards of
+equal size, so small lists share a task and a huge one is spread over many. A task rotates its shard and
+lays it out in column blocks, which is cheaper than shuffling a second copy. A query first
 scans its nearest list. The k-th best match there bounds the scan of its other lists, in which
 :mod:`adaptive_scan` abandons most candidates early. Survivors are scored on the original vectors.
 """
@@ -18,7 +19,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from highground.llm.batches import Batches, as_lists, map_batches, map_cells, of
 from highground.llm.sampling import hashed_sample
 from highground.llm.vectors import TopLists, finite_vectors, matrix, merge_lists, store_distinct
 from highground.operators.joins import lookup
-from highground.runtime import local_table, materialise, materialise_measured
+from highground.runtime import local_table, materialise, materialise_measured, release
 
 logger = logging.getLogger(__name__)
 
@@ -52,8 +53,14 @@ class _Quantiser:
 
 
 def _directions(vectors: DataFrame) -> DataFrame:
+    """The usable vectors. Those in single precision stay so, which halves what is stored and shuffled."""
     vectors = finite_vectors(vectors).where("exists(vector, x -> x != 0)")
-    return vectors.selectExpr("vec_id", "CAST(vector AS array<double>)")
+    single = dict(vectors.dtypes)["vector"] == "array<float>"
+    return vectors if single else vectors.selectExpr("vec_id", "CAST(vector AS array<double>)")
+
+
+def _schema_with(vectors: DataFrame, column: str) -> str:
+    return f"vec_id bigint, vector {dict(vectors.dtypes)['vector']}, {column}"
 
 
 def _normalise(batches: Batches) -> Batches:
@@ -77,12 +84,20 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 def _file_vectors(batches: Batches, quantiser: Broadcast[_Quantiser]) -> Batches:
     for batch in batches:
-        rotated = quantiser.value.rotate(batch["vector"])
-        lists = adaptive_scan.nearest_centres(rotated, quantiser.value.centres)
-        batch = batch.append_column("rotated", as_lists(rotated.ravel(), [rotated.shape[1]] * len(rotated)))
+        lists = adaptive_scan.nearest_centres(quantiser.value.rotate(batch["vector"]), quantiser.value.centres)
         yield batch.append_column("list", pa.array(lists))
 
 
+def _compare_in_full(batches: Batches, sample: Broadcast[pa.Table], k: int, width: int, shards: int) -> Batches:
+    """The nearest vectors in a partition, for each of a few queries."""
+    queries = adaptive_scan.unit(matrix(sample.value["vector"], width))
+    best = TopLists(sample.value["vec_id"].to_numpy(), k, np.float64)
+    for batch in (batch.sort_by("vec_id") for batch in batches):
+        candidates = adaptive_scan.unit(matrix(batch["vector"], width))
+        exact_search.search_tiles(best, queries, batch["vec_id"].to_numpy(), candidates)
+    yield from best.table(TaskContext.get().partitionId() % shards).to_batches()
+
+
 def _choose_lists(
     batches: Batches, quantiser: Broadcast[_Quantiser], sizes: np.ndarray, probes: int, least_rows: int
 ) -> Batches:
@@ -116,8 +131,7 @@ def _scan_shard(
     shard = shard.sort_by([("list", "ascending"), ("vec_id", "ascending")])
     ids, floors = shard["vec_id"].to_numpy(), visits["floor"].to_numpy()
     queries, candidates = matrix(visits["vector"], width), matrix(shard["vector"], width)
-    query_blocks = scan.column_blocks(quantiser.value.rotate(visits["vector"]))
-    blocks = scan.column_blocks(matrix(shard["rotated"], len(quantiser.value.rotation)))
+    query_blocks, blocks = (scan.column_blocks(quantiser.value.rotate(side["vector"])) for side in (visits, shard))
 
     for askers, span in _tiles(visits["lists"], shard["list"].to_numpy()):
         to_beat = np.maximum(floors[askers], np.where(best.filled[askers, -1], best.scores[askers, -1], -np.inf))
@@ -152,12 +166,13 @@ class VectorIndex:
     def probes_for(self, target_recall: float, k: int, sample_queries: int = 256) -> int:
         """How many lists hold ``target_recall`` of the true neighbours of a sample of indexed vectors."""
         vectors = self.entries.select("vec_id", "vector")
-        sample = materialise(hashed_sample(vectors, "vec_id", sample_queries, int(self.sizes.sum()), seed=1))
-        truth = F.broadcast(exact_neighbours(sample, self.entries, k)).join(self.entries, "vec_id")
-        true_lists = dict(truth.groupBy("query_id").agg(F.collect_list("list")).collect())
-        if not true_lists:
+        sample = hashed_sample(vectors, "vec_id", sample_queries, int(self.sizes.sum()), seed=1).toArrow()
+        shared, width = vectors.sparkSession.sparkContext.broadcast(sample), len(self.quantiser.value.rotation)
+        settings = {"sample": shared, "k": k, "width": width, "shards": self._shards}
+        lists = map_batches(vectors, _compare_in_full, TopLists.schema("double"), **settings)
+        truth = F.broadcast(materialise(merge_lists(lists, self._shards, k))).join(self.entries, "vec_id")
+        if not (true_lists := dict(truth.groupBy("query_id").agg(F.collect_list("list")).collect())):
             return 1
-        sample = sample.toArrow()
         orders = self.quantiser.value.lists_by_nearness(sample["vector"])
         needed = [
             np.argsort(order)[true_lists[query]] + 1
@@ -204,7 +219,7 @@ class VectorIndex:
             raise ValueError("k and probes must be at least 1")
         queries, _, width = store_distinct(_directions(queries))
         width = max(width, len(self.quantiser.value.rotation))
-        schema = "vec_id bigint, vector array<double>, lists array<bigint>"
+        schema = _schema_with(queries, "lists array<bigint>")
         choice = {"quantiser": self.quantiser, "sizes": self.sizes, "probes": probes, "least_rows": k + 1}
         queries = materialise(map_batches(queries, _choose_lists, schema, **choice))
 
@@ -241,8 +256,8 @@ def build_index(
         quantiser = _Quantiser(rotation, adaptive_scan.spherical_means(sample, lists, random))
 
     shared = spark.sparkContext.broadcast(quantiser)
-    schema = "vec_id bigint, vector array<double>, rotated array<float>, list bigint"
-    entries = materialise(map_batches(vectors, _file_vectors, schema, quantiser=shared))
+    entries = materialise(map_batches(vectors, _file_vectors, _schema_with(vectors, "list bigint"), quantiser=shared))
+    release(vectors)
     sizes = np.zeros(len(quantiser.centres), np.int64)
     for number, size in entries.groupBy("list").count().collect():
         sizes[number] = size

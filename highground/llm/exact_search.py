@@ -46,17 +46,20 @@ def _select(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(above | tied & (tied.cumsum(axis=1, dtype=np.int32) <= places))
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, shards: int, k: int, width: int) -> pa.Table:
-    shard = shard.sort_by("vec_id")
-    ids = shard["vec_id"].to_numpy()
-    queries, candidates = matrix(block["vector"], width), matrix(shard["vector"], width)
-    best = TopLists(block["vec_id"].to_numpy(), k, queries.dtype)
+def search_tiles(best: TopLists, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray) -> None:
+    """Offer each query its highest products with candidates that are in the order of their ``ids``."""
     tiles = product(range(0, len(queries), _TILE_QUERIES), range(0, len(candidates), _TILE_CANDIDATES))
     for top, left in tiles:
         scores = _products(queries[top : top + _TILE_QUERIES], candidates[left : left + _TILE_CANDIDATES])
         # One more than k, because a query may have found itself.
-        rows, columns = _select(scores, k + 1)
+        rows, columns = _select(scores, best.k + 1)
         best.offer(top + rows, ids[left + columns], scores[rows, columns])
+
+
+def _search_shard(block: pa.Table, shard: pa.Table, shards: int, k: int, width: int) -> pa.Table:
+    shard, queries = shard.sort_by("vec_id"), matrix(block["vector"], width)
+    best = TopLists(block["vec_id"].to_numpy(), k, queries.dtype)
+    search_tiles(best, queries, shard["vec_id"].to_numpy(), matrix(shard["vector"], width))
     return best.table(block["cell"][0].as_py() % shards if len(block) else 0)
 
 
