@@ -61,14 +61,17 @@ def _span(value: Column, end: Column, order: int, kind: str) -> Column:
     return F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind).alias("kind"))
 
 
-def _pattern_spans(text: Column, order: int, shape: _Shape) -> Column:
+def _pattern_spans(text: Column, order: int, shape: _Shape, whole_matches: bool) -> Column:
+    def secret(match: Column) -> Column:
+        return F.regexp_extract(match.value, shape.pattern, shape.group) if shape.group else match.value
+
     def span(match: Column) -> Column:
-        return _span(F.regexp_extract(match.value, shape.pattern, shape.group), match.end, order, shape.kind)
+        return _span(match.value if whole_matches else secret(match), match.end, order, shape.kind)
 
     matches = _located(text, shape.pattern)
     if shape.hint:
         matches = F.when(text.rlike(shape.hint), matches).otherwise(F.array())
-    return F.filter(F.transform(matches, span), lambda s: s.end - s.start >= shape.least)
+    return F.transform(F.filter(matches, lambda match: F.length(secret(match)) >= shape.least), span)
 
 
 def _covered(spans: Column) -> Column:
@@ -78,11 +81,15 @@ def _covered(spans: Column) -> Column:
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A run of ``min_length`` key characters is ``random`` from a log-likelihood ratio of ``min_log_ratio``."""
+    """A run of ``min_length`` key characters is ``random`` from a log-likelihood ratio of ``min_log_ratio``.
+
+    The span of an assignment is its value, which suits masking. With ``whole_matches`` it starts at the name.
+    """
 
     model: RandomnessModel
     min_length: int = 16
     min_log_ratio: float = 8.0
+    whole_matches: bool = False
 
     def _random_spans(self, text: Column) -> Column:
         runs = _located(text, f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{max(self.min_length, 2)},}}(?:==?(?![\\w+/]))?")
@@ -96,7 +103,7 @@ class SecretScanner:
                 lambda covered: F.filter(spans, lambda span, i: (span.kind != RANDOM) | (span.end > covered[i])),
             )
 
-        by_pattern = [_pattern_spans(text, order, shape) for order, shape in enumerate(_SHAPES)]
+        by_pattern = [_pattern_spans(text, order, shape, self.whole_matches) for order, shape in enumerate(_SHAPES)]
         spans = bind(F.sort_array(F.concat(*by_pattern, self._random_spans(text))), without_redundant)
         return F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
 

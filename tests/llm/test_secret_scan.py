@@ -26,9 +26,9 @@ KEY = "q8ZxK2vJ0pTm7WbR4nYc9LsD"
 SAMPLES = "token string, is_random boolean"
 
 
-def pattern_spans(text: str) -> list[tuple]:
+def pattern_spans(text: str, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -66,6 +66,14 @@ def test_pattern_spans_equal_those_of_a_plain_search(spans_of):
     assert {span.kind for spans in found for span in spans} == set(PATTERN_KINDS)
 
 
+def test_a_whole_match_starts_at_the_name_but_needs_a_long_value(documents, scanner):
+    texts = ['é token = "abcdef"', "password=12345", *tangled_texts(300)]
+    scan = SecretScanner(scanner.model, whole_matches=True).scan(documents(document(*p) for p in enumerate(texts)))
+    found = [[span for span in row.spans if span.kind != "random"] for row in sorted(scan.collect())]
+    assert found[:2] == [[("assign", 2, 17)], []]
+    assert found == [pattern_spans(text, whole_matches=True) for text in texts]
+
+
 def test_unseen_keys_are_told_from_real_identifiers(spans_of):
     rng = random.Random(12)
     alphabets = (string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits, "ABCDEF012345")
@@ -132,7 +140,7 @@ def test_odd_rows(cluttered, scanner):
 def test_the_query_digests_the_spans_without_python(spark, tables, assert_native):
     expected = []
     for row in sample_rows(tables, "documents"):
-        spans = pattern_spans(row["text"])
+        spans = pattern_spans(row["text"], whole_matches=True)
         listed = ",".join("{}:{}:{}".format(*span) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS)
         expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
