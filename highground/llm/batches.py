@@ -11,32 +11,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from highground.runtime import arrow_call, ship_package
+from highground.runtime import arrow_call, prepare_workers, ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+_BATCH_BYTES = 4 << 20
 
 # Beyond this, a task takes several groups, one after another.
 _MAX_TASKS = 100_000
 
 
-def _bound_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, send a few megabytes at a time. Spark's default suits short rows."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
 def batch_call(kernel: Callable[..., pa.Array], returns: str, column: Column | str, **settings: Any) -> Column:
     """The column that ``kernel`` computes from batches of another."""
-    _bound_batches(SparkSession.active())
+    prepare_workers(SparkSession.active(), _BATCH_BYTES)
     return arrow_call(kernel, returns, column, **settings)
 
 
 def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **settings: Any) -> DataFrame:
     """The rows that ``task`` makes of each partition's batches."""
-    ship_package(rows.sparkSession)
-    _bound_batches(rows.sparkSession)
+    prepare_workers(rows.sparkSession, _BATCH_BYTES)
 
     def call(batches):
         return task(batches, **settings)

@@ -33,6 +33,9 @@ _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBState
 # The least input for which starting a task is worthwhile.
 _TASK_BYTES, _COSTLY_TASK_BYTES = 384 << 10, 256 << 10
 
+# A kernel needs some tens of times the bytes of the geometries that it is given.
+BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
+
 # Plan nodes whose output the planner takes to be as small as their input, whatever the function does.
 _PYTHON_TABLE_FUNCTION = re.compile(r"(Map|Groups)In(Arrow|Pandas)")
 
@@ -230,9 +233,19 @@ def ship_package(spark: SparkSession) -> None:
         _applications_with_package.add(application)
 
 
+def prepare_workers(spark: SparkSession, batch_bytes: int = _BATCH_BYTES) -> None:
+    """Ship the package and, unless the session says otherwise, have Python sent ``batch_bytes`` at a time.
+
+    Spark's default suits short rows, and a worker keeps much of the memory that its largest batch took.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, batch_bytes)
+
+
 def arrow_call(kernel: Callable, returns: str, *columns: Column | str, **settings: Any) -> Column:
     """The column that ``kernel`` computes from Arrow batches of ``columns``."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def call(*batches):
         return kernel(*batches, **settings)

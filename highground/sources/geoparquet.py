@@ -16,12 +16,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from highground.config import NATIONAL_GRID, WGS84
 from highground.functions import geometry
 from highground.kernels import wkb
-from highground.runtime import ship_package
+from highground.runtime import prepare_workers
 from highground.sources import files, task_files
 from highground.sources.projjson import COORDINATE_SYSTEMS
 
 _FOOTER_KEY = b"geo"
-_ROW_GROUP_BYTES = 64 << 20
+
+# A task holds a whole row group, and encoding it takes a multiple of that.
+_ROW_GROUP_BYTES = 4 << 20
 
 
 def _write_file(batches: Iterable[pa.RecordBatch], stream: pa.NativeFile, schema: pa.Schema) -> None:
@@ -63,7 +65,7 @@ def write_with_footer(
                 _write_file(map(encoded, chain([first], batches)), stream, schema)
             yield pa.record_batch({"name": [name]})
 
-    ship_package(spark)
+    prepare_workers(spark)
     # Overwriting with no rows at all leaves no file either, if the rows would have been partitioned.
     nothing = spark.sql("SELECT 0 AS part, 0 AS value WHERE false").write
     nothing.options(**files.WHOLE_DATASET | files.DATA_FILES_ONLY).parquet(path, "overwrite", "part")
