@@ -5,8 +5,10 @@ from __future__ import annotations
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from highground.functions import geometry
+from highground.operators import containment
 from highground.runtime import arrow_call
 from highground.sources import geoparquet
 
@@ -43,3 +45,27 @@ def test_geoparquet_is_written_a_few_megabytes_at_a_time(spark, tmp_path):
     sizes = [stored.row_group(number).num_rows for number in range(stored.num_row_groups)]
     assert sum(sizes) == 800
     assert max(sizes) < 400
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[str]:
+    """The plans of the tables that a test stores."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def test_one_worker_repairs_and_cuts_a_layer(spark, written):
+    layer = lakes(spark, 3).selectExpr("id", "if(id = 1, NULL, geometry) AS geometry", "27700 AS epsg")
+    index = containment.index_polygons(layer.select("id", geometry.repair("geometry", "epsg").alias("geometry")))
+    assert written[-1].count("ArrowEvalPython") == 1
+    assert {row.id for row in index.pieces.select("id").collect()} == {0, 2}
