@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from highground.functions import geometry
+from highground.jobs.scores import export_areas
+from highground.kernels import rings
 from highground.operators import containment
+from highground.plans.scores import AREA_FIGURES
 from highground.runtime import arrow_call
 from highground.sources import geoparquet
 
@@ -69,3 +72,15 @@ def test_one_worker_repairs_and_cuts_a_layer(spark, written):
     index = containment.index_polygons(layer.select("id", geometry.repair("geometry", "epsg").alias("geometry")))
     assert written[-1].count("ArrowEvalPython") == 1
     assert {row.id for row in index.pieces.select("id").collect()} == {0, 2}
+
+
+def test_the_export_converts_a_few_boundaries_at_a_time(spark, monkeypatch, tmp_path):
+    def to_degrees(shapes):
+        if shapes.nbytes > 2 << 20:
+            raise MemoryError
+        return shapes
+
+    monkeypatch.setattr(rings, "to_degrees", to_degrees)
+    columns = (f"id AS {name}" for name in ("area_code", "area_name", *AREA_FIGURES))
+    export_areas(lakes(spark, 200).selectExpr(*columns, "'Polygon' AS geometry_type", "geometry"), f"{tmp_path}/map")
+    assert (tmp_path / "map").read_text().count('"Feature"') == 200
