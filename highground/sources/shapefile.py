@@ -23,7 +23,7 @@ from highground.config import NATIONAL_GRID, WGS84
 from highground.functions.geometry import GEOMETRY, VERTEX
 from highground.functions.labels import sql_literal
 from highground.kernels import shapefile as codec
-from highground.runtime import materialise_measured, ship_package, task_count
+from highground.runtime import materialise_measured, prepare_workers, task_count
 from highground.sources import files, task_files
 
 log = logging.getLogger(__name__)
@@ -94,7 +94,7 @@ def _decode(ranges: DataFrame) -> DataFrame:
                 shared = ([part[name]] * len(records) for name in ("shp_path", "epsg"))
                 yield pa.record_batch([*shared, *records.flatten()], schema)
 
-    ship_package(ranges.sparkSession)
+    prepare_workers(ranges.sparkSession)
     return ranges.mapInArrow(decode, _SCHEMA)
 
 

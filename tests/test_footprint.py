@@ -13,7 +13,8 @@ from highground.kernels import rings
 from highground.operators import containment
 from highground.plans.scores import AREA_FIGURES
 from highground.runtime import arrow_call
-from highground.sources import geoparquet
+from highground.sources import geoparquet, shapefile
+from highground.sources.inputs import SCHEMAS
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -84,3 +85,8 @@ def test_the_export_converts_a_few_boundaries_at_a_time(spark, monkeypatch, tmp_
     columns = (f"id AS {name}" for name in ("area_code", "area_name", *AREA_FIGURES))
     export_areas(lakes(spark, 200).selectExpr(*columns, "'Polygon' AS geometry_type", "geometry"), f"{tmp_path}/map")
     assert (tmp_path / "map").read_text().count('"Feature"') == 200
+
+
+def test_shapefiles_are_decoded_a_few_at_a_time(frame, spark):
+    shapefile.scan_contents(frame([("a.shp", b"")], SCHEMAS["shape_files"]))
+    assert spark._jconf.arrowMaxBytesPerBatch() < 2 << 20
