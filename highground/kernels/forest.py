@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+_EDGES_PER_STEP = 1 << 16
+
 
 def roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every node, and the smallest node that it is connected to."""
@@ -28,13 +30,18 @@ def _star_edges(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def stars(batches: Iterator[pa.RecordBatch], edges_held: int) -> Iterator[pa.RecordBatch]:
-    """Replace every run of more than ``edges_held`` edges by one from each node to its root."""
-    held, count = [], 0
+    """Replace every run of more than ``edges_held`` edges by one from each node to its root.
+
+    The edges are reduced as they come, so memory follows the nodes of a run and not its edges.
+    """
+    held, count, fresh = [], 0, 0
     for batch in batches:
         held.append(batch)
-        count += len(batch)
+        count, fresh = count + len(batch), fresh + len(batch)
         if count > edges_held:
             yield _star_edges(held)
-            held, count = [], 0
+            held, count, fresh = [], 0, 0
+        elif fresh > max(_EDGES_PER_STEP, len(held[0])):
+            held, fresh = [_star_edges(held)], 0
     if count:
         yield _star_edges(held)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from highground.functions import geometry
 from highground.jobs.scores import export_areas
-from highground.kernels import rings
+from highground.kernels import forest, rings
 from highground.operators import containment
 from highground.plans.scores import AREA_FIGURES
 from highground.runtime import arrow_call
@@ -90,3 +93,19 @@ def test_the_export_converts_a_few_boundaries_at_a_time(spark, monkeypatch, tmp_
 def test_shapefiles_are_decoded_a_few_at_a_time(frame, spark):
     shapefile.scan_contents(frame([("a.shp", b"")], SCHEMAS["shape_files"]))
     assert spark._jconf.arrowMaxBytesPerBatch() < 2 << 20
+
+
+def test_links_among_few_nodes_are_reduced_as_they_come():
+    def links():
+        for seed in range(80):
+            a, b = np.random.default_rng(seed).integers(500, size=(2, 10_000)) * 2 + seed % 2
+            yield pa.record_batch({"a": a, "b": b})
+
+    tracemalloc.start()
+    try:
+        (stars,) = forest.stars(links(), 1_000_000)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert stars.to_pydict() == {"a": list(range(1000)), "b": [0, 1] * 500}
+    assert peak < 20 << 20
