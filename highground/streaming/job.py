@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from highground.runtime import scratch_path, scratch_scope, spread
+from highground.runtime import prepare_workers, scratch_path, scratch_scope, spread
 from highground.sources import files
 from highground.sources.batches import KeyedTable
 
@@ -36,6 +36,8 @@ def each_batch(rows: DataFrame, folder: str, handle: Callable[[DataFrame, int],
         with scratch_scope(batch.sparkSession):
             handle(batch, number)
 
+    # The batches run in a copy of the session, which has only the settings made before the stream starts.
+    prepare_workers(rows.sparkSession)
     return rows.writeStream.option("checkpointLocation", f"{folder}/progress").foreachBatch(scoped)
 
 

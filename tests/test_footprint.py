@@ -18,6 +18,7 @@ from highground.plans.scores import AREA_FIGURES
 from highground.runtime import arrow_call
 from highground.sources import geoparquet, shapefile
 from highground.sources.inputs import SCHEMAS
+from highground.streaming.job import StreamJob, backfill, each_batch
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -109,3 +110,14 @@ def test_links_among_few_nodes_are_reduced_as_they_come():
         tracemalloc.stop()
     assert stars.to_pydict() == {"a": list(range(1000)), "b": [0, 1] * 500}
     assert peak < 20 << 20
+
+
+def test_the_batches_of_a_stream_send_python_a_few_geometries_at_a_time(spark):
+    sizes = []
+
+    def define(rows: DataFrame, folder: str) -> StreamJob:
+        writer = each_batch(rows, folder, lambda batch, _: sizes.append(largest_batch(batch.sparkSession)))
+        return StreamJob(writer, lambda: rows)
+
+    backfill(spark.range(1), define)
+    assert max(sizes) < 2 << 20
