@@ -33,6 +33,12 @@ _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBState
 # The least input for which starting a task is worthwhile.
 _TASK_BYTES, _COSTLY_TASK_BYTES = 384 << 10, 256 << 10
 
+# Regular series are stored in a byte or two a row, and take a hundred times that to group or sort.
+_SERIES_TASK_BYTES = 1 << 20
+
+# Up to this many partitions, Spark by default writes a shuffle without holding its rows.
+_STREAMED_PARTITIONS = 200
+
 # A kernel needs some tens of times the bytes of the geometries that it is given.
 BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
 
@@ -199,6 +205,26 @@ def shuffle_for_work(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def series_tasks(rows: DataFrame) -> int:
+    """How many tasks should group or sort a stored series, such as daily readings.
+
+    The number follows the size, up to a few hundred or the session's shuffle partitions if those are more.
+    """
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if size == sys.maxsize:
+        return partitions
+    return min(task_count(spark, size, _SERIES_TASK_BYTES), max(partitions, _STREAMED_PARTITIONS))
+
+
+def shuffle_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition a series ahead of an aggregate that has nearly as many groups as rows.
+
+    Spark would first aggregate each split of the files, which saves little and holds all its groups at once.
+    """
+    return rows.repartition(series_tasks(rows), *keys)
+
+
 def spread(scan: DataFrame, costly: bool = False, together: str | None = None) -> DataFrame:
     """Share out an input that is too small to give most cores a split; leave any other as it is.
 

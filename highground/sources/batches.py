@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from highground.operators.joins import union_all
 from highground.operators.ranking import top_per_key
+from highground.runtime import series_tasks
 from highground.sources import files
 
 _MANIFEST = "_MANIFEST"
@@ -81,7 +82,9 @@ class BatchLog:
             merged, kept = rows.unionByName(self._rows(manifest, kept[-count:])), kept[:-count]
             rows = self.reduce(merged).select(rows.columns) if self.reduce else merged
         partition = [self.partition_by] if self.partition_by else []
-        rows = rows.hint("rebalance", *partition).sortWithinPartitions(*partition, *self.sort_by, "batch")
+        order = [*partition, *self.sort_by]
+        rows = rows.repartitionByRange(series_tasks(rows), *order) if self.sort_by else rows.hint("rebalance", *order)
+        rows = rows.sortWithinPartitions(*order, "batch")
         rows.write.options(**files.WHOLE_DATASET | files.DATA_FILES_ONLY).parquet(folder, "overwrite", partition)
         folders = [*kept, [batch, files.size_in_bytes(self.spark, folder)]]
         content = json.dumps({"schema": rows.schema.jsonValue(), "folders": folders})

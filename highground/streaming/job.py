@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from highground.runtime import prepare_workers, scratch_path, scratch_scope, spread
-from highground.sources import files
+from highground.runtime import materialise_measured, prepare_workers, release, scratch_path, scratch_scope, spread
 from highground.sources.batches import KeyedTable
 
 
@@ -61,12 +60,11 @@ def backfill(
     spark = history.sparkSession
     folder = scratch_path(spark, "backfill")
     delivery = f"pmod(monotonically_increasing_id(), {deliveries}) AS delivery"
-    spread(history).selectExpr("*", delivery).write.parquet(f"{folder}/due", partitionBy="delivery")
-    due = [name for name in files.child_names(spark, f"{folder}/due") if name.startswith("delivery")]
-    if not due:
-        history.write.parquet(f"{folder}/due/empty")
-    for number, name in enumerate(due or ["empty"]):
-        files.move(spark, f"{folder}/due/{name}", f"{folder}/landed/{number}")
+    # A write partitioned by delivery would sort each task's whole share of the rows.
+    dealt, found = materialise_measured(spread(history).selectExpr("*", delivery), due="collect_set(delivery)")
+    for number in sorted(found["due"]) or [0]:
+        dealt.where(f"delivery = {number}").drop("delivery").write.parquet(f"{folder}/landed/{number}")
         job = define(spark.readStream.schema(history.schema).parquet(f"{folder}/landed/*"), folder)
         job.catch_up()
+    release(dealt)
     return job.read()

@@ -12,7 +12,7 @@ from highground.config import FLOOD_ZONES, HEAT_SCENARIO, NO_RISK, HeatScenario
 from highground.functions.labels import first_label
 from highground.operators.containment import PolygonIndex, index_polygons, near_polygons, summarise_containing
 from highground.plans import heat, layers, migration
-from highground.runtime import concurrently, materialise, materialise_measured
+from highground.runtime import concurrently, materialise, materialise_measured, shuffle_series
 from highground.sources import geojson
 from highground.sources.batches import BatchLog, KeyedTable
 from highground.streaming.job import StreamJob, each_batch, keep_current, table_path
@@ -80,6 +80,10 @@ def _added_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy(keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
 
 
+def _days_added_up(days: DataFrame) -> DataFrame:
+    return _added_up(shuffle_series(days, heat.CELL_DAY))
+
+
 def _offsets_and_revisions(file_totals: BatchLog, batch: int) -> DataFrame:
     """Each file's ``offset`` to Celsius, and whether this batch has ``revised`` it."""
     earlier = heat.file_offsets(file_totals.read(max(batch - 1, 0))).toDF("source_file", "earlier")
@@ -102,7 +106,8 @@ def _affected_days(days: DataFrame, delivered: DataFrame, revised_files: DataFra
         touched.distinct(), buckets="collect_set(bucket)", first="min(cell_id)", last="max(cell_id)"
     )
     nearby = F.col("bucket").isin(cells["buckets"]) & F.col("cell_id").between(cells["first"], cells["last"])
-    return days.where(nearby).join(touched, _CELL_YEAR, "semi")
+    # Spark would move a semi join ahead of the shuffle, and sort the days in a few large tasks.
+    return shuffle_series(days.where(nearby), _CELL_YEAR).join(touched.drop("bucket"), _CELL_YEAR)
 
 
 def heat_days(readings: DataFrame, folder: str, scenario: HeatScenario = HEAT_SCENARIO) -> StreamJob:
@@ -113,11 +118,12 @@ def heat_days(readings: DataFrame, folder: str, scenario: HeatScenario = HEAT_SC
     """
     spark = readings.sparkSession
     table = KeyedTable(spark, table_path(folder), _CELL_YEAR)
-    day_totals = BatchLog(spark, f"{folder}/days", _added_up, partition_by="bucket", sort_by=_CELL_YEAR)
+    day_totals = BatchLog(spark, f"{folder}/days", _days_added_up, partition_by="bucket", sort_by=_CELL_YEAR)
     file_totals = BatchLog(spark, f"{folder}/files", _added_up)
 
     def revise(batch: DataFrame, number: int) -> None:
-        delivered = materialise(heat.subtotals(batch, *heat.CELL_DAY).selectExpr("*", _CELL_BUCKET))
+        totals = heat.subtotals(shuffle_series(batch, heat.CELL_DAY), *heat.CELL_DAY)
+        delivered = materialise(totals.selectExpr("*", _CELL_BUCKET))
         by_file = _added_up(delivered.drop(*heat.CELL_DAY, "bucket").withColumn("batch", F.lit(number)))
         concurrently(
             spark,

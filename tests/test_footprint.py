@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -15,9 +16,10 @@ from highground.jobs.scores import export_areas
 from highground.kernels import forest, rings
 from highground.operators import containment
 from highground.plans.scores import AREA_FIGURES
-from highground.runtime import arrow_call
+from highground.runtime import arrow_call, materialise
 from highground.sources import geoparquet, shapefile
 from highground.sources.inputs import SCHEMAS
+from highground.streaming import signals
 from highground.streaming.job import StreamJob, backfill, each_batch
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -121,3 +123,18 @@ def test_the_batches_of_a_stream_send_python_a_few_geometries_at_a_time(spark):
 
     backfill(spark.range(1), define)
     assert max(sizes) < 2 << 20
+
+
+@pytest.fixture
+def readings(frame) -> DataFrame:
+    rows = [(1, member, 2050, 7, day, 27.0 + day + member, "degC", "f") for member in (0, 2) for day in (1, 2, 3, 4)]
+    return materialise(frame(rows, SCHEMAS["climate_readings"]).coalesce(1))
+
+
+def groups_days_before_a_shuffle(plans: list[str]) -> bool:
+    return any(re.search(r"Exchange hashpartitioning.*cal_day.*\n.*partial_", plan) for plan in plans)
+
+
+def test_a_stream_shares_out_the_readings_before_grouping_them(readings, written):
+    assert backfill(readings, signals.heat_days).collect() == [(1, 2050, 4, 2)]
+    assert not groups_days_before_a_shuffle(written)
