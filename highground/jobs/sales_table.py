@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highground.operators.joins import union_all
+from highground.operators.screening import KeyScreen
 from highground.plans import sales
-from highground.runtime import estimated_bytes, fits_broadcast, materialise_measured
+from highground.runtime import estimated_bytes, fits_broadcast, materialise, materialise_measured, scratch_scope
 from highground.sources import files
 from highground.sources.batches import BatchLog
 from highground.sources.workspace import CLEAN_SALES, SALES_CHANGES, Workspace
@@ -99,15 +100,22 @@ class SalesTable:
             self.fold()
 
     def fold(self) -> None:
-        """Write anew the years that pending changes touch. Readers switch to them when all are written."""
+        """Write anew the years that pending changes touch. Readers switch to them when all are written.
+
+        Only the sales that may have changed are shuffled. The others are copied by the tasks that read them.
+        """
         (through, rewritten), batch, changes = self._folded(), self.merges(), self._changes()
         if (pending := self._records().read(batch, after=through)) is None:
             return
         rows = self._years(rewritten)
-        removed, added = rows.join(pending, "transaction_id", "semi"), pending.where("active")
-        years = [row.year for row in removed.select("year").union(added.select("year")).distinct().collect()]
-        updated = sales.apply_changes(rows.where(F.col("year").isin(years)), pending)
-        changes.save_table(f"years-{batch}", updated.hint("rebalance", "year"), partition_by="year")
+        with scratch_scope(changes.spark):
+            screen = KeyScreen.of(pending.select("transaction_id"))
+            candidates = materialise(screen.candidates(rows))
+            removed, added = candidates.join(pending, "transaction_id", "semi"), pending.where("active")
+            years = [row.year for row in removed.select("year").union(added.select("year")).distinct().collect()]
+            touched = F.col("year").isin(years)
+            updated = sales.apply_changes(candidates.where(touched), pending).hint("rebalance", "year")
+            changes.save_table(f"years-{batch}", screen.others(rows.where(touched)).unionByName(updated), "year")
         state = batch, sorted((rewritten | dict.fromkeys(years, batch)).items())
         files.write_bytes(changes.spark, changes.path(_FOLDED), json.dumps(state).encode())
         log.info("Folded the changes into %d years", len(years))

@@ -9,7 +9,7 @@ import pytest
 
 from highground.jobs.sales import store_clean
 from highground.jobs.sales_table import SalesTable
-from highground.plans.sales import parse_lines
+from highground.plans.sales import apply_changes, parse_lines
 from highground.sources import delimited, files
 from highground.sources.workspace import CLEAN_SALES, Workspace
 from tests import formats
@@ -68,6 +68,20 @@ def test_changes_too_large_to_broadcast_are_folded_into_the_years_that_they_touc
     assert [year for year, path in origins.items() if CLEAN_SALES in path] == [2023]
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_fold_joins_only_the_sales_that_may_have_changed(ingest, changes, monkeypatch):
+    def counting(rows, pending):
+        joined.append(rows.count())
+        return apply_changes(rows, pending)
+
+    joined, others = [], [f"z{number:03}" for number in range(500)]
+    table = ingest([*SALES, sale("NA", 4, 2017, "A1"), *(sale(name, 7, 2017, "A1") for name in others)])
+    monkeypatch.setattr("highground.plans.sales.apply_changes", counting)
+    table.merge(changes())
+    assert state(table) == [(None, 4, None), *MERGED, *((name, 7, None) for name in others)]
+    assert max(joined) < 50
+
+
 def test_a_stopped_fold_leaves_the_table_as_it_was(ingest, changes, monkeypatch):
     def stop(*arguments):
         raise InterruptedError
