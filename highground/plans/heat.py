@@ -13,7 +13,7 @@ from highground.functions.projection import unrotate, with_grid_coordinates, wra
 from highground.operators.fitting import fit_lines
 from highground.operators.joins import lookup
 from highground.operators.nearest import join_nearest
-from highground.runtime import materialise
+from highground.runtime import materialise, shuffle_series
 
 CELL_DAY = ("cell_id", "cal_year", "cal_month", "cal_day")
 
@@ -66,8 +66,8 @@ def celsius_means(totals: DataFrame, offsets: DataFrame, keys: Sequence[str]) ->
 
 def daily_means(readings: DataFrame, keys: Sequence[str] = CELL_DAY) -> DataFrame:
     """The mean over all members for each cell and day, in one scan. Units are decided per file."""
-    totals = materialise(subtotals(readings, *keys))
-    return celsius_means(totals, materialise(file_offsets(totals)), keys)
+    totals = materialise(subtotals(shuffle_series(readings, keys), *keys))
+    return celsius_means(shuffle_series(totals, keys), materialise(file_offsets(totals)), keys)
 
 
 def heat_days(means: DataFrame, scenario: HeatScenario = HEAT_SCENARIO) -> DataFrame:

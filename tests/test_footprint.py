@@ -15,6 +15,7 @@ from highground.functions import geometry
 from highground.jobs.scores import export_areas
 from highground.kernels import forest, rings
 from highground.operators import containment
+from highground.plans import heat
 from highground.plans.scores import AREA_FIGURES
 from highground.runtime import arrow_call, materialise
 from highground.sources import geoparquet, shapefile
@@ -138,3 +139,9 @@ def groups_days_before_a_shuffle(plans: list[str]) -> bool:
 def test_a_stream_shares_out_the_readings_before_grouping_them(readings, written):
     assert backfill(readings, signals.heat_days).collect() == [(1, 2050, 4, 2)]
     assert not groups_days_before_a_shuffle(written)
+
+
+def test_the_spread_shares_out_the_readings_before_grouping_them(readings, written):
+    spread = heat.member_spread(readings)
+    assert not groups_days_before_a_shuffle([*written, plan_of(spread)])
+    assert spread.collect() == [(1, 2, 0.05, 0.1, 0.15)]
