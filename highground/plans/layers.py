@@ -39,6 +39,12 @@ def erosion_layer(
     return measured.withColumn("erosion_risk", labels.band("erosion_metres", bands))
 
 
+def non_empty(layer: DataFrame) -> DataFrame:
+    """The features that have a polygon. A plain filter would repeat their repair, in a Python worker of its own."""
+    once = layer.selectExpr("* EXCEPT (geometry)", "stack(1, geometry) AS geometry")
+    return once.where("size(geometry) > 0").select(layer.columns)
+
+
 def repaired_rings(features: DataFrame, key: str) -> DataFrame:
     """One row for each ring that survives repair, saying what repair did to it."""
     return features.select(key, F.inline(geometry.repair_report("geometry", "epsg")))

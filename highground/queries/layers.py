@@ -91,7 +91,7 @@ def geoparquet_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     def polygons() -> DataFrame:
         path = scratch_path(spark, "flood")
         rows = study.flood_layer.selectExpr("string(feature_id) AS feature_key", "geometry")
-        geoparquet.write_polygons(rows.where("size(geometry) > 0"), path)
+        geoparquet.write_polygons(layers.non_empty(rows), path)
         return geoparquet.read_geoparquet(spark, path)
 
     def points() -> DataFrame:

@@ -15,7 +15,7 @@ from highground.functions import geometry
 from highground.jobs.scores import export_areas
 from highground.kernels import forest, rings
 from highground.operators import containment
-from highground.plans import heat
+from highground.plans import heat, layers
 from highground.plans.scores import AREA_FIGURES
 from highground.runtime import arrow_call, materialise
 from highground.sources import geoparquet, shapefile
@@ -145,3 +145,10 @@ def test_the_spread_shares_out_the_readings_before_grouping_them(readings, writt
     spread = heat.member_spread(readings)
     assert not groups_days_before_a_shuffle([*written, plan_of(spread)])
     assert spread.collect() == [(1, 2, 0.05, 0.1, 0.15)]
+
+
+def test_leaving_out_empty_features_does_not_repeat_their_repair(spark):
+    raw = lakes(spark, 3).selectExpr("id", "geometry", "'FZ3' AS flood_zone", "if(id = 1, 0, 27700) AS epsg")
+    kept = layers.non_empty(layers.flood_layer(raw.repartition(2)))
+    assert plan_of(kept).count("ArrowEvalPython") == 1
+    assert sorted(row.id for row in kept.collect()) == [0, 2]
