@@ -17,6 +17,7 @@ from highground.kernels import forest, rings
 from highground.operators import containment
 from highground.plans import heat, layers
 from highground.plans.scores import AREA_FIGURES
+from highground.plans.study import EROSION, FLOOD, Study
 from highground.runtime import arrow_call, materialise
 from highground.sources import geoparquet, shapefile
 from highground.sources.inputs import SCHEMAS
@@ -152,3 +153,11 @@ def test_leaving_out_empty_features_does_not_repeat_their_repair(spark):
     kept = layers.non_empty(layers.flood_layer(raw.repartition(2)))
     assert plan_of(kept).count("ArrowEvalPython") == 1
     assert sorted(row.id for row in kept.collect()) == [0, 2]
+
+
+def test_layers_that_are_indexed_together_take_one_worker_each(spark, written):
+    raw = lakes(spark, 2).selectExpr("geometry", "'FZ3' AS flood_zone", "'3' AS nfi2055_95", "27700 AS epsg")
+    study = Study.of(spark, "unused")
+    study.flood_layer, study.erosion_layer = layers.flood_layer(raw), layers.erosion_layer(raw)
+    study.index(FLOOD, EROSION)
+    assert re.findall("Union|ArrowEvalPython", written[-1]) == ["Union", "ArrowEvalPython", "ArrowEvalPython"]
