@@ -2,7 +2,8 @@
 
 Any one edge in a cell bounds the distance of the points around it, which rules out the cells that lie
 further away. Cells with many edges are divided and the step is repeated. So a point is compared with a
-few dozen edges, however dense the layer is.
+few dozen edges, however dense the layer is. Edges far outnumber points, so those of the cells that no
+point needs are dropped before each shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from highground.operators.containment import PolygonIndex, join_any_containing
 from highground.operators.joins import balanced_join, lookup, union_all
-from highground.runtime import materialise, materialise_measured
+from highground.operators.screening import KeyScreen, narrowed
+from highground.runtime import estimated_bytes, fits_broadcast, materialise, materialise_measured
 
 _CELL = ["width", "cell_x", "cell_y"]
 _EDGE = ["x1", "y1", "x2", "y2"]
@@ -74,6 +76,8 @@ def edge_distances(
     for axis in "xy":
         low, high = (f"floor(({axis} {sign} reach) / width)" for sign in "-+")
         visits = visits.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
+    if not fits_broadcast(estimated_bytes(index.pieces), places.sparkSession):
+        edges = KeyScreen.of(_in_reach(visits).select(_CELL)).candidates(edges)
 
     compared = []
     for depth in count():
@@ -91,11 +95,13 @@ def edge_distances(
         visits, left = materialise_measured(_in_reach(bounded).drop(*_EDGE), pairs="sum(if(full, edges, 0))")
         last = (left["pairs"] or 0) <= pairs_per_pass
         settled = (visits if last else visits.where("NOT full")).select("x", "y", *_CELL)
-        compared.append(_with_distance(balanced_join(settled, edges, _CELL)))
+        small = fits_broadcast(min(map(estimated_bytes, (settled, edges))), places.sparkSession)
+        needed = edges if small else narrowed(edges, settled.select(_CELL))
+        compared.append(_with_distance(balanced_join(settled, needed, _CELL)))
         if last:
             break
         visits = visits.where("full").select("x", "y", "reach", *_CELL)
-        edges = lookup(edges, visits.select(_CELL).distinct(), _CELL)
+        edges = narrowed(edges, visits.select(_CELL))
         edges = _divided(edges, "least({0}1, {0}2)", "greatest({0}1, {0}2)")
         visits = _divided(visits, f"{{0}} - reach - {_MARGIN}", f"{{0}} + reach + {_MARGIN}")
     return union_all(compared).select("x", "y", "distance")

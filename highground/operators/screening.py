@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from highground.runtime import materialise, materialise_measured
+from highground.operators.joins import lookup
+from highground.runtime import estimated_bytes, fits_broadcast, materialise, materialise_measured
 
 # At this load, about one in a hundred of the other keys passes.
 _KEYS_PER_WORD = 4
@@ -55,3 +56,13 @@ class KeyScreen:
     def others(self, rows: DataFrame) -> DataFrame:
         """All rows but the :meth:`candidates`."""
         return self._where(rows, False)
+
+
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the ``keys``, and perhaps all rows of a few other keys."""
+    if not fits_broadcast(estimated_bytes(keys), rows.sparkSession):
+        screen = KeyScreen.of(keys)
+        rows = screen.candidates(rows)
+        if not screen.overfull:
+            return rows
+    return lookup(rows, keys.distinct(), keys.columns).select(rows.columns)

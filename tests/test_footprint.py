@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from highground.functions import geometry
 from highground.jobs.scores import export_areas
 from highground.kernels import forest, rings
-from highground.operators import containment
+from highground.operators import containment, distance
 from highground.plans import heat, layers
 from highground.plans.scores import AREA_FIGURES
 from highground.plans.study import EROSION, FLOOD, Study
@@ -23,6 +23,7 @@ from highground.sources import geoparquet, shapefile
 from highground.sources.inputs import SCHEMAS
 from highground.streaming import signals
 from highground.streaming.job import StreamJob, backfill, each_batch
+from tests.brute import box
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -161,3 +162,18 @@ def test_layers_that_are_indexed_together_take_one_worker_each(spark, written):
     study.flood_layer, study.erosion_layer = layers.flood_layer(raw), layers.erosion_layer(raw)
     study.index(FLOOD, EROSION)
     assert re.findall("Union|ArrowEvalPython", written[-1]) == ["Union", "ArrowEvalPython", "ArrowEvalPython"]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_edges_out_of_reach_are_dropped_before_any_shuffle(frame, monkeypatch):
+    def counting(edges):
+        stored.append(edges.count())
+        return materialise(edges)
+
+    near, far = range(0, 240, 40), range(2_000, 200_000, 1_000)
+    stored, shapes = [], [([[box(x, 0, x + 10, 10)]],) for x in (*near, *far)]
+    index = containment.index_polygons(frame(shapes, f"geometry {geometry.GEOMETRY}"))
+    monkeypatch.setattr(distance, "materialise", counting)
+    compared = distance.edge_distances(frame([(45, 40), (213, 14)], "x double, y double"), index, 250, pairs_per_pass=0)
+    assert sorted(compared.groupBy("x").min("distance").collect()) == [(45, 30), (213, 5)]
+    assert max(stored) < 100
