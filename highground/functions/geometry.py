@@ -46,6 +46,11 @@ def repair(geometry: Column | str, epsg: Column | str) -> Column:
     return arrow_call(rings.repair, GEOMETRY, geometry, epsg)
 
 
+def repair_wkb(blob: Column | str, epsg: Column | str) -> Column:
+    """:func:`repair` of :func:`polygons_from_wkb` in one call, since two would take a Python worker each."""
+    return arrow_call(rings.repair_wkb, GEOMETRY, blob, epsg)
+
+
 def repair_report(geometry: Column | str, epsg: Column | str) -> Column:
     """For each ring that :func:`repair` keeps: its place in the input, its sizes and its area."""
     ring = "polygon_no:int,ring_no:int,vertices_in:int,vertices_out:int,signed_area:double"

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from highground.config import NATIONAL_GRID, WGS84
-from highground.kernels import forest, geodesy
+from highground.kernels import forest, geodesy, wkb
 from highground.kernels.arrays import Shapes, expand, fields, nest, owners, run_starts, starts, struct, unnest
 
 # How far, relative to its coordinates, rounding to doubles can move a vertex off a line.
@@ -72,6 +72,10 @@ def repair(geometry: pa.Array, epsg: pa.Array) -> pa.Array:
     return _repair(Shapes.from_arrow(geometry), epsg)[0].to_arrow()
 
 
+def repair_wkb(blobs: pa.Array, epsg: pa.Array) -> pa.Array:
+    return repair(wkb.decode_polygons(blobs).field("geometry"), epsg)
+
+
 def repair_report(geometry: pa.Array, epsg: pa.Array) -> pa.Array:
     raw = Shapes.from_arrow(geometry)
     repaired, kept = _repair(raw, epsg)

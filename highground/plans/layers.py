@@ -22,7 +22,8 @@ SUPPORTED_SYSTEM = f"(epsg IN ({NATIONAL_GRID}, {WGS84})) <=> true"
 
 
 def _repaired(features: DataFrame) -> DataFrame:
-    return features.withColumn("geometry", geometry.repair("geometry", "epsg")).drop("epsg")
+    repair = geometry.repair_wkb if ("geometry", "binary") in features.dtypes else geometry.repair
+    return features.withColumn("geometry", repair("geometry", "epsg")).drop("epsg")
 
 
 def flood_layer(features: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def flood_layer(features: DataFrame) -> DataFrame:
 def erosion_layer(
     zones: DataFrame, metres: str = "nfi2055_95", bands: Bands = EROSION_BANDS
 ) -> DataFrame:
-    """Add ``erosion_metres``, the land lost, and its band ``erosion_risk``."""
+    """Add ``erosion_metres``, the land lost, and its band ``erosion_risk``. The geometry may still be WKB."""
     measured = _repaired(zones).withColumn("erosion_metres", text.parse_decimal(metres))
     return measured.withColumn("erosion_risk", labels.band("erosion_metres", bands))
 

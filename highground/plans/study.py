@@ -75,7 +75,7 @@ class Study:
 
     @shared_property
     def erosion_layer(self) -> DataFrame:
-        return layers.erosion_layer(self.inputs.erosion_zones)
+        return layers.erosion_layer(self.inputs.encoded_erosion_zones)
 
     @shared_property
     def boundaries(self) -> DataFrame:

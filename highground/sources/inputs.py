@@ -239,6 +239,14 @@ class Inputs:
             return shapefile.with_attribute_columns(zones).drop("attributes", "rings")
         return _decode_wkb(self.table("erosion_zones")).drop("geometry_type")
 
+    @shared_property
+    def encoded_erosion_zones(self) -> DataFrame:
+        """Like :attr:`erosion_zones`, but a table's ``geometry`` stays WKB, for the repair to decode in passing."""
+        if self._is_native("erosion_zones"):
+            return self.erosion_zones
+        zones = spread(self.table("erosion_zones"), costly=True)
+        return zones.selectExpr("* EXCEPT (geom_wkb)", "geom_wkb AS geometry").drop("geometry_type")
+
     def shapefile_records(self, subfolder: str = "") -> DataFrame:
         """The records of the Shapefiles in one part of the ``shape_files`` tree."""
         if self._is_native("shape_files"):

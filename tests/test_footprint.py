@@ -18,12 +18,15 @@ from highground.operators import containment, distance
 from highground.plans import heat, layers
 from highground.plans.scores import AREA_FIGURES
 from highground.plans.study import EROSION, FLOOD, Study
+from highground.queries import scores
 from highground.runtime import arrow_call, materialise
 from highground.sources import geoparquet, shapefile
 from highground.sources.inputs import SCHEMAS
 from highground.streaming import signals
 from highground.streaming.job import StreamJob, backfill, each_batch
+from tests import formats
 from tests.brute import box
+from tests.test_county import county
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -164,6 +167,39 @@ def test_layers_that_are_indexed_together_take_one_worker_each(spark, written):
     assert re.findall("Union|ArrowEvalPython", written[-1]) == ["Union", "ArrowEvalPython", "ArrowEvalPython"]
 
 
+def workers_per_task(plans: list[str]) -> int:
+    """The most Python steps that a row passes through in one plan. Each runs in a process of its own."""
+    most, path = 0, []
+    for branch, node in re.findall(r"^([ :+-]*)(.*)", "\n".join(plans), re.MULTILINE):
+        path = [depth for depth in path if depth < len(branch)]
+        if re.match("ArrowEvalPython|MapInArrow", node):
+            path.append(len(branch))
+        most = max(most, len(path))
+    return most
+
+
+def test_one_worker_decodes_and_repairs_erosion_zones(spark, folder):
+    plot, bay = formats.wkb([[box(0, 0, 9, 9)[::-1]]]), formats.wkb([[box(-2, 52, -1, 53)], [box(0, 52, 1, 53)]])
+    zones = [(27700, plot), (4326, bay), (3857, plot), (None, plot), (27700, plot[:-1]), (27700, b""), (27700, None)]
+    study = Study.of(spark, folder(erosion_zones=[(n, "3", *zone, "Shore", None) for n, zone in enumerate(zones)]))
+    assert workers_per_task([plan_of(study.erosion_layer)]) == 1
+    found, in_two_steps = sorted(study.erosion_layer.collect()), layers.erosion_layer(study.inputs.erosion_zones)
+    assert [len(zone.geometry) for zone in found] == [1, 2, 0, 0, 0, 0, 0]
+    assert (study.erosion_layer.schema, found) == (in_two_steps.schema, sorted(in_two_steps.collect()))
+
+
+@pytest.fixture(scope="module")
+def county_tables(folder) -> str:
+    return folder(**county())
+
+
+def test_the_export_takes_one_worker_per_task(spark, county_tables, written):
+    features = materialise(scores.export_area_geojson(spark, county_tables))
+    found = {row.area_code: (row.climate_score, row.vertex_count) for row in features.collect()}
+    assert found == {"A": (23.75, 5), "B": (90, 5), "C": (20, 5), "D": (None, 5), "E": (None, 5)}
+    assert workers_per_task(written) == 1
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_edges_out_of_reach_are_dropped_before_any_shuffle(frame, monkeypatch):
     def counting(edges):
