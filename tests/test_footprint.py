@@ -200,6 +200,17 @@ def test_the_export_takes_one_worker_per_task(spark, county_tables, written):
     assert workers_per_task(written) == 1
 
 
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        (scores.risk_profile_segments, 6),
+    ],
+)
+def test_a_score_query_takes_one_worker_per_task(spark, county_tables, written, query, rows):
+    assert materialise(query(spark, county_tables)).count() == rows
+    assert workers_per_task(written) == 1
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_edges_out_of_reach_are_dropped_before_any_shuffle(frame, monkeypatch):
     def counting(edges):
