@@ -204,6 +204,7 @@ def test_the_export_takes_one_worker_per_task(spark, county_tables, written):
     ("query", "rows"),
     [
         (scores.risk_profile_segments, 6),
+        (scores.factor_breakdown, 20),
     ],
 )
 def test_a_score_query_takes_one_worker_per_task(spark, county_tables, written, query, rows):
