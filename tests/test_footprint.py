@@ -206,6 +206,7 @@ def test_the_export_takes_one_worker_per_task(spark, county_tables, written):
         (scores.risk_profile_segments, 6),
         (scores.factor_breakdown, 20),
         (scores.area_scores_with_heat, 3),
+        (scores.area_leaderboard, 6),
     ],
 )
 def test_a_score_query_takes_one_worker_per_task(spark, county_tables, written, query, rows):
