@@ -14,7 +14,7 @@ from highground.jobs import postcodes
 from highground.jobs.reporting import log_shares, log_table
 from highground.plans import reports, scores
 from highground.plans.study import Study
-from highground.runtime import concurrently, materialise
+from highground.runtime import concurrently, materialise, prepare_workers
 from highground.sources import geojson
 from highground.sources import workspace as datasets
 from highground.sources.workspace import Workspace
@@ -48,6 +48,7 @@ def store_postcode_scores(study: Study, workspace: Workspace) -> DataFrame:
 
 def export_areas(areas: DataFrame, path: str) -> None:
     """Overwrite the map's GeoJSON file with scored boundaries, in longitude and latitude."""
+    prepare_workers(areas.sparkSession)
     features = areas.withColumn("geometry", geometry.to_degrees("geometry"))
     properties = [*MAP_PROPERTIES.values(), *scores.AREA_FIGURES]
     rendered = geojson.render_features(features.withColumnsRenamed(MAP_PROPERTIES), properties)

@@ -15,13 +15,14 @@ from highground.operators.containment import index_polygons
 from highground.operators.joins import lookup
 from highground.operators.outlines import outlines
 from highground.operators.touching import touching_components
-from highground.runtime import materialise
+from highground.runtime import materialise, prepare_workers
 from highground.sources import geojson
 
 SUPPORTED_SYSTEM = f"(epsg IN ({NATIONAL_GRID}, {WGS84})) <=> true"
 
 
 def _repaired(features: DataFrame) -> DataFrame:
+    prepare_workers(features.sparkSession)
     repair = geometry.repair_wkb if ("geometry", "binary") in features.dtypes else geometry.repair
     return features.withColumn("geometry", repair("geometry", "epsg")).drop("epsg")
 
@@ -48,11 +49,13 @@ def non_empty(layer: DataFrame) -> DataFrame:
 
 def repaired_rings(features: DataFrame, key: str) -> DataFrame:
     """One row for each ring that survives repair, saying what repair did to it."""
+    prepare_workers(features.sparkSession)
     return features.select(key, F.inline(geometry.repair_report("geometry", "epsg")))
 
 
 def grid_vertices(features: DataFrame, key: str) -> DataFrame:
     """One row for each stored vertex, unrepaired, with its positions from 1."""
+    prepare_workers(features.sparkSession)
     converted = geometry.to_grid("geometry", "epsg")
     return (
         features.where(SUPPORTED_SYSTEM)
@@ -111,6 +114,7 @@ def in_regions(
     layer: DataFrame, boxes: Mapping[str, tuple[float, float, float, float]] = REGION_BOXES
 ) -> DataFrame:
     """One row for each feature and ``tile_name`` of a box, in degrees, that its envelope meets."""
+    prepare_workers(layer.sparkSession)
     matches = ", ".join(
         f"if(min_x <= {east}D AND max_x >= {west}D AND min_y <= {north}D AND max_y >= {south}D,"
         f" {labels.sql_literal(name)}, NULL)"

@@ -270,7 +270,11 @@ def prepare_workers(spark: SparkSession, batch_bytes: int = _BATCH_BYTES) -> Non
 
 
 def arrow_call(kernel: Callable, returns: str, *columns: Column | str, **settings: Any) -> Column:
-    """The column that ``kernel`` computes from Arrow batches of ``columns``."""
+    """The column that ``kernel`` computes from Arrow batches of ``columns``.
+
+    A column belongs to no session, so only the active one is prepared here. Whoever applies the column
+    calls :func:`prepare_workers` with the session of the rows, which may be another.
+    """
     prepare_workers(SparkSession.active())
 
     def call(*batches):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from highground.config import NATIONAL_GRID, WGS84
 from highground.functions import geometry, roles
-from highground.runtime import concurrently, materialise, shared_property, spread
+from highground.runtime import concurrently, materialise, prepare_workers, shared_property, spread
 from highground.sources import delimited, files, geojson, netcdf, shapefile
 
 log = logging.getLogger(__name__)
@@ -116,6 +116,7 @@ def _areas_of_records(records: DataFrame) -> DataFrame:
 
 
 def _decode_wkb(rows: DataFrame) -> DataFrame:
+    prepare_workers(rows.sparkSession)
     decoded = spread(rows, costly=True).withColumn("geom_wkb", geometry.polygons_from_wkb("geom_wkb"))
     return decoded.selectExpr("* EXCEPT (geom_wkb)", "geom_wkb.*")
 

@@ -214,6 +214,57 @@ def test_a_score_query_takes_one_worker_per_task(spark, county_tables, written,
     assert workers_per_task(written) == 1
 
 
+@pytest.fixture
+def batch_limits(monkeypatch) -> list[int]:
+    """For each table that a test stores by way of Python, the bytes that Python may be sent at a time."""
+    limits, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        if workers_per_task([plan_of(writer._df)]):
+            limits.append(writer._df.sparkSession._jconf.arrowMaxBytesPerBatch())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return limits
+
+
+@pytest.mark.parametrize(
+    "step",
+    [
+        containment.index_polygons,
+        lambda layer: materialise(layers.flood_layer(layer)),
+        lambda layer: materialise(layers.repaired_rings(layer, "id")),
+        lambda layer: materialise(layers.grid_vertices(layer, "id")),
+        lambda layer: materialise(layers.in_regions(layer)),
+    ],
+    ids=["index", "repair", "report", "reproject", "regions"],
+)
+def test_a_polygon_step_limits_the_batches_of_a_session_that_is_not_the_active_one(spark, batch_limits, step):
+    step(lakes(spark.newSession(), 2).selectExpr("*", "'FZ3' AS flood_zone", "27700 AS epsg"))
+    assert max(batch_limits) < 2 << 20
+
+
+def test_reading_and_exporting_polygons_limit_the_batches_of_their_own_session(spark, tmp_path):
+    reading, exporting = spark.newSession(), spark.newSession()
+    geoparquet.write_polygons(lakes(spark, 2), f"{tmp_path}/lakes")
+    assert geoparquet.read_geoparquet(reading, f"{tmp_path}/lakes").count() == 2
+    columns = (f"id AS {name}" for name in ("area_code", "area_name", *AREA_FIGURES))
+    export_areas(lakes(exporting, 2).selectExpr(*columns, "'Polygon' AS geometry_type", "geometry"), f"{tmp_path}/map")
+    assert reading._jconf.arrowMaxBytesPerBatch() < 2 << 20
+    assert exporting._jconf.arrowMaxBytesPerBatch() < 2 << 20
+
+
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        (scores.risk_profile_segments, 6),
+    ],
+)
+def test_a_score_query_limits_the_batches_of_its_own_session(spark, county_tables, batch_limits, query, rows):
+    assert materialise(query(spark.newSession(), county_tables)).count() == rows
+    assert max(batch_limits) < 2 << 20
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_edges_out_of_reach_are_dropped_before_any_shuffle(frame, monkeypatch):
     def counting(edges):
