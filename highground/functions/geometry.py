@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from highground.kernels import rings, wkb
+from highground.kernels.arrays import in_portions
 from highground.runtime import arrow_call
 
 VERTEX = "struct<x:double,y:double>"
@@ -43,18 +44,18 @@ def repair(geometry: Column | str, epsg: Column | str) -> Column:
     self-crossing rings stay. Coordinates that are not finite, or in an unsupported system, give an
     empty geometry.
     """
-    return arrow_call(rings.repair, GEOMETRY, geometry, epsg)
+    return arrow_call(in_portions(rings.repair), GEOMETRY, geometry, epsg)
 
 
 def repair_wkb(blob: Column | str, epsg: Column | str) -> Column:
     """:func:`repair` of :func:`polygons_from_wkb` in one call, since two would take a Python worker each."""
-    return arrow_call(rings.repair_wkb, GEOMETRY, blob, epsg)
+    return arrow_call(in_portions(rings.repair_wkb), GEOMETRY, blob, epsg)
 
 
 def repair_report(geometry: Column | str, epsg: Column | str) -> Column:
     """For each ring that :func:`repair` keeps: its place in the input, its sizes and its area."""
     ring = "polygon_no:int,ring_no:int,vertices_in:int,vertices_out:int,signed_area:double"
-    return arrow_call(rings.repair_report, f"array<struct<{ring}>>", geometry, epsg)
+    return arrow_call(in_portions(rings.repair_report), f"array<struct<{ring}>>", geometry, epsg)
 
 
 def to_grid(geometry: Column | str, epsg: Column | str) -> Column:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+# A kernel needs some tens of times the bytes of the geometries that it works on at once.
+_PORTION_BYTES = 512 << 10
+
 
 def starts(counts: np.ndarray) -> np.ndarray:
     """Where each owner's values begin."""
@@ -54,6 +58,28 @@ def struct(**columns: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
+def _portions(columns: Sequence[pa.Array]) -> Iterator[Sequence[pa.Array]]:
+    half = len(columns[0]) // 2
+    if half and sum(column.nbytes for column in columns) > _PORTION_BYTES:
+        yield from _portions([column[:half] for column in columns])
+        yield from _portions([column[half:] for column in columns])
+    else:
+        yield columns
+
+
+def in_portions(kernel: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """Have a kernel that treats each row on its own work through a batch of any size a little at a time.
+
+    A row that is larger than a portion comes alone.
+    """
+
+    def call(*columns: pa.Array, **settings: Any) -> pa.Array:
+        return pa.concat_arrays([kernel(*portion, **settings) for portion in _portions(columns)])
+
+    call.__name__ = kernel.__name__
+    return call
+
+
 class Shapes(NamedTuple):
     """A batch of geometries: polygons per shape, rings per polygon and vertices per ring."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from highground.functions import geometry
 from highground.jobs.scores import export_areas
-from highground.kernels import forest, rings
+from highground.kernels import arrays, forest, pieces, rings
 from highground.operators import containment, distance
 from highground.plans import heat, layers
 from highground.plans.scores import AREA_FIGURES
@@ -258,6 +258,7 @@ def test_reading_and_exporting_polygons_limit_the_batches_of_their_own_session(s
     ("query", "rows"),
     [
         (scores.risk_profile_segments, 6),
+        (scores.factor_breakdown, 20),
     ],
 )
 def test_a_score_query_limits_the_batches_of_its_own_session(spark, county_tables, batch_limits, query, rows):
@@ -265,6 +266,36 @@ def test_a_score_query_limits_the_batches_of_its_own_session(spark, county_table
     assert max(batch_limits) < 2 << 20
 
 
+def test_a_large_batch_is_repaired_and_cut_a_little_at_a_time(spark, monkeypatch):
+    def frugal(kernel):
+        def call(shapes, *columns, **settings):
+            if shapes.nbytes > 1 << 20:
+                raise MemoryError
+            return kernel(shapes, *columns, **settings)
+
+        return call
+
+    monkeypatch.setattr(rings, "repair", frugal(rings.repair))
+    monkeypatch.setattr(pieces, "cut", frugal(pieces.cut))
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES, 64 << 20)
+    layer = layers.flood_layer(lakes(session, 200).selectExpr("*", "'FZ3' AS flood_zone", "27700 AS epsg"))
+    assert containment.index_polygons(layer).pieces.select("id").distinct().count() == 200
+
+
+def test_portions_give_the_rows_of_the_whole_batch():
+    turn = np.linspace(0, 6, 40_000)
+    fen, plot = [[900 * np.column_stack([np.cos(turn), np.sin(turn)])]], [[np.array(box(-2, 52, -1.99, 52.01))]]
+    shapes = arrays.Shapes.from_lists([fen, plot, []]).to_arrow().take([1, 0, None, 2, 1, 1, 0, None, 0, 2])
+    epsg = pa.array([4326, 27700, 27700, 27700, None, 27700, 27700, None, 3857, 4326], pa.int32())
+    for rows in (0, 1, 2, 10):
+        batch = shapes[:rows], epsg[:rows]
+        repaired = rings.repair(*batch)
+        assert arrays.in_portions(rings.repair)(*batch).equals(repaired)
+        assert arrays.in_portions(rings.repair_report)(*batch).equals(rings.repair_report(*batch))
+        assert arrays.in_portions(pieces.cut)(repaired, cell_size=256.0).equals(pieces.cut(repaired, 256.0))
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_edges_out_of_reach_are_dropped_before_any_shuffle(frame, monkeypatch):
     def counting(edges):
