@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from highground.kernels import rings, wkb
-from highground.kernels.arrays import in_portions
-from highground.runtime import arrow_call
+from highground.kernels.arrays import each_portion, in_portions
+from highground.runtime import arrow_call, arrow_stream
 
 VERTEX = "struct<x:double,y:double>"
 GEOMETRY = f"array<array<array<{VERTEX}>>>"
@@ -44,12 +44,12 @@ def repair(geometry: Column | str, epsg: Column | str) -> Column:
     self-crossing rings stay. Coordinates that are not finite, or in an unsupported system, give an
     empty geometry.
     """
-    return arrow_call(in_portions(rings.repair), GEOMETRY, geometry, epsg)
+    return arrow_stream(each_portion(rings.repair), GEOMETRY, geometry, epsg)
 
 
 def repair_wkb(blob: Column | str, epsg: Column | str) -> Column:
     """:func:`repair` of :func:`polygons_from_wkb` in one call, since two would take a Python worker each."""
-    return arrow_call(in_portions(rings.repair_wkb), GEOMETRY, blob, epsg)
+    return arrow_stream(each_portion(rings.repair_wkb), GEOMETRY, blob, epsg)
 
 
 def repair_report(geometry: Column | str, epsg: Column | str) -> Column:
@@ -60,12 +60,12 @@ def repair_report(geometry: Column | str, epsg: Column | str) -> Column:
 
 def to_grid(geometry: Column | str, epsg: Column | str) -> Column:
     """Convert the geometries that are in degrees to national grid metres, vertex for vertex."""
-    return arrow_call(rings.to_grid, GEOMETRY, geometry, epsg)
+    return arrow_stream(each_portion(rings.to_grid), GEOMETRY, geometry, epsg)
 
 
 def to_degrees(geometry: Column | str) -> Column:
     """Convert national grid metres to longitude and latitude, vertex for vertex."""
-    return arrow_call(rings.to_degrees, GEOMETRY, geometry)
+    return arrow_stream(each_portion(rings.to_degrees), GEOMETRY, geometry)
 
 
 def vertices(column: str = "geometry") -> Column:

@@ -67,14 +67,25 @@ def _portions(columns: Sequence[pa.Array]) -> Iterator[Sequence[pa.Array]]:
         yield columns
 
 
-def in_portions(kernel: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
-    """Have a kernel that treats each row on its own work through a batch of any size a little at a time.
+def each_portion(kernel: Callable[..., pa.Array]) -> Callable[..., Iterator[pa.Array]]:
+    """Have a kernel that treats each row on its own yield its result for a batch of any size a little at a time.
 
     A row that is larger than a portion comes alone.
     """
 
+    def call(*columns: pa.Array, **settings: Any) -> Iterator[pa.Array]:
+        for portion in _portions(columns):
+            yield kernel(*portion, **settings)
+
+    call.__name__ = kernel.__name__
+    return call
+
+
+def in_portions(kernel: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """Like :func:`each_portion`, for results that are small enough to return as one array."""
+
     def call(*columns: pa.Array, **settings: Any) -> pa.Array:
-        return pa.concat_arrays([kernel(*portion, **settings) for portion in _portions(columns)])
+        return pa.concat_arrays(list(each_portion(kernel)(*columns, **settings)))
 
     call.__name__ = kernel.__name__
     return call

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from highground.functions.geometry import EDGES, VERTEX
 from highground.kernels import pieces as piece_kernel
-from highground.kernels.arrays import in_portions
+from highground.kernels.arrays import each_portion
 from highground.operators.joins import balanced_join, lookup
-from highground.runtime import arrow_call, materialise, materialise_measured, prepare_workers
+from highground.runtime import arrow_stream, materialise, materialise_measured, prepare_workers
 
 CELL = ["level", "cell_x", "cell_y"]
 
@@ -64,7 +64,7 @@ class PolygonIndex:
 def index_polygons(layer: DataFrame, cell_size: float = CELL_METRES) -> PolygonIndex:
     """Cut the ``geometry`` column of a layer into pieces, keeping its other columns."""
     prepare_workers(layer.sparkSession)
-    cut = arrow_call(in_portions(piece_kernel.cut), _PIECES, "geometry", cell_size=cell_size)
+    cut = arrow_stream(each_portion(piece_kernel.cut), _PIECES, "geometry", cell_size=cell_size)
     # As a column of its own, the cut shares one Python worker with a repair before it. An inner explode
     # would have Spark compute both once more, to filter out the empty lists.
     listed = layer.withColumn("geometry", cut).selectExpr("* EXCEPT (geometry)", "inline_outer(geometry)")

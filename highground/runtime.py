@@ -282,3 +282,19 @@ def arrow_call(kernel: Callable, returns: str, *columns: Column | str, **setting
 
     call.__name__ = kernel.__name__
     return F.arrow_udf(call, returns)(*columns)
+
+
+def arrow_stream(kernel: Callable, returns: str, *columns: Column | str, **settings: Any) -> Column:
+    """Like :func:`arrow_call` for a ``kernel`` that yields a batch's rows in parts, which Spark takes as they come.
+
+    Applied to another such column alone, it runs in the same Python worker.
+    """
+    prepare_workers(SparkSession.active())
+
+    # Spark tells the kind of function from these hints. It passes a single column without the tuple.
+    def call(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from kernel(*(batch if isinstance(batch, tuple) else [batch]), **settings)
+
+    call.__name__ = kernel.__name__
+    return F.arrow_udf(call, returns)(*columns)

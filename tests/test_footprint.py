@@ -298,6 +298,28 @@ def test_portions_give_the_rows_of_the_whole_batch():
         assert arrays.in_portions(pieces.cut)(repaired, cell_size=256.0).equals(pieces.cut(repaired, 256.0))
 
 
+def test_a_worker_hands_over_its_pieces_as_it_cuts_them(spark, monkeypatch):
+    cut, held = pieces.cut, []
+
+    def frugal(shapes, cell_size):
+        held.append(pa.total_allocated_bytes())
+        if held[-1] - held[0] > 4 << 20:
+            raise MemoryError
+        return cut(shapes, cell_size)
+
+    monkeypatch.setattr(pieces, "cut", frugal)
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES, 64 << 20)
+    layer = layers.flood_layer(lakes(session, 400).selectExpr("*", "'FZ3' AS flood_zone", "27700 AS epsg"))
+    anchors = containment.index_polygons(layer).pieces.selectExpr("id", "inline(piece.anchors)").collect()
+    assert sorted((row.id, round(row.x)) for row in anchors) == [(n, n + 99) for n in range(400)]
+
+
+def test_one_worker_repairs_features_and_finds_their_regions(spark):
+    layer = layers.flood_layer(lakes(spark, 2).selectExpr("*", "'FZ3' AS flood_zone", "27700 AS epsg"))
+    assert workers_per_task([plan_of(layers.in_regions(layer).select("id", "tile_name"))]) == 1
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_edges_out_of_reach_are_dropped_before_any_shuffle(frame, monkeypatch):
     def counting(edges):
