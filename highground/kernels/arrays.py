@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -11,6 +12,9 @@ import pyarrow as pa
 # A kernel needs some tens of times the bytes of the geometries that it works on at once.
 _PORTION_BYTES = 512 << 10
 
+# A few bytes can give hundreds of items, such as the pieces of a wide polygon, at some hundred bytes each.
+_PORTION_ITEMS = 20_000
+
 
 def starts(counts: np.ndarray) -> np.ndarray:
     """Where each owner's values begin."""
@@ -67,15 +71,25 @@ def _portions(columns: Sequence[pa.Array]) -> Iterator[Sequence[pa.Array]]:
         yield columns
 
 
-def each_portion(kernel: Callable[..., pa.Array]) -> Callable[..., Iterator[pa.Array]]:
+def _spans(items: np.ndarray) -> list[slice]:
+    """Runs of rows that, without their last row, give fewer items than a portion may."""
+    first = np.flatnonzero(run_starts(starts(items) // _PORTION_ITEMS))
+    return [slice(start, end) for start, end in pairwise([*first, len(items)])]
+
+
+def each_portion(
+    kernel: Callable[..., pa.Array], most_items: Callable[..., np.ndarray] | None = None
+) -> Callable[..., Iterator[pa.Array]]:
     """Have a kernel that treats each row on its own yield its result for a batch of any size a little at a time.
 
-    A row that is larger than a portion comes alone.
+    A row that is larger than a portion comes alone. Where the result can be far larger than the input,
+    ``most_items`` takes the kernel's arguments and says how many items each row gives at most.
     """
 
     def call(*columns: pa.Array, **settings: Any) -> Iterator[pa.Array]:
         for portion in _portions(columns):
-            yield kernel(*portion, **settings)
+            for rows in _spans(most_items(*portion, **settings)) if most_items else [slice(None)]:
+                yield kernel(*(column[rows] for column in portion), **settings)
 
     call.__name__ = kernel.__name__
     return call

@@ -21,6 +21,10 @@ LEVEL_FACTOR = 16
 _CELLS_PER_POLYGON, _CELLS_PER_EDGE = 256, 8
 
 
+def _allowance(edge_counts: np.ndarray) -> np.ndarray:
+    return _CELLS_PER_POLYGON + _CELLS_PER_EDGE * edge_counts
+
+
 def _cell_ranges(boxes: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first column and row of each box, and how many columns and rows it covers."""
     cells = np.floor(boxes / size)
@@ -31,7 +35,7 @@ def _choose_levels(
     boxes: np.ndarray, edge_boxes: np.ndarray, edge_counts: np.ndarray, cell_size: float
 ) -> np.ndarray:
     level, polygon = np.zeros(len(edge_counts), np.int64), owners(edge_counts)
-    allowance = _CELLS_PER_POLYGON + _CELLS_PER_EDGE * edge_counts
+    allowance = _allowance(edge_counts)
     while True:
         size = cell_size * float(LEVEL_FACTOR) ** level
         per_edge = _cell_ranges(edge_boxes, size[polygon])[1].prod(axis=0)
@@ -47,10 +51,24 @@ def _grouped(cells: np.ndarray, keys: np.ndarray, values: pa.Array) -> pa.Array:
     return nest(counts, values.take(np.argsort(keys, kind="stable")))
 
 
+def _cuttable(geometry: pa.Array) -> Shapes:
+    shapes = Shapes.from_arrow(geometry)
+    return shapes.keep_rings(shapes.finite_rings() & (shapes.vertices > 0))
+
+
+def most_pieces(geometry: pa.Array, cell_size: float) -> np.ndarray:
+    """How many pieces :func:`cut` makes of each geometry at most, judging by the boxes of its polygons."""
+    shapes = _cuttable(geometry)
+    edge_counts = np.add.reduceat(shapes.vertices, starts(shapes.rings))
+    first = starts(edge_counts)
+    boxes = np.array([end.reduceat(axis, first) for end in (np.minimum, np.maximum) for axis in (shapes.x, shapes.y)])
+    cells = np.minimum(_cell_ranges(boxes, cell_size)[1].prod(axis=0), _allowance(edge_counts))
+    return np.bincount(owners(shapes.polygons), cells, len(geometry))
+
+
 def cut(geometry: pa.Array, cell_size: float) -> pa.Array:
     """The list of pieces of each geometry. Edges are returned with their lower end first."""
-    shapes = Shapes.from_arrow(geometry)
-    shapes = shapes.keep_rings(shapes.finite_rings() & (shapes.vertices > 0))
+    shapes = _cuttable(geometry)
     polygon = np.repeat(owners(shapes.rings), shapes.vertices)
     edge_counts = np.bincount(polygon)
 

@@ -64,7 +64,8 @@ class PolygonIndex:
 def index_polygons(layer: DataFrame, cell_size: float = CELL_METRES) -> PolygonIndex:
     """Cut the ``geometry`` column of a layer into pieces, keeping its other columns."""
     prepare_workers(layer.sparkSession)
-    cut = arrow_stream(each_portion(piece_kernel.cut), _PIECES, "geometry", cell_size=cell_size)
+    kernel = each_portion(piece_kernel.cut, most_items=piece_kernel.most_pieces)
+    cut = arrow_stream(kernel, _PIECES, "geometry", cell_size=cell_size)
     # As a column of its own, the cut shares one Python worker with a repair before it. An inner explode
     # would have Spark compute both once more, to filter out the empty lists.
     listed = layer.withColumn("geometry", cut).selectExpr("* EXCEPT (geometry)", "inline_outer(geometry)")

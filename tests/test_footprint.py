@@ -315,6 +315,32 @@ def test_a_worker_hands_over_its_pieces_as_it_cuts_them(spark, monkeypatch):
     assert sorted((row.id, round(row.x)) for row in anchors) == [(n, n + 99) for n in range(400)]
 
 
+def test_wide_polygons_are_cut_a_few_at_a_time(frame, monkeypatch):
+    cut = pieces.cut
+
+    def frugal(shapes, cell_size):
+        found = cut(shapes, cell_size)
+        if found.nbytes > 4 << 20:
+            raise MemoryError
+        return found
+
+    monkeypatch.setattr(pieces, "cut", frugal)
+    fens = frame([(n, [[box(10, 10, 3800, 3800)]]) for n in range(600)], f"id int, geometry {geometry.GEOMETRY}")
+    counts = containment.index_polygons(fens.coalesce(1)).pieces.groupBy("id").count()
+    assert sorted(counts.collect()) == [(n, 15 * 15) for n in range(600)]
+
+
+def test_portions_of_few_pieces_give_the_rows_of_the_whole_batch():
+    plot, fen, sea, lost = ([np.array(box(10, 10, side, side), float)] for side in (20, 3800, 1e6, np.nan))
+    kinds = arrays.Shapes.from_lists([[plot], [fen], [sea], [lost], [], [[]], [[np.empty((0, 2))]], [fen] * 100])
+    shapes = kinds.to_arrow().take([None, 3, 4, 5, 6, 0, 2, 7, *[1] * 150, 0, None])
+    assert pieces.most_pieces(shapes[:9], 256.0).tolist() == [0, 0, 0, 0, 0, 1, 296, 22_500, 225]
+    for rows, portions in ((1, 1), (5, 1), (9, 2), (160, 3)):
+        parts = list(arrays.each_portion(pieces.cut, pieces.most_pieces)(shapes[:rows], cell_size=256.0))
+        assert len(parts) == portions
+        assert pa.concat_arrays(parts).equals(pieces.cut(shapes[:rows], 256.0))
+
+
 def test_one_worker_repairs_features_and_finds_their_regions(spark):
     layer = layers.flood_layer(lakes(spark, 2).selectExpr("*", "'FZ3' AS flood_zone", "27700 AS epsg"))
     assert workers_per_task([plan_of(layers.in_regions(layer).select("id", "tile_name"))]) == 1
